@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from fxloom.functions.numeric import PCT_PLACES, RATE_PLACES, round_half_away
 
 # How far below a half, relatively, a computed value may lie and still be that half.
-_QUOTIENT_SLACK = 2.0**-50
-_MOMENT_SLACK = 1e-13
+QUOTIENT_SLACK = 2.0**-50
+MOMENT_SLACK = 1e-13
 
 
 def ticks(value: Column | str, places: int = PCT_PLACES) -> Column:
@@ -30,12 +30,12 @@ def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
 
 def mean_change(change: str, frame: WindowSpec | None = None) -> Column:
     """The exact mean of a change column at four places, halves away from zero."""
-    return _from_ticks(_over(F.avg(ticks(change)), frame), _QUOTIENT_SLACK)
+    return _from_ticks(_over(F.avg(ticks(change)), frame), QUOTIENT_SLACK)
 
 
 def volatility(change: str, frame: WindowSpec | None = None) -> Column:
     """The sample standard deviation of a change column at four places; null for a single change."""
-    return _from_ticks(_over(F.stddev_samp(ticks(change)), frame), _MOMENT_SLACK)
+    return _from_ticks(_over(F.stddev_samp(ticks(change)), frame), MOMENT_SLACK)
 
 
 def correlation(left: str, right: str, frame: WindowSpec | None = None) -> Column:
@@ -47,7 +47,7 @@ def correlation(left: str, right: str, frame: WindowSpec | None = None) -> Colum
     x, y = ticks(left), ticks(right)
     spread = F.sqrt(_over(F.var_pop(x), frame) * _over(F.var_pop(y), frame))
     value = F.try_divide(_over(F.covar_pop(x, y), frame), spread)
-    rounded = _from_ticks(value * 10.0**PCT_PLACES, _MOMENT_SLACK)
+    rounded = _from_ticks(value * 10.0**PCT_PLACES, MOMENT_SLACK)
     if frame is not None:
         return rounded
     return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), rounded)

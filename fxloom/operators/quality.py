@@ -232,16 +232,19 @@ def rate_spikes(rates: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFr
     )
 
 
-def load_statistics(lines: DataFrame, stale_after_days: int = 7) -> DataFrame:
-    """Per load date: its lines, its valid lines, those older than a week, and how far its newest one lags.
+def load_statistics(lines: DataFrame, earlier: DataFrame | None = None, old_after_days: int = 7) -> DataFrame:
+    """Per load date: its lines, its valid lines, those dated over a week before, and how far its newest lags.
 
-    ``lines`` has ``landed_at`` and a ``rate_date`` that is null on invalid lines. It may be a stream.
+    ``lines`` carries the rejection ``reason``. They are added to ``earlier``, a previous result of this function.
     """
-    old = F.datediff("load_date", "rate_date") > stale_after_days
-    days = lines.withColumn("load_date", F.col("landed_at").cast("date")).groupBy("load_date")
-    return days.agg(
-        F.expr("count(*) as n_rows"),
-        F.expr("count(rate_date) as n_valid"),
-        F.count_if(old).alias("n_old"),
-        F.expr("max(rate_date) as newest_date"),
-    ).withColumn("lag_days", F.datediff("load_date", "newest_date"))
+    counted = lines.selectExpr(
+        "cast(landed_at as date) as load_date",
+        "1L as n_rows",
+        "bigint(reason is null) as n_valid",
+        "if(reason is null, try_cast(ref_date as date), null) as newest_date",
+    ).withColumn("n_old", F.when(F.datediff("load_date", "newest_date") > old_after_days, 1).otherwise(0))
+    if earlier is not None:
+        counted = counted.unionByName(earlier.drop("lag_days"))
+    sums = [F.sum(column).alias(column) for column in ("n_rows", "n_valid", "n_old")]
+    totals = counted.groupBy("load_date").agg(*sums, F.max("newest_date").alias("newest_date"))
+    return totals.withColumn("lag_days", F.datediff("load_date", "newest_date"))

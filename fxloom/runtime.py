@@ -8,10 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.functions.dates import timestamp_literal
@@ -96,6 +96,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize`` the rows, and take one aggregate of them while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get.get("value")
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
     """Submit independent steps at once, so that small ones fill the cores that large ones leave idle.
 

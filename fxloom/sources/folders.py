@@ -1,6 +1,7 @@
 """The few file-system calls that jobs make outside Spark's readers and writers."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,12 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def publish_next(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a hidden subfolder, then give that the next number."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        self.rename(draft, f"{max(map(int, self.names()), default=0) + 1:010d}")
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is still free."""
         if self._files.exists(self._child(new)):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxloom.functions.dates import date_literal
-from fxloom.runtime import scratch_path
+from fxloom.runtime import materialize_with, scratch_path
 from fxloom.sources.folders import Folder
 from fxloom.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
@@ -41,6 +41,9 @@ class Period(NamedTuple):
     def of(self, day: date) -> str:
         return day.isoformat()[: self.width]
 
+    def start(self, period: str) -> date:
+        return date.fromisoformat(f"{period}-01-01"[:10])
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -100,6 +103,10 @@ class Table:
         live = {folder.partition("/")[0] for folder in self._latest().folders}
         return [f"{self.path}/{name}" for name in self._data.names() if name not in live]
 
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, as text."""
+        return sorted({_partition_value(folder) for folder in self._latest().folders})
+
     def partition_sizes(self) -> DataFrame:
         """The ``n_rows`` in each partition folder, by its ``partition_name``."""
         files = self.read().select("_metadata.file_path").groupBy("file_path").count()
@@ -123,13 +130,27 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.format(self.spec.format).load(paths).select(self.columns)
 
-    def replace(self, rows: DataFrame, *, allow_empty: bool = True) -> bool:
-        """Make ``rows`` the whole table. Tell whether it changed, which only ``allow_empty`` can prevent."""
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        allow_empty: bool = True,
+        verify: Callable[[], None] | None = None,
+        progress: int | str | None = None,
+    ) -> bool:
+        """Make ``rows`` the whole table, and tell whether that happened.
+
+        A partitioned table stays as it is if there are no rows and ``allow_empty`` is off. ``verify`` runs
+        between writing and publishing, and keeps the old table by raising.
+        """
         before = self._latest()
         written = self._write(rows, before)
-        if written or allow_empty:
-            self._publish(_Version(before.number + 1, written))
-        return bool(written) or allow_empty
+        if verify is not None:
+            verify()
+        if not written and not allow_empty:
+            return False
+        self._publish(_Version(before.number + 1, written, progress))
+        return True
 
     def append(
         self, rows: DataFrame, *, dropping: Collection[str] = (), progress: int | str | None = None
@@ -145,19 +166,21 @@ class Table:
         if not before.number or (folders, progress) != (before.folders, before.progress):
             self._publish(_Version(before.number + 1, folders, progress))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
-        values = rows.select(F.expr(self._partition_sql()).cast("string")).distinct()
-        return [value for (value,) in values.collect()]
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Materialise rows that are bound for this table, and tell which of its partitions they fall into."""
+        staged, touched = materialize_with(rows, F.collect_set(F.expr(self._partition_sql()).cast("string")))
+        return staged, list(touched or ())
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, replacing stored rows with the same keys. Other partitions are not rewritten.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``rows``, replacing stored rows with the same keys, and return them as they were staged.
 
-        ``rows`` is read more than once, so it should be materialised.
+        Partitions that get no row are not rewritten.
         """
-        touched = self.partitions_of(rows)
-        others = self.read(touched).join(rows, list(keys), "left_anti")
-        self.append(others.unionByName(rows.select(self.columns)), dropping=touched)
+        staged, touched = self.stage(rows)
+        if touched or not self.exists():
+            others = self.read(touched).join(staged, list(keys), "left_anti")
+            self.append(others.unionByName(staged.select(self.columns)), dropping=touched)
+        return staged
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as few large ones."""

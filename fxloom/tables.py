@@ -30,6 +30,7 @@ ACCEPTED_LINES = TableSpec("bronze", "accepted_lines", SCHEMAS["rate_feed"])
 QUARANTINE = TableSpec("bronze", "quarantine", f"{SCHEMAS['rate_feed']}, reason string")
 
 CURRENCY_DIM = TableSpec("silver", "currency_dim", SCHEMAS["rate_versions"], partition_by="is_current")
+OPEN_PARTITION = ("true",)
 NUMBERED_DIM = TableSpec(
     "silver",
     "numbered_dim",
