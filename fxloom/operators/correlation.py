@@ -48,8 +48,9 @@ def packed_series(changes: DataFrame) -> DataFrame:
     return packed.select("currency", "points.days", "points.ticks")
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def pearson(x: np.ndarray, y: np.ndarray) -> float:
+    """The correlation of two aligned series; NaN if they are empty or one is constant."""
+    return np.corrcoef(x, y)[0, 1] if len(x) and np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
 
 
 def tile_correlations(members: pa.Table) -> pa.Table:
@@ -71,7 +72,7 @@ def tile_correlations(members: pa.Table) -> pa.Table:
         doubtful = ~((squares < 2.0**53) | (spread > squares * 1e-3))
         for pair in np.flatnonzero(doubtful[a, b] | doubtful[b, a]):
             both = (tile.present[a[pair]] * tile.present[b[pair]]) > 0
-            value[pair] = _pearson(tile.ticks[a[pair], both], tile.ticks[b[pair], both])
+            value[pair] = pearson(tile.ticks[a[pair], both], tile.ticks[b[pair], both])
     rounded = np.rint(value * 1e4 * (1 + MOMENT_SLACK)) / 1e4 + 0.0
     return pa.table(
         {

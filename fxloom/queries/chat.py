@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.answering.replies import answer_questions
 from fxloom.functions.dates import date_literal
 from fxloom.models.router import QuestionRouter
-from fxloom.sources.inputs import table_scan
+from fxloom.sources.inputs import table_scan, table_scans
 from fxloom.sources.lake import Lake
 
 HOLD_OUT_FROM = date(2025, 12, 15)
@@ -20,3 +21,12 @@ def question_router(spark: SparkSession, data_dir: str, hold_out_from: date = HO
     router = QuestionRouter.train(questions.where("not held_out"))
     router.save(Lake.scratch(spark))
     return router.route(questions.select("question_id", "held_out", "text")).drop("text")
+
+
+def question_answering_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every chat question, compute its number, retrieve its passages and word a reply with citations."""
+    log, rates, currency_map, chunks = table_scans(
+        spark, data_dir, "chat_questions", "daily_rates", "currency_map", "chunk_index"
+    )
+    questions = log.distinct()
+    return answer_questions(questions, QuestionRouter.train(questions), rates, currency_map, chunks)
