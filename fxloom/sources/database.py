@@ -5,11 +5,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+
+from fxloom.functions.numeric import is_finite
 
 SETTING_PREFIX = "spark.fxloom.database."
 
 
+def _finite_or_null(rows: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.when(is_finite(rows[name]), rows[name]) for name in doubles})
+
+
 @dataclass(frozen=True)
 class Database:
     """An address, its credentials and how hard it may be pushed. Printing it shows neither of the first two.
@@ -61,15 +68,16 @@ class Database:
     def jdbc_export(self, rows: DataFrame, table: str) -> None:
         """Replace a database table with ``rows``, even if there are none.
 
-        A task that is retried after its transaction went through inserts its rows twice, so the export
-        counts what arrived and fails if that is not what it sent.
+        SQL has no portable NaN or infinity, so those are sent as null. A task that is retried after its
+        transaction went through inserts its rows twice, so the export counts what arrived and fails if
+        that is not what it sent.
         """
         options = self._options()
-        text_columns = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
+        text_columns = [name for name, kind in rows.dtypes if kind == "string"]
         if self.text_type and text_columns:
             options["createTableColumnTypes"] = ", ".join(f"{name} {self.text_type}" for name in text_columns)
         connections = min(self.connections_per_table, self.max_connections)
-        writer = rows.write.format("jdbc").options(**options, dbtable=table, numPartitions=connections)
+        writer = _finite_or_null(rows).write.format("jdbc").options(**options, dbtable=table, numPartitions=connections)
         writer.mode("overwrite").save()
         sent, arrived = rows.count(), self.count(rows.sparkSession, table)
         if sent != arrived:
