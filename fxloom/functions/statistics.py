@@ -5,7 +5,7 @@ noise of a floating-point sum would decide the last digit. These aggregates coun
 units of the last decimal place, which doubles add without error up to 2**53.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fxloom.functions.numeric import PCT_PLACES, RATE_PLACES, round_half_away
@@ -24,33 +24,50 @@ def _from_ticks(count: Column, slack: float, places: int = PCT_PLACES) -> Column
     return F.rint(count * (1.0 + slack)) / 10.0**places + 0.0
 
 
-def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
-
-
-def mean_change(change: str, frame: WindowSpec | None = None) -> Column:
+def mean_change(change: str) -> Column:
     """The exact mean of a change column at four places, halves away from zero."""
-    return _from_ticks(_over(F.avg(ticks(change)), frame), QUOTIENT_SLACK)
+    return _from_ticks(F.avg(ticks(change)), QUOTIENT_SLACK)
 
 
-def volatility(change: str, frame: WindowSpec | None = None) -> Column:
+def volatility(change: str) -> Column:
     """The sample standard deviation of a change column at four places; null for a single change."""
-    return _from_ticks(_over(F.stddev_samp(ticks(change)), frame), MOMENT_SLACK)
+    return _from_ticks(F.stddev_samp(ticks(change)), MOMENT_SLACK)
 
 
-def correlation(left: str, right: str, frame: WindowSpec | None = None) -> Column:
+def correlation(left: str, right: str) -> Column:
     """Pearson's correlation of two change columns at four places; null if either is constant.
 
     Spark's ``corr`` fails on a constant series under ANSI mode. Merging partial aggregates can also leave
-    a constant series with a variance just above zero, so groups are tested by their extremes.
+    a constant series with a variance just above zero, so it is told by its extremes.
     """
     x, y = ticks(left), ticks(right)
-    spread = F.sqrt(_over(F.var_pop(x), frame) * _over(F.var_pop(y), frame))
-    value = F.try_divide(_over(F.covar_pop(x, y), frame), spread)
-    rounded = _from_ticks(value * 10.0**PCT_PLACES, MOMENT_SLACK)
-    if frame is not None:
-        return rounded
-    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), rounded)
+    value = _rounded_ratio(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), value)
+
+
+def _rounded_ratio(joint: Column, left_spread: Column, right_spread: Column) -> Column:
+    return _from_ticks(F.try_divide(joint, F.sqrt(left_spread * right_spread)) * 10.0**PCT_PLACES, MOMENT_SLACK)
+
+
+def _spread(n: str, total: str, squares: str) -> Column:
+    """n² times the variance, from the named sums. What is left of it below the rounding error is zero."""
+    spread = f"({n} * {squares} - {total} * {total})"
+    return F.expr(f"if({spread} <= {n} * {squares} * 1e-15, 0D, {spread})")
+
+
+def mean_from_sums(n: str, total: str) -> Column:
+    """``mean_change`` from the columns that hold a count and a sum of ticks."""
+    return _from_ticks(F.expr(f"{total} / {n}"), QUOTIENT_SLACK)
+
+
+def volatility_from_sums(n: str, total: str, squares: str) -> Column:
+    """``volatility`` from the columns that hold a count, a sum of ticks and a sum of their squares."""
+    return _from_ticks(F.sqrt(F.try_divide(_spread(n, total, squares), F.expr(f"{n} * ({n} - 1)"))), MOMENT_SLACK)
+
+
+def correlation_from_sums(n: str, x: str, y: str, xx: str, yy: str, xy: str) -> Column:
+    """``correlation`` from the columns that hold a count and the sums of two series' ticks and their products."""
+    return _rounded_ratio(F.expr(f"{n} * {xy} - {x} * {y}"), _spread(n, x, xx), _spread(n, y, yy))
 
 
 def mean_rate(rate: Column, places: int) -> Column:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fxloom.config import FRAME_ROWS, RECENT_DAYS
+from fxloom.config import RECENT_DAYS
 from fxloom.functions.dates import date_literal, days_before
 from fxloom.functions.numeric import is_usable_rate, percent_change
 
@@ -21,11 +21,6 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("currency").orderBy("rate_date")
 
 
-def trailing(rows: int = FRAME_ROWS) -> WindowSpec:
-    """This observation and those before it, ``rows`` in all or as many as exist."""
-    return by_date().rowsBetween(1 - rows, Window.currentRow)
-
-
 def usable_rates(rates: DataFrame) -> DataFrame:
     """The rows with a finite rate above zero; no metric sees any other."""
     return rates.where(is_usable_rate(F.col("rate")))

@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.config import ALERT_FLAG, ALERT_THRESHOLD_PCT, ANCHOR_CURRENCY, FRAME_ROWS
-from fxloom.functions.statistics import correlation, mean_change, volatility
-from fxloom.operators.changes import daily_change, only_currencies, trailing, usable_rates
+from fxloom.functions.statistics import (
+    correlation,
+    correlation_from_sums,
+    mean_change,
+    mean_from_sums,
+    ticks,
+    volatility,
+    volatility_from_sums,
+)
+from fxloom.operators.changes import daily_change, only_currencies, usable_rates
+from fxloom.operators.frames import with_trailing_sums
 from fxloom.operators.ranking import top_n, with_rank
 
 
@@ -47,9 +56,11 @@ def threshold_alerts(changes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_
 
 def rolling_stats(changes: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame:
     """Add the volatility and mean of each change and those before it. Frames cross gaps and regimes."""
-    frame = trailing(frame_rows)
-    return changes.withColumns(
-        {"rolling_volatility": volatility("change_pct", frame), "rolling_mean_pct": mean_change("change_pct", frame)}
+    x = ticks("change_pct")
+    return with_trailing_sums(changes, {"_x": x, "_xx": x * x}, frame_rows).select(
+        *changes.columns,
+        volatility_from_sums("_n", "_x", "_xx").alias("rolling_volatility"),
+        mean_from_sums("_n", "_x").alias("rolling_mean_pct"),
     )
 
 
@@ -90,12 +101,10 @@ def rolling_anchor_correlation(
     changes: DataFrame, anchor: str = ANCHOR_CURRENCY, frame_rows: int = FRAME_ROWS
 ) -> DataFrame:
     """The correlation with the anchor over each trailing frame of shared observations."""
-    frame = trailing(frame_rows)
-    return align_with_anchor(changes, anchor).select(
-        "currency",
-        "rate_date",
-        correlation("change_pct", "anchor_pct", frame).alias("correlation"),
-        F.count("*").over(frame).alias("n_days"),
+    x, y = ticks("change_pct"), ticks("anchor_pct")
+    moments = {"_x": x, "_y": y, "_xx": x * x, "_yy": y * y, "_xy": x * y}
+    return with_trailing_sums(align_with_anchor(changes, anchor), moments, frame_rows).select(
+        "currency", "rate_date", correlation_from_sums("_n", *moments).alias("correlation"), F.expr("_n as n_days")
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fxloom.config import ALERT_THRESHOLD_PCT, FRAME_ROWS
 from fxloom.functions.numeric import percent_change
-from fxloom.functions.statistics import volatility
-from fxloom.operators.changes import by_date, trailing, usable_rates
+from fxloom.operators.changes import by_date, usable_rates
+from fxloom.operators.metrics import rolling_stats
 from fxloom.operators.ranking import top_n, with_rank
 from fxloom.runtime import checkpoint
 
@@ -42,12 +42,8 @@ def max_drawdown(rates: DataFrame) -> DataFrame:
 
 def volatility_episodes(changes: DataFrame, frame_rows: int = FRAME_ROWS, factor: float = 2.0) -> DataFrame:
     """The runs in which a currency's full-frame volatility stayed above ``factor`` times its median."""
-    measured = changes.select(
-        "currency",
-        "rate_date",
-        F.row_number().over(by_date()).alias("observation"),
-        volatility("change_pct", trailing(frame_rows)).alias("volatility"),
-    ).where(F.col("observation") >= frame_rows)
+    rolling = rolling_stats(changes, frame_rows).withColumnRenamed("rolling_volatility", "volatility")
+    measured = rolling.withColumn("observation", F.row_number().over(by_date())).where(F.col("observation") >= frame_rows)
     usual = F.expr("percentile_disc(0.5) within group (order by volatility) over (partition by currency)")
     turbulent = measured.withColumn("usual", usual).where(F.col("volatility") > F.col("usual") * factor)
     # Along a run, the observation number and the number among turbulent rows rise together.

@@ -39,7 +39,7 @@ def _compute(spec: TableSpec, changes: DataFrame, settings: Settings) -> DataFra
     raise ValueError(f"{spec.name} is not a gold table")
 
 
-def recent_start(facts: DataFrame, settings: Settings = Settings()) -> date:
+def _recent_start(facts: DataFrame, settings: Settings) -> date:
     """The first date that counts as recent. Stops the job if the fact table is empty."""
     newest = latest_date(facts)
     if newest is None:
@@ -47,8 +47,8 @@ def recent_start(facts: DataFrame, settings: Settings = Settings()) -> date:
     return days_before(newest, settings.recent_days)
 
 
-def gold_rows(spec: TableSpec, facts: DataFrame, start: date, settings: Settings = Settings()) -> DataFrame:
-    """The unstamped rows of one gold table straight from the facts, with ``start`` from ``recent_start``."""
+def gold_rows(spec: TableSpec, facts: DataFrame, start: date | None, settings: Settings = Settings()) -> DataFrame:
+    """The unstamped rows of one gold table straight from the facts, ``start`` being the first recent date."""
     changes = changes_since(facts, start) if spec in _FROM_RECENT_CHANGES else daily_change(facts)
     return _compute(spec, changes, settings)
 
@@ -61,7 +61,7 @@ def refresh_gold(
     The rolling table holds every change. If it is among the tables it is written first and the others
     are aggregated from its files, so the history is shuffled by currency only once and never cached.
     """
-    start = recent_start(facts, settings)
+    start = _recent_start(facts, settings)
     lake.create_layers(["gold"])
     rolling = lake.table(tables.ROLLING)
 

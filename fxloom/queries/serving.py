@@ -5,9 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.config import RECENT_DAYS
+from fxloom.functions.dates import days_before
+from fxloom.operators.changes import latest_date
 from fxloom.operators.regimes import tag_regime
 from fxloom.operators.reports import capped_result
-from fxloom.plans.gold import gold_rows, recent_start, refresh_gold
+from fxloom.plans.gold import gold_rows, refresh_gold
 from fxloom.plans.serving import Export, export_with_fallback, served_tables
 from fxloom.queries import shared_sql as sql
 from fxloom.runtime import Run
@@ -67,7 +70,7 @@ def capped_adhoc_query(spark: SparkSession, data_dir: str, query: str = LARGEST_
     The gold tables are offered as plans, so only the tables and columns that the query names are computed.
     """
     facts = tag_regime(*table_scans(spark, data_dir, "daily_rates", "regime_ranges"))
-    start = recent_start(facts)
+    start = days_before(latest_date(facts), RECENT_DAYS)
     gold = {spec.name: gold_rows(spec, facts, start) for spec in SERVED_GOLD}
     return capped_result(spark, query, {RATES.name: facts, **gold})
 

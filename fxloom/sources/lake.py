@@ -34,20 +34,24 @@ class Period(NamedTuple):
     unit: str
 
     @property
-    def width(self) -> int:
-        """How many characters of an ISO date name the period."""
-        return {"year": 4, "month": 7}[self.unit]
+    def sql(self) -> str:
+        year = f"year({self.column})"
+        return year if self.unit == "year" else f"{year} * 100 + month({self.column})"
 
-    def of(self, day: date) -> str:
-        return day.isoformat()[: self.width]
+    def of(self, day: date) -> int:
+        """The number of a day's period, such as 2020 or 202003."""
+        return day.year if self.unit == "year" else day.year * 100 + day.month
 
-    def start(self, period: str) -> date:
-        return date.fromisoformat(f"{period}-01-01"[:10])
+    def start(self, period: int) -> date:
+        return date(period, 1, 1) if self.unit == "year" else date(*divmod(period, 100), 1)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name, declared schema and file layout of a table."""
+    """The name, declared schema and file layout of a table.
+
+    Rows that are equal in the first ``sort_by`` column are written by one task, so its groups must be bounded.
+    """
 
     layer: str
     name: str
@@ -120,15 +124,17 @@ class Table:
     def read_since(self, first: date) -> DataFrame:
         """The rows from a date on, without even listing the files of earlier periods."""
         period = self.spec.partition_by
-        rows = self._read(lambda value: value >= period.of(first))
+        rows = self._read(lambda value: int(value) >= period.of(first))
         return rows.where(F.col(period.column) >= date_literal(first))
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         paths = [folder for folder in self.folders() if wanted(_partition_value(folder))]
         reader = self.spark.read.schema(self._schema).options(**READ_OPTIONS[self.spec.format])
-        if paths and isinstance(self.spec.partition_by, str):
-            reader = reader.option("basePath", self.path)
-        return reader.format(self.spec.format).load(paths).select(self.columns)
+        if not paths or not isinstance(self.spec.partition_by, str):
+            return reader.load(paths, self.spec.format)
+        # Spark files an empty string under the folder for null, and no table partitions by a nullable column.
+        rows = reader.load(paths, self.spec.format, basePath=self.path)
+        return rows.fillna("", [self.spec.partition_by]).select(self.columns)
 
     def replace(
         self,
@@ -189,7 +195,7 @@ class Table:
 
     def _partition_sql(self) -> str:
         by = self.spec.partition_by
-        return f"substring(cast({by.column} as string), 1, {by.width})" if isinstance(by, Period) else by
+        return by.sql if isinstance(by, Period) else by
 
     def _write(self, rows: DataFrame, before: _Version) -> list[str]:
         """Write to a new folder that no reader knows of, and return its folders of data files."""
@@ -199,10 +205,13 @@ class Table:
         partition = []
         if spec.partition_by:
             partition = [spec.partition_by.unit if isinstance(spec.partition_by, Period) else spec.partition_by]
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.withColumn(*partition, F.expr(self._partition_sql())).hint("rebalance", *partition)
+            rows = rows.withColumn(*partition, F.expr(self._partition_sql()))
         if spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *spec.sort_by)
+            # Spark drops this shuffle if the rows already come partitioned that way, as they do from a window.
+            rows = rows.repartition(spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
+        elif partition:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *partition)
         writer = rows.write.format(spec.format).options(**WRITE_OPTIONS[spec.format])
         writer.partitionBy(*partition).save(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in self._data.names(folder)] if partition else [folder]

@@ -70,10 +70,11 @@ def revise_alerts(lake: Lake, quotes: DataFrame, threshold_pct: float = ALERT_TH
     if not months:
         return
     closes.append(dedup_by_key(closes.read(months).unionByName(arrivals), FACT_KEY, "fetched_at"), dropping=months)
-    changes = changes_since(closes.read(), DAILY_CLOSES.partition_by.start(min(months)))
+    oldest = min(map(int, months))
+    changes = changes_since(closes.read(), DAILY_CLOSES.partition_by.start(oldest))
     alerts.append(
         threshold_alerts(changes, threshold_pct).withColumnRenamed("rate_date", "ref_date"),
-        dropping=[month for month in alerts.partitions() if month >= min(months)],
+        dropping=[month for month in alerts.partitions() if int(month) >= oldest],
     )
 
 

@@ -1,8 +1,8 @@
 """Every table that the batch jobs keep in a lake.
 
 The number of currencies grows with the data, so no table has a folder per currency. Series are
-partitioned by year, which lets a merge touch only the newest files, and sorted by currency inside each
-file, which lets Parquet statistics skip to the one that a reader asks for.
+partitioned by year, which lets a merge touch only the newest files, and a currency's year lies in order
+in a single file, which lets Parquet's dictionaries and statistics skip to the one that a reader asks for.
 """
 
 from fxloom.sources.inputs import SCHEMAS

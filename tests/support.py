@@ -2,6 +2,7 @@
 
 import os
 import sys
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import duckdb
@@ -13,6 +14,25 @@ from pyspark.sql.types import StructType
 from fxloom.sources.inputs import SCHEMAS
 
 RATES = "currency string, rate_date date, rate double"
+CHANGES = "currency string, rate_date date, change_pct double"
+
+
+class Stopped(Exception):
+    """Stands for a job's process dying."""
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def given_tables(scale: str) -> str:
@@ -45,6 +65,10 @@ def series(currency: str, values, start: date = date(2021, 1, 1)) -> list[tuple]
     return [(currency, start + timedelta(days=i), float(value)) for i, value in enumerate(values) if value is not None]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
