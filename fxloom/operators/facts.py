@@ -54,17 +54,28 @@ def load_outcomes(load_rates: DataFrame, stored: DataFrame, n_dates: int = INCRE
     ``load_rates`` has one rate per ``landed_at``, currency and date, and is read twice. A load merges
     only its own ``n_dates`` latest dates, so a key is ``inserted`` by the first load that has it inside
     that window, ``missed`` by the loads before and ``present`` for those after. This settles any number
-    of loads in one pass.
+    of loads in one pass. Keys are counted in ``n_keys``; only an inserted one keeps its own row, as ``fact``.
     """
     dates = load_rates.select("landed_at", "rate_date").distinct()
     latest = top_n(dates, [F.desc("rate_date")], n_dates, within=["landed_at"])
-    windows = materialize(latest.groupBy("landed_at").agg(F.min("rate_date").alias("_window_start")))
+    windows = materialize(latest.groupBy("landed_at").agg(F.min("rate_date").alias("window_start")))
     keys = lookup_join(load_rates, windows, ["landed_at"])
-    known = keys.join(stored.selectExpr(*FACT_KEY, "true as _stored"), FACT_KEY, "left")
-    inserted_at = F.min(F.expr("if(rate_date >= _window_start, landed_at, null)"))
-    return known.withColumn("_inserted_at", inserted_at.over(Window.partitionBy(*FACT_KEY))).selectExpr(
-        *load_rates.columns,
-        """case when _stored or landed_at > _inserted_at then 'present'
-                when landed_at = _inserted_at then 'inserted'
-                else 'missed' end as outcome""",
+    known = keys.join(stored.selectExpr(*FACT_KEY, "true as stored"), FACT_KEY, "left")
+    inserted_at = F.min(F.expr("if(rate_date >= window_start, landed_at, null)")).over(Window.partitionBy(*FACT_KEY))
+    outcome = """case when stored or landed_at > inserted_at then 'present'
+                      when landed_at = inserted_at then 'inserted' else 'missed' end"""
+    return (
+        known.withColumn("inserted_at", inserted_at)
+        .withColumn("outcome", F.expr(outcome))
+        .groupBy("landed_at", "outcome", F.expr("if(outcome = 'inserted', (currency, rate_date, rate), null) as fact"))
+        .agg(F.expr("count(*) as n_keys"))
     )
+
+
+def load_tallies(loads: DataFrame, outcomes: DataFrame, n_before: int) -> DataFrame:
+    """One row per load, even one without keys: its keys by outcome, and the table's rows afterwards."""
+    counts = [
+        F.expr(f"sum(if(outcome = '{name}', n_keys, 0)) as n_{name}") for name in ("inserted", "present", "missed")
+    ]
+    tallies = outcomes.unionByName(loads, allowMissingColumns=True).groupBy("landed_at").agg(*counts)
+    return tallies.withColumn("n_total", F.sum("n_inserted").over(Window.orderBy("landed_at")) + n_before)

@@ -17,6 +17,7 @@ from fxloom.functions.statistics import (
 )
 from fxloom.operators.changes import daily_change, only_currencies, usable_rates
 from fxloom.operators.frames import with_trailing_sums
+from fxloom.operators.partitioning import lookup_join
 from fxloom.operators.ranking import top_n, with_rank
 
 
@@ -64,17 +65,15 @@ def rolling_stats(changes: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame
     )
 
 
-def disturbed_frames(rates: DataFrame, arrivals: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame:
-    """The rolling statistics from each currency's earliest newly arrived rate on.
+def disturbed_frames(rates: DataFrame, starts: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame:
+    """The rolling statistics of the currencies in ``starts``, each from its own ``start`` date on.
 
-    ``rates`` already holds the ``arrivals``. Of the history before that date, only the rates that can
-    still reach into a frame are shuffled.
+    Of the history before that date, each task passes on only the rates that can still reach into a frame.
     """
-    starts = usable_rates(arrivals).groupBy("currency").agg(F.min("rate_date").alias("_start"))
-    series = usable_rates(rates).join(starts, "currency")
-    lead_in = top_n(series.where("rate_date < _start"), [F.desc("rate_date")], frame_rows, within=["currency"])
-    needed = series.where("rate_date >= _start").unionByName(lead_in.drop("position"))
-    return rolling_stats(daily_change(needed), frame_rows).where("rate_date >= _start").drop("_start")
+    series = lookup_join(usable_rates(rates), starts, ["currency"])
+    lead_in = top_n(series.where("rate_date < start"), [F.desc("rate_date")], frame_rows, within=["currency"])
+    needed = series.where("rate_date >= start").unionByName(lead_in.drop("position"))
+    return rolling_stats(daily_change(needed), frame_rows).where("rate_date >= start").drop("start")
 
 
 def align_with_anchor(changes: DataFrame, anchor: str = ANCHOR_CURRENCY) -> DataFrame:

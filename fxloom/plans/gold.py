@@ -13,7 +13,7 @@ from fxloom.functions.dates import days_before
 from fxloom.operators import metrics
 from fxloom.operators.changes import changes_since, daily_change, latest_date, only_currencies
 from fxloom.operators.facts import FACT_KEY
-from fxloom.runtime import EmptyInputError, Run, run_together
+from fxloom.runtime import EmptyInputError, Run, materialize_with, run_together
 from fxloom.sources.lake import Lake, TableSpec
 
 _FROM_RECENT_CHANGES = (tables.RECENT_SUMMARY, tables.CHANGE_RANK, tables.ALERTS)
@@ -91,10 +91,10 @@ def refresh_rolling(
     their years rewritten. Returns the rows that changed, with ``outcome`` ``inserted`` or ``updated``.
     """
     table = lake.table(tables.ROLLING)
-    first = arrivals.agg(F.min("rate_date")).first()[0] or date.max
-    stored = table.read_since(first).select(*FACT_KEY, F.struct(*_ROLLING_VALUES).alias("_stored"))
+    starts, first = materialize_with(arrivals.groupBy("currency").agg(F.min("rate_date").alias("start")), F.min("start"))
+    stored = table.read_since(first or date.max).select(*FACT_KEY, F.struct(*_ROLLING_VALUES).alias("_stored"))
     changed = (
-        metrics.disturbed_frames(facts, arrivals, settings.frame_rows)
+        metrics.disturbed_frames(facts, starts, settings.frame_rows)
         .join(stored, FACT_KEY, "left")
         .where(~F.struct(*_ROLLING_VALUES).eqNullSafe(F.col("_stored")))
         .withColumns({"outcome": F.expr("if(_stored is null, 'inserted', 'updated')"), "_updated_at": run.timestamp})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxloom.config import BACKFILL, INCREMENTAL, Settings
-from fxloom.plans.bronze import ingest_history, ingest_snapshots, quarantine_lines
+from fxloom.plans.bronze import ingest_history, ingest_snapshots, quarantine_lines, required_quotes
 from fxloom.queries import shared_sql as sql
 from fxloom.runtime import Run
 from fxloom.sources.feeds import history_scan, land_history, land_snapshots, snapshot_scan
@@ -19,7 +19,7 @@ def bronze_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = f"{lake.root}/landing/snapshots"
     land_snapshots(payloads, landing)
     lake.create_layers()
-    ingest_snapshots(lake, snapshot_scan(spark, landing), currency_map, Run())
+    ingest_snapshots(lake, required_quotes(snapshot_scan(spark, landing), currency_map), Run())
     return lake.read(SNAPSHOT).select("base", "currency", "ref_date", "rate")
 
 

@@ -1,30 +1,22 @@
 """Creating, merging, listing and auditing the versioned dimension."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fxloom.operators import dimension
 from fxloom.operators.quotes import daily_quotes, latest_fetch_date, prepare_snapshot, snapshot_quotes
+from fxloom.plans.bronze import required_quotes
 from fxloom.plans.silver import adopt_dimension, merge_dimension
 from fxloom.queries import shared_sql as sql
-from fxloom.runtime import require_rows, run_together
+from fxloom.runtime import run_together
 from fxloom.sources.inputs import table_scan, table_scans
 from fxloom.sources.lake import Lake
 from fxloom.tables import CURRENCY_DIM, NUMBERED_DIM
 
 
-def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_quotes(*table_scans(spark, data_dir, "snapshot_payloads", "currency_map"))
-
-
-def _run_date(spark: SparkSession, data_dir: str) -> date | None:
-    return latest_fetch_date(table_scan(spark, data_dir, "snapshot_payloads"))
-
-
 def latest_snapshot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's newest dollar quote: what the next dimension merge would start from."""
-    return prepare_snapshot(daily_quotes(_quotes(spark, data_dir))).select("currency", "rate", "base", "ref_date")
+    quotes = snapshot_quotes(*table_scans(spark, data_dir, "snapshot_payloads", "currency_map"))
+    return prepare_snapshot(daily_quotes(quotes)).select("currency", "rate", "base", "ref_date")
 
 
 LATEST_SNAPSHOT_QUOTES_SQL = f"WITH {sql.QUOTES} SELECT currency, rate, base, ref_date FROM newest_quotes"
@@ -40,11 +32,10 @@ CURRENT_VERSIONS_SQL = f"WITH {sql.OPEN_VERSIONS} SELECT * FROM open_versions"
 
 def silver_dimension_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run of the dimension: open one version per currency from its newest dollar quote."""
+    payloads, currency_map = table_scans(spark, data_dir, "snapshot_payloads", "currency_map")
     lake = Lake.scratch(spark)
-    quotes, run_date = run_together(
-        spark, [lambda: require_rows(_quotes(spark, data_dir), "the snapshot"), lambda: _run_date(spark, data_dir)]
-    )
-    merge_dimension(lake, prepare_snapshot(daily_quotes(quotes)), run_date)
+    snapshot = prepare_snapshot(daily_quotes(required_quotes(payloads, currency_map)))
+    merge_dimension(lake, snapshot, latest_fetch_date(payloads))
     return lake.read(CURRENCY_DIM)
 
 
@@ -57,9 +48,9 @@ FROM newest_quotes
 
 def silver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest quotes into the stored dimension, opening a version where a rate moved over 2 percent."""
+    payloads, stored = table_scans(spark, data_dir, "snapshot_payloads", "rate_versions")
     lake = Lake.scratch(spark)
-    stored = table_scan(spark, data_dir, "rate_versions")
-    _, run_date = run_together(spark, [lambda: adopt_dimension(lake, stored), lambda: _run_date(spark, data_dir)])
+    _, run_date = run_together(spark, [lambda: adopt_dimension(lake, stored), lambda: latest_fetch_date(payloads)])
     merge_dimension(lake, latest_snapshot_quotes(spark, data_dir), run_date)
     return lake.read(CURRENCY_DIM)
 

@@ -27,12 +27,12 @@ LARGEST_MOVES = """
 
 
 def _outcome(export: Export) -> DataFrame:
-    return export.rows.select(
+    return export.size.select(
         F.lit(export.table_name).alias("table_name"),
         F.lit(export.ok).alias("ok"),
         F.lit(export.sink).alias("sink"),
         F.lit(export.error).cast("string").alias("error"),
-        F.count("*").alias("n_rows"),
+        "n_rows",
     )
 
 

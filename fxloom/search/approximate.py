@@ -6,7 +6,7 @@ measured against the exact answers to a few of the questions rather than fixed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,9 @@ from fxloom.search.scoring import dense_scores, matrices
 
 CALIBRATION_QUESTIONS = 64
 
-_SAMPLES_PER_CELL, _KMEANS_PASSES = 16, 8
+_SAMPLES_PER_CELL = 16
+_KMEANS_PASSES = 8
+_FILED_AT_ONCE = 1024
 
 
 def _sample(vectors: DataFrame, n: int) -> DataFrame:
@@ -37,7 +39,9 @@ def _train_centroids(vectors: DataFrame) -> np.ndarray:
     commonest = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width, count = commonest or (0, 0)
     wanted = min(_SAMPLES_PER_CELL * math.isqrt(count), BLOCK_ELEMENTS // max(width, 1))
-    sampled = matrices(_sample(vectors.where(F.size("vector") == width), wanted).toArrow())
+    # Thinning first keeps each task from sending its own full share of the sample.
+    thinned = vectors.where(F.size("vector") == width).sample(min(2 * wanted / max(count, 1), 1.0), seed=0)
+    sampled = matrices(_sample(thinned, wanted).toArrow())
     if width not in sampled:
         return np.zeros((1, width))
     points = _unit(sampled[width][1])
@@ -54,14 +58,15 @@ def _cells_by_nearness(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray
     return np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")
 
 
-def _file_in_cells(vectors: DataFrame, width: int, choose) -> DataFrame:
+def _file_in_cells(vectors: DataFrame, width: int, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
     """One row per vector and cell that ``choose(matrix)`` picks for it, as (rows, cells).
 
     Vectors of another width than the centroids' get one negative cell per width, where they are searched exactly.
     """
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (whole.slice(i, _FILED_AT_ONCE) for whole in batches for i in range(0, len(whole), _FILED_AT_ONCE))
+        for batch in slices:
             for own_width, (at, matrix) in matrices(batch).items():
                 rows, cells = choose(matrix) if own_width == width else (slice(None), np.full(len(at), -1 - own_width))
                 yield batch.take(at[rows]).append_column("cell", pa.array(cells, pa.int32()))

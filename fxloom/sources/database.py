@@ -79,16 +79,16 @@ class Database:
         connections = min(self.connections_per_table, self.max_connections)
         writer = _finite_or_null(rows).write.format("jdbc").options(**options, dbtable=table, numPartitions=connections)
         writer.mode("overwrite").save()
-        sent, arrived = rows.count(), self.count(rows.sparkSession, table)
+        sent, arrived = rows.count(), self.size(rows.sparkSession, table).first().n_rows
         if sent != arrived:
             raise RuntimeError(f"sent {sent} rows to {table} but it holds {arrived}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self._options(), dbtable=table).load()
 
-    def count(self, spark: SparkSession, table: str) -> int:
-        """The table's row count, taken by the database itself."""
-        return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
+    def size(self, spark: SparkSession, table: str) -> DataFrame:
+        """One row with the table's ``n_rows``, counted by the database itself."""
+        return self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").selectExpr("bigint(n) as n_rows")
 
     def describe_failure(self, error: Exception) -> str:
         """One line about a failure that is safe to log: the address and the credentials are masked."""

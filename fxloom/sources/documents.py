@@ -30,10 +30,12 @@ def land_documents(documents: DataFrame, path: str) -> None:
 
     Characters that a file name cannot carry are percent-escaped. A retried task writes the same bytes.
     """
-    Folder(documents.sparkSession, path).create()
+    target = Folder(documents.sparkSession, path)
+    target.create()
+    address = target.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(path)
+        files, folder = fs.FileSystem.from_uri(address)
         for batch in batches:
             for source, text in zip(batch["source"].to_pylist(), batch["text"]):
                 name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", source)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._files = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, so that a path without a scheme means the same outside Hadoop."""
+        return self._files.makeQualified(self._child("")).toUri().toASCIIString()
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._child(name))
 
@@ -25,8 +32,11 @@ class Folder:
         folder = self._child(name)
         if not self._files.exists(folder):
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        # Joining the paths inside the JVM takes one call, however many entries there are.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        entries = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(entry for entry in entries if entry and not entry.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -51,6 +51,7 @@ class TableSpec:
     """The name, declared schema and file layout of a table.
 
     Rows that are equal in the first ``sort_by`` column are written by one task, so its groups must be bounded.
+    ``rebalance`` is for a table with so many partitions that every task would write a small file to each.
     """
 
     layer: str
@@ -58,6 +59,7 @@ class TableSpec:
     schema: str
     partition_by: str | Period | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = False
     format: str = "parquet"
 
 
@@ -209,7 +211,7 @@ class Table:
         if spec.sort_by:
             # Spark drops this shuffle if the rows already come partitioned that way, as they do from a window.
             rows = rows.repartition(spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
-        elif partition:
+        elif spec.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition)
         writer = rows.write.format(spec.format).options(**WRITE_OPTIONS[spec.format])

@@ -25,6 +25,7 @@ HISTORY = TableSpec(
     "history",
     f"ref_date string, currency string, rate double, base string, year_month string, {_LINEAGE}",
     partition_by="year_month",
+    rebalance=True,
 )
 ACCEPTED_LINES = TableSpec("bronze", "accepted_lines", SCHEMAS["rate_feed"])
 QUARANTINE = TableSpec("bronze", "quarantine", f"{SCHEMAS['rate_feed']}, reason string")

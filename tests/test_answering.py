@@ -1,5 +1,7 @@
 """Routing and answering. The chat questions and passages written here are made up for these tests."""
 
+from statistics import correlation
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ EXPECTED = {
     "rank the top 1 by mean change": ("change_ranking", 18.3333, ": BRL (18.3333%)."),
     "how many KRW buy one PEG today": ("cross_rate", 605.0, "One PEG cost 605.0000 KRW"),
     "how many USD buy one PEG": ("cross_rate", 0.5, "One PEG cost 0.5000 USD"),
-    "give the correlation of KRW with BRL": ("correlation", 0.7731, "over 3 shared days"),
+    "give the correlation of KRW with BRL": ("correlation", round(correlation([10, 0, 10], [25, -20, 50]), 4), "over 3 shared days"),
     "chart BRL by week since 2020": ("weekly_series", 6.0, "from 4.3333 to 6.0000"),
     "compare PEG and BRL over 2 weeks": ("comparison", 0.0, "+0.00% for PEG and +38.46% for BRL"),
     "why do reserves matter": (None, None, "[a.md] Reserves.\n\n---\n[b.md] Reserves fell.\n\n---\n[a.md] Gold is in reserves."),

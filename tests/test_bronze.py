@@ -8,7 +8,7 @@ from fxloom.config import INCREMENTAL, Settings
 from fxloom.operators.feed import valid_rates, with_rejection_reason
 from fxloom.operators.quality import feed_volume_estimates, freshness_check, missing_countries, unmapped_countries
 from fxloom.operators.quotes import snapshot_quotes
-from fxloom.plans.bronze import ingest_history, ingest_snapshots, quarantine_lines
+from fxloom.plans.bronze import ingest_history, ingest_snapshots, quarantine_lines, required_quotes
 from fxloom.runtime import EmptyInputError
 from fxloom.sources.feeds import history_scan, land_history, land_snapshots, snapshot_scan
 from fxloom.sources.inputs import default_currency_map, table_scan, table_scans
@@ -131,9 +131,9 @@ def test_invalid_json_gives_no_quote(spark, tracked):
 
 
 def test_snapshots_are_partitioned_by_base_and_an_empty_one_writes_nothing(spark, lake, tracked, run):
-    ingest_snapshots(lake, fetches(spark, '{"rates":{"EUR":1,"BRL":5.5}}', base="EUR"), tracked, run)
+    ingest_snapshots(lake, required_quotes(fetches(spark, '{"rates":{"EUR":1,"BRL":5.5}}', base="EUR"), tracked), run)
     with pytest.raises(EmptyInputError):
-        ingest_snapshots(lake, fetches(spark, '{"result":"error"}', "not json"), tracked, run)
+        ingest_snapshots(lake, required_quotes(fetches(spark, '{"result":"error"}', "not json"), tracked), run)
     table = lake.table(SNAPSHOT)
     assert rows_of(table.read(), "currency", "ref_date", "rate", "_run_id") == [("BRL", "2020-03-09", 5.5, run.run_id)]
     assert table.partitions() == ["EUR"] and table.unused_folders() == []
