@@ -30,13 +30,14 @@ class Folder:
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
         folder = self._child(name)
-        if not self._files.exists(folder):
+        statuses = self._files.listStatus(folder) if self._files.exists(folder) else ()
+        if not statuses:
             return []
-        # Joining the paths inside the JVM takes one call, however many entries there are.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        entries = (path.rpartition("/")[2] for path in listing.split("\0"))
-        return sorted(entry for entry in entries if entry and not entry.startswith(("_", ".")))
+        # Printing the paths inside the JVM, as {a,b}, takes one call however many entries there are.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        entries = (entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
