@@ -72,7 +72,8 @@ def period_statistics(rates: DataFrame, newest: date | None) -> DataFrame:
             F.expr("max_by(rate, rate_date) as last_rate"),
             F.expr("min_by(coalesce(previous_rate, rate), rate_date) as start_rate"),
             F.expr("max(change_pct) as worst_pct"),
-            F.expr("max_by(rate_date, struct(change_pct, -unix_date(rate_date))) as worst_date"),
+            # The date weighs less than one tick, so it only settles ties, in favour of the earliest.
+            F.expr("max_by(rate_date, change_pct - unix_date(rate_date) * 1e-11) as worst_date"),
             mean_rate(F.col("rate"), 4).alias("mean_rate"),
             mean_change("change_pct").alias("mean_pct"),
             volatility("change_pct").alias("volatility"),
@@ -100,7 +101,8 @@ def _leader_figures(intents: DataFrame, statistics: DataFrame) -> DataFrame:
     )
     rows = lookup_join(_asking(intents, "most_volatile", "change_ranking"), leaders, contest)
     title = "if(measure = 'most_volatile', 'Most volatile', 'Highest mean daily change')"
-    listing = "array_join(transform(slice(leaders, 1, n), l -> format_string('%s (%.4f%%)', l.currency, l.value)), ', ')"
+    entries = "transform(slice(leaders, 1, n), l -> format_string('%s (%.4f%%)', l.currency, l.value))"
+    listing = f"array_join({entries}, ', ')"
     return _report(rows, "leaders[0].value", f"format_string('%s over %s: %s.', {title}, period, {listing})")
 
 
@@ -127,9 +129,12 @@ def _weekly_figures(intents: DataFrame, rates: DataFrame, newest: date | None) -
         size(weeks), string(get(weeks, 0).week), currency, get(weeks, 0).rate, try_element_at(weeks, -1).rate,
         array_min(weeks.rate), array_max(weeks.rate))"""
 
-    sides = _asking(intents, "comparison").selectExpr("question_id", "n", "posexplode(array(currency, other)) as (side, currency)")
+    sides = _asking(intents, "comparison").selectExpr(
+        "question_id", "n", "posexplode(array(currency, other)) as (side, currency)"
+    )
     since = F.date_sub(F.trunc(date_literal(newest), "week"), F.col("n") * 7)
-    spans = lookup_join(sides, weekly, ["currency"]).withColumn("weeks", F.filter("weeks", lambda w: w["week"] >= since))
+    lately = F.filter("weeks", lambda point: point["week"] >= since)
+    spans = lookup_join(sides, weekly, ["currency"]).withColumn("weeks", lately)
     moves = (
         spans.withColumn("move", percent_change(F.expr("try_element_at(weeks, -1).rate"), F.expr("get(weeks, 0).rate")))
         .where("move is not null")

@@ -56,7 +56,8 @@ def _mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.lit(sorted(lengths or [1]))))
         .where("length <= size(words)")
         .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) as start")
-        .selectExpr("question_id", "start", "start + length as stop", "array_join(slice(words, start, length), ' ') as name")
+        .withColumn("name", F.expr("array_join(slice(words, start, length), ' ')"))
+        .selectExpr("question_id", "name", "start", "start + length as stop")
     )
     found = lookup_join(phrases, names, ["name"]).groupBy("question_id")
     outermost = "filter(found, m -> not exists(found, o -> o != m and o.start <= m.start and o.stop >= m.stop))"

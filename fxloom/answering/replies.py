@@ -36,7 +36,8 @@ def _explanations(questions: DataFrame, chunks: DataFrame) -> DataFrame:
     long_form = assemble_context(hits, CONCEPTUAL_SEPARATOR).withColumn("route", F.lit(CONCEPTUAL))
     short_form = assemble_context(hits.where(F.col("hit_rank") <= HYBRID_HITS), HYBRID_SEPARATOR)
     contexts = long_form.union(short_form.withColumn("route", F.lit(HYBRID))).join(searches, "question_id")
-    return lookup_join(keyed, contexts.drop("question_id"), ["text", "route"]).select("question_id", "context", "sources")
+    explained = lookup_join(keyed, contexts.drop("question_id"), ["text", "route"])
+    return explained.select("question_id", "context", "sources")
 
 
 def answer_questions(

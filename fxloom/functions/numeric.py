@@ -22,7 +22,7 @@ def is_usable_rate(value: Column) -> Column:
 def round_half_away(value: Column, places: int) -> Column:
     """The result of ``round(value, places)`` at a fraction of its cost.
 
-    Spark rounds a double by printing it and building a decimal. That only matters within a rounding
+    Spark's own function prints the double and builds a decimal. That only matters within a rounding
     error of a half, so all other values take the plain floating-point route. Adding zero turns a
     negative zero into zero.
     """

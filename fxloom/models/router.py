@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,9 @@ _HASHED_FEATURES = 1 << 13
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Hash each question's ``_words``, its word pairs and its rough length; a question in two parts is longer."""
-    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(rows)
+    pairs = "transform(_words, (word, i) -> concat(word, ' ', coalesce(get(_words, i + 1), '')))"
     length = "concat('#', least(size(_words), 24) div 2)"
-    tokens = paired.withColumn("_tokens", F.expr(f"concat(_words, _pairs, array({length}))"))
+    tokens = rows.withColumn("_tokens", F.expr(f"concat(_words, {pairs}, array({length}))"))
     hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
     return hasher.transform(tokens)
 
@@ -46,7 +46,7 @@ class QuestionRouter:
         learner = LogisticRegression(
             family="multinomial", weightCol="count", regParam=1e-3, standardization=False, maxIter=20
         )
-        return cls(learner.fit(_with_features(examples)))
+        return cls(learner.fit(_with_features(examples)).setRawPredictionCol("").setProbabilityCol(""))
 
     def route(self, questions: DataFrame) -> DataFrame:
         """Add ``predicted_route``, which depends only on the words of ``text``. A text without any is numeric."""

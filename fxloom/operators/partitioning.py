@@ -11,6 +11,7 @@ MAX_HOT_KEYS = 10_000
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 64 << 10
+_PACKED_TASK_BYTES = 16 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -37,6 +38,12 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(tasks, *by)
 
 
+def pack(rows: DataFrame) -> DataFrame:
+    """Read many tiny files in tasks that are worth starting. Spark gives a task only 32 of them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, estimated_bytes(rows) // _PACKED_TASK_BYTES))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

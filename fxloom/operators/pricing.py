@@ -70,11 +70,16 @@ def _shared_bits(word: str) -> str:
     return f"({sides} & if({word} = shiftright(day, 6), shiftrightunsigned(-1L, 63 - (day & 63)), -1L))"
 
 
+def _codes_asked(requests: DataFrame, name: str) -> DataFrame:
+    """Both sides' codes. Salting both lookups by them makes their shuffles equal, so Spark runs only one."""
+    return requests.selectExpr(f"explode(array(currency, per_currency)) as {name}")
+
+
 def _with_latest_shared_date(requests: DataFrame, bitmaps: DataFrame) -> DataFrame:
     rows = requests
     for side in _SIDES:
         days = bitmaps.selectExpr(f"currency as {side}", f"days as {side}_days")
-        rows = lookup_join(rows, days, [side], "left", demand=requests)
+        rows = lookup_join(rows, days, [side], "left", demand=_codes_asked(requests, side))
     bounded = rows.selectExpr(
         "*",
         "unix_date(price_date) as day",
@@ -103,5 +108,5 @@ def price_from_history(requests: DataFrame, rates: DataFrame) -> DataFrame:
     dated = _with_latest_shared_date(requests, materialize(trading_day_bitmaps(series)))
     for side in _SIDES:
         side_rates = series.selectExpr(f"currency as {side}", "rate_date", f"rate as {side}_rate")
-        dated = lookup_join(dated, side_rates, [side, "rate_date"], "left", demand=requests)
+        dated = lookup_join(dated, side_rates, [side, "rate_date"], "left", demand=_codes_asked(requests, side))
     return _with_cross_rate(dated).withColumn("cross_rate", F.expr("if(rate_date is null, null, cross_rate)"))

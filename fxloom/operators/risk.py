@@ -43,7 +43,8 @@ def max_drawdown(rates: DataFrame) -> DataFrame:
 def volatility_episodes(changes: DataFrame, frame_rows: int = FRAME_ROWS, factor: float = 2.0) -> DataFrame:
     """The runs in which a currency's full-frame volatility stayed above ``factor`` times its median."""
     rolling = rolling_stats(changes, frame_rows).withColumnRenamed("rolling_volatility", "volatility")
-    measured = rolling.withColumn("observation", F.row_number().over(by_date())).where(F.col("observation") >= frame_rows)
+    numbered = rolling.withColumn("observation", F.row_number().over(by_date()))
+    measured = numbered.where(F.col("observation") >= frame_rows)
     usual = F.expr("percentile_disc(0.5) within group (order by volatility) over (partition by currency)")
     turbulent = measured.withColumn("usual", usual).where(F.col("volatility") > F.col("usual") * factor)
     # Along a run, the observation number and the number among turbulent rows rise together.

@@ -9,6 +9,7 @@ from fxloom.config import ANCHOR_CURRENCY, DEFAULT_REGIMES
 from fxloom.functions.dates import date_literal
 from fxloom.functions.statistics import mean_rate
 from fxloom.operators.changes import by_date, latest_date, latest_per_key, only_currencies, usable_rates
+from fxloom.operators.facts import FACT_KEY, highest_rates
 
 GRAINS = ("week", "month", "quarter", "year")
 
@@ -26,6 +27,34 @@ def resample_series(rates: DataFrame, grains: Sequence[str] = ("week", "year"))
     )
 
 
+def weekly_bars(rates: DataFrame) -> DataFrame:
+    """Open, high, low and close per currency and week, from each day's latest-landed rate (ties: the highest).
+
+    A bar keeps its at most seven ``days``, so that it can be revised. With one slot per weekday the
+    aggregation stays a hash aggregation, where collecting a list would sort.
+    """
+    slots = [
+        f"named_struct('rate_date', week_start + {day}, 'landed_at', max({landed}), 'rate', max_by(rate, {landed}))"
+        for day, landed in ((day, f"if(rate_date = week_start + {day}, landed_at, null)") for day in range(7))
+    ]
+    weeks = (
+        highest_rates(rates, [*FACT_KEY, "landed_at"])
+        .withColumn("week_start", F.trunc("rate_date", "week"))
+        .groupBy("currency", "week_start")
+        .agg(F.expr(f"array({', '.join(slots)}) as days"))
+    )
+    return weeks.withColumn("days", F.expr("filter(days, day -> day.landed_at is not null)")).selectExpr(
+        "currency",
+        "week_start",
+        "days[0].rate as open_rate",
+        "array_max(days.rate) as high_rate",
+        "array_min(days.rate) as low_rate",
+        "element_at(days, -1).rate as close_rate",
+        "cast(size(days) as bigint) as n_days",
+        "days",
+    )
+
+
 def regime_level_pivot(
     rates: DataFrame, regimes: Sequence[str] = tuple(name for name, _, _ in DEFAULT_REGIMES)
 ) -> DataFrame:

@@ -91,7 +91,8 @@ def refresh_rolling(
     their years rewritten. Returns the rows that changed, with ``outcome`` ``inserted`` or ``updated``.
     """
     table = lake.table(tables.ROLLING)
-    starts, first = materialize_with(arrivals.groupBy("currency").agg(F.min("rate_date").alias("start")), F.min("start"))
+    earliest = arrivals.groupBy("currency").agg(F.min("rate_date").alias("start"))
+    starts, first = materialize_with(earliest, F.min("start"))
     stored = table.read_since(first or date.max).select(*FACT_KEY, F.struct(*_ROLLING_VALUES).alias("_stored"))
     changed = (
         metrics.disturbed_frames(facts, starts, settings.frame_rows)

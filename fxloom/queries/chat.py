@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from fxloom.answering.replies import answer_questions
 from fxloom.functions.dates import date_literal
 from fxloom.models.router import QuestionRouter
+from fxloom.operators.partitioning import spread
 from fxloom.sources.inputs import table_scan, table_scans
 from fxloom.sources.lake import Lake
 
 HOLD_OUT_FROM = date(2025, 12, 15)
 
 
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without its repeated rows."""
+    return spread(table_scan(spark, data_dir, "chat_questions"), "question_id").distinct()
+
+
 def question_router(spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Learn the routes from the labelled questions asked before a date, save the model and route the whole log."""
     held_out = F.col("asked_at").cast("date") >= date_literal(hold_out_from)
-    questions = table_scan(spark, data_dir, "chat_questions").distinct().withColumn("held_out", held_out)
+    questions = _questions(spark, data_dir).withColumn("held_out", held_out)
     router = QuestionRouter.train(questions.where("not held_out"))
     router.save(Lake.scratch(spark))
     return router.route(questions.select("question_id", "held_out", "text")).drop("text")
@@ -25,8 +31,6 @@ def question_router(spark: SparkSession, data_dir: str, hold_out_from: date = HO
 
 def question_answering_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every chat question, compute its number, retrieve its passages and word a reply with citations."""
-    log, rates, currency_map, chunks = table_scans(
-        spark, data_dir, "chat_questions", "daily_rates", "currency_map", "chunk_index"
-    )
-    questions = log.distinct()
+    questions = _questions(spark, data_dir)
+    rates, currency_map, chunks = table_scans(spark, data_dir, "daily_rates", "currency_map", "chunk_index")
     return answer_questions(questions, QuestionRouter.train(questions), rates, currency_map, chunks)

@@ -100,7 +100,8 @@ def approx_top_k_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conceptual question's three best passages as one context, and the sources to cite."""
-    return context.assemble_context(exact.cosine_top_k(*table_scans(spark, data_dir, "search_questions", "chunk_index")))
+    questions, chunks = table_scans(spark, data_dir, "search_questions", "chunk_index")
+    return context.assemble_context(exact.cosine_top_k(questions, chunks))
 
 
 RETRIEVAL_CONTEXT_SQL = rf"""

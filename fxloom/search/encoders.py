@@ -89,7 +89,8 @@ def encoder_from_session(spark: SparkSession) -> Encoder:
     url = spark.conf.get(f"{SETTING_PREFIX}url", None)
     if url is None:
         return HashingEncoder()
-    model, token_variable = spark.conf.get(f"{SETTING_PREFIX}model"), spark.conf.get(f"{SETTING_PREFIX}tokenVariable", None)
+    model = spark.conf.get(f"{SETTING_PREFIX}model")
+    token_variable = spark.conf.get(f"{SETTING_PREFIX}tokenVariable", None)
     return HostedEncoder(url, model, token_variable)
 
 

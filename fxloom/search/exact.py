@@ -62,7 +62,8 @@ def _score_in_place(questions: DataFrame, chunks: DataFrame, scorer: Scorer, k:
     shared = questions.sparkSession.sparkContext.broadcast(questions.toArrow())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from best_hits(shared.value, (pa.Table.from_batches([batch]) for batch in batches), scorer, k).to_batches()
+        blocks = (pa.Table.from_batches([batch]) for batch in batches)
+        yield from best_hits(shared.value, blocks, scorer, k).to_batches()
 
     return chunks.mapInArrow(score, HIT_SCHEMA)
 

@@ -10,13 +10,21 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the inputs are small and local, so they are split finer and listed without a job.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Run on ``cores`` local threads, or wherever ``spark-submit`` says if none are given."""
     builder = SparkSession.builder.appName("fxloom").config(map=_SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

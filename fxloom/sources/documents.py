@@ -8,6 +8,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.operators.partitioning import pack
 from fxloom.sources.folders import Folder
 
 # What Spark would skip (a leading underscore), Hadoop would misread (a colon) or a path cannot hold.
@@ -53,7 +54,7 @@ def document_scan(spark: SparkSession, path: str, *, escaped_names: bool = False
     Spark does not see names that start with a dot or an underscore. Set ``escaped_names`` for a folder
     that ``land_documents`` wrote.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(path)
+    files = pack(spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(path))
     name = F.substring_index("path", "/", -1)
     source = F.url_decode(name) if escaped_names else name
     return files.select(source.alias("source"), F.col("content").cast("string").alias("text"))

@@ -52,6 +52,7 @@ class TableSpec:
 
     Rows that are equal in the first ``sort_by`` column are written by one task, so its groups must be bounded.
     ``rebalance`` is for a table with so many partitions that every task would write a small file to each.
+    ``single_file`` sends all rows through one task, so it only suits small tables.
     """
 
     layer: str
@@ -60,6 +61,7 @@ class TableSpec:
     partition_by: str | Period | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = False
+    single_file: bool = False
     format: str = "parquet"
 
 
@@ -214,8 +216,10 @@ class Table:
         elif spec.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition)
-        writer = rows.write.format(spec.format).options(**WRITE_OPTIONS[spec.format])
-        writer.partitionBy(*partition).save(f"{self.path}/{folder}")
+        options = WRITE_OPTIONS[spec.format]
+        if spec.single_file:
+            rows, options = rows.repartition(1), {**options, "maxRecordsPerFile": "0"}
+        rows.write.options(**options).save(f"{self.path}/{folder}", spec.format, partitionBy=partition)
         return [f"{folder}/{name}" for name in self._data.names(folder)] if partition else [folder]
 
     def _publish(self, version: _Version) -> None:

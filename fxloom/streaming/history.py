@@ -11,6 +11,7 @@ from fxloom.operators.facts import FACT_KEY, absent_rows, dedup_by_key
 from fxloom.operators.feed import backfill_window, valid_rates, with_rejection_reason
 from fxloom.operators.quality import load_statistics
 from fxloom.operators.regimes import tag_regime
+from fxloom.operators.series import weekly_bars
 from fxloom.runtime import materialize_with
 from fxloom.sources.lake import Lake, Period, TableSpec
 from fxloom.streaming.sink import maintain
@@ -65,40 +66,25 @@ def ingest_facts(
     return maintain(feed, lake, STREAMED_RATES, update, every)
 
 
-def _with_week(days: DataFrame) -> DataFrame:
-    return days.withColumn("week_start", F.trunc("rate_date", "week"))
-
-
-def weekly_bars(days: DataFrame) -> DataFrame:
-    """Bars of one rate per currency and date. A bar keeps its at most seven ``days`` so that it can be revised."""
-    weeks = _with_week(days).groupBy(*BAR_KEY)
-    return weeks.agg(F.expr("sort_array(collect_list(struct(rate_date, landed_at, rate))) as days")).selectExpr(
-        *BAR_KEY,
-        "days[0].rate as open_rate",
-        "array_max(days.rate) as high_rate",
-        "array_min(days.rate) as low_rate",
-        "element_at(days, -1).rate as close_rate",
-        "cast(size(days) as bigint) as n_days",
-        "days",
-    )
-
-
 def revise_bars(lake: Lake, rates: DataFrame) -> None:
     """Fold valid rates into their weeks' bars. The latest-landed rate of a day wins, whenever it is seen."""
     table = lake.table(WEEKLY_BARS)
-    days = dedup_by_key(rates, FACT_KEY, "landed_at")
     if not table.exists():
-        table.replace(weekly_bars(days))
+        table.replace(weekly_bars(rates))
         return
-    days, oldest = materialize_with(_with_week(days), F.min("week_start"))
-    touched = table.read_since(oldest or date.max).join(days, BAR_KEY, "left_semi")
-    candidates = touched.select(*BAR_KEY, F.inline("days")).unionByName(days)
-    table.upsert(weekly_bars(dedup_by_key(candidates, FACT_KEY, "landed_at")), BAR_KEY)
+    arrived, oldest = materialize_with(weekly_bars(rates).select(*BAR_KEY, "days"), F.min("week_start"))
+    stored = table.read_since(oldest or date.max).join(arrived, BAR_KEY, "left_semi")
+    candidates = stored.select(arrived.columns).union(arrived).select("currency", F.inline("days"))
+    table.upsert(weekly_bars(candidates), BAR_KEY)
 
 
 def keep_weekly_bars(feed: DataFrame, lake: Lake, currency_map: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep weekly open, high, low and close rates current. Lines may arrive in any order."""
-    return maintain(feed, lake, WEEKLY_BARS, lambda lines, _: revise_bars(lake, valid_rates(lines, currency_map)), every)
+
+    def update(lines: DataFrame, _batch_id: int) -> None:
+        revise_bars(lake, valid_rates(lines, currency_map))
+
+    return maintain(feed, lake, WEEKLY_BARS, update, every)
 
 
 def monitor_loads(feed: DataFrame, lake: Lake, currency_map: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -45,7 +45,7 @@ def replay(
     files = spread(rows, log.spread_by).withColumn("delivery", delivery)
     if log.format == "csv":
         files = with_headings(files)
-    files.write.format(log.format).options(**WRITE_OPTIONS[log.format]).partitionBy("delivery").save(f"{folder}/waiting")
+    files.write.options(**WRITE_OPTIONS[log.format]).save(f"{folder}/waiting", log.format, partitionBy="delivery")
 
     landing = Folder(rows.sparkSession, folder)
     landing.create("inbox")

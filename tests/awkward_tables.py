@@ -131,12 +131,12 @@ def _quote_requests(rng: random.Random) -> list[tuple]:
 def _knowledge_files(rng: random.Random) -> list[tuple]:
     def text() -> str:
         lengths = rng.choices([3, 120, 297, 298, 299, 300, 599, 600, 601, 602, 900], k=rng.randint(1, 9))
-        breaks = ["\n\n", "\r\n\r\n", "\r\r", "\n \t\n", " \n\n\n　", "\n", "  "]
+        breaks = ["\n\n", "\r\n\r\n", "\r\r", "\n\u00a0\t\n", " \n\n\n\u3000", "\n", "  "]
         return " \n" + "".join(rng.choice(["a", "😀", "é"]) * length + rng.choice(breaks) for length in lengths)
 
     names = ["a.md", "_b.md", "c d+%41.md", "e:[f]*.md", "ü.md", ".hidden.md", "sub/g.md", "h.MD", "i.md.bak", "../j.md"]
     rows = [(name, datetime(2022, 1, edition), text()) for name in names for edition in range(1, rng.randint(2, 4))]
-    edits = {"gone.md": ["text", None], "new.md": [None, "text"], "blank.md": ["", " \n "], "never.md": [None]}
+    edits = {"gone.md": ["text", None], "new.md": [None, "text"], "blank.md": ["", " \n\u00a0"], "never.md": [None]}
     edits["repeats.md"] = ["\n\n".join(["x" * 700, "x" * 700, "y" * 700]), "\n\n".join(["z" * 700] * 2 + ["y" * 700] * 2)]
     rows += [(name, datetime(2022, 2, i + 1), text) for name, texts in edits.items() for i, text in enumerate(texts)]
     return rows + rows[:3]
@@ -148,7 +148,7 @@ def _vector(rng: random.Random) -> list | None:
 
 
 def _words(rng: random.Random) -> str:
-    return " ".join(rng.choices(["the", "The", "rate", "câmbio", "汇率", "2020", "peg,", "?!", "é"], k=rng.randint(0, 6)))
+    return " ".join(rng.choices(["the", "The", "rate", "câmbio", "汇率", "2020", "peg,", "?!", "e\u0301"], k=rng.randint(0, 6)))
 
 
 def awkward_rows() -> dict[str, list[tuple]]:

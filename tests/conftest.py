@@ -12,7 +12,7 @@ from tests.support import Stopped, session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g"})
+    session = build_session(4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -41,6 +41,8 @@ class KeywordRouter:
         return questions.withColumn("predicted_route", F.expr(rule))
 
 
+KRW_WITH_BRL = round(correlation([10, 0, 10], [25, -20, 50]), 4)
+THREE_PASSAGES = "[a.md] Reserves.\n\n---\n[b.md] Reserves fell.\n\n---\n[a.md] Gold is in reserves."
 EXPECTED = {
     "BRL quote now": ("latest_rate", 6.0, "6.0000 BRL on 2021-01-04"),
     "  brl QUOTE now??": ("latest_rate", 6.0, "6.0000 BRL on 2021-01-04"),

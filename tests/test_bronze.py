@@ -121,12 +121,14 @@ def test_history_without_a_needed_column_is_rejected(spark, tmp_path):
 
 def test_a_bad_entry_does_not_spoil_the_others_and_the_last_of_a_key_counts(spark, tracked):
     payload = '{"rates":{"USD":1,"BRL":5,"BRL":"5.5","EUR":0.9,"EUR":null,"JPY":{"x":1},"CHF":-1,"NOK":10,"KRW":12e2}}'
-    assert rows_of(snapshot_quotes(fetches(spark, payload), tracked), "currency", "rate") == [("BRL", 5.5), ("KRW", 1200)]
+    quotes = snapshot_quotes(fetches(spark, payload), tracked)
+    assert rows_of(quotes, "currency", "rate") == [("BRL", 5.5), ("KRW", 1200)]
 
 
 def test_invalid_json_gives_no_quote(spark, tracked):
     good = '{"rates":{"BRL":5}}'
-    invalid = [good[:-1], good + "}", good + good, f"{good},{good}", '{"rates":{"BRL":5,}}', '{"rates":{"BRL":5,"EUR":NaN}}']
+    invalid = [good[:-1], good + "}", good + good, f"{good},{good}"]
+    invalid += ['{"rates":{"BRL":5,}}', '{"rates":{"BRL":5,"EUR":NaN}}']
     assert rows_of(snapshot_quotes(fetches(spark, *invalid, f" {good}\n"), tracked), "fetch_id") == [(len(invalid),)]
 
 
@@ -142,8 +144,9 @@ def test_snapshots_are_partitioned_by_base_and_an_empty_one_writes_nothing(spark
 def test_volume_estimates_are_close_to_exact_counts(spark):
     data_dir = given_tables("sf0.01")
     exact = duck(data_dir).sql("""
-        WITH lines AS (SELECT landed_at::DATE AS day, country, ref_date, country || ref_date IS NOT NULL AS whole FROM rate_feed)
-        SELECT day, count(*), count(DISTINCT country) FILTER (whole), count(DISTINCT (country, ref_date)) FILTER (whole),
+        WITH lines AS (SELECT *, landed_at::DATE AS day, country || ref_date IS NOT NULL AS whole FROM rate_feed)
+        SELECT day, count(*), count(DISTINCT country) FILTER (whole),
+               count(DISTINCT (country, ref_date)) FILTER (whole),
                (SELECT count(DISTINCT (country, ref_date)) FROM lines e WHERE e.whole AND e.day <= l.day)
         FROM lines l GROUP BY 1 ORDER BY 1""")
     estimates = rows_of(feed_volume_estimates(table_scan(spark, data_dir, "rate_feed")))

@@ -59,7 +59,12 @@ def test_means_and_volatilities_round_exact_halves_away_from_zero(spark):
     groups = {"up": [0.0001, 0.0002], "down": [-2.0003, -2.0004], "jump": [0.0, 0.0, 0.0, 0.0003], "one": [1.0]}
     changes = frame(spark, [row for code, values in groups.items() for row in series(code, values)], CHANGES)
     result = changes.repartition(3).groupBy("currency").agg(mean_change("change_pct"), volatility("change_pct"))
-    assert rows_of(result) == [("down", -2.0004, 0.0001), ("jump", 0.0001, 0.0002), ("one", 1, None), ("up", 0.0002, 0.0001)]
+    assert rows_of(result) == [
+        ("down", -2.0004, 0.0001),
+        ("jump", 0.0001, 0.0002),
+        ("one", 1, None),
+        ("up", 0.0002, 0.0001),
+    ]
 
 
 def test_correlation_of_a_constant_is_null_however_it_is_partitioned(spark):
@@ -70,7 +75,8 @@ def test_correlation_of_a_constant_is_null_however_it_is_partitioned(spark):
 def test_mean_rate_stays_exact_beyond_the_range_of_whole_doubles(spark):
     rates = spark.range(2_000_000).selectExpr("if(id % 2 = 0, 98765.4321D, 98765.4322D) as rate")
     assert rates.agg(mean_rate(F.col("rate"), 4)).first()[0] == 98765.4322
-    assert frame(spark, [(1e30,), (3e30,)], "rate double").agg(mean_rate(F.col("rate"), 4)).first()[0] == pytest.approx(2e30)
+    huge = frame(spark, [(1e30,), (3e30,)], "rate double")
+    assert huge.agg(mean_rate(F.col("rate"), 4)).first()[0] == pytest.approx(2e30)
 
 
 @pytest.mark.parametrize("frame_rows", [1, 2, 7, 30])

@@ -113,7 +113,8 @@ def test_forecast_origins_are_month_ends_with_a_full_frame(changes):
 
 def test_neither_model_nor_forecast_sees_the_future_and_the_model_can_be_saved(spark, lake, changes):
     cutoff = date(2021, 7, 1)
-    altered = changes_of(spark, {code: moves[:181] + [9 * move for move in moves[181:]] for code, moves in MOVES.items()})
+    wilder_from_july = {code: moves[:181] + [9 * move for move in moves[181:]] for code, moves in MOVES.items()}
+    altered = changes_of(spark, wilder_from_july)
     outcomes = []
     for origins in map(forecast_origins, (changes, altered)):
         model = VolatilityForecaster.train(origins, cutoff)
@@ -150,10 +151,13 @@ def test_clusters_of_the_given_tables_are_stable_and_tighter_than_quartiles(spar
     assert result.select("cluster_no").distinct().count() == 4
 
 
-@pytest.mark.parametrize("points", [[(1.0, 0.0, 0.0)] * 9, [(0.1, 0.5, 0.2), (1.0, 0.0, 0.0)], [(0.1, 0.3, 0.7)] * 7 + [(0.0, 1.0, 0.0)]])
+@pytest.mark.parametrize(
+    "points", [[(1.0, 0.0, 0.0)] * 9, [(0.1, 0.5, 0.2), (1.0, 0.0, 0.0)], [(0.1, 0.3, 0.7)] * 7 + [(0.0, 1.0, 0.0)]]
+)
 def test_clusters_of_few_or_equal_points(spark, points):
     rows = [(f"C{i}", *point) for i, point in enumerate(points)]
-    assert_sound_clusters(risk_clusters(frame(spark, rows, "currency string, " + ", ".join(f"{s} double" for s in SHARES))))
+    schema = "currency string, flat_share double, up_share double, big_share double"
+    assert_sound_clusters(risk_clusters(frame(spark, rows, schema)))
 
 
 def test_quantiles_are_true_changes_within_the_rank_error(spark):

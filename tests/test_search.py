@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from fxloom.plans.knowledge import build_index, embed_durably, refresh_index
 from fxloom.queries import search
@@ -56,7 +57,8 @@ def test_copies_that_fill_a_third_of_the_index_tie_exactly_across_tasks(spark):
 
 def test_lexical_search_reads_long_texts_to_the_end(spark):
     filler = " ".join(f"w{i}" for i in range(3000))
-    chunks = frame(spark, [(1, "a.md", "x " * 50_000 + "Needle", []), (2, "b.md", "hay", []), (3, "c.md", filler, [])], "chunk_index")
+    texts = ["x " * 50_000 + "Needle", "hay", filler]
+    chunks = frame(spark, [(number, "a.md", text, []) for number, text in enumerate(texts, 1)], "chunk_index")
     questions = frame(spark, [(1, f"{filler} needle", None, None), (2, "?", None, None)], "search_questions")
     assert rows_of(lexical_top_k(questions, chunks), "hit_rank", "chunk_id", "score") == [(1, 3, 0.999833), (2, 1, 0.0)]
 
@@ -75,7 +77,8 @@ def assert_good_hits(approximate, questions, chunks):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_approximate_search_finds_nearly_all_true_hits(spark, scale):
     data_dir = given_tables(scale)
-    assert_good_hits(search.approx_top_k_chunks(spark, data_dir), *table_scans(spark, data_dir, "search_questions", "chunk_index"))
+    inputs = table_scans(spark, data_dir, "search_questions", "chunk_index")
+    assert_good_hits(search.approx_top_k_chunks(spark, data_dir), *inputs)
 
 
 def test_approximate_search_copes_with_odd_vectors_and_crowded_cells(spark, awkward_dir, as_if_huge):
@@ -107,7 +110,8 @@ def test_only_top_level_markdown_is_read(spark, tmp_path):
 def test_the_built_index_holds_every_chunk_with_its_own_vector(spark):
     data_dir = given_tables("sf0.01")
     index = rows_of(search.knowledge_index_build(spark, data_dir))
-    assert [row[:3] for row in index] == rows_of(chunk_documents(pick_editions(table_scan(spark, data_dir, "knowledge_files"))))
+    documents = pick_editions(table_scan(spark, data_dir, "knowledge_files"))
+    assert [row[:3] for row in index] == rows_of(chunk_documents(documents))
     assert all(vector == HashingEncoder()([text])[0].tolist() for _, _, text, vector in index)
 
 
@@ -135,10 +139,14 @@ def test_a_refresh_embeds_only_new_passages_and_equals_a_rebuild(spark, lake, aw
     build_index(lake, earliest, encoder_of(lambda texts: [[len(text), 0] for text in texts]))
     summary = refresh_index(lake, latest, encoder_of(lambda texts: [[len(text), 1] for text in texts]))
 
-    counts = [Counter(source for source, text in own if (source, text) not in other) for own, other in ((new, []), (new, old), (old, new))]
-    assert rows_of(summary) == [(source, *(count[source] for count in counts)) for (source,) in rows_of(latest, "source")]
+    counts = [
+        Counter(source for source, text in own if (source, text) not in other)
+        for own, other in ((new, []), (new, old), (old, new))
+    ]
+    assert rows_of(summary) == [(source, *(count[source] for count in counts)) for source, _ in rows_of(latest)]
     assert rows_of(lake.read(CHUNKS)) == [
-        (source, number, text, [len(text), (source, text) not in old]) for source, number, text in rows_of(chunk_documents(latest))
+        (source, number, text, [len(text), (source, text) not in old])
+        for source, number, text in rows_of(chunk_documents(latest))
     ]
     assert set(rows_of(refresh_index(lake, latest), "n_added", "n_removed")) == {(0, 0)}
     assert lake.table(CHUNKS).version() == 2
@@ -150,7 +158,7 @@ def test_embedding_goes_on_after_a_failure_and_encodes_each_text_once(spark, lak
     def fails_on(length):
         return encoder_of(lambda texts: [[len(text), 1 / (len(text) != length)] for text in texts])
 
-    last = rows.selectExpr("length(text)", "pmod(xxhash64(unhex(sha2(text, 256))), 4) as batch").orderBy("batch").tail(1)
+    last = rows.orderBy(F.expr("pmod(xxhash64(unhex(sha2(text, 256))), 4)")).select(F.length("text")).tail(1)
     with pytest.raises(PythonException, match="ZeroDivisionError"):
         embed_durably(lake, rows, fails_on(last[0][0]), texts_per_commit=5)
     kept = lake.read(VECTORS).count()

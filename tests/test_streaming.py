@@ -21,7 +21,9 @@ def price_requests(stream, lake, versions):
     return requests.price_requests(stream, lake, version_timeline(versions))
 
 
-FEED, PAYLOADS = ("rate_feed", "currency_map"), ("snapshot_payloads", "currency_map")
+FEED = ("rate_feed", "currency_map")
+PAYLOADS = ("snapshot_payloads", "currency_map")
+REQUESTS = ("quote_requests", "rate_versions")
 CASES = {
     "stream_fact_ingest": (HISTORY_LOG, history.ingest_facts, history.STREAMED_RATES, (*FEED, "regime_ranges")),
     "stream_dimension_versions": (SNAPSHOT_LOG, snapshots.keep_dimension, NUMBERED_DIM, PAYLOADS),
