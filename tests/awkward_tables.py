@@ -38,10 +38,12 @@ REGIMES = [
     ("backwards", 0, date(2021, 1, 1), date(2020, 1, 1)),
 ]
 
-BAD_RATES = [None, "", " ", "ND", " ND ", "nd", "nan", "inf", "-1", "0", "-0", "1,5", "4f", "4d", "0x1p3", "1e999", "\t4"]
+BAD_RATES = [None, "", " ", "ND", " ND ", "nd", "nan", "inf", "-1", "0", "-0"]
+BAD_RATES += ["1,5", "4f", "4d", "0x1p3", "1e999", "\t4"]
 BAD_RATES += ["4\n", "1_0", "٤", ".", "1e", 'see "note", line\ntwo', "1e-999"]
 ODD_RATES = ["+4.5", " 4.25 ", "425e-2", ".5", "5.", "1E1", "0.0000004", "1.0000005", "004.5"]
-BAD_DATES = [None, "", "2021-02-30", "2021-2-3", "2021-02", "20210203", "2021-02-03T00:00", " 2021-02-03", "2021-02-03\n"]
+BAD_DATES = [None, "", "2021-02-30", "2021-2-3", "2021-02", "20210203"]
+BAD_DATES += ["2021-02-03T00:00", " 2021-02-03", "2021-02-03\n"]
 BAD_DATES += ["0000-01-01", "+021-02-03", "Date"]
 
 
@@ -100,7 +102,8 @@ def _snapshot_payloads(rng: random.Random) -> list[tuple]:
         }
         payload = json.dumps({"rates": rates}, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
         moment = datetime(2022, 3, rng.randint(14, 28), rng.choice([6, 18]), 0, 0, rng.choice([0, 1]))
-        row = (fetch_id, rng.choice(["USD", "USD", "EUR"]), moment, broken[fetch_id] if fetch_id < len(broken) else payload)
+        payload = broken[fetch_id] if fetch_id < len(broken) else payload
+        row = (fetch_id, rng.choice(["USD", "USD", "EUR"]), moment, payload)
         rows += [row] * rng.choice([1, 1, 2])
     return rows + [(999, "USD", datetime(2022, 4, 2), None), (998, "USD", datetime(2022, 4, 1), '{"rates":{"BRL":4}}')]
 
@@ -110,9 +113,11 @@ def _rate_versions(rng: random.Random) -> list[tuple]:
     for code in [*CODES[:-2], "USD", "GONE"]:
         for _ in range(7):
             start = date(2021, 12, 1) + timedelta(days=10 * rng.randint(0, 9))
-            end = rng.choice([OPEN_END, start, start - timedelta(days=3), start + timedelta(days=10 * rng.randint(1, 4))])
+            later = start + timedelta(days=10 * rng.randint(1, 4))
+            end = rng.choice([OPEN_END, start, start - timedelta(days=3), later])
             rate = rng.choice([0.0, -5.0, math.nan, math.inf, 5.00005, 5.0, 4.9, 5.3, 5.12345])
-            rows += [(code, rate, "USD", start, start, end, end == OPEN_END or rng.random() < 0.1)] * rng.choice([1, 1, 3])
+            is_current = end == OPEN_END or rng.random() < 0.1
+            rows += [(code, rate, "USD", start, start, end, is_current)] * rng.choice([1, 1, 3])
     return rows
 
 
@@ -123,7 +128,8 @@ def _quote_requests(rng: random.Random) -> list[tuple]:
     for request_id in range(500):
         on_date = rng.choice([*days, *(date(2021, 11, 25) + timedelta(days=rng.randint(0, 120)) for _ in range(6))])
         asked_at = datetime(2022, 1, 15) + timedelta(hours=rng.randint(0, 1500))
-        row = (request_id, asked_at, rng.choice(codes), rng.choice(codes), on_date, rng.choice([None, 0.0, -2.5, 100.0]))
+        amounts = [None, 0.0, -2.5, 100.0]
+        row = (request_id, asked_at, rng.choice(codes), rng.choice(codes), on_date, rng.choice(amounts))
         rows += [row] * rng.choice([1, 1, 2])
     return rows + [(-1, datetime(2022, 3, 1), "ODD", "EVEN", None, 1.0)]
 
@@ -131,24 +137,27 @@ def _quote_requests(rng: random.Random) -> list[tuple]:
 def _knowledge_files(rng: random.Random) -> list[tuple]:
     def text() -> str:
         lengths = rng.choices([3, 120, 297, 298, 299, 300, 599, 600, 601, 602, 900], k=rng.randint(1, 9))
-        breaks = ["\n\n", "\r\n\r\n", "\r\r", "\n\u00a0\t\n", " \n\n\n\u3000", "\n", "  "]
+        breaks = ["\n\n", "\r\n\r\n", "\r\r", "\n\u00a0\t\n", " \n\n\n\u3000", "\n", "\u2028\u2028"]
         return " \n" + "".join(rng.choice(["a", "😀", "é"]) * length + rng.choice(breaks) for length in lengths)
 
-    names = ["a.md", "_b.md", "c d+%41.md", "e:[f]*.md", "ü.md", ".hidden.md", "sub/g.md", "h.MD", "i.md.bak", "../j.md"]
+    names = ["a.md", "_b.md", "c d+%41.md", "e:[f]*.md", "ü.md"]
+    names += [".hidden.md", "sub/g.md", "h.MD", "i.md.bak", "../j.md"]
     rows = [(name, datetime(2022, 1, edition), text()) for name in names for edition in range(1, rng.randint(2, 4))]
     edits = {"gone.md": ["text", None], "new.md": [None, "text"], "blank.md": ["", " \n\u00a0"], "never.md": [None]}
-    edits["repeats.md"] = ["\n\n".join(["x" * 700, "x" * 700, "y" * 700]), "\n\n".join(["z" * 700] * 2 + ["y" * 700] * 2)]
+    edits["repeats.md"] = ["\n\n".join(letter * 700 for letter in letters) for letters in ("xxy", "zzyy")]
     rows += [(name, datetime(2022, 2, i + 1), text) for name, texts in edits.items() for i, text in enumerate(texts)]
     return rows + rows[:3]
 
 
 def _vector(rng: random.Random) -> list | None:
-    odd = [[0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 1.0, 1.0, 1.0], [math.inf] * 4, [1.0, 2.0], [], [0.1, 0.2, 0.3, 0.4]]
+    odd = [[0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 1.0, 1.0, 1.0], [math.inf] * 4]
+    odd += [[1.0, 2.0], [], [0.1, 0.2, 0.3, 0.4]]
     return rng.choice(odd) if rng.random() < 0.4 else [rng.gauss(0, 1) for _ in range(4)]
 
 
 def _words(rng: random.Random) -> str:
-    return " ".join(rng.choices(["the", "The", "rate", "câmbio", "汇率", "2020", "peg,", "?!", "e\u0301"], k=rng.randint(0, 6)))
+    words = ["the", "The", "rate", "câmbio", "汇率", "2020", "peg,", "?!", "é"]
+    return " ".join(rng.choices(words, k=rng.randint(0, 6)))
 
 
 def awkward_rows() -> dict[str, list[tuple]]:
@@ -165,7 +174,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "knowledge_files": _knowledge_files(rng),
         "chunk_index": [(50 - i, rng.choice(["a.md", "B.md", "é.md"]), _words(rng), _vector(rng)) for i in range(90)],
         "search_questions": [*questions, (98, "rate", None, None), (99, "peg", "BRL", [1.0] * 9)],
-        "chat_questions": [(i, datetime(2025, 12, 10 + i % 9), _words(rng), rng.choice([None, "?", "hybrid"])) for i in range(20)],
+        "chat_questions": [
+            (i, datetime(2025, 12, 10 + i % 9), _words(rng), rng.choice([None, "?", "hybrid"])) for i in range(20)
+        ],
     }
 
 

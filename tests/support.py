@@ -87,7 +87,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         connection.register("actual", result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {statement}")
         actual, expected = connection.table("actual"), connection.table("expected")
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+        assert actual.columns == expected.columns
+        assert list(map(str, actual.types)) == list(map(str, expected.types))
         surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL").fetchall()
         lacking = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
     assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"

@@ -26,7 +26,8 @@ def test_a_saved_router_ignores_case_and_spacing_and_sends_blanks_to_numeric(spa
     examples = [("why is it so", "conceptual"), ("quote now and why", "hybrid"), ("", "hybrid"), ("quote", "other")]
     QuestionRouter.train(frame(spark, examples * 3, "text string, route string")).save(lake)
     asked = frame(spark, [("  WHY is it so\n",), (" \t",), ("quote now and why",)], "text string")
-    assert [route for _, route in rows_of(QuestionRouter.load(lake).route(asked))] == ["numeric", "conceptual", "hybrid"]
+    routed = QuestionRouter.load(lake).route(asked)
+    assert [route for _, route in rows_of(routed)] == ["numeric", "conceptual", "hybrid"]
 
 
 @pytest.mark.parametrize(("label", "expected"), [(None, "numeric"), ("numeric", "numeric"), ("hybrid", "hybrid")])
@@ -57,10 +58,10 @@ EXPECTED = {
     "rank the top 1 by mean change": ("change_ranking", 18.3333, ": BRL (18.3333%)."),
     "how many KRW buy one PEG today": ("cross_rate", 605.0, "One PEG cost 605.0000 KRW"),
     "how many USD buy one PEG": ("cross_rate", 0.5, "One PEG cost 0.5000 USD"),
-    "give the correlation of KRW with BRL": ("correlation", round(correlation([10, 0, 10], [25, -20, 50]), 4), "over 3 shared days"),
+    "give the correlation of KRW with BRL": ("correlation", KRW_WITH_BRL, "over 3 shared days"),
     "chart BRL by week since 2020": ("weekly_series", 6.0, "from 4.3333 to 6.0000"),
     "compare PEG and BRL over 2 weeks": ("comparison", 0.0, "+0.00% for PEG and +38.46% for BRL"),
-    "why do reserves matter": (None, None, "[a.md] Reserves.\n\n---\n[b.md] Reserves fell.\n\n---\n[a.md] Gold is in reserves."),
+    "why do reserves matter": (None, None, THREE_PASSAGES),
     "BRL quote now and why reserves": ("latest_rate", 6.0, "2021-01-04.\n\n[a.md] Reserves.\n[b.md] Reserves fell."),
     "why oh why": (None, None, NO_PASSAGE),
     " ?? ": (None, None, NO_QUESTION),
@@ -72,7 +73,7 @@ def test_each_kind_of_question_gets_its_figure_and_passages(spark):
     rates = frame(spark, [row for code in levels for row in series(code, levels[code], day("2020-12-30"))], RATES)
     labels = [("Brazil", "BRL"), ("South Korea", "KRW"), ("Korea", "KPW"), ("Nowland", "NOW")]
     currency_map = frame(spark, [(*label, False, None) for label in labels], "currency_map")
-    passages = [("a.md", "Reserves."), ("b.md", "Reserves fell."), ("a.md", "Gold is in reserves."), ("c.md", "Why not.")]
+    passages = [("a.md", "Reserves."), ("b.md", "Reserves fell."), ("a.md", "Gold is in reserves."), ("c.md", "Why?")]
     chunks = frame(spark, [(i, *passage, []) for i, passage in enumerate(passages)], "chunk_index")
     questions = frame(spark, list(enumerate(EXPECTED)), "question_id bigint, text string")
 
@@ -88,4 +89,5 @@ def test_every_logged_question_gets_one_reply(spark):
     asked = table_scan(spark, data_dir, "chat_questions").select("question_id").distinct()
     assert sorted(answers.question_id) == [number for (number,) in rows_of(asked)]
     assert (answers.reply.str.len() > 0).all() and answers.figure[answers.measure.notna()].notna().mean() > 0.8
-    assert all(f"[{source}]" in row.reply for row in answers.dropna(subset="sources").itertuples() for source in row.sources.split(", "))
+    for answer in answers.dropna(subset="sources").itertuples():
+        assert all(f"[{source}]" in answer.reply for source in answer.sources.split(", "))

@@ -33,7 +33,8 @@ def market(spark):
     shocks = rng.normal(size=(26, 90))
     moves = {f"C{i:02d}": (shocks[i] + shocks[i + 1] + shocks[i + 2]).round(4).tolist() for i in rng.permutation(24)}
     moves["C05"] = [value if day % 4 else None for day, value in enumerate(moves["C05"])]
-    moves |= {"C11": moves["C11"][:30], "TWIN": moves["C03"], "PEG": [0.0] * 90, "WILD": [98765.4321] * 90, "ONE": [1.0]}
+    moves |= {"C11": moves["C11"][:30], "TWIN": moves["C03"], "ONE": [1.0]}
+    moves |= {"PEG": [0.0] * 90, "WILD": [98765.4321] * 90}
     blocs = {"C20": "small", "C21": "small", "C22": "small", "C23": None}
     currency_map = [(code, code, False, blocs.get(code, "large")) for code in [*moves, "SILENT"]]
     return changes_of(spark, moves), frame(spark, currency_map, "currency_map")
@@ -138,7 +139,8 @@ def test_basket_exposures_equal_least_squares(spark):
         if len(shared) >= 60:
             design, own = np.c_[np.ones(len(shared)), shared[list(BASKET)]], shared[code]
             fit = np.linalg.lstsq(design, own)[0]
-            explained = 1 - ((own - design @ fit) ** 2).sum() / ((own - own.mean()) ** 2).sum() if own.nunique() > 1 else None
+            residual, total = ((own - design @ fit) ** 2).sum(), ((own - own.mean()) ** 2).sum()
+            explained = 1 - residual / total if own.nunique() > 1 else None
             expected.append(pytest.approx((code, len(shared), *fit, explained), abs=1e-10))
     assert rows_of(basket_exposures(changes)) == expected
 

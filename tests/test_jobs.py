@@ -9,7 +9,14 @@ from tests.support import assert_matches_sql, given_tables, plan_of, session_set
 
 JOBS = catalog()
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
-STOP_WHEN_EMPTY = ("gold_", "serving_", "full_run_", "bronze_snapshot", "silver_dimension_create", "knowledge_index_build")
+STOP_WHEN_EMPTY = (
+    "bronze_snapshot_ingest",
+    "silver_dimension_create",
+    "gold_",
+    "serving_",
+    "full_run_",
+    "knowledge_index_build",
+)
 
 
 def assert_plan_scales(result):

@@ -72,7 +72,8 @@ def test_only_inputs_too_small_to_split_are_spread(spark):
 
 def test_every_two_members_meet_in_exactly_one_bounded_tile_pair(spark):
     members = spark.range(60).selectExpr("'g' as crowd", "id", "60 as group_size")
-    tasks = tile_pairs(members, ["crowd"], "id", 10).groupBy("tile_a", "tile_b").agg(F.collect_list(F.struct("id", "tile")))
+    tiles = tile_pairs(members, ["crowd"], "id", 10)
+    tasks = tiles.groupBy("tile_a", "tile_b").agg(F.collect_list(F.struct("id", "tile")))
     met = Counter()
     for tile_a, tile_b, present in tasks.collect():
         assert len(present) < 35
@@ -90,7 +91,11 @@ def test_distributed_positions_and_ranks_equal_window_functions(spark):
         cases = [
             (with_position(rows, ["score", "id"]), rows, F.row_number().over(Window.orderBy("score", "id"))),
             (with_rank(rows, "score", "n", key="id"), rows, F.rank().over(Window.orderBy("score"))),
-            (with_position_within(copies, ["team"], ["score"], "n"), copies, F.row_number().over(teams.orderBy("score"))),
+            (
+                with_position_within(copies, ["team"], ["score"], "n"),
+                copies,
+                F.row_number().over(teams.orderBy("score")),
+            ),
             (
                 with_rank(rows, "score", "n", key="id", descending=True, within=["team"]),
                 rows,

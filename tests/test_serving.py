@@ -30,7 +30,8 @@ def rates(spark):
 def test_exports_replace_database_tables_even_with_nothing(lake, database, rates):
     export_with_fallback(lake, {"rates": rates, "alerts": rates}, database)
     exports = export_with_fallback(lake, {"rates": rates, "alerts": rates.limit(0)}, database)
-    assert [(e.sink, e.ok, rows_of(e.rows)) for e in exports] == [("database", True, rows_of(rates)), ("database", True, [])]
+    assert [(export.sink, export.ok) for export in exports] == [("database", True)] * 2
+    assert [rows_of(export.rows) for export in exports] == [rows_of(rates), []]
     assert not Path(lake.root, "exports").exists()
 
 
@@ -53,7 +54,8 @@ def test_the_session_can_name_the_database(spark):
     settings = {"url": "jdbc:nothing:db", "password": PASSWORD, "maxConnections": "2"}
     with session_settings(spark, {f"spark.fxloom.database.{key}": value for key, value in settings.items()}):
         database = Database.from_session(spark)
-    assert (database.properties, database.connections_per_table, database.parallel_tables) == ({"password": PASSWORD}, 2, 1)
+    assert database.properties == {"password": PASSWORD}
+    assert (database.connections_per_table, database.parallel_tables) == (2, 1)
 
 
 def test_csv_round_trip_replaces_the_earlier_export_and_can_be_one_file(spark, lake, rates):

@@ -30,7 +30,7 @@ CASES = {
     "stream_weekly_bars": (HISTORY_LOG, history.keep_weekly_bars, history.WEEKLY_BARS, FEED),
     "stream_load_monitor": (HISTORY_LOG, history.monitor_loads, history.LOAD_MONITOR, FEED),
     "stream_move_alerts": (SNAPSHOT_LOG, snapshots.keep_alerts, snapshots.LIVE_ALERTS, PAYLOADS),
-    "stream_request_pricing": (REQUEST_LOG, price_requests, requests.PRICED_REQUESTS, ("quote_requests", "rate_versions")),
+    "stream_request_pricing": (REQUEST_LOG, price_requests, requests.PRICED_REQUESTS, REQUESTS),
 }
 ANY_ORDER = list(CASES)[2:]
 
