@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxloom.config import BACKFILL, CONCEPTUAL_HITS, INCREMENTAL, RESULT_CAP, Settings
 from fxloom.operators.dimension import version_timeline
 from fxloom.operators.reports import capped_result
-from fxloom.plans.full_run import Feeds, run_all
+from fxloom.plans.full_run import ALL_TABLES, Feeds, run_all
 from fxloom.plans.knowledge import build_index, refresh_index
 from fxloom.plans.serving import served_tables
 from fxloom.queries import catalog
@@ -23,6 +23,7 @@ from fxloom.search.encoders import embed_texts, encoder_from_session
 from fxloom.search.exact import cosine_top_k
 from fxloom.session import build_session
 from fxloom.sources import feeds
+from fxloom.sources.catalog import register_tables
 from fxloom.sources.database import Database
 from fxloom.sources.documents import document_scan
 from fxloom.sources.inputs import SCHEMAS, default_currency_map
@@ -55,10 +56,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         anchor=args.anchor,
         insert_new_keys=args.insert_new_keys,
         update_existing=args.update_existing,
+        single_csv_files=args.single_csv_files,
     )
     lines = feeds.history_scan(spark, args.history, quoted_line_breaks=not args.split_history_files)
     inputs = Feeds(lines, feeds.snapshot_scan(spark, args.snapshots), *_lookups(spark, args))
-    report = run_all(Lake(spark, args.root), inputs, settings, Database.from_session(spark))
+    lake = Lake(spark, args.root)
+    report = run_all(lake, inputs, settings, Database.from_session(spark))
+    if args.catalog_prefix:
+        register_tables(lake, ALL_TABLES, args.catalog_prefix)
     exports = {name: {"sink": e.sink, "location": e.location, "error": e.error} for name, e in report.exports.items()}
     print(json.dumps({"run_id": report.run.run_id, "row_counts": report.row_counts, "exports": exports}, indent=2))
 
@@ -140,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--anchor", default=Settings.anchor, help="currency that alerts and correlations are about")
     run.add_argument("--insert-new-keys", action="store_true", help="version currencies that the dimension lacks")
     run.add_argument("--update-existing", action="store_true", help="let restated rates replace stored ones")
+    run.add_argument("--single-csv-files", action="store_true", help="write each CSV export as one file")
+    run.add_argument("--catalog-prefix", help="offer the tables in Spark's catalog as PREFIX_<layer>.<table>")
     run.add_argument("--split-history-files", action="store_true", help="no CSV value holds a line break")
 
     stream = command(_stream, lake, lookups)

@@ -70,6 +70,7 @@ class Settings:
     recent_days: int = RECENT_DAYS
     frame_rows: int = FRAME_ROWS
     alert_threshold_pct: float = ALERT_THRESHOLD_PCT
+    single_csv_files: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in (BACKFILL, INCREMENTAL):

@@ -84,8 +84,8 @@ class Table:
         self.spec = spec
         self._data = Folder(spark, path)
         self._versions = Folder(spark, f"{path}/_versions")
-        self._schema = StructType.fromDDL(spec.schema)
-        self.columns = self._schema.names
+        self.schema = StructType.fromDDL(spec.schema)
+        self.columns = self.schema.names
 
     def _latest(self) -> _Version:
         names = self._versions.names()
@@ -133,7 +133,7 @@ class Table:
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         paths = [folder for folder in self.folders() if wanted(_partition_value(folder))]
-        reader = self.spark.read.schema(self._schema).options(**READ_OPTIONS[self.spec.format])
+        reader = self.spark.read.schema(self.schema).options(**READ_OPTIONS[self.spec.format])
         if not paths or not isinstance(self.spec.partition_by, str):
             return reader.load(paths, self.spec.format)
         # Spark files an empty string under the folder for null, and no table partitions by a nullable column.
@@ -205,7 +205,7 @@ class Table:
         """Write to a new folder that no reader knows of, and return its folders of data files."""
         spec = self.spec
         folder = f"write=v{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()})" for f in self._schema))
+        rows = rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()})" for f in self.schema))
         partition = []
         if spec.partition_by:
             partition = [spec.partition_by.unit if isinstance(spec.partition_by, Period) else spec.partition_by]

@@ -1,18 +1,16 @@
 import pytest
 
-from fxloom.operators import partitioning, regimes
 from fxloom.runtime import Run
-from fxloom.search import exact
 from fxloom.session import build_session
 from fxloom.sources.folders import Folder
 from fxloom.sources.lake import Lake
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import Stopped, session_settings
+from tests.support import Stopped, large_scale_routes
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(4)
+def spark(tmp_path_factory):
+    session = build_session(4, {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -33,14 +31,8 @@ def awkward_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make every size check fail, so that small data takes the salted and tiled routes of large data."""
-    monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 7)
-    monkeypatch.setattr(regimes, "MAX_INLINE_RANGES", 2)
-    monkeypatch.setattr(exact, "BLOCK_ELEMENTS", 150)
-    monkeypatch.setattr(exact, "MAX_BROADCAST_HITS", 1)
-    tight = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
-    with session_settings(spark, tight):
+def as_if_huge(spark):
+    with large_scale_routes(spark):
         yield
 
 

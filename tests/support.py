@@ -7,10 +7,13 @@ from datetime import date, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fxloom.operators import partitioning, regimes
+from fxloom.search import exact
 from fxloom.sources.inputs import SCHEMAS
 
 RATES = "currency string, rate_date date, rate double"
@@ -35,6 +38,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def large_scale_routes(spark: SparkSession):
+    """Make every size check fail, so that small data takes the salted and tiled routes of large data."""
+    tight = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, tight):
+        patch.setattr(partitioning, "ROWS_PER_SALT", 7)
+        patch.setattr(regimes, "MAX_INLINE_RANGES", 2)
+        patch.setattr(exact, "BLOCK_ELEMENTS", 150)
+        patch.setattr(exact, "MAX_BROADCAST_HITS", 1)
+        yield
+
+
 def given_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -81,10 +96,10 @@ def statement_of(job) -> str | None:
     return getattr(sys.modules[job.__module__], f"{job.__name__.upper()}_SQL", None)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows, with doubles equal to the last bit."""
     with duck(data_dir) as connection:
-        connection.register("actual", result.toArrow())
+        connection.register("actual", result if isinstance(result, pa.Table) else result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {statement}")
         actual, expected = connection.table("actual"), connection.table("expected")
         assert actual.columns == expected.columns

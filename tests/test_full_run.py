@@ -8,6 +8,7 @@ from fxloom import tables
 from fxloom.cli import main
 from fxloom.config import INCREMENTAL, Settings
 from fxloom.plans.full_run import ALL_TABLES, run_all
+from fxloom.plans.silver import silver_inventory
 from fxloom.queries import catalog
 from fxloom.queries.full_runs import stage_inputs
 from fxloom.runtime import Run
@@ -61,9 +62,11 @@ def test_command_line_runs_queries_and_streams(spark, lake, tmp_path, capsys):
 
     write_lines(tmp_path / "csv/2.csv", ["Date,Country,Exchange rate", "2024-01-03,Brazil,3"])
     write_lines(tmp_path / "json/2.json", [fetch(3, 3.0)])
-    main(["run", *places, "--mode", "incremental", "--incremental-dates", "1"])
+    main(["run", *places, "--mode", "incremental", "--incremental-dates", "1", "--catalog-prefix", "cli"])
     counts = json.loads(capsys.readouterr().out)["row_counts"]
     assert (counts["history"], counts["rates"], counts["currency_dim"]) == (1, 3, 2)
+    assert rows_of(silver_inventory(lake)) == [("BRL", 3, 2, 1)]
+    assert {spec.name: rows_of(spark.table(f"cli_{spec.layer}.{spec.name}")) for spec in ALL_TABLES} == contents(lake)
 
     main(["sql", "--root", lake.root, "SELECT min_pct FROM recent_summary WHERE currency = :c", "--param", "c=BRL"])
     assert "-25.0" in capsys.readouterr().out

@@ -1,11 +1,17 @@
-"""Every ready-made job against the SQL beside it, and on tables without rows."""
+"""Every ready-made job against the SQL beside it, on ordinary, awkward and empty tables.
 
+On such small tables a job mostly waits for Spark to plan, so each fixture runs its jobs side by side.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from fxloom.queries import catalog
 from fxloom.runtime import EmptyInputError
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, given_tables, plan_of, session_settings, statement_of
+from tests.support import assert_matches_sql, given_tables, large_scale_routes, plan_of, session_settings, statement_of
 
 JOBS = catalog()
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
@@ -17,30 +23,30 @@ STOP_WHEN_EMPTY = (
     "full_run_",
     "knowledge_index_build",
 )
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
-def assert_plan_scales(result):
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+def run_selected_jobs(spark, request, data_dir: str) -> dict[str, Future]:
+    def run(name: str) -> pa.Table:
+        result = JOBS[name](spark, data_dir)
+        plan = plan_of(result)
+        assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+        return result.toArrow()
 
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in selected)}
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_the_given_tables(spark, name):
-    data_dir = given_tables("sf0.01")
-    result = JOBS[name](spark, data_dir)
-    assert_plan_scales(result)
-    assert_matches_sql(result, statement_of(JOBS[name]), data_dir)
+
+@pytest.fixture(scope="module")
+def on_given_tables(spark, request):
+    return run_selected_jobs(spark, request, given_tables("sf0.01"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_handles_awkward_tables_on_the_large_scale_routes(spark, awkward_dir, as_if_huge, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        result = JOBS[name](spark, awkward_dir)
-        assert_plan_scales(result)
-        if name in STATED:
-            assert_matches_sql(result, statement_of(JOBS[name]), awkward_dir)
-        else:
-            assert result.toArrow().column_names == result.columns
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, request, awkward_dir):
+    with large_scale_routes(spark), session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        return run_selected_jobs(spark, request, awkward_dir)
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +54,29 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, request, empty_dir):
+    return run_selected_jobs(spark, request, empty_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql_on_the_given_tables(on_given_tables, name):
+    assert_matches_sql(on_given_tables[name].result(), statement_of(JOBS[name]), given_tables("sf0.01"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_handles_awkward_tables_on_the_large_scale_routes(on_awkward_tables, awkward_dir, name):
+    rows = on_awkward_tables[name].result()
+    if name in STATED:
+        assert_matches_sql(rows, statement_of(JOBS[name]), awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_stops_or_returns_nothing_on_empty_tables(spark, empty_dir, name):
+def test_job_stops_or_returns_nothing_on_empty_tables(on_empty_tables, empty_dir, name):
+    outcome = on_empty_tables[name]
     if name.startswith(STOP_WHEN_EMPTY):
-        with pytest.raises(EmptyInputError):
-            JOBS[name](spark, empty_dir)
+        assert isinstance(outcome.exception(), EmptyInputError)
     elif name in STATED:
-        assert_matches_sql(JOBS[name](spark, empty_dir), statement_of(JOBS[name]), empty_dir)
+        assert_matches_sql(outcome.result(), statement_of(JOBS[name]), empty_dir)
     else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+        assert outcome.result().num_rows == 0

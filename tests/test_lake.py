@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from fxloom.sources.catalog import register_tables
 from fxloom.sources.folders import Folder
 from fxloom.sources.lake import Lake, Period, TableSpec
 from tests.support import RATES, Stopped, day, frame, rows_of
@@ -92,3 +93,13 @@ def test_odd_partition_values_survive(spark, lake):
     table.replace(frame(spark, rows, RATES))
     assert rows_of(table.read()) == rows
     assert rows_of(table.read(["a/b=c"]), "currency") == [("a/b=c",)]
+
+
+def test_catalog_views_show_only_published_rows(spark, lake):
+    lake.table(BY_CODE).replace(frame(spark, OLD, RATES))
+    odd = [("a,b}`", day("2020-01-01"), 1.0)]
+    lake.table(BY_CODE).append(frame(spark, NEW + odd, RATES), dropping=["BRL"])
+    register_tables(lake, [BY_CODE, YEARLY], "test")
+    assert rows_of(spark.table("test_gold.by_code")) == NEW + odd
+    absent = spark.table("test_silver.yearly")
+    assert absent.isEmpty() and absent.dtypes == lake.read(YEARLY).dtypes
