@@ -57,9 +57,9 @@ def lookup_join(
 
     A lookup that passes the size check is broadcast, so the rows do not move. Otherwise rows with a hot
     first key are salted over as many tasks as their count asks for, and only those keys' lookup rows are
-    copied. Salts come from the rows' content, so a retried task repeats them; exact copies share a salt
-    and are left to adaptive execution to split. ``demand`` is a cheaper stand-in for ``rows`` to count
-    the first key in. ``condition`` further restricts which rows match.
+    copied. A row's salt comes from its input partition, which splits exact copies too and is the same when
+    a task is retried. Filters do not move below it, so filter first. ``demand`` is a cheaper stand-in for
+    ``rows`` to count the first key in. ``condition`` further restricts which rows match.
     """
     equal = list(keys)
     if fits_broadcast(lookup):
@@ -67,7 +67,7 @@ def lookup_join(
     else:
         hot = F.broadcast(_hot_keys(rows if demand is None else demand, keys[0]))
         salts = F.coalesce("_salts", F.lit(1))
-        own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+        own_salt = F.pmod(F.spark_partition_id(), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         rows = rows.join(hot, keys[0], "left").select(*rows.columns, own_salt.alias("_salt"))
         lookup = lookup.join(hot, keys[0], "left").select(*lookup.columns, every_salt.alias("_salt"))

@@ -19,6 +19,11 @@ def _valid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rates(*table_scans(spark, data_dir, "rate_feed", "currency_map"))
 
 
+def _backfilled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, currency_map = table_scans(spark, data_dir, "rate_feed", "currency_map")
+    return valid_rates(backfill_window(feed), currency_map)
+
+
 def _daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quotes(snapshot_quotes(*table_scans(spark, data_dir, "snapshot_payloads", "currency_map")))
 
@@ -38,7 +43,7 @@ FROM snapshot_payloads p LEFT JOIN quotes USING (fetch_id) GROUP BY 1, 2
 
 def history_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the backfilled history: rows, currencies and dates."""
-    return quality.history_volume(backfill_window(_valid_rates(spark, data_dir)))
+    return quality.history_volume(_backfilled_rates(spark, data_dir))
 
 
 HISTORY_VOLUME_SQL = f"""
@@ -49,7 +54,7 @@ SELECT count(*) AS n_rows, count(DISTINCT currency) AS n_currencies, count(DISTI
 
 def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's backfilled rows, date span and mean rate, highest first."""
-    return quality.history_profile(backfill_window(_valid_rates(spark, data_dir)))
+    return quality.history_profile(_backfilled_rates(spark, data_dir))
 
 
 HISTORY_PROFILE_SQL = f"""

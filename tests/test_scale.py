@@ -55,9 +55,10 @@ def test_filters_reach_the_scan(spark, rates):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_salts_the_hot_key(spark, monkeypatch, how):
+def test_a_lookup_too_large_to_broadcast_splits_a_third_of_all_rows_that_are_copies(spark, monkeypatch, how):
     monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 100)
-    rows = spark.range(30_000).selectExpr("id", "case when id % 3 = 0 then 0 when id % 50 > 0 then id end as key")
+    key = "case when id % 3 = 0 then 0 when id % 50 > 0 then id end as key"
+    rows = spark.range(30_000, numPartitions=100).selectExpr(key)
     lookup = spark.range(25_000).selectExpr("id as key", "id * 2 as value")
     with session_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "1000"}):
         joined = lookup_join(rows, lookup, ["key"], how)
