@@ -9,7 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxloom.answering.replies import answer_questions
 from fxloom.config import BACKFILL, CONCEPTUAL_HITS, INCREMENTAL, RESULT_CAP, Settings
+from fxloom.models.router import QuestionRouter
 from fxloom.operators.dimension import version_timeline
 from fxloom.operators.reports import capped_result
 from fxloom.plans.full_run import ALL_TABLES, Feeds, run_all
@@ -29,7 +31,7 @@ from fxloom.sources.documents import document_scan
 from fxloom.sources.inputs import SCHEMAS, default_currency_map
 from fxloom.sources.lake import Lake
 from fxloom.streaming import history, requests, snapshots
-from fxloom.tables import CHUNKS, CURRENCY_DIM
+from fxloom.tables import CHUNKS, CURRENCY_DIM, RATES
 
 
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame | None]:
@@ -40,6 +42,11 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame,
     return currency_map, read("regime_ranges", args.regimes) if args.regimes else None
 
 
+def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = spark.read.schema("question_id bigint, text string, route string").json(args.questions, mode="FAILFAST")
+    return lines.fillna("", ["text"]).distinct()
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -105,12 +112,30 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find passages for questions given as JSON lines of question_id and text."""
-    asked = spark.read.schema("question_id bigint, text string").json(args.questions, mode="FAILFAST").dropna()
-    questions = materialize(embed_texts(asked, encoder_from_session(spark)))
+    questions = materialize(embed_texts(_questions(spark, args), encoder_from_session(spark)))
     index = with_chunk_ids(Lake(spark, args.root).read(CHUNKS))
     _deliver(assemble_context(cosine_top_k(questions, index, args.hits)), args)
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer questions given as JSON lines of question_id and text, from the fact table and the index."""
+    lake, (currency_map, _) = Lake(spark, args.root), _lookups(spark, args)
+    questions = _questions(spark, args)
+    if args.train:
+        QuestionRouter.train(questions).save(lake)
+    index = with_chunk_ids(lake.read(CHUNKS))
+    _deliver(answer_questions(questions, QuestionRouter.load(lake), lake.read(RATES), currency_map, index), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the silver tables, and list the folders that no table uses any more."""
+    tables = [Lake(spark, args.root).table(spec) for spec in ALL_TABLES]
+    for table in tables:
+        if table.spec.layer == "silver" and table.exists():
+            table.compact()
+    print("\n".join(folder for table in tables for folder in table.unused_folders()))
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
     _deliver(catalog()[args.name](spark, args.data), args)
@@ -166,6 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--questions", required=True)
     search.add_argument("--hits", type=int, default=CONCEPTUAL_HITS)
 
+    answer = command(_answer, lake, lookups, result)
+    answer.add_argument("--questions", required=True)
+    answer.add_argument("--train", action="store_true", help="first learn a router from the lines that have a route")
+
+    command(_compact, lake)
+
     job = command(_job, result)
     job.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="see the list command")
     job.add_argument("--data", required=True, help="folder of input tables")

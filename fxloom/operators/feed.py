@@ -24,9 +24,11 @@ def clean_rates(feed: DataFrame) -> DataFrame:
     return typed.where(F.col("rate_date").isNotNull() & is_usable_rate(F.col("printed_rate")))
 
 
-def map_countries(lines: DataFrame, currency_map: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``currency`` and ``inverted`` by the exact label."""
-    return lookup_join(lines, currency_map.select("country", "currency", "inverted"), ["country"], how)
+def map_countries(
+    lines: DataFrame, currency_map: DataFrame, how: str = "inner", raw: DataFrame | None = None
+) -> DataFrame:
+    """Add ``currency`` and ``inverted`` by the exact label. Hot labels are counted in the ``raw`` feed, if given."""
+    return lookup_join(lines, currency_map.select("country", "currency", "inverted"), ["country"], how, demand=raw)
 
 
 def normalize_quotes(lines: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def normalize_quotes(lines: DataFrame) -> DataFrame:
 
 def valid_rates(feed: DataFrame, currency_map: DataFrame) -> DataFrame:
     """One row per usable line of a tracked currency, with ``currency``, ``rate_date``, ``rate`` and ``base``."""
-    rates = normalize_quotes(map_countries(clean_rates(feed), currency_map))
+    rates = normalize_quotes(map_countries(clean_rates(feed), currency_map, raw=feed))
     return rates.drop("country", "exchange_rate", "printed_rate", "inverted")
 
 

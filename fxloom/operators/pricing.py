@@ -7,7 +7,8 @@ from fxloom.config import ANCHOR_CURRENCY, BASE_CURRENCY
 from fxloom.functions.parsing import currency_code
 from fxloom.operators.changes import usable_rates
 from fxloom.operators.dimension import with_version_in_force
-from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.facts import FACT_KEY
+from fxloom.operators.partitioning import fits_broadcast, lookup_join
 from fxloom.runtime import materialize
 
 _SIDES = ("currency", "per_currency")
@@ -70,16 +71,11 @@ def _shared_bits(word: str) -> str:
     return f"({sides} & if({word} = shiftright(day, 6), shiftrightunsigned(-1L, 63 - (day & 63)), -1L))"
 
 
-def _codes_asked(requests: DataFrame, name: str) -> DataFrame:
-    """Both sides' codes. Salting both lookups by them makes their shuffles equal, so Spark runs only one."""
-    return requests.selectExpr(f"explode(array(currency, per_currency)) as {name}")
-
-
 def _with_latest_shared_date(requests: DataFrame, bitmaps: DataFrame) -> DataFrame:
     rows = requests
     for side in _SIDES:
         days = bitmaps.selectExpr(f"currency as {side}", f"days as {side}_days")
-        rows = lookup_join(rows, days, [side], "left", demand=_codes_asked(requests, side))
+        rows = lookup_join(rows, days, [side], "left", demand=requests)
     bounded = rows.selectExpr(
         "*",
         "unix_date(price_date) as day",
@@ -104,9 +100,14 @@ def price_from_history(requests: DataFrame, rates: DataFrame) -> DataFrame:
     cost thousands of rows per pair. Intersecting two small bitmaps finds it within the request's own row;
     the two rates are then looked up by key.
     """
-    series = usable_rates(rates)
+    series = usable_rates(rates).select(*FACT_KEY, "rate")
     dated = _with_latest_shared_date(requests, materialize(trading_day_bitmaps(series)))
+    if not fits_broadcast(series):
+        # Picking out the rates that were asked for shuffles the history once instead of once per side.
+        dated = materialize(dated)
+        asked = dated.selectExpr("explode(array(currency, per_currency)) as currency", "rate_date").distinct()
+        series = materialize(series.join(asked, FACT_KEY, "left_semi"))
     for side in _SIDES:
         side_rates = series.selectExpr(f"currency as {side}", "rate_date", f"rate as {side}_rate")
-        dated = lookup_join(dated, side_rates, [side, "rate_date"], "left", demand=_codes_asked(requests, side))
+        dated = lookup_join(dated, side_rates, [side, "rate_date"], "left", demand=requests)
     return _with_cross_rate(dated).withColumn("cross_rate", F.expr("if(rate_date is null, null, cross_rate)"))

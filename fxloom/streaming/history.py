@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxloom.config import BACKFILL_START
-from fxloom.operators.facts import FACT_KEY, absent_rows, dedup_by_key
+from fxloom.operators.facts import FACT_KEY, absent_rows, dedup_by_key, highest_rates
 from fxloom.operators.feed import backfill_window, valid_rates, with_rejection_reason
 from fxloom.operators.quality import load_statistics
 from fxloom.operators.regimes import tag_regime
@@ -72,10 +72,12 @@ def revise_bars(lake: Lake, rates: DataFrame) -> None:
     if not table.exists():
         table.replace(weekly_bars(rates))
         return
-    arrived, oldest = materialize_with(weekly_bars(rates).select(*BAR_KEY, "days"), F.min("week_start"))
-    stored = table.read_since(oldest or date.max).join(arrived, BAR_KEY, "left_semi")
-    candidates = stored.select(arrived.columns).union(arrived).select("currency", F.inline("days"))
-    table.upsert(weekly_bars(candidates), BAR_KEY)
+    days = highest_rates(rates, [*FACT_KEY, "landed_at"]).withColumn("week_start", F.trunc("rate_date", "week"))
+    arrived, years = table.stage(days)
+    stored = table.read(years)
+    earlier_days = stored.join(arrived, BAR_KEY, "left_semi").select(*BAR_KEY, F.inline("days"))
+    revised = weekly_bars(earlier_days.unionByName(arrived))
+    table.append(stored.join(arrived, BAR_KEY, "left_anti").unionByName(revised), dropping=years)
 
 
 def keep_weekly_bars(feed: DataFrame, lake: Lake, currency_map: DataFrame, every: str | None = None) -> StreamingQuery:

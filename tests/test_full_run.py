@@ -68,22 +68,28 @@ def test_command_line_runs_queries_and_streams(spark, lake, tmp_path, capsys):
     assert rows_of(silver_inventory(lake)) == [("BRL", 3, 2, 1)]
     assert {spec.name: rows_of(spark.table(f"cli_{spec.layer}.{spec.name}")) for spec in ALL_TABLES} == contents(lake)
 
+    before = contents(lake)
+    main(["compact", "--root", lake.root])
+    assert contents(lake) == before and capsys.readouterr().out.count("/silver/rates/") == 2
+
     main(["sql", "--root", lake.root, "SELECT min_pct FROM recent_summary WHERE currency = :c", "--param", "c=BRL"])
     assert "-25.0" in capsys.readouterr().out
     main(["stream", "alerts", "--root", lake.root, "--inbox", str(tmp_path / "json")])
     assert rows_of(lake.read(LIVE_ALERTS), "change_pct") == [(-25.0,)]
 
 
-def test_command_line_indexes_and_searches(spark, lake, tmp_path, capsys):
+def test_command_line_indexes_searches_and_answers(spark, lake, tmp_path, capsys):
     # Made-up documents and a made-up question.
     write_lines(tmp_path / "docs/peg.md", ["A peg fixes a currency to another."])
-    write_lines(tmp_path / "asked/1.json", [{"question_id": 1, "text": "What is volatility?"}])
+    write_lines(tmp_path / "asked/1.json", [{"question_id": 1, "text": "What is volatility?", "route": "conceptual"}])
     main(["index", "--root", lake.root, "--documents", str(tmp_path / "docs")])
     write_lines(tmp_path / "docs/risk.md", ["Volatility is the spread of daily changes."])
     main(["index", "--root", lake.root, "--documents", str(tmp_path / "docs")])
     main(["search", "--root", lake.root, "--questions", str(tmp_path / "asked"), "--hits", "1"])
     printed = capsys.readouterr().out
     assert "holds 2 chunks" in printed and "[risk.md] Volatility" in printed and "peg.md" not in printed
+    main(["answer", "--root", lake.root, "--questions", str(tmp_path / "asked"), "--train"])
+    assert "[risk.md] Volatility" in capsys.readouterr().out
 
 
 def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
