@@ -17,6 +17,11 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text: 32 bytes to compare and shuffle in its place."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def strip_space(text: Column | str) -> Column:
     """Remove surrounding Unicode white space, where ``trim`` removes only spaces."""
     return F.regexp_replace(text, _OUTER_SPACE, "")

@@ -11,6 +11,7 @@ MAX_PERSISTENCE = 0.999
 
 _GRID_STEP = 0.05
 _REFINEMENTS = 6
+_RATIOS_PER_LOGARITHM = 32
 _VARIANCE_FLOOR = 1e-6
 
 
@@ -34,12 +35,23 @@ def ewma_volatility(changes: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     return per_currency(changes, model, "rate_date date, change_pct double, ewma_volatility double")
 
 
-def _garch_variances(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    """For each parameter pair, the variance before every change and after the last."""
+def _garch_scores(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each parameter pair, the log-likelihood and the volatility after the last change.
+
+    Relative to the long-run level, a variance is 1 plus ``alpha`` times the decayed surprises before it, so
+    the recursion runs once per ``beta``. Such ratios are near enough to 1 to be multiplied in short runs,
+    which saves most of the logarithms.
+    """
     level = squares.mean()
+    relative = squares / level
     betas, which = np.unique(beta, return_inverse=True)
-    surprise = decayed_sums(np.r_[0.0, squares - level], betas[:, None])
-    return level + alpha[:, None] * surprise[which]
+    ratios = decayed_sums(np.append(0.0, relative - 1), betas[:, None])[which]
+    ratios *= alpha[:, None]
+    ratios += 1
+    following = np.sqrt(level * ratios[:, -1])
+    runs = np.multiply.reduceat(ratios[:, :-1], np.arange(0, len(squares), _RATIOS_PER_LOGARITHM), axis=1)
+    misfit = np.reciprocal(ratios, out=ratios)[:, :-1] @ relative
+    return -0.5 * (len(squares) * np.log(level) + np.log(runs).sum(axis=1) + misfit), following
 
 
 def fit_garch(moves: np.ndarray) -> tuple[float, float, float, float]:
@@ -54,13 +66,11 @@ def fit_garch(moves: np.ndarray) -> tuple[float, float, float, float]:
         alpha, beta = (axis.ravel() for axis in np.meshgrid(alphas, betas))
         allowed = (alpha >= 0) & (beta >= 0) & (alpha + beta <= MAX_PERSISTENCE)
         alpha, beta = alpha[allowed], beta[allowed]
-        variances = _garch_variances(squares, alpha, beta)
-        before = variances[:, :-1]
-        likelihood = -0.5 * (np.log(before) + squares / before).sum(axis=1)
+        likelihood, following = _garch_scores(squares, alpha, beta)
         best = likelihood.argmax()
         nearby = np.arange(-2, 3) * _GRID_STEP / 2**zoom
         alphas, betas = alpha[best] + nearby, beta[best] + nearby
-    return alpha[best], beta[best], likelihood[best], np.sqrt(variances[best, -1])
+    return alpha[best], beta[best], likelihood[best], following[best]
 
 
 def garch_volatility(changes: DataFrame, min_days: int = 250) -> DataFrame:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxloom.config import CHUNK_TARGET
+from fxloom.functions.text import digest
 from fxloom.operators.partitioning import lookup_join
-from fxloom.runtime import EmptyInputError, materialize_with, scratch_path
-from fxloom.search.chunks import chunk_documents, compare_passages, edit_summary
+from fxloom.runtime import EmptyInputError, materialize, materialize_with, scratch_path
+from fxloom.search.chunks import chunk_documents, compare_editions, compare_passages, edit_summary, with_edition
 from fxloom.search.encoders import Encoder, HashingEncoder, embed_texts
 from fxloom.sources.lake import Lake
 from fxloom.tables import CHUNKS, VECTORS
 
 TEXTS_PER_COMMIT = 1_000_000
+# Commits run one after the other, so beyond this many the batches grow instead.
+MOST_COMMITS = 100
 
 
 def _index_write(lake: Lake, rows: DataFrame, *, allow_empty: bool) -> None:
@@ -41,7 +44,8 @@ def build_index(
     allow_empty: bool = False,
 ) -> None:
     """Chunk and embed the documents and replace the index, without a shuffle. Stop if they give no chunk."""
-    _index_write(lake, embed_texts(chunk_documents(documents, target), encoder), allow_empty=allow_empty)
+    chunks = chunk_documents(with_edition(documents), target)
+    _index_write(lake, embed_texts(chunks, encoder), allow_empty=allow_empty)
 
 
 def refresh_index(
@@ -49,17 +53,23 @@ def refresh_index(
 ) -> DataFrame:
     """Make the index match the documents, embedding only passages that are new, and summarise the edits.
 
-    A source that is absent or has a null text loses its chunks. If nothing changed, nothing is written.
-    ``encoder`` must be the one that the index was built with.
+    Digests tell which documents changed, and only those are chunked and compared. A source that is absent
+    or has a null text loses its chunks. If nothing changed, nothing is written. ``encoder`` and ``target``
+    must be those that the index was built with.
     """
-    compared = compare_passages(lake.read(CHUNKS), chunk_documents(documents, target))
-    passages, n_changed = materialize_with(compared, F.expr("count_if(old_places != new_places)"))
-    if n_changed:
-        wanted = passages.where("size(new_places) > 0").drop("old_places")
+    index = lake.read(CHUNKS)
+    sources = materialize(compare_editions(index, documents))
+    edited = materialize(sources.where("edited").drop("n_chunks"))
+    chunks = chunk_documents(with_edition(lookup_join(documents, edited, ["source"])), target)
+    marked = lookup_join(index, edited, ["source"], "left")
+    passages, n_passages = materialize_with(compare_passages(marked.where("edited"), chunks), F.count("*"))
+    if n_passages:
+        wanted = passages.where("size(places) > 0")
         added = embed_texts(wanted.where("embedding is null").drop("embedding"), encoder)
-        rows = wanted.where("embedding is not null").unionByName(added)
-        _index_write(lake, rows.withColumn("chunk_no", F.explode("new_places")), allow_empty=True)
-    return edit_summary(passages, documents)
+        renewed = wanted.where("embedding is not null").unionByName(added).withColumn("chunk_no", F.explode("places"))
+        untouched = marked.where("edited is null")
+        _index_write(lake, untouched.select(index.columns).union(renewed.select(index.columns)), allow_empty=True)
+    return edit_summary(sources, passages)
 
 
 def embed_durably(lake: Lake, rows: DataFrame, encoder: Encoder, texts_per_commit: int = TEXTS_PER_COMMIT) -> DataFrame:
@@ -69,7 +79,7 @@ def embed_durably(lake: Lake, rows: DataFrame, encoder: Encoder, texts_per_commi
     finished batches, and the next one goes on with the texts that are still missing.
     """
     store = lake.table(VECTORS)
-    keyed = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    keyed = rows.withColumn("digest", digest("text"))
 
     def stored() -> DataFrame:
         return store.read().where(F.col("model") == encoder.name).drop("model")
@@ -83,7 +93,7 @@ def embed_durably(lake: Lake, rows: DataFrame, encoder: Encoder, texts_per_commi
 def _in_batches(texts: DataFrame, size: int) -> list[DataFrame]:
     """Split texts into folders of about ``size``, so that reading one batch does not scan the others."""
     texts, count = materialize_with(texts, F.count("*"))
-    n_batches = math.ceil((count or 0) / size)
+    n_batches = min(math.ceil((count or 0) / size), MOST_COMMITS)
     if n_batches <= 1:
         return [texts] * n_batches
     path = scratch_path(texts.sparkSession, "batches")

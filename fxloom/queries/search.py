@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxloom.plans.knowledge import build_index, embed_durably, refresh_index
 from fxloom.queries import shared_sql as sql
+from fxloom.runtime import materialize, run_together
 from fxloom.search import context, exact
 from fxloom.search.approximate import approx_top_k
 from fxloom.search.chunks import document_paragraphs
@@ -46,15 +47,21 @@ def knowledge_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{lake.root}/landing/knowledge"
     land_documents(pick_editions(table_scan(spark, data_dir, "knowledge_files")), folder)
     build_index(lake, document_scan(spark, folder, escaped_names=True), encoder_from_session(spark))
-    return lake.read(CHUNKS)
+    return lake.read(CHUNKS).drop("edition")
 
 
 def knowledge_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the earliest editions, bring that index up to the latest ones, and count each file's edits."""
     editions = table_scan(spark, data_dir, "knowledge_files")
     lake, encoder = Lake.scratch(spark), encoder_from_session(spark)
-    build_index(lake, pick_editions(editions, earliest=True), encoder, allow_empty=True)
-    return refresh_index(lake, pick_editions(editions), encoder)
+    _, latest = run_together(
+        spark,
+        [
+            lambda: build_index(lake, pick_editions(editions, earliest=True), encoder, allow_empty=True),
+            lambda: materialize(pick_editions(editions)),
+        ],
+    )
+    return refresh_index(lake, latest, encoder)
 
 
 def semantic_embedding(spark: SparkSession, data_dir: str) -> DataFrame:

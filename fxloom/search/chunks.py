@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.config import CHUNK_TARGET
-from fxloom.functions.text import chunk_text, split_paragraphs
+from fxloom.functions.text import chunk_text, digest, split_paragraphs
 
 
 def document_paragraphs(documents: DataFrame) -> DataFrame:
@@ -13,8 +13,17 @@ def document_paragraphs(documents: DataFrame) -> DataFrame:
 
 
 def chunk_documents(documents: DataFrame, target: int = CHUNK_TARGET) -> DataFrame:
-    """One row per chunk, numbered from 0 within its source. A null or blank text has none."""
-    return documents.select("source", F.posexplode(chunk_text("text", target)).alias("chunk_no", "text"))
+    """One row per chunk, numbered from 0 within its source, with the document's other columns.
+
+    A null or blank text has no chunk.
+    """
+    others = [column for column in documents.columns if column != "text"]
+    return documents.select(*others, F.posexplode(chunk_text("text", target)).alias("chunk_no", "text"))
+
+
+def with_edition(documents: DataFrame) -> DataFrame:
+    """Add the ``edition`` by which an index recognises a text that it already holds."""
+    return documents.select("source", "text", digest("text").alias("edition"))
 
 
 def with_chunk_ids(index: DataFrame) -> DataFrame:
@@ -22,31 +31,40 @@ def with_chunk_ids(index: DataFrame) -> DataFrame:
     return index.withColumn("chunk_id", F.xxhash64("source", "chunk_no"))
 
 
+def compare_editions(index: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per source on either side: whether it was ``edited`` since it was indexed, and its ``n_chunks`` then."""
+    indexed = index.groupBy("source", F.col("edition").alias("indexed")).agg(F.expr("count(*) as n_chunks"))
+    both = indexed.join(with_edition(documents).drop("text"), "source", "full")
+    return both.selectExpr("source", "not indexed <=> edition as edited", "n_chunks")
+
+
 def compare_passages(index: DataFrame, chunks: DataFrame) -> DataFrame:
-    """One row per source and text, with its places in the index and among the new chunks, and its stored vector.
+    """One row per source and text, with how often the index has it, its stored vector and its new ``places``.
 
     A list of places is never longer than one document has chunks.
     """
     old = index.selectExpr("source", "text", "chunk_no as old_no", "embedding")
-    new = chunks.selectExpr("source", "text", "chunk_no as new_no")
+    new = chunks.selectExpr("source", "text", "chunk_no as new_no", "edition")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy("source", "text")
         .agg(
-            F.expr("sort_array(collect_list(old_no)) as old_places"),
-            F.expr("sort_array(collect_list(new_no)) as new_places"),
+            F.expr("count(old_no) as n_old"),
+            F.expr("collect_list(new_no) as places"),
+            F.any_value("edition", True).alias("edition"),
             F.any_value("embedding", True).alias("embedding"),
         )
     )
 
 
-def edit_summary(passages: DataFrame, documents: DataFrame) -> DataFrame:
+def edit_summary(sources: DataFrame, passages: DataFrame) -> DataFrame:
     """Per source, even one without chunks: its new chunks, those with a new text and the old ones now gone."""
-    counts = passages.selectExpr(
+    edits = passages.selectExpr(
         "source",
-        "size(new_places) as n_chunks",
-        "if(size(old_places) = 0, size(new_places), 0) as n_added",
-        "if(size(new_places) = 0, size(old_places), 0) as n_removed",
+        "size(places) as n_chunks",
+        "if(n_old = 0, size(places), 0) as n_added",
+        "if(size(places) = 0, n_old, 0) as n_removed",
     )
-    everything = counts.unionByName(documents.select("source"), allowMissingColumns=True).fillna(0)
-    return everything.groupBy("source").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    untouched = sources.selectExpr("source", "if(edited, 0, n_chunks) as n_chunks")
+    everything = edits.unionByName(untouched, allowMissingColumns=True).fillna(0)
+    return everything.groupBy("source").agg(*(F.sum(name).alias(name) for name in edits.columns[1:]))

@@ -162,9 +162,7 @@ class Table:
         self._publish(_Version(before.number + 1, written, progress))
         return True
 
-    def append(
-        self, rows: DataFrame, *, dropping: Collection[str] = (), progress: int | str | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, *, dropping: Collection[str] = (), progress: int | str | None = None) -> None:
         """In one step, drop the old rows of some partitions, add ``rows`` and record ``progress``.
 
         The table is created if it is absent. An append that changes nothing publishes nothing.

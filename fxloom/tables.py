@@ -83,5 +83,7 @@ REGIME_CORRELATION = TableSpec(
 GOLD = (RECENT_SUMMARY, CHANGE_RANK, ALERTS, CORRELATION, REGIME_SUMMARY, ROLLING, REGIME_CORRELATION)
 SERVED_GOLD = tuple(spec for spec in GOLD if spec is not CHANGE_RANK)
 
-CHUNKS = TableSpec("index", "chunks", "source string, chunk_no int, text string, embedding array<float>")
+CHUNKS = TableSpec(
+    "index", "chunks", "source string, chunk_no int, text string, embedding array<float>, edition binary"
+)
 VECTORS = TableSpec("index", "vectors", "model string, digest binary, embedding array<float>")

@@ -144,12 +144,15 @@ def test_a_refresh_embeds_only_new_passages_and_equals_a_rebuild(spark, lake, aw
         for own, other in ((new, []), (new, old), (old, new))
     ]
     assert rows_of(summary) == [(source, *(count[source] for count in counts)) for source, _ in rows_of(latest)]
-    assert rows_of(lake.read(CHUNKS)) == [
+    assert rows_of(lake.read(CHUNKS), "source", "chunk_no", "text", "embedding") == [
         (source, number, text, [len(text), (source, text) not in old])
         for source, number, text in rows_of(chunk_documents(latest))
     ]
     assert set(rows_of(refresh_index(lake, latest), "n_added", "n_removed")) == {(0, 0)}
     assert lake.table(CHUNKS).version() == 2
+    refreshed = rows_of(lake.read(CHUNKS).drop("embedding"))
+    build_index(lake, latest)
+    assert refreshed == rows_of(lake.read(CHUNKS).drop("embedding"))
 
 
 def test_embedding_goes_on_after_a_failure_and_encodes_each_text_once(spark, lake):
