@@ -11,6 +11,8 @@ from fxloom.functions.numeric import is_finite
 
 SETTING_PREFIX = "spark.fxloom.database."
 
+_ATTEMPTS = 3
+
 
 def _finite_or_null(rows: DataFrame) -> DataFrame:
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
@@ -69,8 +71,8 @@ class Database:
         """Replace a database table with ``rows``, even if there are none.
 
         SQL has no portable NaN or infinity, so those are sent as null. A task that is retried after its
-        transaction went through inserts its rows twice, so the export counts what arrived and fails if
-        that is not what it sent.
+        transaction went through inserts its rows twice, so the export counts what arrived and starts
+        over if that is not what it sent.
         """
         options = self._options()
         text_columns = [name for name, kind in rows.dtypes if kind == "string"]
@@ -78,10 +80,13 @@ class Database:
             options["createTableColumnTypes"] = ", ".join(f"{name} {self.text_type}" for name in text_columns)
         connections = min(self.connections_per_table, self.max_connections)
         writer = _finite_or_null(rows).write.format("jdbc").options(**options, dbtable=table, numPartitions=connections)
-        writer.mode("overwrite").save()
-        sent, arrived = rows.count(), self.size(rows.sparkSession, table).first().n_rows
-        if sent != arrived:
-            raise RuntimeError(f"sent {sent} rows to {table} but it holds {arrived}")
+        sent = rows.count()
+        for _ in range(_ATTEMPTS):
+            writer.mode("overwrite").save()
+            arrived = self.size(rows.sparkSession, table).first().n_rows
+            if arrived == sent:
+                return
+        raise RuntimeError(f"sent {sent} rows to {table} but it holds {arrived}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self._options(), dbtable=table).load()

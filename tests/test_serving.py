@@ -96,3 +96,16 @@ def test_ad_hoc_queries_take_parameters_braces_comments_and_their_own_ctes(spark
 def test_ad_hoc_queries_cannot_change_anything(spark, rates, query):
     with pytest.raises(AnalysisException):
         capped_result(spark, query, {"rates": rates})
+
+
+def test_an_export_starts_over_if_a_retried_task_doubled_its_rows(spark, database, rates, monkeypatch):
+    count, retried_tasks = Database.size, [rates]
+
+    def count_after_a_retry(self, session, table):
+        if retried_tasks:
+            retried_tasks.pop().write.jdbc(self.url, table, mode="append")
+        return count(self, session, table)
+
+    monkeypatch.setattr(Database, "size", count_after_a_retry)
+    database.jdbc_export(rates, "rates")
+    assert rows_of(database.read(spark, "rates")) == rows_of(rates)
