@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fxloom.config import BACKFILL, INCREMENTAL, VERSION_THRESHOLD_PCT, Settings
 from fxloom.functions.dates import date_literal
 from fxloom.functions.numeric import percent_move
-from fxloom.functions.parsing import parse_iso_date
+from fxloom.functions.parsing import parse_decimal, parse_iso_date
 from fxloom.functions.statistics import mean_rate
 from fxloom.operators.changes import by_date, only_currencies, usable_rates
 from fxloom.operators.facts import FACT_KEY, highest_rates
-from fxloom.operators.quotes import dollar_based, snapshot_quotes
+from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.quotes import dollar_based, rate_entries, snapshot_quotes
 from fxloom.operators.ranking import with_position
 
 
@@ -29,6 +30,25 @@ def snapshot_counts(payloads: DataFrame, currency_map: DataFrame) -> DataFrame:
     )
 
 
+def failed_fetches(payloads: DataFrame, currency_map: DataFrame) -> DataFrame:
+    """Each fetch without a quote, with the ``reason``: ``no_response``, ``no_rates`` or ``no_usable_quote``.
+
+    ``no_rates`` is a response that is not JSON or has no entry under ``rates``.
+    """
+    fetch = ["fetch_id", "base", "fetched_at"]
+    tracked = currency_map.selectExpr("currency", "true as tracked")
+    is_quote = F.expr("tracked and currency != base") & (parse_decimal(F.col("value")) > 0)
+    contents = (
+        lookup_join(rate_entries(payloads), tracked, ["currency"], "left")
+        .groupBy("fetch_id")
+        .agg(F.count_if(is_quote).alias("n_quotes"))
+    )
+    fetches = payloads.select(*fetch, F.expr("coalesce(payload, '') = '' as silent")).distinct()
+    reason = "case when silent then 'no_response' when n_quotes is null then 'no_rates' else 'no_usable_quote' end"
+    failed = fetches.join(contents, "fetch_id", "left").where("coalesce(n_quotes, 0) = 0")
+    return failed.selectExpr(*fetch, f"{reason} as reason")
+
+
 def history_volume(history: DataFrame) -> DataFrame:
     """One row with the exact numbers of rows, currencies and dates."""
     return history.selectExpr(

@@ -41,6 +41,20 @@ FROM snapshot_payloads p LEFT JOIN quotes USING (fetch_id) GROUP BY 1, 2
 """
 
 
+def snapshot_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that delivered no quote and why, so that they can be repeated."""
+    return quality.failed_fetches(*table_scans(spark, data_dir, "snapshot_payloads", "currency_map"))
+
+
+SNAPSHOT_FAILURES_SQL = f"""
+WITH {sql.QUOTES}
+SELECT DISTINCT fetch_id, base, fetched_at,
+       CASE WHEN coalesce(payload, '') = '' THEN 'no_response'
+            WHEN fetch_id NOT IN (SELECT fetch_id FROM entries) THEN 'no_rates' ELSE 'no_usable_quote' END AS reason
+FROM snapshot_payloads ANTI JOIN quotes USING (fetch_id)
+"""
+
+
 def history_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the backfilled history: rows, currencies and dates."""
     return quality.history_volume(_backfilled_rates(spark, data_dir))

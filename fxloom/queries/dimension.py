@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxloom.operators import dimension
 from fxloom.operators.quotes import daily_quotes, latest_fetch_date, prepare_snapshot, snapshot_quotes
 from fxloom.plans.bronze import required_quotes
-from fxloom.plans.silver import adopt_dimension, merge_dimension
+from fxloom.plans.silver import adopt_dimension, merge_dimension, repair_dimension
 from fxloom.queries import shared_sql as sql
 from fxloom.runtime import run_together
 from fxloom.sources.inputs import table_scan, table_scans
@@ -121,6 +121,29 @@ FROM ordered GROUP BY currency
 """
 
 
+def dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored dimension without the overlaps that the audit finds, keeping every date's rate."""
+    lake = Lake.scratch(spark)
+    adopt_dimension(lake, table_scan(spark, data_dir, "rate_versions"))
+    repair_dimension(lake)
+    return lake.read(CURRENCY_DIM)
+
+
+DIMENSION_REPAIR_SQL = """
+WITH sound AS (SELECT * FROM rate_versions WHERE isfinite(rate) AND rate > 0),
+borders AS (SELECT DISTINCT currency, unnest([eff_start, eff_end]) AS day FROM sound),
+winners AS (
+    SELECT b.currency, day, max({'since': eff_start, 'rate': rate, 'quoted': ref_date, 'base': base}) AS winner
+    FROM borders b LEFT JOIN sound s ON s.currency = b.currency AND eff_start <= day AND day < eff_end
+    GROUP BY 1, 2
+),
+turns AS (FROM winners QUALIFY winner IS DISTINCT FROM lag(winner) OVER (PARTITION BY currency ORDER BY day))
+SELECT currency, winner.rate, winner.base, winner.quoted AS ref_date, day AS eff_start,
+       lead(day) OVER (PARTITION BY currency ORDER BY day) AS eff_end, eff_end = DATE '9999-12-31' AS is_current
+FROM turns QUALIFY winner.rate IS NOT NULL
+"""
+
+
 def dimension_asof_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every daily rate the version in force on its date, and how far the two are apart."""
     return dimension.asof_drift(*table_scans(spark, data_dir, "daily_rates", "rate_versions"))

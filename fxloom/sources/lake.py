@@ -8,6 +8,7 @@ Each table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from fxloom.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
 LAYERS = ("bronze", "silver", "gold")
 
+log = logging.getLogger(__name__)
+
 
 class Period(NamedTuple):
     """Partitioning by the year or month of a date column. It adds no column to the table."""
@@ -237,7 +240,9 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "lake"))
+        root = scratch_path(spark, "lake")
+        log.info("writing tables and models under %s", root)
+        return cls(spark, root)
 
     def create_layers(self, layers: Sequence[str] = LAYERS) -> None:
         """Create the namespaces that are absent."""

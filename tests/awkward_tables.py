@@ -160,8 +160,8 @@ def _words(rng: random.Random) -> str:
     return " ".join(rng.choices(words, k=rng.randint(0, 6)))
 
 
-def awkward_rows() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     questions = [(i, _words(rng), rng.choice([None, "", " eur", "XXX", "ONCE"]), _vector(rng)) for i in range(30)]
     return {
         "currency_map": CURRENCY_MAP,

@@ -199,6 +199,13 @@ def test_the_hosted_encoder_retries_passing_failures_only(monkeypatch):
             encoder(["a"])
 
 
+def test_the_hosted_encoder_runs_inside_tasks(spark, tmp_path):
+    canned = tmp_path / "response.json"
+    canned.write_text(json.dumps({"data": [{"embedding": [0.5, 2]}]}))
+    texts = frame(spark, [("a",)], "text string")
+    assert rows_of(embed_texts(texts, HostedEncoder(canned.as_uri(), "model"))) == [("a", [0.5, 2.0])]
+
+
 def test_the_session_can_name_a_hosted_encoder(spark):
     assert encoder_from_session(spark) == HashingEncoder()
     with session_settings(spark, {"spark.fxloom.encoder.url": "https://e.invalid", "spark.fxloom.encoder.model": "m"}):
