@@ -18,7 +18,7 @@ from fxloom.plans.full_run import ALL_TABLES, Feeds, run_all
 from fxloom.plans.knowledge import build_index, refresh_index
 from fxloom.plans.serving import served_tables
 from fxloom.queries import catalog
-from fxloom.runtime import materialize, require_rows
+from fxloom.runtime import EmptyInputError, materialize, require_rows
 from fxloom.search.chunks import with_chunk_ids
 from fxloom.search.context import assemble_context
 from fxloom.search.encoders import embed_texts, encoder_from_session
@@ -29,7 +29,7 @@ from fxloom.sources.catalog import register_tables
 from fxloom.sources.database import Database
 from fxloom.sources.documents import document_scan
 from fxloom.sources.inputs import SCHEMAS, default_currency_map
-from fxloom.sources.lake import Lake
+from fxloom.sources.lake import Lake, TableSpec
 from fxloom.streaming import history, requests, snapshots
 from fxloom.tables import CHUNKS, CURRENCY_DIM, RATES
 
@@ -42,6 +42,13 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame,
     return currency_map, read("regime_ranges", args.regimes) if args.regimes else None
 
 
+def _lake_with(spark: SparkSession, args: argparse.Namespace, spec: TableSpec) -> Lake:
+    lake = Lake(spark, args.root)
+    if not lake.table(spec).exists():
+        raise EmptyInputError(f"there is no {spec.layer} table {spec.name} under {args.root}")
+    return lake
+
+
 def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = spark.read.schema("question_id bigint, text string, route string").json(args.questions, mode="FAILFAST")
     return lines.fillna("", ["text"]).distinct()
@@ -66,7 +73,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         single_csv_files=args.single_csv_files,
     )
     lines = feeds.history_scan(spark, args.history, quoted_line_breaks=not args.split_history_files)
-    inputs = Feeds(lines, feeds.snapshot_scan(spark, args.snapshots), *_lookups(spark, args))
+    read_snapshots = feeds.response_scan if args.raw_snapshots else feeds.snapshot_scan
+    inputs = Feeds(lines, read_snapshots(spark, args.snapshots), *_lookups(spark, args))
     lake = Lake(spark, args.root)
     report = run_all(lake, inputs, settings, Database.from_session(spark))
     if args.catalog_prefix:
@@ -90,7 +98,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "alerts":
             watch, job, lookups = feeds.snapshot_stream, snapshots.keep_alerts, [currency_map]
         case _:
-            timeline = materialize(version_timeline(require_rows(lake.read(CURRENCY_DIM), "the dimension")))
+            timeline = materialize(version_timeline(_lake_with(spark, args, CURRENCY_DIM).read(CURRENCY_DIM)))
             watch, job, lookups = feeds.request_stream, requests.price_requests, [timeline]
     job(watch(spark, args.inbox), lake, *lookups, every=args.every).awaitTermination()
 
@@ -98,7 +106,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a read-only SQL query over the served tables."""
     parameters = dict(parameter.split("=", 1) for parameter in args.param)
-    _deliver(capped_result(spark, args.query, served_tables(Lake(spark, args.root)), parameters), args)
+    _deliver(capped_result(spark, args.query, served_tables(_lake_with(spark, args, RATES)), parameters), args)
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,13 +121,13 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find passages for questions given as JSON lines of question_id and text."""
     questions = materialize(embed_texts(_questions(spark, args), encoder_from_session(spark)))
-    index = with_chunk_ids(Lake(spark, args.root).read(CHUNKS))
+    index = with_chunk_ids(_lake_with(spark, args, CHUNKS).read(CHUNKS))
     _deliver(assemble_context(cosine_top_k(questions, index, args.hits)), args)
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer questions given as JSON lines of question_id and text, from the fact table and the index."""
-    lake, (currency_map, _) = Lake(spark, args.root), _lookups(spark, args)
+    lake, (currency_map, _) = _lake_with(spark, args, CHUNKS), _lookups(spark, args)
     questions = _questions(spark, args)
     if args.train:
         QuestionRouter.train(questions).save(lake)
@@ -164,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, lake, lookups)
     run.add_argument("--history", required=True, help="folder of history CSV files")
     run.add_argument("--snapshots", required=True, help="folder of snapshot fetches in JSON lines")
+    run.add_argument("--raw-snapshots", action="store_true", help="snapshots are saved responses, such as USD.json")
     run.add_argument("--mode", choices=[BACKFILL, INCREMENTAL], default=Settings.mode)
     run.add_argument("--backfill-start", type=date.fromisoformat, default=Settings.backfill_start)
     run.add_argument("--incremental-dates", type=int, default=Settings.incremental_dates)
@@ -211,4 +220,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fxloom").setLevel(logging.INFO)
-    args.handler(build_session(args.cores, dict(setting.split("=", 1) for setting in args.conf)), args)
+    spark = build_session(args.cores, dict(setting.split("=", 1) for setting in args.conf))
+    try:
+        args.handler(spark, args)
+    except EmptyInputError as error:
+        raise SystemExit(f"stopped: {error}") from error

@@ -71,7 +71,7 @@ def capped_adhoc_query(spark: SparkSession, data_dir: str, query: str = LARGEST_
     """
     facts = tag_regime(*table_scans(spark, data_dir, "daily_rates", "regime_ranges"))
     start = days_before(latest_date(facts), RECENT_DAYS)
-    gold = {spec.name: gold_rows(spec, facts, start) for spec in SERVED_GOLD}
+    gold = {spec.name: gold_rows(spec, facts, start) for spec in SERVED_GOLD if spec.name in query.lower()}
     return capped_result(spark, query, {RATES.name: facts, **gold})
 
 

@@ -46,7 +46,8 @@ def add_first_arrivals(lake: Lake, rates: DataFrame, regimes: DataFrame | None =
     firsts = dedup_by_key(rates, FACT_KEY, "landed_at", earliest=True)
     if table.exists():
         firsts, oldest = materialize_with(firsts, F.min("rate_date"))
-        firsts = absent_rows(firsts, table.read_since(oldest or date.max))
+        # The semi join lets Spark broadcast a batch that is small enough, and leave the table unshuffled.
+        firsts = absent_rows(firsts, table.read_since(oldest or date.max).join(firsts, FACT_KEY, "left_semi"))
     table.append(tag_regime(firsts, regimes))
 
 

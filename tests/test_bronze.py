@@ -1,8 +1,10 @@
 """Landing, reading and cleaning the feeds. The dirty lines and payloads are made up for these tests."""
 
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from fxloom.config import INCREMENTAL, Settings
 from fxloom.operators.feed import valid_rates, with_rejection_reason
@@ -10,10 +12,10 @@ from fxloom.operators.quality import feed_volume_estimates, freshness_check, mis
 from fxloom.operators.quotes import snapshot_quotes
 from fxloom.plans.bronze import ingest_history, ingest_snapshots, quarantine_lines, required_quotes
 from fxloom.runtime import EmptyInputError
-from fxloom.sources.feeds import history_scan, land_history, land_snapshots, snapshot_scan
+from fxloom.sources.feeds import history_scan, land_history, land_snapshots, response_scan, snapshot_scan
 from fxloom.sources.inputs import default_currency_map, table_scan, table_scans
 from fxloom.tables import ACCEPTED_LINES, HISTORY, QUARANTINE, SNAPSHOT
-from tests.support import day, duck, frame, given_tables, rows_of
+from tests.support import day, duck, frame, given_tables, rows_of, session_settings
 
 NOW = datetime(2020, 3, 9, 12)
 LINES = [
@@ -119,6 +121,21 @@ def test_history_without_a_needed_column_is_rejected(spark, tmp_path):
         history_scan(spark, str(tmp_path))
 
 
+def test_saved_responses_take_base_and_time_from_their_files(spark, tmp_path, tracked):
+    for name, text in (("EUR-1.json", '{\n "rates": {"BRL": 5.5}\n}'), ("USD.json", "<html>")):
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (0, NOW.replace(tzinfo=UTC).timestamp()))
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        quotes = snapshot_quotes(response_scan(spark, str(tmp_path)), tracked)
+        assert rows_of(quotes.drop("fetch_id")) == [("EUR", NOW, "BRL", 5.5)]
+
+
+def test_a_landed_fetch_without_a_time_is_an_error(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"fetch_id": 1, "base": "USD", "payload": "{}"}')
+    with pytest.raises(SparkRuntimeException, match="no fetched_at"):
+        snapshot_scan(spark, str(tmp_path)).collect()
+
+
 def test_a_bad_entry_does_not_spoil_the_others_and_the_last_of_a_key_counts(spark, tracked):
     payload = '{"rates":{"USD":1,"BRL":5,"BRL":"5.5","EUR":0.9,"EUR":null,"JPY":{"x":1},"CHF":-1,"NOK":10,"KRW":12e2}}'
     quotes = snapshot_quotes(fetches(spark, payload), tracked)

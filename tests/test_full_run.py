@@ -97,3 +97,8 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(catalog())
     main(["job", "history_volume", "--data", given_tables("sf0.001"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().n_rows > 0
+
+
+def test_command_line_stops_on_a_root_without_tables(spark, lake):
+    with pytest.raises(SystemExit, match="no silver table rates"):
+        main(["sql", "--root", lake.root, "SELECT count(*) FROM rates"])
