@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,11 @@ from fxloom.runtime import materialize_with
 
 SHARES = ("flat_share", "up_share", "big_share")
 
+# Squared distances closer than this differ only by the rounding of a mean.
+_NOISE = 1e-18
+_GRID_STEPS = 50
+_HISTOGRAM_PASSES = 100
+
 
 def behaviour_shares(changes: DataFrame, min_days: int = 30, big_pct: float = 0.5) -> DataFrame:
     """Per currency with enough changes: the fractions of them that are zero, positive and big."""
@@ -20,35 +26,66 @@ def behaviour_shares(changes: DataFrame, min_days: int = 30, big_pct: float = 0.
     return counted.where(F.col("n_days") >= min_days).drop("n_days")
 
 
-def _distances(centres: dict[int, list[float]], n_clusters: int) -> Column:
-    """A point's squared distance to each cluster's centre; null for a cluster that has none."""
+def _with_nearest(points: DataFrame, centres: dict[int, list[float]], name: str) -> DataFrame:
+    """Add the squared ``distances`` to the numbered centres, and the number of the nearest as ``name``."""
     to_centre = {
         number: " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre))
         for number, centre in centres.items()
     }
-    return F.expr(f"array({', '.join(to_centre.get(number, 'null') for number in range(1, n_clusters + 1))})")
+    distances = ", ".join(to_centre.get(number, "null") for number in range(1, max(centres) + 1))
+    measured = points.withColumn("distances", F.expr(f"array({distances})"))
+    return measured.withColumn(name, F.expr("int(array_position(distances, array_min(distances)))"))
+
+
+def _equal_groups(n_points: int, n_groups: int) -> Column:
+    """The group, from 0, that a ``position`` falls in; the larger groups come first."""
+    size, larger = divmod(n_points, n_groups)
+    ends = accumulate(size + (group < larger) for group in range(n_groups))
+    return F.expr(" + ".join(f"int(position > {end})" for end in ends))
+
+
+def _mean_point() -> Column:
+    return F.array(*(F.avg(share) for share in SHARES))
+
+
+def _starting_centres(points: DataFrame, n_points: int, n_clusters: int) -> dict[int, list[float]]:
+    """Nearly final centres from a histogram of the points, whose size the grid bounds.
+
+    Its cells start in equal groups by ``big_share`` and move whole to the nearest mean, so the split only
+    gets tighter. A cluster that runs empty takes over the worst-served cell.
+    """
+    group = _equal_groups(n_points, n_clusters).alias("group")
+    grid = [F.floor(F.col(share) * _GRID_STEPS) for share in SHARES]
+    cells = with_position(points, ["big_share", "currency"]).groupBy(group, *grid)
+    histogram = cells.agg(F.count("*").alias("n"), _mean_point().alias("mean")).select("group", "n", "mean")
+    labels, counts, means = map(np.array, zip(*histogram.collect()))
+    for _ in range(_HISTOGRAM_PASSES):
+        used = np.unique(labels)
+        centres = np.array([np.average(means, axis=0, weights=counts * (labels == label)) for label in used])
+        gaps = ((means[:, None] - centres) ** 2).sum(axis=2)
+        labels, served = used[gaps.argmin(axis=1)], gaps.min(axis=1)
+        vacant = np.setdiff1d(np.arange(n_clusters), labels)
+        if len(vacant) and served.max() > _NOISE:
+            labels[served.argmax()] = vacant[0]
+    return dict(enumerate(sorted(centres.tolist(), key=lambda centre: centre[::-1]), 1))
 
 
 def risk_clusters(points: DataFrame, n_clusters: int = 4, tolerance: float = 0.005) -> DataFrame:
-    """Add ``cluster_no``, from 1 for the type with the fewest big changes at the start.
+    """Add ``cluster_no``, from 1 for the type with the fewest big changes.
 
-    Lloyd's algorithm starts from equal groups by ``big_share``, so the result is reproducible and never
-    worse than that split. Each pass is one aggregation that returns a few centres. It ends once at most
-    ``tolerance`` of the points are strictly nearer to another cluster's mean than to their own.
+    The start is reproducible and never worse than equal groups by ``big_share``. Lloyd's algorithm then
+    runs on all points, one aggregation per pass, until at most ``tolerance`` of them are strictly nearer to
+    another cluster's mean than to their own.
     """
     points, n_points = materialize_with(points, F.count("*"))
-    size, larger = divmod(n_points or 0, n_clusters)
-    group_ends = accumulate(size + (group < larger) for group in range(n_clusters - 1))
-    placed = with_position(points, ["big_share", "currency"])
-    label = F.expr(" + ".join(["1", *(f"int(position > {end})" for end in group_ends)]))
-    means = F.array(*(F.avg(share) for share in SHARES))
-    centres = dict(placed.groupBy(label).agg(means).collect())
-    while centres:
-        distances = _distances(centres, n_clusters)
-        nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-        misplaced = F.count_if(F.element_at(distances, label) > F.array_min(distances) + 1e-18)
-        moved = placed.groupBy(nearest).agg(means, misplaced).collect()
-        if sum(count for _, _, count in moved) <= tolerance * n_points:
-            break
-        label, centres = nearest, {number: centre for number, centre, _ in moved}
-    return placed.select("currency", *SHARES, label.alias("cluster_no"))
+    if not n_points:
+        return points.withColumn("cluster_no", F.lit(1))
+    assigned = _with_nearest(points, _starting_centres(points, n_points, n_clusters), "cluster_no")
+    centres = dict(assigned.groupBy("cluster_no").agg(_mean_point()).collect())
+    misplaced = F.expr(f"count_if(element_at(distances, cluster_no) > array_min(distances) + {_NOISE})")
+    while True:
+        clusters = _with_nearest(assigned, centres, "next").groupBy("next").agg(_mean_point(), misplaced).collect()
+        if sum(moved for _, _, moved in clusters) <= tolerance * n_points:
+            return assigned.drop("distances")
+        assigned = _with_nearest(points, centres, "cluster_no")
+        centres = {number: mean for number, mean, _ in clusters}

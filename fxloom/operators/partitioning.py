@@ -67,7 +67,9 @@ def lookup_join(
     else:
         hot = F.broadcast(_hot_keys(rows if demand is None else demand, keys[0]))
         salts = F.coalesce("_salts", F.lit(1))
-        own_salt = F.pmod(F.spark_partition_id(), salts)
+        # A null key matches nothing, so its rows may go anywhere.
+        origin = F.spark_partition_id()
+        own_salt = F.when(F.isnull(keys[0]), origin).otherwise(F.pmod(origin, salts))
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         rows = rows.join(hot, keys[0], "left").select(*rows.columns, own_salt.alias("_salt"))
         lookup = lookup.join(hot, keys[0], "left").select(*lookup.columns, every_salt.alias("_salt"))

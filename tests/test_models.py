@@ -16,6 +16,8 @@ from fxloom.queries.models import currency_risk_clusters, volatility_forecast
 from fxloom.queries.risk import approx_change_quantiles, daily_change
 from tests.support import CHANGES, frame, given_tables, rows_of, series
 
+POINTS = "currency string, flat_share double, up_share double, big_share double"
+
 
 def noise(seed, *spells):
     rng = np.random.default_rng(seed)
@@ -156,8 +158,14 @@ def test_clusters_of_the_given_tables_are_stable_and_tighter_than_quartiles(spar
 )
 def test_clusters_of_few_or_equal_points(spark, points):
     rows = [(f"C{i}", *point) for i, point in enumerate(points)]
-    schema = "currency string, flat_share double, up_share double, big_share double"
-    assert_sound_clusters(risk_clusters(frame(spark, rows, schema)))
+    assert_sound_clusters(risk_clusters(frame(spark, rows, POINTS)))
+
+
+def test_a_crowd_of_pegs_leaves_no_cluster_empty(spark):
+    points = [(1.0, 0.0, 0.0)] * 60 + [(0.0, 0.5, i / 40) for i in range(1, 41)]
+    result = risk_clusters(frame(spark, [(f"C{i}", *point) for i, point in enumerate(points)], POINTS))
+    assert_sound_clusters(result)
+    assert result.select("cluster_no").distinct().count() == 4
 
 
 def test_quantiles_are_true_changes_within_the_rank_error(spark):

@@ -54,10 +54,10 @@ def test_filters_reach_the_scan(spark, rates):
         assert "GreaterThanOrEqual(ref_date,2015-01-01)" in plan_of(history) and shuffles(history) == 0
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_splits_a_third_of_all_rows_that_are_copies(spark, monkeypatch, how):
+@pytest.mark.parametrize(("how", "hot"), [("inner", "0"), ("left", "0"), ("left", "null")])
+def test_a_lookup_too_large_to_broadcast_splits_a_third_of_all_rows_that_are_copies(spark, monkeypatch, how, hot):
     monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 100)
-    key = "case when id % 3 = 0 then 0 when id % 50 > 0 then id end as key"
+    key = f"case when id % 3 = 0 then {hot} when id % 50 > 0 then id end as key"
     rows = spark.range(30_000, numPartitions=100).selectExpr(key)
     lookup = spark.range(25_000).selectExpr("id as key", "id * 2 as value")
     with session_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "1000"}):
