@@ -23,8 +23,16 @@ HORIZONS = (10, 30, 90, 250)
 FORECAST_WEIGHTS = TableSpec("models", "volatility_forecast", "horizon int, weight double")
 
 _FEATURES = [f"volatility_{horizon}" for horizon in HORIZONS]
-_CLIP_LOOKBACK, _CLIP_QUANTILE, _CLIP_MULTIPLE, _CLIP_CEILING_PCT = 60, 0.9, 3.0, 1e6
-_REWEIGHTINGS, _SMALLEST_ERROR_PCT, _PULL_TO_EQUAL_WEIGHTS = 3, 0.01, 0.02
+
+# Changes are clipped at a multiple of a high quantile of their recent sizes.
+_CLIP_LOOKBACK = 60
+_CLIP_QUANTILE = 0.9
+_CLIP_MULTIPLE = 3.0
+_CLIP_CEILING_PCT = 1e6
+
+_REWEIGHTINGS = 3
+_SMALLEST_ERROR_PCT = 0.01
+_PULL_TO_EQUAL_WEIGHTS = 0.02
 
 
 def _clipped_volatilities(history: np.ndarray) -> list[np.ndarray]:

@@ -73,7 +73,10 @@ def load_outcomes(load_rates: DataFrame, stored: DataFrame, n_dates: int = INCRE
 
 
 def load_tallies(loads: DataFrame, outcomes: DataFrame, n_before: int) -> DataFrame:
-    """One row per load, even one without keys: its keys by outcome, and the table's rows afterwards."""
+    """One row per load, even one without keys: its keys by outcome, and the table's rows afterwards.
+
+    The running total is a window without partitions, which sees only these few rows.
+    """
     counts = [
         F.expr(f"sum(if(outcome = '{name}', n_keys, 0)) as n_{name}") for name in ("inserted", "present", "missed")
     ]

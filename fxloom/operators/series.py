@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.config import ANCHOR_CURRENCY, DEFAULT_REGIMES
@@ -27,21 +27,24 @@ def resample_series(rates: DataFrame, grains: Sequence[str] = ("week", "year"))
     )
 
 
+def _latest_on_weekday(weekday: int) -> Column:
+    """Aggregate: the date, latest landing time and rate of one day of a week, Monday being 0."""
+    day = f"week_start + {weekday}"
+    landed = f"if(rate_date = {day}, landed_at, null)"
+    return F.expr(f"struct({day} as rate_date, max({landed}) as landed_at, max_by(rate, {landed}) as rate)")
+
+
 def weekly_bars(rates: DataFrame) -> DataFrame:
     """Open, high, low and close per currency and week, from each day's latest-landed rate (ties: the highest).
 
     A bar keeps its at most seven ``days``, so that it can be revised. With one slot per weekday the
     aggregation stays a hash aggregation, where collecting a list would sort.
     """
-    slots = [
-        f"named_struct('rate_date', week_start + {day}, 'landed_at', max({landed}), 'rate', max_by(rate, {landed}))"
-        for day, landed in ((day, f"if(rate_date = week_start + {day}, landed_at, null)") for day in range(7))
-    ]
     weeks = (
         highest_rates(rates, [*FACT_KEY, "landed_at"])
         .withColumn("week_start", F.trunc("rate_date", "week"))
         .groupBy("currency", "week_start")
-        .agg(F.expr(f"array({', '.join(slots)}) as days"))
+        .agg(F.array(*map(_latest_on_weekday, range(7))).alias("days"))
     )
     return weeks.withColumn("days", F.expr("filter(days, day -> day.landed_at is not null)")).selectExpr(
         "currency",

@@ -16,7 +16,10 @@ HIT_SCHEMA = "question_id bigint, chunk_id bigint, score double"
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 Scorer = Callable[[pa.Table, pa.Table, int], Iterator[Hits]]
 
-_QUESTIONS_AT_ONCE, _CHUNKS_AT_ONCE, _TERMS_AT_ONCE = 512, 4096, 1024
+# These keep every matrix of a task within a few dozen megabytes.
+_QUESTIONS_AT_ONCE = 512
+_CHUNKS_AT_ONCE = 4096
+_TERMS_AT_ONCE = 1024
 
 
 def matrices(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -8,8 +8,7 @@ in a single file, which lets Parquet's dictionaries and statistics skip to the o
 from fxloom.sources.inputs import SCHEMAS
 from fxloom.sources.lake import Period, TableSpec
 
-SERIES_KEY = ("currency", "rate_date")
-SERIES_LAYOUT = {"partition_by": Period("rate_date", "year"), "sort_by": SERIES_KEY}
+SERIES_LAYOUT = {"partition_by": Period("rate_date", "year"), "sort_by": ("currency", "rate_date")}
 
 _LINEAGE = "_ingested_at timestamp_ntz, _source string, _run_id string"
 _UPDATED = "_updated_at timestamp_ntz"
