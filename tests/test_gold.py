@@ -1,6 +1,7 @@
 """The metrics and reports on a fact table small enough to work out by hand."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -8,6 +9,7 @@ from fxloom import tables
 from fxloom.config import Settings
 from fxloom.operators import metrics, reports
 from fxloom.operators.changes import daily_change, recent_window
+from fxloom.operators.pricing import price_from_history
 from fxloom.operators.regimes import tag_regime
 from fxloom.operators.series import cross_rate, latest_quote, regime_level_pivot, resample_series
 from fxloom.plans.gold import refresh_gold, refresh_rolling
@@ -105,6 +107,24 @@ def test_series_views(facts):
         resample_series(facts, ["decade"])
 
 
+def test_requests_find_the_latest_shared_date_however_far_back(spark):
+    rng, start = random.Random(9), day("1969-06-01")
+    levels = {code: [rng.uniform(1, 2) if rng.random() < 0.06 else None for _ in range(900)] for code in "ABC"}
+    rates = frame(spark, [row for code in levels for row in series(code, levels[code], start)], RATES)
+    asked = [(i, rng.choice("ABC"), rng.choice("ABC"), rng.randint(-70, 1000)) for i in range(600)]
+    requests = frame(
+        spark,
+        [(i, a, b, start + timedelta(days=offset)) for i, a, b, offset in asked],
+        "request_id bigint, currency string, per_currency string, price_date date",
+    )
+    expected = []
+    for i, a, b, offset in asked:
+        shared = [d for d in range(min(offset + 1, 900)) if levels[a][d] and levels[b][d]][-1:]
+        answers = [(start + timedelta(days=d), levels[a][d] / levels[b][d]) for d in shared]
+        expected.append((i, *(answers[0] if answers else (None, None))))
+    assert rows_of(price_from_history(requests, rates), "request_id", "rate_date", "cross_rate") == expected
+
+
 def test_a_currency_parameter_is_a_value_not_query_text(facts):
     for view in (reports.rate_series, reports.volatility_series):
         assert rows_of(view(facts, "BRL' OR '1' = '1")) == []

@@ -86,6 +86,13 @@ def test_approximate_search_copes_with_odd_vectors_and_crowded_cells(spark, awkw
     assert_good_hits(approx_top_k(*inputs), *inputs)
 
 
+def test_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark):
+    rng = np.random.default_rng(3)
+    questions = questions_of(spark, rng.normal(size=(400, 32)).tolist())
+    chunks = chunks_of(spark, rng.normal(size=(3000, 32)).tolist())
+    assert_good_hits(approx_top_k(questions, chunks), questions, chunks)
+
+
 def test_approximate_search_probes_a_small_part_of_a_clustered_index(spark):
     questions, chunks = table_scans(spark, given_tables("sf0.1"), "search_questions", "chunk_index")
     index = CellIndex.build(chunks)
