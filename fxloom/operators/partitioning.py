@@ -52,6 +52,7 @@ def lookup_join(
     *,
     condition: Column | None = None,
     demand: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join of many, possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
@@ -59,13 +60,16 @@ def lookup_join(
     first key are salted over as many tasks as their count asks for, and only those keys' lookup rows are
     copied. A row's salt comes from its input partition, which splits exact copies too and is the same when
     a task is retried. Filters do not move below it, so filter first. ``demand`` is a cheaper stand-in for
-    ``rows`` to count the first key in. ``condition`` further restricts which rows match.
+    ``rows`` to count the first key in; ``counts`` gives that key and its ``count`` where they are known already.
+    ``condition`` further restricts which rows match.
     """
     equal = list(keys)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        hot = F.broadcast(_hot_keys(rows if demand is None else demand, keys[0]))
+        if counts is None:
+            counts = (rows if demand is None else demand).groupBy(keys[0]).count()
+        hot = F.broadcast(_hot_keys(counts, keys[0]))
         salts = F.coalesce("_salts", F.lit(1))
         # A null key matches nothing, so its rows may go anywhere.
         origin = F.spark_partition_id()
@@ -81,9 +85,8 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
-    hottest = counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     return hottest.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
 
 
