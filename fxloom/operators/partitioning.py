@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxloom.runtime import materialize
+
 ROWS_PER_SALT = 2_000_000
 # Bounds the broadcast list of hot keys. Any key beyond it is joined unsalted, with the same result.
 MAX_HOT_KEYS = 10_000
+# Up to this many keys are written into a filter. More are joined, with the same result.
+MAX_LISTED_KEYS = 1_000
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 64 << 10
@@ -38,6 +42,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(tasks, *by)
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows over all shuffle partitions because each will become thousands, which Spark cannot foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+
+
 def pack(rows: DataFrame) -> DataFrame:
     """Read many tiny files in tasks that are worth starting. Spark gives a task only 32 of them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -90,6 +99,20 @@ def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
     return hottest.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct values of the single text column of ``keys``.
+
+    A few keys become a filter that reaches the scan, and none spare the scan altogether.
+    """
+    (key,) = keys.columns
+    listed = keys.dropna().limit(MAX_LISTED_KEYS + 1).agg(F.collect_list(key)).first()[0]
+    if len(listed) > MAX_LISTED_KEYS:
+        return lookup_join(rows, materialize(keys), [key])
+    # One expression in SQL costs one call to the JVM, where ``isin`` costs several per value.
+    literals = ", ".join(f"string(x'{value.encode().hex()}')" for value in listed)
+    return rows.where(f"`{key}` in ({literals})" if listed else "false")
+
+
 def tile_pairs(members: DataFrame, group: Sequence[str], member: str, tile_size: int) -> DataFrame:
     """Arrange for any two members of a group to meet in exactly one task of bounded size.
 

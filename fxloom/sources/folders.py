@@ -1,12 +1,24 @@
 """The few file-system calls that jobs make outside Spark's readers and writers."""
 
+import re
 import uuid
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(address: str) -> str:
+    """The path behind an address that Spark reports for a file."""
+    return unquote(address).replace(":///", ":/", 1)
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
@@ -31,13 +43,20 @@ class Folder:
         """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
         folder = self._child(name)
         statuses = self._files.listStatus(folder) if self._files.exists(folder) else ()
+        return [entry for entry in self._relative(statuses, folder) if not entry.startswith(("_", "."))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern such as ``a/*/b*``, hidden ones too."""
+        statuses = self._files.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
+        return self._relative(statuses, self._child(""))
+
+    def _relative(self, statuses, folder) -> list[str]:
         if not statuses:
             return []
         # Printing the paths inside the JVM, as {a,b}, takes one call however many entries there are.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        entries = (entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        return sorted(entry[:-1] for entry in listing.split(f"{self._files.makeQualified(folder)}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -62,6 +81,18 @@ class Folder:
         write(f"{self.path}/{draft}")
         self.rename(draft, f"{max(map(int, self.names()), default=0) + 1:010d}")
 
+    def publish_over(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a hidden subfolder, then put that in the place of ``name``.
+
+        What was there is kept under ``_replaced``. If ``write`` fails, it stays where it is.
+        """
+        mark = uuid.uuid4().hex
+        write(f"{self.path}/_draft-{mark}")
+        if self._files.exists(self._child(name)):
+            self.create("_replaced")
+            self.rename(name, f"_replaced/{name}-{mark}")
+        self.rename(f"_draft-{mark}", name)
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is still free."""
         if self._files.exists(self._child(new)):
