@@ -16,16 +16,17 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxloom.functions.dates import date_literal
 from fxloom.runtime import materialize_with, scratch_path
 from fxloom.sources.folders import Folder
-from fxloom.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
 LAYERS = ("bronze", "silver", "gold")
+BUCKETS_SETTING = "spark.fxloom.lake.buckets"
+DEFAULT_BUCKETS = 4
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,8 @@ class TableSpec:
 
     Rows that are equal in the first ``sort_by`` column are written by one task, so its groups must be bounded.
     ``rebalance`` is for a table with so many partitions that every task would write a small file to each.
-    ``single_file`` sends all rows through one task, so it only suits small tables.
+    ``bucket_by`` cuts each period by a hash of that column, into partitions such as ``2020/3``, so that a change to
+    one key leaves the other keys' files alone. A table keeps the number of buckets that it was created with.
     """
 
     layer: str
@@ -64,18 +66,26 @@ class TableSpec:
     partition_by: str | Period | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = False
-    single_file: bool = False
-    format: str = "parquet"
+    bucket_by: str | None = None
 
 
 class _Version(NamedTuple):
     number: int = 0
     folders: Sequence[str] = ()
     progress: int | str | None = None
+    buckets: int | None = None
 
 
 def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return "/".join(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
+
+
+def period_of(partition: str) -> int:
+    return int(partition.partition("/")[0])
+
+
+def bucket_of(partition: str) -> int:
+    return int(partition.partition("/")[2] or 0)
 
 
 class Table:
@@ -92,7 +102,16 @@ class Table:
 
     def _latest(self) -> _Version:
         names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        if names:
+            return _Version(**json.loads(self._versions.read_text(names[-1])))
+        return _Version(buckets=self._buckets_when_new())
+
+    def _buckets_when_new(self) -> int | None:
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))) if self.spec.bucket_by else None
+
+    def bucket(self) -> Column:
+        """The bucket that a row belongs in; 0 if the table has none."""
+        return F.expr(self._levels(self._latest()).get("bucket", "0"))
 
     def version(self) -> int:
         """How many writes have been published; 0 if the table does not exist."""
@@ -131,16 +150,25 @@ class Table:
     def read_since(self, first: date) -> DataFrame:
         """The rows from a date on, without even listing the files of earlier periods."""
         period = self.spec.partition_by
-        rows = self._read(lambda value: int(value) >= period.of(first))
+        rows = self._read(lambda value: period_of(value) >= period.of(first))
         return rows.where(F.col(period.column) >= date_literal(first))
 
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets, over all periods."""
+        return self._read(lambda value: bucket_of(value) in buckets)
+
+    def read_key(self, key: str) -> DataFrame:
+        """The rows with one value of the ``bucket_by`` column, without listing the files of other buckets."""
+        probe = self.spark.range(0, 1, 1, 1).select(F.lit(key).alias(self.spec.bucket_by))
+        return self.read_buckets([probe.select(self.bucket()).first()[0]]).where(F.col(self.spec.bucket_by) == key)
+
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
-        paths = [folder for folder in self.folders() if wanted(_partition_value(folder))]
-        reader = self.spark.read.schema(self.schema).options(**READ_OPTIONS[self.spec.format])
+        paths = [f"{self.path}/{folder}" for folder in self._latest().folders if wanted(_partition_value(folder))]
+        reader = self.spark.read.schema(self.schema)
         if not paths or not isinstance(self.spec.partition_by, str):
-            return reader.load(paths, self.spec.format)
+            return reader.parquet(*paths)
         # Spark files an empty string under the folder for null, and no table partitions by a nullable column.
-        rows = reader.load(paths, self.spec.format, basePath=self.path)
+        rows = reader.option("basePath", self.path).parquet(*paths)
         return rows.fillna("", [self.spec.partition_by]).select(self.columns)
 
     def replace(
@@ -162,7 +190,7 @@ class Table:
             verify()
         if not written and not allow_empty:
             return False
-        self._publish(_Version(before.number + 1, written, progress))
+        self._publish(_Version(before.number + 1, written, progress, before.buckets))
         return True
 
     def append(self, rows: DataFrame, *, dropping: Collection[str] = (), progress: int | str | None = None) -> None:
@@ -175,11 +203,12 @@ class Table:
         folders = kept + self._write(rows, before)
         progress = before.progress if progress is None else progress
         if not before.number or (folders, progress) != (before.folders, before.progress):
-            self._publish(_Version(before.number + 1, folders, progress))
+            self._publish(_Version(before.number + 1, folders, progress, before.buckets))
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Materialise rows that are bound for this table, and tell which of its partitions they fall into."""
-        staged, touched = materialize_with(rows, F.collect_set(F.expr(self._partition_sql()).cast("string")))
+        levels = (F.expr(level).cast("string") for level in self._levels(self._latest()).values())
+        staged, touched = materialize_with(rows, F.collect_set(F.concat_ws("/", *levels)))
         return staged, list(touched or ())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -194,34 +223,33 @@ class Table:
         return staged
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave as few large ones."""
-        before = self._latest()
-        self._publish(_Version(before.number + 1, self._write(self.read(), before), before.progress))
+        """Rewrite the many small files that appends leave as few large ones, in the session's number of buckets."""
+        before = self._latest()._replace(buckets=self._buckets_when_new())
+        self._publish(before._replace(number=before.number + 1, folders=self._write(self.read(), before)))
 
-    def _partition_sql(self) -> str:
+    def _levels(self, version: _Version) -> dict[str, str]:
+        """The name and SQL expression of each level of partition folders."""
         by = self.spec.partition_by
-        return by.sql if isinstance(by, Period) else by
+        if not isinstance(by, Period):
+            return {by: by} if by else {}
+        buckets = {"bucket": f"pmod(hash({self.spec.bucket_by}), {version.buckets})"} if version.buckets else {}
+        return {by.unit: by.sql, **buckets}
 
     def _write(self, rows: DataFrame, before: _Version) -> list[str]:
         """Write to a new folder that no reader knows of, and return its folders of data files."""
         spec = self.spec
         folder = f"write=v{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()})" for f in self.schema))
-        partition = []
-        if spec.partition_by:
-            partition = [spec.partition_by.unit if isinstance(spec.partition_by, Period) else spec.partition_by]
-            rows = rows.withColumn(*partition, F.expr(self._partition_sql()))
+        partition = self._levels(before)
+        rows = rows.withColumns({name: F.expr(level) for name, level in partition.items()})
         if spec.sort_by:
             # Spark drops this shuffle if the rows already come partitioned that way, as they do from a window.
             rows = rows.repartition(spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
         elif spec.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition)
-        options = WRITE_OPTIONS[spec.format]
-        if spec.single_file:
-            rows, options = rows.repartition(1), {**options, "maxRecordsPerFile": "0"}
-        rows.write.options(**options).save(f"{self.path}/{folder}", spec.format, partitionBy=partition)
-        return [f"{folder}/{name}" for name in self._data.names(folder)] if partition else [folder]
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition))
+        return self._data.matching("/".join([folder, *(f"{name}=*" for name in partition)])) if partition else [folder]
 
     def _publish(self, version: _Version) -> None:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(version._asdict()))

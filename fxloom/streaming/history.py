@@ -12,7 +12,6 @@ from fxloom.operators.feed import backfill_window, valid_rates, with_rejection_r
 from fxloom.operators.quality import load_statistics
 from fxloom.operators.regimes import tag_regime
 from fxloom.operators.series import weekly_bars
-from fxloom.runtime import materialize_with
 from fxloom.sources.lake import Lake, Period, TableSpec
 from fxloom.streaming.sink import maintain
 from fxloom.tables import SERIES_LAYOUT
@@ -31,6 +30,7 @@ WEEKLY_BARS = TableSpec(
     "currency string, week_start date, open_rate double, high_rate double, low_rate double, close_rate double, "
     "n_days bigint, days array<struct<rate_date: date, landed_at: timestamp_ntz, rate: double>>",
     partition_by=Period("week_start", "year"),
+    bucket_by="currency",
     sort_by=tuple(BAR_KEY),
 )
 LOAD_MONITOR = TableSpec(
@@ -45,9 +45,9 @@ def add_first_arrivals(lake: Lake, rates: DataFrame, regimes: DataFrame | None =
     table = lake.table(STREAMED_RATES)
     firsts = dedup_by_key(rates, FACT_KEY, "landed_at", earliest=True)
     if table.exists():
-        firsts, oldest = materialize_with(firsts, F.min("rate_date"))
+        firsts, touched = table.stage(firsts)
         # The semi join lets Spark broadcast a batch that is small enough, and leave the table unshuffled.
-        firsts = absent_rows(firsts, table.read_since(oldest or date.max).join(firsts, FACT_KEY, "left_semi"))
+        firsts = absent_rows(firsts, table.read(touched).join(firsts, FACT_KEY, "left_semi"))
     table.append(tag_regime(firsts, regimes))
 
 
@@ -68,17 +68,20 @@ def ingest_facts(
 
 
 def revise_bars(lake: Lake, rates: DataFrame) -> None:
-    """Fold valid rates into their weeks' bars. The latest-landed rate of a day wins, whenever it is seen."""
+    """Fold valid rates into their weeks' bars. The latest-landed rate of a day wins, whenever it is seen.
+
+    Only the years and buckets that the rates fall into are read and rewritten.
+    """
     table = lake.table(WEEKLY_BARS)
     if not table.exists():
         table.replace(weekly_bars(rates))
         return
     days = highest_rates(rates, [*FACT_KEY, "landed_at"]).withColumn("week_start", F.trunc("rate_date", "week"))
-    arrived, years = table.stage(days)
-    stored = table.read(years)
+    arrived, touched = table.stage(days)
+    stored = table.read(touched)
     earlier_days = stored.join(arrived, BAR_KEY, "left_semi").select(*BAR_KEY, F.inline("days"))
     revised = weekly_bars(earlier_days.unionByName(arrived))
-    table.append(stored.join(arrived, BAR_KEY, "left_anti").unionByName(revised), dropping=years)
+    table.append(stored.join(arrived, BAR_KEY, "left_anti").unionByName(revised), dropping=touched)
 
 
 def keep_weekly_bars(feed: DataFrame, lake: Lake, currency_map: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from fxloom.operators.dimension import chain_versions, version_openers
 from fxloom.operators.facts import FACT_KEY, dedup_by_key, highest_rates
 from fxloom.operators.metrics import threshold_alerts
 from fxloom.operators.quotes import dollar_based, snapshot_quotes
-from fxloom.sources.lake import Lake, Period, TableSpec
+from fxloom.sources.lake import Lake, Period, TableSpec, bucket_of, period_of
 from fxloom.streaming.sink import maintain
 from fxloom.tables import NUMBERED_DIM, OPEN_PARTITION
 
@@ -19,6 +19,7 @@ DAILY_CLOSES = TableSpec(
     "daily_closes",
     "currency string, rate_date date, fetched_at timestamp_ntz, rate double",
     partition_by=Period("rate_date", "month"),
+    bucket_by="currency",
 )
 LIVE_ALERTS = TableSpec(
     "gold",
@@ -60,22 +61,21 @@ def keep_dimension(
 
 
 def revise_alerts(lake: Lake, quotes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> None:
-    """Fold dollar quotes into the daily closes and derive the alerts again from the oldest month they touch.
+    """Fold dollar quotes into the daily closes and derive their buckets' alerts again from their oldest month on.
 
     A late quote can alter a day's close or fill a gap before it, so alerts may appear, change or go.
     """
     closes, alerts = lake.table(DAILY_CLOSES), lake.table(LIVE_ALERTS)
     dated = quotes.withColumn("rate_date", F.col("fetched_at").cast("date"))
-    arrivals, months = closes.stage(highest_rates(dated, [*FACT_KEY, "fetched_at"]))
-    if not months:
+    arrivals, touched = closes.stage(highest_rates(dated, [*FACT_KEY, "fetched_at"]))
+    if not touched:
         return
-    closes.append(dedup_by_key(closes.read(months).unionByName(arrivals), FACT_KEY, "fetched_at"), dropping=months)
-    oldest = min(map(int, months))
-    changes = changes_since(closes.read(), DAILY_CLOSES.partition_by.start(oldest))
-    alerts.append(
-        threshold_alerts(changes, threshold_pct).withColumnRenamed("rate_date", "ref_date"),
-        dropping=[month for month in alerts.partitions() if int(month) >= oldest],
-    )
+    closes.append(dedup_by_key(closes.read(touched).unionByName(arrivals), FACT_KEY, "fetched_at"), dropping=touched)
+    oldest, buckets = min(map(period_of, touched)), sorted(set(map(bucket_of, touched)))
+    changes = changes_since(closes.read_buckets(buckets), DAILY_CLOSES.partition_by.start(oldest))
+    derived = threshold_alerts(changes, threshold_pct).withColumnRenamed("rate_date", "ref_date")
+    months = [month for month in alerts.partitions() if int(month) >= oldest]
+    alerts.append(alerts.read(months).where(~closes.bucket().isin(buckets)).unionByName(derived), dropping=months)
 
 
 def keep_alerts(

@@ -1,14 +1,18 @@
 """Every table that the batch jobs keep in a lake.
 
 The number of currencies grows with the data, so no table has a folder per currency. Series are
-partitioned by year, which lets a merge touch only the newest files, and a currency's year lies in order
-in a single file, which lets Parquet's dictionaries and statistics skip to the one that a reader asks for.
+partitioned by year and by a hash bucket of the currency. A merge touches only the years and buckets that it
+has rows for, and a reader of one currency opens only its bucket, where its year lies in order in one file.
 """
 
 from fxloom.sources.inputs import SCHEMAS
 from fxloom.sources.lake import Period, TableSpec
 
-SERIES_LAYOUT = {"partition_by": Period("rate_date", "year"), "sort_by": ("currency", "rate_date")}
+SERIES_LAYOUT = {
+    "partition_by": Period("rate_date", "year"),
+    "bucket_by": "currency",
+    "sort_by": ("currency", "rate_date"),
+}
 
 _LINEAGE = "_ingested_at timestamp_ntz, _source string, _run_id string"
 _UPDATED = "_updated_at timestamp_ntz"
@@ -26,6 +30,7 @@ HISTORY = TableSpec(
     partition_by="year_month",
     rebalance=True,
 )
+MISSING_COUNTRIES = TableSpec("bronze", "missing_countries", "country string, currency string")
 ACCEPTED_LINES = TableSpec("bronze", "accepted_lines", SCHEMAS["rate_feed"])
 QUARANTINE = TableSpec("bronze", "quarantine", f"{SCHEMAS['rate_feed']}, reason string")
 
@@ -56,6 +61,11 @@ CHANGE_RANK = TableSpec(
     "change_rank",
     f"currency string, latest_rate double, mean_pct double, volatility double, change_rank bigint, {_UPDATED}",
 )
+RANK_LISTING = TableSpec(
+    "reports",
+    "rank_listing",
+    "change_rank bigint, currency string, latest_rate double, mean_pct double, volatility double",
+)
 ALERTS = TableSpec("gold", "alerts", "rate_date date, currency string, rate double, change_pct double, flag string")
 CORRELATION = TableSpec("gold", "correlation", f"currency string, correlation double, n_days bigint, {_UPDATED}")
 REGIME_SUMMARY = TableSpec(

@@ -1,11 +1,12 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from fxloom.sources.catalog import register_tables
 from fxloom.sources.folders import Folder
-from fxloom.sources.lake import Lake, Period, TableSpec
-from tests.support import RATES, Stopped, day, frame, rows_of
+from fxloom.sources.lake import BUCKETS_SETTING, Lake, Period, TableSpec
+from tests.support import RATES, Stopped, day, frame, rows_of, session_settings
 
 YEARLY = TableSpec("silver", "yearly", RATES, Period("rate_date", "year"), ("currency", "rate_date"))
 BY_CODE = TableSpec("gold", "by_code", RATES, "currency")
@@ -103,3 +104,15 @@ def test_catalog_views_show_only_published_rows(spark, lake):
     assert rows_of(spark.table("test_gold.by_code")) == NEW + odd
     absent = spark.table("test_silver.yearly")
     assert absent.isEmpty() and absent.dtypes == lake.read(YEARLY).dtypes
+
+
+def test_a_table_keeps_its_buckets_until_it_is_compacted(spark, lake):
+    table = lake.table(replace(YEARLY, bucket_by="currency"))
+    rows = [(f"C{n:02}", day("2020-01-01"), 1.0) for n in range(60)]
+    with session_settings(spark, {BUCKETS_SETTING: "2"}):
+        table.replace(frame(spark, rows, RATES))
+    with session_settings(spark, {BUCKETS_SETTING: "5"}):
+        table.upsert(frame(spark, rows[:9], RATES), ["currency", "rate_date"])
+        assert table.partitions() == ["2020/0", "2020/1"] and rows_of(table.read()) == rows
+        table.compact()
+    assert len(table.partitions()) == 5 and rows_of(table.read_key("C07")) == [rows[7]]

@@ -1,7 +1,9 @@
 """The streaming jobs when files arrive in any order and runs die between writing and checkpointing."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from fxloom.queries import streams
 from fxloom.sources.feeds import with_headings
 from fxloom.sources.formats import WRITE_OPTIONS
 from fxloom.sources.inputs import default_currency_map, table_scans
+from fxloom.sources.lake import DEFAULT_BUCKETS
 from fxloom.streaming import history, requests, snapshots
 from fxloom.streaming.replay import HISTORY_LOG, REQUEST_LOG, SNAPSHOT_LOG, replay
 from fxloom.tables import NUMBERED_DIM
@@ -90,3 +93,28 @@ def test_a_running_stream_withdraws_an_alert_that_a_late_quote_undoes(spark, lak
         assert alerts_after("late", {2: 4.9}) == []
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("update", "spec"), [
+        (history.revise_bars, history.WEEKLY_BARS),
+        (history.add_first_arrivals, history.STREAMED_RATES),
+    ]
+)
+def test_a_batch_for_one_currency_reads_and_writes_only_its_bucket(spark, lake, update, spec):
+    def load(codes, years, rate):
+        rows = [(code, date(year, 6, 1), datetime(2025, 1, int(rate)), rate) for code in codes for year in years]
+        return frame(spark, rows, "currency string, rate_date date, landed_at timestamp_ntz, rate double")
+
+    def files(rows):
+        return {Path(urlparse(address).path) for address in rows.inputFiles()}
+
+    table = lake.table(spec)
+    update(lake, load(["BRL", *(f"C{n}" for n in range(40))], [2020, 2021], 1.0))
+    own, others = files(table.read_key("BRL")), files(table.read()) - files(table.read_key("BRL"))
+    assert len(others) == (DEFAULT_BUCKETS - 1) * len(own)
+    # The other buckets' files are spoiled on purpose, so that reading any of them would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    update(lake, load(["BRL"], [2019, 2020, 2021], 2.0))
+    assert table.read_key("BRL").count() == 3 and files(table.read()) - files(table.read_key("BRL")) == others
