@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from fxloom.config import RECENT_DAYS
 from fxloom.functions.dates import date_literal, days_before
 from fxloom.functions.numeric import is_usable_rate, percent_change
+from fxloom.operators.partitioning import only_keys
+
+LEAD_IN_DAYS = 14
 
 
 def by_date() -> WindowSpec:
@@ -46,14 +49,17 @@ def daily_change(rates: DataFrame) -> DataFrame:
 
 
 def changes_since(rates: DataFrame, first: date | None) -> DataFrame:
-    """The changes dated ``first`` or later, without shuffling the history before it.
+    """The changes dated ``first`` or later, without reading most of the history before it.
 
-    The earliest of them still needs the rate that precedes it, so older rows are reduced to one per
-    currency while they are scanned.
+    A currency's earliest change still needs the rate that precedes it. Nearly always that lies in a short
+    lead-in. Only for new and paused currencies is the rest searched, however far back it goes.
     """
     series = usable_rates(rates).select("currency", "rate_date", "rate")
-    inside = F.col("rate_date") >= date_literal(first)
-    return daily_change(series.where(inside).unionByName(latest_per_key(series.where(~inside))))
+    day, start, lead_in = F.col("rate_date"), date_literal(first), date_literal(days_before(first, LEAD_IN_DAYS))
+    near = series.where(day >= lead_in)
+    lacking = near.groupBy("currency").agg(F.min(day).alias("rate_date")).where(day >= start).select("currency")
+    predecessors = latest_per_key(only_keys(series.where(day < lead_in), lacking))
+    return daily_change(near.unionByName(predecessors)).where(day >= start)
 
 
 def recent_window(rates: DataFrame, days: int = RECENT_DAYS) -> DataFrame:

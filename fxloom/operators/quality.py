@@ -70,7 +70,8 @@ def history_profile(history: DataFrame) -> DataFrame:
 def trading_calendar(rates: DataFrame) -> DataFrame:
     """The dates that have a rate, in order, with the number of currencies quoted on each."""
     dates = rates.groupBy("rate_date").agg(F.expr("count(distinct currency) as n_currencies"))
-    return with_position(dates, ["rate_date"]).select("rate_date", "position", "n_currencies")
+    position = F.row_number().over(Window.orderBy("rate_date")).cast("bigint")
+    return dates.select("rate_date", position.alias("position"), "n_currencies")
 
 
 def load_coverage(rates: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fxloom.config import ANCHOR_CURRENCY, HYBRID_HITS
 from fxloom.functions.parsing import currency_code
 from fxloom.operators.changes import latest_per_key, usable_rates
-from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.partitioning import lookup_join, only_keys
 from fxloom.search.exact import cosine_top_k
 
 # What stands between two passages of a context on each route.
@@ -29,6 +29,7 @@ def assemble_context(hits: DataFrame, separator: str = CONCEPTUAL_SEPARATOR) ->
 def hybrid_context(questions: DataFrame, chunks: DataFrame, rates: DataFrame, k: int = HYBRID_HITS) -> DataFrame:
     """Every question with its currency's latest rate and its best passages; either may be missing."""
     asked = questions.select("question_id", currency_code("currency", ANCHOR_CURRENCY).alias("currency"))
-    quoted = lookup_join(asked, latest_per_key(usable_rates(rates)), ["currency"], "left")
+    latest = latest_per_key(only_keys(usable_rates(rates), asked.select("currency").distinct()))
+    quoted = lookup_join(asked, latest, ["currency"], "left")
     contexts = assemble_context(cosine_top_k(questions, chunks, k), HYBRID_SEPARATOR)
     return quoted.join(contexts.drop("sources"), "question_id", "left")
