@@ -9,6 +9,7 @@ from fxloom.config import BACKFILL, BACKFILL_START, BASE_CURRENCY, INCREMENTAL_D
 from fxloom.functions.numeric import RATE_PLACES, is_usable_rate, round_half_away
 from fxloom.functions.parsing import DECIMAL_PATTERN, ISO_DATE_PATTERN, parse_decimal, parse_iso_date
 from fxloom.operators.partitioning import lookup_join
+from fxloom.runtime import materialize_with
 
 # What the publisher prints on days without a rate.
 NO_DATA_MARKS = ("", "ND")
@@ -62,21 +63,41 @@ def backfill_window(lines: DataFrame, start: date = BACKFILL_START) -> DataFrame
     return lines.where(F.col("ref_date") >= start.isoformat())
 
 
-def incremental_start(rates: DataFrame, n_dates: int = INCREMENTAL_DATES) -> date:
-    """The first of the ``n_dates`` latest dates that have a rate, over all currencies together."""
-    if n_dates < 1:
-        raise ValueError("the incremental window must hold at least one date")
-    latest = rates.select("rate_date").distinct().orderBy(F.desc("rate_date")).limit(n_dates)
-    return latest.agg(F.min("rate_date")).first()[0] or date.max
+def feed_contents(feed: DataFrame) -> DataFrame:
+    """In one pass and without a join: a row for each distinct ``country`` and one for each distinct ``ref_date``."""
+    return feed.groupingSets([["country"], ["ref_date"]], "country", "ref_date").count().drop("count")
+
 
+def incremental_window(
+    feed: DataFrame, currency_map: DataFrame, n_dates: int = INCREMENTAL_DATES, contents: DataFrame | None = None
+) -> tuple[DataFrame, date]:
+    """The valid rates of the ``n_dates`` latest dates that have any, over all currencies together, and the first date.
 
-def load_window(feed: DataFrame, currency_map: DataFrame, settings: Settings) -> tuple[DataFrame, date]:
+    Only the newest dates on offer are cleaned and joined, with some to spare for holidays. If too few of them
+    hold a valid rate, four times as many are tried. ``contents`` is ``feed_contents``, if that is at hand.
+    """
+    if n_dates < 1:
+        raise ValueError("the incremental window must hold at least one date")
+    written = (feed if contents is None else contents).select("ref_date").distinct()
+    offered = sorted(written.agg(F.collect_list(parse_iso_date(F.col("ref_date")))).first()[0]) or [date.max]
+    n_tried = n_dates + n_dates // 4
+    while True:
+        newest = valid_rates(backfill_window(feed, offered[-n_tried:][0]), currency_map)
+        rates, dates = materialize_with(newest, F.collect_set("rate_date"))
+        dates = sorted(dates or ())[-n_dates:]
+        if len(dates) == n_dates or n_tried >= len(offered):
+            start = min(dates, default=date.max)
+            return backfill_window(rates, start), start
+        n_tried *= 4
+
+
+def load_window(
+    feed: DataFrame, currency_map: DataFrame, settings: Settings, contents: DataFrame | None = None
+) -> tuple[DataFrame, date]:
     """The valid rates that a run in the given mode takes in, and the date they start from."""
     if settings.mode == BACKFILL:
-        start = settings.backfill_start
-    else:
-        start = incremental_start(valid_rates(feed, currency_map), settings.incremental_dates)
-    return valid_rates(backfill_window(feed, start), currency_map), start
+        return valid_rates(backfill_window(feed, settings.backfill_start), currency_map), settings.backfill_start
+    return incremental_window(feed, currency_map, settings.incremental_dates, contents)
 
 
 def month_key(rates: DataFrame) -> DataFrame:

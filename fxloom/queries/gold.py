@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom import tables
@@ -17,13 +17,11 @@ from fxloom.runtime import Run
 from fxloom.sources.inputs import table_scan, table_scans
 from fxloom.sources.lake import Lake, TableSpec
 
-_LOGGED_RANKS = 20
-
 log = logging.getLogger(__name__)
 
 
-def _rebuild(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    lake = Lake.scratch(spark)
+def _rebuild(spark: SparkSession, data_dir: str, spec: TableSpec, lake: Lake | None = None) -> DataFrame:
+    lake = lake or Lake.scratch(spark)
     table = lake.table(spec)
     facts = table_scan(spark, data_dir, "daily_rates")
     if "regime" in table.columns:
@@ -44,10 +42,11 @@ WITH {sql.METRICS} SELECT currency, latest_rate, mean_pct, max_pct, min_pct, vol
 
 def gold_change_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies in order of their mean daily change over the last 30 days; rank 1 strengthened most."""
-    ranking = _rebuild(spark, data_dir, tables.CHANGE_RANK)
-    if log.isEnabledFor(logging.INFO):
-        for row in rank_report(ranking).take(_LOGGED_RANKS):
-            log.info("rank %d: %s at %.4f", row.change_rank, row.currency, row.latest_rate)
+    lake = Lake.scratch(spark)
+    ranking, listing = _rebuild(spark, data_dir, tables.CHANGE_RANK, lake), lake.table(tables.RANK_LISTING)
+    written = Observation()
+    listing.replace(rank_report(ranking).observe(written, F.count("*").alias("n")))
+    log.info("all %d ranks are listed in order in %s", written.get.get("n", 0), *listing.folders())
     return ranking.orderBy("change_rank", "currency")
 
 
