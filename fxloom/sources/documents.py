@@ -19,6 +19,10 @@ def _is_knowledge_file(source: Column) -> Column:
     return source.endswith(".md") & ~source.contains("/") & ~source.startswith(".")
 
 
+def _arrow_address(folder: Folder) -> str:
+    return folder.uri.replace("s3a://", "s3://", 1)
+
+
 def pick_editions(editions: DataFrame, *, earliest: bool = False) -> DataFrame:
     """The latest (or earliest) ``text`` of each visible, top-level Markdown ``source``; null if deleted."""
     pick = F.min_by if earliest else F.max_by
@@ -33,7 +37,7 @@ def land_documents(documents: DataFrame, path: str) -> None:
     """
     target = Folder(documents.sparkSession, path)
     target.create()
-    address = target.uri.replace("s3a://", "s3://", 1)
+    address = _arrow_address(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = fs.FileSystem.from_uri(address)
@@ -51,10 +55,26 @@ def land_documents(documents: DataFrame, path: str) -> None:
 def document_scan(spark: SparkSession, path: str, *, escaped_names: bool = False) -> DataFrame:
     """Read each ``*.md`` file directly inside a folder whole, as ``source`` (its name) and ``text``.
 
-    Spark does not see names that start with a dot or an underscore. Set ``escaped_names`` for a folder
-    that ``land_documents`` wrote.
+    Names that start with a dot are hidden. Set ``escaped_names`` for a folder that ``land_documents`` wrote.
     """
     files = pack(spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(path))
-    name = F.substring_index("path", "/", -1)
-    source = F.url_decode(name) if escaped_names else name
+    files = files.select(F.substring_index("path", "/", -1).alias("name"), "content")
+    folder = Folder(spark, path)
+    if overlooked := folder.matching("_*.md"):
+        files = files.union(_read_by_name(spark, folder, overlooked))
+    source = F.url_decode("name") if escaped_names else F.col("name")
     return files.select(source.alias("source"), F.col("content").cast("string").alias("text"))
+
+
+def _read_by_name(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:
+    """Have the executors read files that Spark's own readers skip because of a leading underscore."""
+    address = _arrow_address(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(address)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            if files.get_file_info(f"{root}/{name}").is_file:
+                with files.open_input_file(f"{root}/{name}") as stream:
+                    yield pa.record_batch({"name": [name], "content": [stream.read()]})
+
+    return spark.createDataFrame(pa.table({"name": names})).mapInArrow(read, "name string, content binary")

@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from fxloom.config import INCREMENTAL, Settings
-from fxloom.operators.feed import valid_rates, with_rejection_reason
+from fxloom.operators.feed import incremental_window, valid_rates, with_rejection_reason
 from fxloom.operators.quality import feed_volume_estimates, freshness_check, missing_countries, unmapped_countries
 from fxloom.operators.quotes import snapshot_quotes
 from fxloom.plans.bronze import ingest_history, ingest_snapshots, quarantine_lines, required_quotes
 from fxloom.runtime import EmptyInputError
 from fxloom.sources.feeds import history_scan, land_history, land_snapshots, response_scan, snapshot_scan
 from fxloom.sources.inputs import default_currency_map, table_scan, table_scans
-from fxloom.tables import ACCEPTED_LINES, HISTORY, QUARANTINE, SNAPSHOT
+from fxloom.tables import ACCEPTED_LINES, HISTORY, MISSING_COUNTRIES, QUARANTINE, SNAPSHOT
 from tests.support import day, duck, frame, given_tables, rows_of, session_settings
 
 NOW = datetime(2020, 3, 9, 12)
@@ -54,7 +54,26 @@ def test_backfill_cleans_inverts_and_stamps(lake, feed, tracked, run, caplog):
     assert rows_of(history, "currency", "rate") == [("BRL", 4.5), ("BRL", 4.6), ("EUR", 0.8), ("GBP", 0.769231)]
     assert set(rows_of(history, "_run_id", "_ingested_at", "_source")) == {(run.run_id, run.started_at, "history_csv")}
     assert lake.table(HISTORY).partitions() == ["2020-02", "2020-03"]
-    assert "Australia; South Korea; Switzerland" in caplog.text
+    assert rows_of(lake.read(MISSING_COUNTRIES), "country") == [("Australia",), ("South Korea",), ("Switzerland",)]
+    assert "lacks 3 tracked countries" in caplog.text
+
+
+def test_every_missing_country_is_listed(spark, lake, feed, run, caplog):
+    ingest_history(
+        lake, feed, frame(spark, [(f"Land {n}", f"L{n}", False, None) for n in range(25)], "currency_map"), run
+    )
+    assert lake.read(MISSING_COUNTRIES).count() == 25 and "lacks 25 tracked countries" in caplog.text
+
+
+def test_the_incremental_window_reaches_past_any_number_of_dates_without_a_valid_rate(spark, tracked):
+    lines = [("Brazil", f"2020-01-{n:02}", "4", NOW) for n in range(1, 6)]
+    lines += [
+        (country, f"2020-03-{n:02}", rate, NOW)
+        for n in range(1, 32)
+        for country, rate in (("Brazil", "ND"), ("Oz", "1"))
+    ]
+    rates, start = incremental_window(frame(spark, lines, "rate_feed"), tracked, 3)
+    assert start == day("2020-01-03") and rows_of(rates, "ref_date") == [(f"2020-01-0{n}",) for n in (3, 4, 5)]
 
 
 def test_incremental_load_counts_only_valid_dates_and_drops_older_months(lake, feed, tracked, run):
@@ -108,11 +127,34 @@ def test_landed_feeds_read_back_exactly(spark, awkward_dir, tmp_path):
     assert rows_of(snapshot_scan(spark, str(tmp_path / "snapshots"))) == rows_of(payloads)
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_history_columns_are_found_by_name(spark, tmp_path, quoted_line_breaks):
-    (tmp_path / "a.csv").write_bytes(b"Exchange rate,Note,Country,Date\r\n4.50,x,Brazil,2020-03-02\r\n")
-    lines = history_scan(spark, str(tmp_path), quoted_line_breaks=quoted_line_breaks)
-    assert rows_of(lines) == [("2020-03-02", "Brazil", "4.50")]
+def test_history_columns_are_found_by_name_in_each_file(spark, tmp_path):
+    files = {
+        "a.csv": b"Exchange rate,Note,Country,Date\r\n4.50,x,Brazil,2020-03-02\r\n",
+        "b [1] 5%+é.csv": b'\xef\xbb\xbfDate,Country,"Exchange rate"\n2020-03-03,"two\nlines",4.6\n',
+        "c.csv": b"Country,Date,Exchange rate\nDate,Country,Exchange rate\n",
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert rows_of(history_scan(spark, str(tmp_path))) == [
+        ("2020-03-02", "Brazil", "4.50"),
+        ("2020-03-03", "two\nlines", "4.6"),
+        ("Country", "Date", "Exchange rate"),
+    ]
+
+
+def test_one_large_history_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Country,Exchange rate\n" + '2020-03-02,"Korea, South",4.5\n' * 4_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        per_task = history_scan(spark, str(tmp_path)).selectExpr("spark_partition_id() as task").groupBy("task").count()
+        counts = [count for _, count in per_task.collect()]
+    assert len(counts) > 4 and sum(counts) == 4_000
+
+
+def test_a_payload_cannot_close_the_wrapper_that_it_is_parsed_in(spark, tracked):
+    quote = '{"rates":{"BRL":5}}'
+    endings = ['],"x":[1', '],"closed":true}', "]}", ',{"sealed":true}]}', f'],"body":[{quote}', f",{quote}"]
+    assert snapshot_quotes(fetches(spark, *(quote + ending for ending in endings)), tracked).isEmpty()
 
 
 def test_history_without_a_needed_column_is_rejected(spark, tmp_path):
