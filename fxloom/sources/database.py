@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ class Database:
     def embedded(cls, name: str, *, create: bool = True) -> "Database":
         """An in-memory Derby database for trying exports out. Only the JVM that opens it can see it."""
         url = f"jdbc:derby:memory:{name}" + (";create=true" if create else "")
-        return cls(url, connections_per_table=1, text_type="varchar(32672)")
+        return cls(url, connections_per_table=2, text_type="varchar(32672)")
 
     @property
     def parallel_tables(self) -> int:
@@ -70,22 +71,42 @@ class Database:
     def jdbc_export(self, rows: DataFrame, table: str) -> None:
         """Replace a database table with ``rows``, even if there are none.
 
-        SQL has no portable NaN or infinity, so those are sent as null. A task that is retried after its
-        transaction went through inserts its rows twice, so the export counts what arrived and starts
-        over if that is not what it sent.
+        Tasks fill a staging table side by side, and one transaction puts it in the place of the live table, which
+        dashboards can read until then. SQL has no portable NaN or infinity, so those are sent as null. A task that
+        is retried after its transaction went through inserts its rows twice, so the export counts what arrived and
+        starts over if that is not what it sent.
         """
-        options = self._options()
+        spark, staging = rows.sparkSession, f"{table}_staging"
+        options = {**self._options(), "dbtable": staging}
         text_columns = [name for name, kind in rows.dtypes if kind == "string"]
         if self.text_type and text_columns:
             options["createTableColumnTypes"] = ", ".join(f"{name} {self.text_type}" for name in text_columns)
         connections = min(self.connections_per_table, self.max_connections)
-        writer = _finite_or_null(rows).write.format("jdbc").options(**options, dbtable=table, numPartitions=connections)
+        writer = _finite_or_null(rows).write.format("jdbc").options(**options, numPartitions=connections)
         for _ in range(_ATTEMPTS):
             writer.mode("overwrite").save()
-            sent, arrived = rows.count(), self.size(rows.sparkSession, table).first().n_rows
+            sent, arrived = rows.count(), self.size(spark, staging).first().n_rows
             if arrived == sent:
+                self._swap(spark, staging, table)
                 return
-        raise RuntimeError(f"sent {sent} rows to {table} but it holds {arrived}")
+        raise RuntimeError(f"sent {sent} rows to {staging} but it holds {arrived}")
+
+    def _swap(self, spark: SparkSession, staging: str, table: str) -> None:
+        """Drop the live table and rename the staging one. Where the database can, it does both or neither."""
+        sql = spark._jvm.org.apache.spark.sql
+        jdbc, dialect = sql.execution.datasources.jdbc, sql.jdbc.JdbcDialects.get(self.url)
+        options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap({**self._options(), "dbtable": table}))
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        with closing(connection):
+            drops = [dialect.dropTable(table)] if jdbc.JdbcUtils.tableExists(connection, options) else []
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+            connection.setAutoCommit(False)
+            try:
+                for statement in [*drops, rename.format(staging, table.rpartition(".")[2])]:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self._options(), dbtable=table).load()

@@ -66,6 +66,7 @@ def test_command_line_runs_queries_and_streams(spark, lake, tmp_path, capsys):
     counts = json.loads(capsys.readouterr().out)["row_counts"]
     assert (counts["history"], counts["rates"], counts["currency_dim"]) == (1, 3, 2)
     assert rows_of(silver_inventory(lake)) == [("BRL", 3, 2, 1)]
+    assert spark.read.csv(f"{lake.root}/exports/rates", header=True).count() == 3
     assert {spec.name: rows_of(spark.table(f"cli_{spec.layer}.{spec.name}")) for spec in ALL_TABLES} == contents(lake)
 
     before = contents(lake)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from fxloom.operators.reports import capped_result
 from fxloom.plans.serving import csv_export, export_with_fallback
@@ -66,9 +66,24 @@ def test_csv_round_trip_replaces_the_earlier_export_and_can_be_one_file(spark, l
     ]
     csv_export(lake, rates, "copy")
     awkward = frame(spark, rows, "text string, day date, number double, moment timestamp_ntz").repartition(3)
-    copy = csv_export(lake, awkward, "copy", single_file=True)
-    (file,) = Path(*copy.folders()).glob("*.csv")
-    assert rows_of(copy.read()) == rows and file.read_text().startswith("text,day,number,moment\n")
+    folder, copy = csv_export(lake, awkward, "copy", single_file=True)
+    (file,) = Path(folder).rglob("*.csv")
+    assert rows_of(copy) == rows and file.read_text().startswith("text,day,number,moment\n")
+
+
+def test_a_plain_csv_reader_sees_only_the_latest_complete_export(spark, lake):
+    csv_export(lake, spark.range(10), "numbers")
+    csv_export(lake, spark.range(20, 23), "numbers")
+    with pytest.raises(SparkRuntimeException):
+        csv_export(lake, spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) as id"), "numbers")
+    assert rows_of(spark.read.csv(f"{lake.root}/exports/numbers", header=True)) == [("20",), ("21",), ("22",)]
+
+
+def test_a_failed_export_leaves_the_live_table_alone(spark, database, rates):
+    database.jdbc_export(rates, "rates")
+    with pytest.raises(SparkRuntimeException):
+        database.jdbc_export(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) as id"), "rates")
+    assert rows_of(database.read(spark, "rates")) == rows_of(rates)
 
 
 def test_every_served_table_lands_as_csv_when_the_database_is_down(spark):
