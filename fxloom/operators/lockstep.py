@@ -17,6 +17,7 @@ BUCKET_TILE_SIZE = 512
 
 _TARGET_BUCKET_SIZE = 16
 _FEWEST_BITS = 6
+_RESOLUTION = 1 << 14
 
 
 def banding(n_vectors: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
@@ -29,18 +30,25 @@ def banding(n_vectors: int, min_similarity: float, miss_rate: float) -> tuple[in
     return (math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1), bits
 
 
+def _bucket_keys(vectors: pa.Table | pa.RecordBatch, bands: int, bits: int, seed: int) -> np.ndarray:
+    """Each vector's bucket in every band. All sums are of whole numbers, so any task finds the same ones."""
+    calendar, columns = np.unique(pc.list_flatten(vectors["days"]).to_numpy(), return_inverse=True)
+    dense = np.zeros((len(vectors), len(calendar)))
+    dense[pc.list_parent_indices(vectors["days"]).to_numpy(), columns] = pc.list_flatten(vectors["ticks"]).to_numpy()
+    dense = np.nan_to_num(dense)
+    directions = np.rint(dense / np.abs(dense).max(axis=1, keepdims=True) * _RESOLUTION)
+    # Seeding by date gives every task the same hyperplanes, whichever dates it happens to see.
+    planes = [np.random.default_rng([seed, int(day) % 2**32]).standard_normal(bands * bits) for day in calendar]
+    sides = (directions @ np.rint(np.array(planes) * _RESOLUTION) > 0).reshape(len(vectors), bands, bits)
+    return sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
+
+
 def _with_buckets(vectors: DataFrame, bands: int, bits: int, seed: int) -> DataFrame:
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            calendar, columns = np.unique(batch["days"].flatten().to_numpy(), return_inverse=True)
-            dense = np.zeros((len(batch), len(calendar)))
-            dense[pc.list_parent_indices(batch["days"]).to_numpy(), columns] = batch["ticks"].flatten().to_numpy()
-            # Seeding by date gives every task the same hyperplanes, whichever dates it happens to see.
-            planes = [np.random.default_rng([seed, int(day) % 2**32]).standard_normal(bands * bits) for day in calendar]
-            sides = (dense @ np.array(planes) > 0).reshape(len(batch), bands, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
-            yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+            buckets = pa.ListArray.from_arrays(offsets, _bucket_keys(batch, bands, bits, seed).ravel())
+            yield batch.append_column("buckets", buckets)
 
     return vectors.mapInArrow(hash_vectors, f"{vectors.schema.toDDL()}, buckets array<bigint>")
 
@@ -62,7 +70,8 @@ def lockstep_pairs(
     packed = packed_series(changes.where("change_pct != 0")).where(F.size("days") >= min_moves)
     vectors, n_vectors = materialize_with(packed, F.count("*"))
     bands, bits = banding(n_vectors or 0, min_similarity, miss_rate)
-    members = materialize(_with_buckets(vectors, bands, bits, seed)).withColumn("bucket", F.explode("buckets"))
+    hashed = materialize(_with_buckets(vectors, bands, bits, seed))
+    members = hashed.select(*vectors.columns, F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.expr("count(*) as group_size")).where(F.col("group_size") > tile_size)
     sized = lookup_join(members, materialize(crowded), ["bucket"], "left").fillna(1, ["group_size"])
 
@@ -73,9 +82,10 @@ def lockstep_pairs(
             lengths = np.sqrt(products.diagonal())
             similarity = products / np.outer(lengths, lengths)
         a, b = np.nonzero(tile.owns_pair & (similarity >= min_similarity))
-        if len(a):
-            keys = pc.list_flatten(bucket.sort_by("currency")["buckets"]).to_numpy().reshape(-1, bands)
-            earlier = keys[:, : bucket["bucket"][0].as_py() >> bits]
+        band = bucket["bucket"][0].as_py() >> bits
+        if len(a) and band:
+            # Hashing again where there is a match is cheaper than shuffling every key with every copy.
+            earlier = _bucket_keys(bucket.sort_by("currency").combine_chunks(), bands, bits, seed)[:, :band]
             first_meeting = ~(earlier[a] == earlier[b]).any(axis=1)
             a, b = a[first_meeting], b[first_meeting]
         names = tile.currencies
