@@ -2,25 +2,45 @@
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.config import CHUNK_TARGET
 from fxloom.functions.text import digest
-from fxloom.operators.partitioning import lookup_join
-from fxloom.runtime import EmptyInputError, materialize, materialize_with, scratch_path
-from fxloom.search.chunks import chunk_documents, compare_editions, compare_passages, edit_summary, with_edition
+from fxloom.operators.partitioning import lookup_join, spread
+from fxloom.runtime import EmptyInputError, materialize, materialize_with, scratch_path, shared_folder
+from fxloom.search.chunks import (
+    chunk_documents,
+    compare_editions,
+    compare_passages,
+    edit_summary,
+    with_chunk_ids,
+    with_edition,
+)
 from fxloom.search.encoders import Encoder, HashingEncoder, embed_texts
 from fxloom.sources.lake import Lake
 from fxloom.tables import CHUNKS, VECTORS
 
-TEXTS_PER_COMMIT = 1_000_000
-# Commits run one after the other, so beyond this many the batches grow instead.
-MOST_COMMITS = 100
+# The most work that a failed run can lose, however many texts there are.
+TEXTS_PER_COMMIT = 20_000
+STORE_SETTING = "spark.fxloom.encoder.store"
 
 
-def _index_write(lake: Lake, rows: DataFrame, *, allow_empty: bool) -> None:
-    """Replace the index, unless what was written turns out to be empty or of mixed widths."""
+def _recipe(encoder: Encoder, target: int) -> str:
+    return f"{target} {encoder.name}"
+
+
+def index_scan(lake: Lake, encoder: Encoder) -> DataFrame:
+    """The index, ready to be searched with ``encoder``. Vectors of two models cannot be compared, so another fails."""
+    table = lake.table(CHUNKS)
+    built_with = (table.progress() or "").partition(" ")[2]
+    if table.exists() and built_with != encoder.name:
+        raise ValueError(f"the index was built with {built_with or 'an unrecorded model'}, not with {encoder.name}")
+    return with_chunk_ids(table.read())
+
+
+def _index_write(lake: Lake, rows: DataFrame, recipe: str, *, allow_empty: bool) -> None:
+    """Replace the index and record how it was made, unless it turns out to be empty or of mixed widths."""
     seen = Observation()
     width = F.size("embedding")
 
@@ -32,7 +52,7 @@ def _index_write(lake: Lake, rows: DataFrame, *, allow_empty: bool) -> None:
             raise ValueError(f"the vectors are from {narrowest} to {widest} wide")
 
     measured = rows.observe(seen, F.min(width).alias("narrowest"), F.max(width).alias("widest"))
-    lake.table(CHUNKS).replace(measured, verify=verify)
+    lake.table(CHUNKS).replace(measured, verify=verify, progress=recipe)
 
 
 def build_index(
@@ -45,7 +65,7 @@ def build_index(
 ) -> None:
     """Chunk and embed the documents and replace the index, without a shuffle. Stop if they give no chunk."""
     chunks = chunk_documents(with_edition(documents), target)
-    _index_write(lake, embed_texts(chunks, encoder), allow_empty=allow_empty)
+    _index_write(lake, embed_texts(chunks, encoder), _recipe(encoder, target), allow_empty=allow_empty)
 
 
 def refresh_index(
@@ -54,24 +74,31 @@ def refresh_index(
     """Make the index match the documents, embedding only passages that are new, and summarise the edits.
 
     Digests tell which documents changed, and only those are chunked and compared. A source that is absent
-    or has a null text loses its chunks. If nothing changed, nothing is written. ``encoder`` and ``target``
-    must be those that the index was built with.
+    or has a null text loses its chunks. If nothing changed, nothing is written. An index that was made
+    with another ``encoder`` or ``target`` counts as empty, so all passages are embedded anew.
     """
-    index = lake.read(CHUNKS)
+    table, recipe = lake.table(CHUNKS), _recipe(encoder, target)
+    outdated = table.exists() and table.progress() != recipe
+    index = table.read(()) if outdated else table.read()
     sources = materialize(compare_editions(index, documents))
     edited = materialize(sources.where("edited").drop("n_chunks"))
     chunks = chunk_documents(with_edition(lookup_join(documents, edited, ["source"])), target)
     marked = lookup_join(index, edited, ["source"], "left")
     passages, n_passages = materialize_with(compare_passages(marked.where("edited"), chunks), F.count("*"))
-    if n_passages:
+    if n_passages or outdated:
         wanted = passages.where("size(places) > 0")
         added = embed_texts(wanted.where("embedding is null").drop("embedding"), encoder)
         renewed = wanted.where("embedding is not null").unionByName(added).withColumn("chunk_no", F.explode("places"))
-        untouched = marked.where("edited is null")
-        _index_write(lake, untouched.select(index.columns).union(renewed.select(index.columns)), allow_empty=True)
+        untouched = marked.where("edited is null").select(index.columns)
+        _index_write(lake, untouched.union(renewed.select(index.columns)), recipe, allow_empty=True)
     return edit_summary(sources, passages)
 
 
+def vector_store(spark: SparkSession) -> Lake:
+    """Where vectors outlast a run: the root that the session names, or else a fixed place in its shared folder."""
+    return Lake(spark, spark.conf.get(STORE_SETTING, None) or f"{shared_folder(spark)}/vector-store")
+
+
 def embed_durably(lake: Lake, rows: DataFrame, encoder: Encoder, texts_per_commit: int = TEXTS_PER_COMMIT) -> DataFrame:
     """Add the ``embedding`` of each ``text``, calling the encoder once per distinct text over all runs.
 
@@ -86,14 +113,14 @@ def embed_durably(lake: Lake, rows: DataFrame, encoder: Encoder, texts_per_commi
 
     missing = keyed.select("digest", "text").distinct().join(stored(), "digest", "left_anti")
     for batch in _in_batches(missing, texts_per_commit):
-        store.append(embed_texts(batch, encoder).withColumn("model", F.lit(encoder.name)))
+        store.append(embed_texts(spread(batch, "digest"), encoder).withColumn("model", F.lit(encoder.name)))
     return lookup_join(keyed, stored(), ["digest"]).drop("digest")
 
 
 def _in_batches(texts: DataFrame, size: int) -> list[DataFrame]:
     """Split texts into folders of about ``size``, so that reading one batch does not scan the others."""
     texts, count = materialize_with(texts, F.count("*"))
-    n_batches = min(math.ceil((count or 0) / size), MOST_COMMITS)
+    n_batches = math.ceil((count or 0) / size)
     if n_batches <= 1:
         return [texts] * n_batches
     path = scratch_path(texts.sparkSession, "batches")

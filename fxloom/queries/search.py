@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.plans.knowledge import build_index, embed_durably, refresh_index
+from fxloom.plans.knowledge import build_index, embed_durably, refresh_index, vector_store
 from fxloom.queries import shared_sql as sql
 from fxloom.runtime import materialize, run_together
 from fxloom.search import context, exact
@@ -64,18 +64,17 @@ def knowledge_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_index(lake, latest, encoder)
 
 
-def semantic_embedding(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def semantic_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed all passages and questions with one model, in batches that survive failed calls and restarts.
 
     The session's ``spark.fxloom.encoder.*`` settings name a hosted model; without them the offline one is used.
-    A run that is given the ``store_root`` of an earlier one goes on where that one stopped.
+    Vectors are kept in the session's ``vector_store``, so a second run encodes only what is still missing.
     """
     chunks, questions = table_scans(spark, data_dir, "chunk_index", "search_questions")
     texts = chunks.selectExpr("'passage' as kind", "chunk_id as item_id", "text").union(
         questions.selectExpr("'question'", "question_id", "text")
     )
-    lake = Lake(spark, store_root) if store_root else Lake.scratch(spark)
-    return embed_durably(lake, texts, encoder_from_session(spark)).drop("text")
+    return embed_durably(vector_store(spark), texts, encoder_from_session(spark)).drop("text")
 
 
 def cosine_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Approximate top-k search over an inverted file (Jégou, Douze and Schmid, 2011).
 
-Chunks are filed under their nearest of about sqrt(n) centroids, and a question is scored only against
-the cells nearest to it. How many cells that takes depends on how clustered the embeddings are, so it is
-measured against the exact answers to a few of the questions rather than fixed.
+Spherical k-means over all chunks files them in about sqrt(n) cells. A cell records the mean of its unit vectors
+and how far the farthest strays from it, which bounds the score that any of them can have. Each question probes
+just the cells that could beat what its best cells offer on average: one or two where the embeddings cluster
+around it, and most of them where they do not.
 """
 
 import math
@@ -16,57 +17,96 @@ from pyspark.sql import functions as F
 
 from fxloom.config import CONCEPTUAL_HITS
 from fxloom.runtime import materialize
-from fxloom.search.exact import BLOCK_ELEMENTS, embeddings_of, rank_hits, score_cells, top_k
+from fxloom.search.exact import embeddings_of, rank_hits, score_cells
 from fxloom.search.scoring import dense_scores, matrices
 
-CALIBRATION_QUESTIONS = 64
+# The share of a cell's radius that may point towards a question. At 1 the bound is strict.
+REACH = 0.5
 
-_SAMPLES_PER_CELL = 16
-_KMEANS_PASSES = 8
+_KMEANS_PASSES = 2
 _FILED_AT_ONCE = 1024
-
-
-def _sample(vectors: DataFrame, n: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id")).limit(n)
+_CELL_SUMMARY = "cell int, size bigint, radius double, total array<double>"
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _train_centroids(vectors: DataFrame) -> np.ndarray:
-    """Spherical k-means on a sample of the most common width. The sample never exceeds one block."""
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (whole.slice(start, _FILED_AT_ONCE) for whole in batches for start in range(0, len(whole), _FILED_AT_ONCE))
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Per cell: how many unit vectors it has, how far the farthest is from its centre, and their sum."""
+
+    sizes: np.ndarray
+    radii: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def empty(cls, n_cells: int, width: int) -> "_Cells":
+        return cls(np.zeros(n_cells, np.int64), np.zeros(n_cells), np.zeros((n_cells, width)))
+
+    @property
+    def means(self) -> np.ndarray:
+        return self.totals / np.maximum(self.sizes, 1)[:, None]
+
+    def add(self, cells: np.ndarray, sizes: np.ndarray | int, radii: np.ndarray, totals: np.ndarray) -> None:
+        np.add.at(self.sizes, cells, sizes)
+        np.maximum.at(self.radii, cells, radii)
+        np.add.at(self.totals, cells, totals)
+
+    def add_rows(self, batches: Iterator[pa.RecordBatch]) -> "_Cells":
+        for batch in batches:
+            totals = batch["total"].flatten().to_numpy().reshape(len(batch), self.totals.shape[1])
+            self.add(batch["cell"].to_numpy(), batch["size"].to_numpy(), batch["radius"].to_numpy(), totals)
+        return self
+
+    def rows(self) -> pa.RecordBatch:
+        cells = np.flatnonzero(self.sizes).astype(np.int32)
+        offsets = np.arange(len(cells) + 1, dtype=np.int32) * self.totals.shape[1]
+        totals = pa.ListArray.from_arrays(offsets, self.totals[cells].ravel())
+        return pa.record_batch({"cell": cells, "size": self.sizes[cells], "radius": self.radii[cells], "total": totals})
+
+
+def _summarise(vectors: DataFrame, centres: np.ndarray) -> _Cells:
+    """One k-means pass over all vectors of the centres' width. Tasks add up their own, then each other's by cell."""
+    shape = centres.shape
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, directions = _Cells.empty(*shape), _unit(centres)
+        for by_width in map(matrices, _in_slices(batches)):
+            if shape[1] in by_width:
+                points = _unit(by_width[shape[1]][1])
+                cells = (points @ directions.T).argmax(axis=1)
+                found.add(cells, 1, np.linalg.norm(points - centres[cells], axis=1), points)
+        yield found.rows()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _Cells.empty(*shape).add_rows(batches).rows()
+
+    merged = vectors.mapInArrow(assign, _CELL_SUMMARY).repartition("cell").mapInArrow(merge, _CELL_SUMMARY)
+    return _Cells.empty(*shape).add_rows(merged.toArrow().to_batches())
+
+
+def _first_centres(vectors: DataFrame) -> np.ndarray:
+    """About sqrt(n) vectors of the most common width, drawn by a hash of their ids, for k-means to start from."""
     commonest = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width, count = commonest or (0, 0)
-    wanted = min(_SAMPLES_PER_CELL * math.isqrt(count), BLOCK_ELEMENTS // max(width, 1))
-    # Thinning first keeps each task from sending its own full share of the sample.
-    thinned = vectors.where(F.size("vector") == width).sample(min(2 * wanted / max(count, 1), 1.0), seed=0)
-    sampled = matrices(_sample(thinned, wanted).toArrow())
-    if width not in sampled:
-        return np.zeros((1, width))
-    points = _unit(sampled[width][1])
-    centroids = points[: max(wanted // _SAMPLES_PER_CELL, 1)]
-    for _ in range(_KMEANS_PASSES):
-        totals = np.zeros_like(centroids)
-        for part in np.array_split(points, _SAMPLES_PER_CELL):
-            np.add.at(totals, (part @ centroids.T).argmax(axis=1), part)
-        centroids = _unit(totals)
-    return centroids
-
-
-def _cells_by_nearness(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")
+    width, count = commonest or (0, 1)
+    drawn = vectors.where((F.size("vector") == width) & (F.pmod(F.xxhash64("id"), F.lit(math.isqrt(count))) == 0))
+    found = matrices(drawn.toArrow().sort_by("id"))
+    return _unit(found[width][1]) if width in found else np.zeros((1, width))
 
 
 def _file_in_cells(vectors: DataFrame, width: int, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
     """One row per vector and cell that ``choose(matrix)`` picks for it, as (rows, cells).
 
-    Vectors of another width than the centroids' get one negative cell per width, where they are searched exactly.
+    Vectors of another width than the centres' get one negative cell per width, where they are searched exactly.
     """
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (whole.slice(i, _FILED_AT_ONCE) for whole in batches for i in range(0, len(whole), _FILED_AT_ONCE))
-        for batch in slices:
+        for batch in _in_slices(batches):
             for own_width, (at, matrix) in matrices(batch).items():
                 rows, cells = choose(matrix) if own_width == width else (slice(None), np.full(len(at), -1 - own_width))
                 yield batch.take(at[rows]).append_column("cell", pa.array(cells, pa.int32()))
@@ -76,50 +116,45 @@ def _file_in_cells(vectors: DataFrame, width: int, choose: Callable[[np.ndarray]
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Chunk vectors filed by cell. Build it once and search it with any number of question batches."""
+    """Chunk vectors, stored by cell. Build it once and search it with any number of question batches."""
 
-    centroids: np.ndarray
-    cell_sizes: np.ndarray
+    centres: np.ndarray
+    cells: _Cells
     vectors: DataFrame
 
     @classmethod
     def build(cls, chunks: DataFrame) -> "CellIndex":
         vectors = embeddings_of(chunks, "chunk_id")
-        centroids = _train_centroids(vectors)
-        filed = materialize(
-            _file_in_cells(vectors, centroids.shape[1], lambda rows: (slice(None), (rows @ centroids.T).argmax(axis=1)))
+        centres = _first_centres(vectors)
+        for _ in range(_KMEANS_PASSES):
+            centres = _summarise(vectors, centres).means
+        directions = _unit(centres)
+        filed = _file_in_cells(
+            vectors, centres.shape[1], lambda rows: (slice(None), (rows @ directions.T).argmax(axis=1))
         )
-        sizes = dict(filed.where("cell >= 0").groupBy("cell").count().collect())
-        return cls(centroids, np.array([sizes.get(cell, 0) for cell in range(len(centroids))]), filed)
-
-    def probes_needed(self, questions: DataFrame, k: int = CONCEPTUAL_HITS, recall: float = 0.98) -> int:
-        """The fewest cells per question that hold ``recall`` of the true hits of a few of the questions."""
-        usable = embeddings_of(questions, "question_id").where(F.size("vector") == self.centroids.shape[1])
-        few = _sample(usable.where("exists(vector, x -> x != 0)"), CALIBRATION_QUESTIONS).toArrow()
-        cells = self.vectors.selectExpr("id as chunk_id", "cell")
-        asked = questions.sparkSession.createDataFrame(few)
-        hits = top_k(asked, self.vectors.drop("cell"), cells, dense_scores, k).select("question_id", "cell").collect()
-        if not hits:
-            return 1
-        at, matrix = matrices(few)[self.centroids.shape[1]]
-        depth = dict(zip(few["id"].take(at).to_pylist(), _cells_by_nearness(matrix, self.centroids).argsort(axis=1)))
-        return 1 + int(np.quantile([depth[question][cell] for question, cell in hits], recall, method="higher"))
-
-    def search(self, questions: DataFrame, probes: int, k: int = CONCEPTUAL_HITS) -> DataFrame:
-        """Each question's best ``k`` in its ``probes`` nearest cells, or in as many more as it takes to hold ``k``."""
-        centroids, sizes = self.centroids, self.cell_sizes
-
-        def nearest_cells(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            order = _cells_by_nearness(matrix, centroids)
-            chunks_before = sizes[order].cumsum(axis=1) - sizes[order]
-            rows, depths = np.nonzero((np.arange(len(sizes)) < probes) | (chunks_before < k))
-            return rows, order[rows, depths]
-
-        probing = _file_in_cells(embeddings_of(questions, "question_id"), centroids.shape[1], nearest_cells)
-        return rank_hits(score_cells(probing, self.vectors, dense_scores, k), k)
-
-
-def approx_top_k(questions: DataFrame, chunks: DataFrame, k: int = CONCEPTUAL_HITS, recall: float = 0.98) -> DataFrame:
+        stored = materialize(filed.hint("rebalance", "cell").sortWithinPartitions("cell"))
+        return cls(centres, _summarise(vectors, centres), stored)
+
+    def probes(self, questions: DataFrame, k: int = CONCEPTUAL_HITS, reach: float = REACH) -> DataFrame:
+        """One row per question (``id``, ``vector``) and ``cell`` that it has to look into."""
+        centres, cells = self.centres, self.cells
+
+        def promising(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            asked, rows = _unit(matrix), np.arange(len(matrix))
+            average = np.where(cells.sizes > 0, asked @ cells.means.T, -np.inf)
+            order = np.argsort(-average, axis=1, kind="stable")
+            enough = cells.sizes[order].cumsum(axis=1) >= min(k, cells.sizes.sum())
+            to_beat = average[rows, order[rows, enough.argmax(axis=1)], None]
+            at_best = np.maximum(asked @ centres.T + reach * cells.radii, average)
+            return np.nonzero((cells.sizes > 0) & (at_best >= to_beat))
+
+        return _file_in_cells(embeddings_of(questions, "question_id"), centres.shape[1], promising)
+
+    def search(self, questions: DataFrame, k: int = CONCEPTUAL_HITS, reach: float = REACH) -> DataFrame:
+        """Each question's best ``k`` in the cells that it probes."""
+        return rank_hits(score_cells(self.probes(questions, k, reach), self.vectors, dense_scores, k), k)
+
+
+def approx_top_k(questions: DataFrame, chunks: DataFrame, k: int = CONCEPTUAL_HITS, reach: float = REACH) -> DataFrame:
     """Nearly each question's best ``k`` chunks, with their true scores."""
-    index = CellIndex.build(chunks)
-    return index.search(questions, index.probes_needed(questions, k, recall), k)
+    return CellIndex.build(chunks).search(questions, k, reach)

@@ -84,16 +84,21 @@ class HostedEncoder:
         return [item["embedding"] for item in sorted(items, key=lambda item: item.get("index", 0))]
 
 
-def encoder_from_session(spark: SparkSession) -> Encoder:
-    """The model named by ``spark.fxloom.encoder.url``, ``.model`` and ``.tokenVariable``, or else the offline one."""
+def hosted_encoder(spark: SparkSession) -> Encoder | None:
+    """The model named by ``spark.fxloom.encoder.url``, ``.model`` and ``.tokenVariable``, if there is one."""
     url = spark.conf.get(f"{SETTING_PREFIX}url", None)
     if url is None:
-        return HashingEncoder()
+        return None
     model = spark.conf.get(f"{SETTING_PREFIX}model")
     token_variable = spark.conf.get(f"{SETTING_PREFIX}tokenVariable", None)
     return HostedEncoder(url, model, token_variable)
 
 
+def encoder_from_session(spark: SparkSession) -> Encoder:
+    """The session's hosted model, or else the offline one."""
+    return hosted_encoder(spark) or HashingEncoder()
+
+
 def _as_column(vectors: Sequence[Sequence[float]], expected: int) -> pa.Array:
     widths = {len(vector) for vector in vectors}
     if len(vectors) != expected or len(widths) != 1:

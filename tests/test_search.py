@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from fxloom.plans.knowledge import build_index, embed_durably, refresh_index
+from fxloom.plans.knowledge import STORE_SETTING, build_index, embed_durably, index_scan, refresh_index
 from fxloom.queries import search
 from fxloom.runtime import EmptyInputError
 from fxloom.search.approximate import CellIndex, approx_top_k
@@ -96,7 +96,8 @@ def test_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark):
 def test_approximate_search_probes_a_small_part_of_a_clustered_index(spark):
     questions, chunks = table_scans(spark, given_tables("sf0.1"), "search_questions", "chunk_index")
     index = CellIndex.build(chunks)
-    assert index.probes_needed(questions) <= len(index.centroids) / 5
+    scored = index.probes(questions).join(index.vectors, "cell").count()
+    assert index.cells.sizes.sum() == chunks.count() and scored <= questions.count() * chunks.count() / 5
 
 
 def test_landed_documents_read_back_exactly_whatever_their_names(spark, awkward_dir, tmp_path):
@@ -144,7 +145,8 @@ def test_a_refresh_embeds_only_new_passages_and_equals_a_rebuild(spark, lake, aw
     earliest, latest = pick_editions(editions, earliest=True), pick_editions(editions)
     old, new = (rows_of(chunk_documents(documents), "source", "text") for documents in (earliest, latest))
     build_index(lake, earliest, encoder_of(lambda texts: [[len(text), 0] for text in texts]))
-    summary = refresh_index(lake, latest, encoder_of(lambda texts: [[len(text), 1] for text in texts]))
+    encoder = encoder_of(lambda texts: [[len(text), 1] for text in texts])
+    summary = refresh_index(lake, latest, encoder)
 
     counts = [
         Counter(source for source, text in own if (source, text) not in other)
@@ -155,7 +157,7 @@ def test_a_refresh_embeds_only_new_passages_and_equals_a_rebuild(spark, lake, aw
         (source, number, text, [len(text), (source, text) not in old])
         for source, number, text in rows_of(chunk_documents(latest))
     ]
-    assert set(rows_of(refresh_index(lake, latest), "n_added", "n_removed")) == {(0, 0)}
+    assert set(rows_of(refresh_index(lake, latest, encoder), "n_added", "n_removed")) == {(0, 0)}
     assert lake.table(CHUNKS).version() == 2
     refreshed = rows_of(lake.read(CHUNKS).drop("embedding"))
     build_index(lake, latest)
@@ -177,6 +179,32 @@ def test_embedding_goes_on_after_a_failure_and_encodes_each_text_once(spark, lak
     assert 0 < kept < lake.read(VECTORS).count() == 20 and sum(vector[1] == 1 for *_, vector in result) == 3 * kept
 
 
+def test_the_embedding_job_resumes_from_the_store_of_the_session(spark, awkward_dir, tmp_path, monkeypatch):
+    def refuse(texts):
+        raise RuntimeError("a stored text was encoded again")
+
+    with session_settings(spark, {STORE_SETTING: str(tmp_path)}):
+        monkeypatch.setattr(search, "encoder_from_session", lambda _: encoder_of(lambda texts: [[1.0]] * len(texts)))
+        first = rows_of(search.semantic_embedding(spark, awkward_dir))
+        monkeypatch.setattr(search, "encoder_from_session", lambda _: encoder_of(refuse))
+        assert rows_of(search.semantic_embedding(spark, awkward_dir)) == first
+
+
+def test_an_index_never_mixes_the_vectors_of_two_models(spark, lake):
+    other = encoder_of(lambda texts: [[1.0] * 64] * len(texts))
+    build_index(lake, frame(spark, [("a.md", "same")], "source string, text string"))
+    with pytest.raises(ValueError, match="built with hashing-64"):
+        index_scan(lake, other)
+    refresh_index(lake, frame(spark, [("a.md", "same"), ("b.md", "same")], "source string, text string"), other)
+    assert rows_of(index_scan(lake, other), "source", "embedding") == [("a.md", [1.0] * 64), ("b.md", [1.0] * 64)]
+
+
+def test_a_leading_underscore_hides_no_document(spark, tmp_path):
+    for name in ("a.md", "_b.md", ".c.md", "_d.txt"):
+        (tmp_path / name).write_text(name)
+    assert rows_of(document_scan(spark, str(tmp_path))) == [("_b.md", "_b.md"), ("a.md", "a.md")]
+
+
 def test_passages_and_questions_are_embedded_by_one_model(spark, awkward_dir):
     chunks, questions = table_scans(spark, awkward_dir, "chunk_index", "search_questions")
     texts = [("passage", *row) for row in rows_of(chunks, "chunk_id", "text")]
