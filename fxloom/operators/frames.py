@@ -1,4 +1,4 @@
-"""Sums over trailing frames of a series, cheaper than a sliding window.
+"""Sums and extremes over trailing frames of a series, cheaper than a sliding window.
 
 Spark adds up a sliding frame from scratch for every row. Here a frame of 30 is six blocks of five, so it
 takes nine lags. Unlike the difference of two running sums, a frame's sum holds only its own rows, so a
@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _BY_DATE = "over (partition by currency order by rate_date)"
 
@@ -29,3 +30,18 @@ def with_trailing_sums(rows: DataFrame, values: Mapping[str, Column], frame_rows
     ]
     size = f"bigint(least(row_number() {_BY_DATE}, {frame_rows})) as _n"
     return rows.withColumns(dict(values)).selectExpr("*", *blocks).selectExpr(*rows.columns, *frames, size)
+
+
+def with_trailing_highest(rows: DataFrame, column: str, n: int, frame_rows: int, name: str) -> DataFrame:
+    """Add the ``n`` highest values of a column in the ``frame_rows`` rows before each; null if there are fewer.
+
+    The highest of a frame are among the highest of its parts. A frame of 250 is five of 50, each five of 10 and so
+    on, so it takes a few merges of short lists instead of a sort of the whole frame.
+    """
+    rows, width = rows.selectExpr("*", f"lag(array({column})) {_BY_DATE} as {name}"), 1
+    while width < frame_rows:
+        parts = next(factor for factor in range(2, frame_rows + 1) if frame_rows // width % factor == 0)
+        lists = ", ".join([name, *(f"lag({name}, {part * width}) {_BY_DATE}" for part in range(1, parts))])
+        rows = rows.withColumn(name, F.expr(f"slice(sort_array(concat({lists}), false), 1, {n})"))
+        width *= parts
+    return rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.config import ALERT_FLAG, ALERT_THRESHOLD_PCT, ANCHOR_CURRENCY, FRAME_ROWS
@@ -48,11 +48,14 @@ def change_rank(summary: DataFrame, *, weakest_first: bool = False) -> DataFrame
     return with_rank(listed, "mean_pct", "change_rank", key="currency", descending=weakest_first)
 
 
+def _is_beyond(threshold_pct: float) -> Column:
+    change = F.col("change_pct")
+    return change < threshold_pct if threshold_pct < 0 else change > threshold_pct
+
+
 def threshold_alerts(changes: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Flag the changes strictly beyond a threshold: below a negative one, above any other."""
-    change = F.col("change_pct")
-    beyond = change < threshold_pct if threshold_pct < 0 else change > threshold_pct
-    return changes.where(beyond).withColumn("flag", F.lit(ALERT_FLAG))
+    return changes.where(_is_beyond(threshold_pct)).withColumn("flag", F.lit(ALERT_FLAG))
 
 
 def rolling_stats(changes: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame:
@@ -115,3 +118,34 @@ def extreme_days(changes: DataFrame) -> DataFrame:
         F.expr("min_by(rate_date, struct(change_pct, rate_date)) as min_date"),
         F.expr("min(change_pct) as min_pct"),
     )
+
+
+def market_digest(
+    changes: DataFrame, anchor: str = ANCHOR_CURRENCY, threshold_pct: float = ALERT_THRESHOLD_PCT
+) -> DataFrame:
+    """Per date: how many currencies moved which way, the median and extreme changes, the alerts and the anchor's close.
+
+    Equal changes are counted before the shuffle, so the exact median needs a pass over a date's distinct changes
+    only, and their four places limit how many there are. Ties for an extreme go to the first code.
+    """
+    change, n = F.col("change_pct"), F.col("n")
+    levels = changes.groupBy("rate_date", "change_pct").agg(
+        F.count("*").alias("n"),
+        F.min("currency").alias("currency"),
+        F.max(F.when(F.col("currency") == anchor, F.col("rate"))).alias("anchor_rate"),
+    )
+    day = Window.partitionBy("rate_date")
+    placed = levels.withColumns({"reached": F.sum(n).over(day.orderBy(change)), "total": F.sum(n).over(day)})
+    lower, upper = (F.min(F.when(F.expr(f"2 * reached {test} total"), change)) for test in (">=", ">"))
+    counted = {"n_weakened": change > 0, "n_strengthened": change < 0, "n_alerts": _is_beyond(threshold_pct)}
+    return placed.groupBy("rate_date").agg(
+        F.sum(n).alias("n_currencies"),
+        *(F.sum(F.when(condition, n).otherwise(0)).alias(name) for name, condition in counted.items()),
+        ((lower + upper) / 2).alias("median_pct"),
+        F.max_by("currency", change).alias("weakest"),
+        F.max(change).alias("max_pct"),
+        F.min_by("currency", change).alias("strongest"),
+        F.min(change).alias("min_pct"),
+        F.max("anchor_rate").alias("anchor_rate"),
+        F.max(F.when(F.isnotnull("anchor_rate"), change)).alias("anchor_pct"),
+    )

@@ -14,18 +14,15 @@ from fxloom.runtime import materialize
 _SIDES = ("currency", "per_currency")
 
 
-def clean_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with tidy codes, the defaults for missing ones and the ``price_date`` it asks about.
+def with_clean_codes(requests: DataFrame) -> DataFrame:
+    """Tidy both codes, and fill in the anchor per dollar for missing ones."""
+    defaults = zip(_SIDES, (ANCHOR_CURRENCY, BASE_CURRENCY))
+    return requests.withColumns({side: currency_code(side, default) for side, default in defaults})
 
-    Rows that share a ``request_id`` are copies.
-    """
-    return requests.distinct().withColumns(
-        {
-            "currency": currency_code("currency", ANCHOR_CURRENCY),
-            "per_currency": currency_code("per_currency", BASE_CURRENCY),
-            "price_date": F.expr("coalesce(on_date, cast(asked_at as date))"),
-        }
-    )
+
+def clean_requests(requests: DataFrame) -> DataFrame:
+    """Each request once, with clean codes and the ``price_date`` it asks about. Rows that share an id are copies."""
+    return with_clean_codes(requests.distinct()).withColumn("price_date", F.expr("coalesce(on_date, date(asked_at))"))
 
 
 def _with_cross_rate(requests: DataFrame) -> DataFrame:

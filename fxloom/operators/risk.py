@@ -1,16 +1,22 @@
 """Risk measures over whole histories: drawdowns, turbulent spells, alert backtests and rankings."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.config import ALERT_THRESHOLD_PCT, FRAME_ROWS
-from fxloom.functions.numeric import percent_change
+from fxloom.functions.numeric import PCT_PLACES, percent_change
+from fxloom.functions.statistics import ticks
 from fxloom.operators.changes import by_date, usable_rates
+from fxloom.operators.frames import with_trailing_highest
 from fxloom.operators.metrics import rolling_stats
 from fxloom.operators.ranking import top_n, with_rank
 from fxloom.runtime import checkpoint
 
 QUANTILE_LEVELS = (1, 5, 25, 50, 75, 95, 99)
+RISK_HISTORY = 250
+RISK_LEVEL_PCT = 99
 
 
 def max_drawdown(rates: DataFrame) -> DataFrame:
@@ -130,3 +136,22 @@ def yearly_devaluation_rank(rates: DataFrame) -> DataFrame:
     """Rank currencies within each year; rank 1 weakened most."""
     changes = yearly_change(rates)
     return with_rank(changes, "change_pct", "year_rank", key="currency", descending=True, within=["rate_year"])
+
+
+def value_at_risk(changes: DataFrame, history: int = RISK_HISTORY, level_pct: float = RISK_LEVEL_PCT) -> DataFrame:
+    """Backtest the one-day historical value at risk on every change that has ``history`` changes before it.
+
+    The tail is the highest ``100 - level_pct`` percent of those earlier changes, rounded up: three of 250. ``var_pct``
+    is the lowest of the tail and ``shortfall_pct`` its mean. A change strictly above ``var_pct`` has ``breached`` it.
+    """
+    if history < 1 or not 0 <= level_pct < 100:
+        raise ValueError("value at risk needs some history and a level below 100 percent")
+    n_tail = math.ceil(history * (100 - level_pct) / 100)
+    series = changes.select("currency", "rate_date", "change_pct")
+    tail = [F.col("tail")[place] for place in range(n_tail)]
+    return with_trailing_highest(series, "change_pct", n_tail, history, "tail").dropna(subset="tail").select(
+        *series.columns,
+        tail[-1].alias("var_pct"),
+        (sum(map(ticks, tail)) / (n_tail * 10.0**PCT_PLACES)).alias("shortfall_pct"),
+        (F.col("change_pct") > tail[-1]).alias("breached"),
+    )

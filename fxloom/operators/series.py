@@ -10,9 +10,13 @@ from fxloom.functions.dates import date_literal
 from fxloom.functions.statistics import mean_rate
 from fxloom.operators.changes import by_date, latest_date, latest_per_key, only_currencies, usable_rates
 from fxloom.operators.facts import FACT_KEY, highest_rates
+from fxloom.operators.partitioning import fan_out, lookup_join
+from fxloom.runtime import materialize
 
 GRAINS = ("week", "month", "quarter", "year")
 
+_USUAL_SERIES_LENGTH = 2_500
+
 
 def resample_series(rates: DataFrame, grains: Sequence[str] = ("week", "year")) -> DataFrame:
     """The mean rate of each currency per period, for several grains in one scan. Weeks start on Monday."""
@@ -80,6 +84,25 @@ def cross_rate(rates: DataFrame, currency: str, per_currency: str) -> DataFrame:
     return cross_rates(only_currencies(rates, [currency, per_currency]), currency).drop("currency")
 
 
+def pair_series(pairs: DataFrame, rates: DataFrame) -> DataFrame:
+    """``cross_rate`` for any number of distinct pairs, with each pair's dates numbered from 1 as ``position``.
+
+    Each series is shuffled as one row, which the calendar bounds, and the daily rows are made where they are
+    written. A currency that is in most pairs is salted like any hot key.
+    """
+    history = F.map_from_entries(F.sort_array(F.collect_list(F.struct("rate_date", "rate"))))
+    series = materialize(usable_rates(rates).groupBy("currency").agg(history))
+    pairs = materialize(pairs.select("currency", "per_currency"))
+    joined = fan_out(pairs)
+    for side in pairs.columns:
+        work = pairs.groupBy(side).agg((F.count("*") * _USUAL_SERIES_LENGTH).alias("count"))
+        joined = lookup_join(joined, series.toDF(side, f"{side}_rates"), [side], counts=work)
+    ratios = F.map_zip_with("currency_rates", "per_currency_rates", lambda _, top, bottom: top / bottom)
+    shared = F.map_filter(ratios, lambda _, ratio: ratio.isNotNull())
+    days = F.posexplode(shared).alias("place", "rate_date", "cross_rate")
+    return joined.select(*pairs.columns, days).withColumn("position", F.expr("place + 1L")).drop("place")
+
+
 def latest_quotes(rates: DataFrame) -> DataFrame:
     """Each currency's newest usable rate and how many days it lies behind the table's newest date."""
     age = F.datediff(date_literal(latest_date(rates)), "rate_date")

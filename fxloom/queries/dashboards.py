@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.config import ANCHOR_CURRENCY
+from fxloom.config import ANCHOR_CURRENCY, BASE_CURRENCY
 from fxloom.operators import metrics, reports, series
-from fxloom.operators.changes import only_currencies, recent_window
-from fxloom.operators.pricing import clean_requests, price_from_history
+from fxloom.operators.changes import daily_change, only_currencies, recent_window
+from fxloom.operators.pricing import clean_requests, price_from_history, with_clean_codes
 from fxloom.operators.regimes import tag_regime
 from fxloom.queries import shared_sql as sql
 from fxloom.sources.inputs import table_scan, table_scans
@@ -197,3 +197,39 @@ SELECT request_id, r.currency, r.per_currency, rate_date, cross_rate, amount * c
 FROM requests r
 ASOF LEFT JOIN crosses c ON c.currency = r.currency AND c.per_currency = r.per_currency AND price_date >= rate_date
 """
+
+
+def pair_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily cross-rate history of every pair of currencies, the dollar aside, that users have asked about."""
+    requests, rates = table_scans(spark, data_dir, "quote_requests", "daily_rates")
+    pairs = with_clean_codes(requests).select("currency", "per_currency").distinct()
+    crosses = f"currency != per_currency and '{BASE_CURRENCY}' not in (currency, per_currency)"
+    return series.pair_series(pairs.where(crosses), rates)
+
+
+PAIR_RATE_SERIES_SQL = f"""
+WITH {sql.USABLE}, {sql.REQUESTS}
+SELECT p.currency, p.per_currency, a.rate_date, a.rate / b.rate AS cross_rate,
+       row_number() OVER (PARTITION BY p.currency, p.per_currency ORDER BY a.rate_date) AS position
+FROM (SELECT DISTINCT currency, per_currency FROM requests) p
+JOIN usable a ON a.currency = p.currency JOIN usable b ON b.currency = p.per_currency AND b.rate_date = a.rate_date
+WHERE p.currency != p.per_currency AND 'USD' NOT IN (p.currency, p.per_currency)
+"""
+
+
+def daily_market_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date's notification: how BRL closed, how broadly the market moved, the top movers and the alerts."""
+    return metrics.market_digest(daily_change(table_scan(spark, data_dir, "daily_rates")))
+
+
+DAILY_MARKET_DIGEST_SQL = f"""
+WITH {sql.CHANGES}
+SELECT rate_date, count(*) AS n_currencies, count(*) FILTER (ticks > 0) AS n_weakened,
+       count(*) FILTER (ticks < 0) AS n_strengthened, count(*) FILTER (change_pct < -3) AS n_alerts,
+       (list(change_pct ORDER BY ticks)[(count(*) + 1) // 2] + list(change_pct ORDER BY ticks)[count(*) // 2 + 1]) / 2
+           AS median_pct,
+       first(currency ORDER BY ticks DESC, currency) AS weakest, max(change_pct) AS max_pct,
+       first(currency ORDER BY ticks, currency) AS strongest, min(change_pct) AS min_pct,
+       max(rate) FILTER (currency = 'BRL') AS anchor_rate, max(change_pct) FILTER (currency = 'BRL') AS anchor_pct
+FROM changes GROUP BY 1
+"""

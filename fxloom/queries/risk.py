@@ -141,3 +141,18 @@ SELECT currency, min(rate_date) AS start_date, max(rate_date) AS end_date, count
        max(volatility) AS peak_volatility
 FROM runs WHERE volatility > 2 * level GROUP BY currency, run
 """
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each currency could weaken each day, judged by the year before, and the days that went beyond that."""
+    return risk.value_at_risk(daily_change(spark, data_dir))
+
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""
+WITH {sql.CHANGES}
+SELECT currency, rate_date, change_pct, tail[3]::DOUBLE / 1e4 AS var_pct,
+       (tail[1] + tail[2] + tail[3])::DOUBLE / 3e4 AS shortfall_pct, change_pct > var_pct AS breached
+FROM (SELECT *, list_reverse_sort(list(ticks) OVER ({sql.BY_DATE} ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)) AS tail
+      FROM changes)
+WHERE len(tail) = 250
+"""
