@@ -1,186 +1,127 @@
-"""The numbers that questions ask for.
+"""The rows behind answers: the value for each named currency, whole rankings and whole series.
 
-Each function takes intents and returns ``question_id``, the main ``figure`` and a ``finding`` in words.
-A question that the rates cannot answer gets no row. The rates are summarised once, whatever the number
-of questions, and the questions look their answers up.
+A *request* is a row with a unique ``question_id`` and the labels of ``intents.LABELS``. Changes and rolling values
+are always computed over a currency's whole history first, and only then cut to the request's period. What several
+requests ask alike is computed once.
 """
 
-from collections.abc import Iterator
-from datetime import date
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.config import RECENT_DAYS, RESULT_CAP
-from fxloom.functions.dates import date_literal, days_before
-from fxloom.functions.numeric import percent_change
-from fxloom.functions.statistics import mean_change, mean_rate, volatility
-from fxloom.operators.changes import by_date, daily_change, latest_date, usable_rates
-from fxloom.operators.correlation import packed_series, pearson
-from fxloom.operators.partitioning import lookup_join
-from fxloom.operators.pricing import price_from_history
-from fxloom.operators.ranking import top_n
-from fxloom.operators.series import resample_series
+from fxloom.answering.history import History
+from fxloom.answering.rankings import RANKED_MEASURES, SIDES, rankings
+from fxloom.functions.numeric import PCT_PLACES, percent_move
+from fxloom.functions.statistics import pearson, ticks
+from fxloom.operators.metrics import rolling_stats
+from fxloom.operators.partitioning import fan_out, lookup_join
 from fxloom.runtime import materialize, run_together
 
-_RECENT, _EVER = f"the last {RECENT_DAYS} days", "its whole history"
-_RECENT_BY_DEFAULT = ("volatility", "most_volatile", "change_ranking")
-
-# Per measure of one currency and period: its figure, and the sentence that reports it.
-_PERIOD_FINDINGS = {
-    "latest_rate": ("last_rate", "'One US dollar bought %.4f %s on %s.', last_rate, currency, string(last_date)"),
-    "mean_rate": ("mean_rate", "'%s averaged %.4f per US dollar over %s.', currency, mean_rate, period"),
-    "volatility": ("volatility", "'The daily volatility of %s was %.4f%% over %s.', currency, volatility, period"),
-    "worst_day": (
-        "worst_pct",
-        "'The worst day of %s over %s was %s, when its rate moved %+.4f%%.', "
-        "currency, period, string(worst_date), worst_pct",
-    ),
-    "period_change": (
-        "period_pct",
-        "'Over %s, %s went from %.4f to %.4f per US dollar (%+.2f%%; a rise means a weaker currency).', "
-        "period, currency, start_rate, last_rate, period_pct",
-    ),
-}
-
-
-def _asking(intents: DataFrame, *measures: str) -> DataFrame:
-    default = F.when(F.col("measure").isin(*_RECENT_BY_DEFAULT), _RECENT).otherwise(_EVER)
-    period = F.coalesce(F.col("year").cast("string"), default)
-    return intents.where(F.col("measure").isin(*measures)).withColumn("period", period)
-
-
-def _report(rows: DataFrame, figure: str, finding: str) -> DataFrame:
-    return rows.selectExpr("question_id", f"{figure} as figure", f"{finding} as finding").where("figure is not null")
-
-
-def period_statistics(rates: DataFrame, newest: date | None) -> DataFrame:
-    """Each currency's levels and changes per ``period``: every year, the recent days and the whole history."""
-    recent = F.when(F.col("rate_date") >= date_literal(days_before(newest, RECENT_DAYS)), _RECENT)
-    periods = F.array_compact(F.array(F.year("rate_date").cast("string"), recent, F.lit(_EVER)))
-    summary = (
-        usable_rates(rates)
-        .withColumn("previous_rate", F.lag("rate").over(by_date()))
-        .withColumn("change_pct", percent_change(F.col("rate"), F.col("previous_rate")))
-        .withColumn("period", F.explode(periods))
-        .groupBy("currency", "period")
-        .agg(
-            F.expr("max(rate_date) as last_date"),
-            F.expr("max_by(rate, rate_date) as last_rate"),
-            F.expr("min_by(coalesce(previous_rate, rate), rate_date) as start_rate"),
-            F.expr("max(change_pct) as worst_pct"),
-            # The date weighs less than one tick, so it only settles ties, in favour of the earliest.
-            F.expr("max_by(rate_date, change_pct - unix_date(rate_date) * 1e-11) as worst_date"),
-            mean_rate(F.col("rate"), 4).alias("mean_rate"),
-            mean_change("change_pct").alias("mean_pct"),
-            volatility("change_pct").alias("volatility"),
-        )
-    )
-    return summary.withColumn("period_pct", percent_change(F.col("last_rate"), F.col("start_rate")))
-
-
-def _period_figures(intents: DataFrame, statistics: DataFrame) -> DataFrame:
-    rows = lookup_join(_asking(intents, *_PERIOD_FINDINGS), statistics, ["currency", "period"])
-    figures = " ".join(f"when '{name}' then {figure}" for name, (figure, _) in _PERIOD_FINDINGS.items())
-    findings = " ".join(f"when '{name}' then format_string({text})" for name, (_, text) in _PERIOD_FINDINGS.items())
-    return _report(rows, f"case measure {figures} end", f"case measure {findings} end")
-
-
-def _leader_figures(intents: DataFrame, statistics: DataFrame) -> DataFrame:
-    contest = ["measure", "period"]
-    values = statistics.selectExpr(
-        "currency", "period", "stack(2, 'most_volatile', volatility, 'change_ranking', mean_pct) as (measure, value)"
-    )
-    leaders = (
-        top_n(values.where("value is not null"), [F.desc("value"), "currency"], RESULT_CAP, within=contest)
-        .groupBy(*contest)
-        .agg(F.expr("sort_array(collect_list(struct(position, currency, value))) as leaders"))
-    )
-    rows = lookup_join(_asking(intents, "most_volatile", "change_ranking"), leaders, contest)
-    title = "if(measure = 'most_volatile', 'Most volatile', 'Highest mean daily change')"
-    entries = "transform(slice(leaders, 1, n), l -> format_string('%s (%.4f%%)', l.currency, l.value))"
-    listing = f"array_join({entries}, ', ')"
-    return _report(rows, "leaders[0].value", f"format_string('%s over %s: %s.', {title}, period, {listing})")
-
-
-def _cross_rate_figures(intents: DataFrame, rates: DataFrame) -> DataFrame:
-    requests = _asking(intents, "cross_rate").selectExpr(
-        "question_id", "currency", "other as per_currency", "make_date(coalesce(year, 9999), 12, 31) as price_date"
-    )
-    finding = "format_string('One %s cost %.4f %s on %s.', per_currency, cross_rate, currency, string(rate_date))"
-    return _report(price_from_history(requests, rates), "cross_rate", finding)
-
-
-def _weekly_figures(intents: DataFrame, rates: DataFrame, newest: date | None) -> DataFrame:
-    """Charts and comparisons, from each currency's weekly means as one array, which the calendar bounds."""
-    weekly = materialize(
-        resample_series(rates, ["week"])
-        .groupBy("currency")
-        .agg(F.expr("sort_array(collect_list(struct(period_start as week, mean_rate as rate))) as weeks"))
-    )
-    charted = lookup_join(_asking(intents, "weekly_series"), weekly, ["currency"]).withColumn(
-        "weeks", F.expr("filter(weeks, w -> year(w.week) >= coalesce(year, 0))")
-    )
-    chart = """format_string(
-        'Over %d weeks from %s, the weekly mean of %s went from %.4f to %.4f per US dollar (low %.4f, high %.4f).',
-        size(weeks), string(get(weeks, 0).week), currency, get(weeks, 0).rate, try_element_at(weeks, -1).rate,
-        array_min(weeks.rate), array_max(weeks.rate))"""
-
-    sides = _asking(intents, "comparison").selectExpr(
-        "question_id", "n", "posexplode(array(currency, other)) as (side, currency)"
-    )
-    since = F.date_sub(F.trunc(date_literal(newest), "week"), F.col("n") * 7)
-    lately = F.filter("weeks", lambda point: point["week"] >= since)
-    spans = lookup_join(sides, weekly, ["currency"]).withColumn("weeks", lately)
-    moves = (
-        spans.withColumn("move", percent_change(F.expr("try_element_at(weeks, -1).rate"), F.expr("get(weeks, 0).rate")))
-        .where("move is not null")
-        .groupBy("question_id", "n")
-        .agg(F.expr("sort_array(collect_list(struct(side, currency, move))) as moves"))
-    )
-    comparison = """format_string('Over the last %d weeks, the rate per US dollar moved %s.', n,
-        array_join(transform(moves, m -> format_string('%+.2f%% for %s', m.move, m.currency)), ' and '))"""
-    return _report(charted, "try_element_at(weeks, -1).rate", chart).union(_report(moves, "moves[0].move", comparison))
-
-
-def _correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values, counts = [], []
-        for series in zip(*batch.select(["days", "ticks", "other_days", "other_ticks"]).columns):
-            days, ticks, other_days, other_ticks = (cell.values.to_numpy() for cell in series)
-            _, ours, theirs = np.intersect1d(days, other_days, assume_unique=True, return_indices=True)
-            values.append(pearson(ticks[ours], other_ticks[theirs]))
-            counts.append(len(ours))
-        fitted = [pa.array(values, pa.float64(), from_pandas=True), pa.array(counts, pa.int64())]
-        yield pa.record_batch([batch["currency"], batch["other"], *fitted], ["currency", "other", "value", "n_days"])
-
-
-def _correlation_figures(intents: DataFrame, rates: DataFrame) -> DataFrame:
-    asked = _asking(intents, "correlation")
-    series = materialize(packed_series(daily_change(rates)))
-    pairs = lookup_join(asked.select("currency", "other").distinct(), series, ["currency"])
-    pairs = lookup_join(pairs, series.toDF("other", "other_days", "other_ticks"), ["other"])
-    values = pairs.mapInArrow(_correlate, "currency string, other string, value double, n_days bigint")
-    finding = """format_string('The daily changes of %s and %s have a correlation of %.4f over %d shared days.',
-        currency, other, value, n_days)"""
-    return _report(lookup_join(asked, materialize(values), ["currency", "other"]), "round(value, 4)", finding)
-
-
-def compute_figures(intents: DataFrame, rates: DataFrame) -> DataFrame:
-    """The figure and finding for every intent that the rates can answer. ``intents`` is read several times."""
-    newest = latest_date(rates)
-
-    def from_periods() -> DataFrame:
-        statistics = materialize(period_statistics(rates, newest))
-        return _period_figures(intents, statistics).union(_leader_figures(intents, statistics))
-
-    families = [
-        from_periods,
-        lambda: _weekly_figures(intents, rates, newest),
-        lambda: _cross_rate_figures(intents, rates),
-        lambda: _correlation_figures(intents, rates),
+PAIR_MEASURES = ("cross_rate", "correlation")
+CHARTED_MEASURES = ("rate", "volatility", "cross_rate")
+GRAINS = ("day", "week", "year")
+
+_TICKS = 10.0**PCT_PLACES
+
+
+def is_ranking() -> Column:
+    return F.col("side").isin(*SIDES).eqNullSafe(True)
+
+
+def _named(requests: DataFrame, currencies: Column) -> DataFrame:
+    """A row per named ``currency`` and its ``position``; for a measure of a pair just one, with the ``other``."""
+    of_pair = F.col("measure").isin(*PAIR_MEASURES)
+    listed = F.when(of_pair, F.slice("currencies", 1, 1)).otherwise(currencies)
+    entries = F.posexplode(listed).alias("position", "currency")
+    rows = requests.select("*", F.when(of_pair, F.get("currencies", 1)).alias("other"), entries)
+    return rows.withColumn("position", F.col("position").cast("bigint") + 1)
+
+
+def _by_measure(columns: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("measure") == measure, column) for measure, column in columns.items()))
+
+
+def _look_up(requests: DataFrame, results: DataFrame, span: list[str], how: str) -> DataFrame:
+    """Join on all columns of a span, nulls included."""
+    key = F.struct(*span).alias("span")
+    stored = materialize(results.select(key, *results.drop(*span).columns))
+    return lookup_join(requests.select("*", key), stored, ["span"], how)
+
+
+def named_values(requests: DataFrame, history: History) -> DataFrame:
+    """For requests with a ``period``: ``question_id``, ``position``, ``currency``, ``other`` and ``value``.
+
+    ``first_day`` and ``last_day`` are the dates that the value rests on. All three are null if it is undefined.
+    """
+    span = ["currency", "other", "measure", "period"]
+    named = _named(requests, F.col("currencies"))
+    spans = fan_out(named.select(span).distinct())
+    change, latest = ticks("change_pct"), F.max_by("rate", "rate_date")
+    # The date weighs less than one tick, so it only settles ties, in favour of the earliest.
+    age = F.unix_date("rate_date") * 1e-7
+    of_one = {
+        "rate": latest,
+        "mean_rate": F.avg("rate"),
+        "move": percent_move(latest, F.min_by("rate", "rate_date")),
+        "mean_change": F.try_divide(F.sum(change), F.count(change) * _TICKS),
+        "volatility": F.stddev_samp(change) / _TICKS,
+        "worst_day": F.min("change_pct"),
+        "best_day": F.max("change_pct"),
+    }
+    of_two = {
+        "cross_rate": F.max_by(F.col("rate") / F.col("other_rate"), "rate_date"),
+        "correlation": pearson("change_pct", "other_pct"),
+    }
+    single_day = {
+        **dict.fromkeys(("rate", "cross_rate"), F.max("rate_date")),
+        "worst_day": F.min_by("rate_date", change + age),
+        "best_day": F.max_by("rate_date", change - age),
+    }
+
+    def measured(days: DataFrame, values: dict[str, Column]) -> DataFrame:
+        first, last = (F.coalesce(_by_measure(single_day), end("rate_date")) for end in (F.min, F.max))
+        dates = first.alias("first_day"), last.alias("last_day")
+        return days.groupBy(*span).agg(_by_measure(values).alias("value"), *dates)
+
+    singles = history.days_within(spans.where(F.col("measure").isin(*of_one)), ["rate", "change_pct"])
+    pairs = history.paired_days_within(spans.where("other is not null"))
+    values = measured(singles, of_one).union(measured(pairs, of_two))
+    found = _look_up(named, values.where("not isnan(value) and value is not null"), span, "left")
+    return found.select("question_id", "position", "currency", "other", "value", "first_day", "last_day")
+
+
+def answer_tables(requests: DataFrame, history: History) -> DataFrame:
+    """The ``position``, ``currency`` and ``value`` rows of every ranking or comparison by volatility or change."""
+    asked = history.with_period(requests.where(F.isnull("grain") & F.col("measure").isin(*RANKED_MEASURES)))
+    parts = [
+        lambda: rankings(asked.where(is_ranking()), history),
+        lambda: named_values(asked.where(~is_ranking()), history),
     ]
-    return reduce(DataFrame.union, run_together(rates.sparkSession, families))
+    ranked, compared = run_together(asked.sparkSession, parts)
+    return ranked.unionByName(compared, allowMissingColumns=True).select("question_id", "position", "currency", "value")
+
+
+def answer_series(requests: DataFrame, history: History) -> DataFrame:
+    """The points of every chart: per ``currency`` and ``period_start`` of its grain, the mean ``value`` and ``n_days``.
+
+    Charts show rates, rolling volatility or the cross rate of the first two currencies. Weeks start on Monday.
+    """
+    span = ["currency", "other", "measure", "period", "grain"]
+    charts = requests.where(F.col("grain").isin(*GRAINS) & F.col("measure").isin(*CHARTED_MEASURES))
+    named = _named(history.with_period(charts), F.array_distinct("currencies"))
+    spans = fan_out(named.select(span).distinct())
+    rolling = rolling_stats(history.days.dropna(subset="change_pct")).dropna(subset="rolling_volatility")
+    rolling = materialize(rolling.select("currency", "rate_date", "regime", "rolling_volatility"))
+    plotted = {
+        "rate": history.days_within(spans.where("measure = 'rate'"), ["rate"]),
+        "rolling_volatility": history.days_within(
+            spans.where("measure = 'volatility'"), ["rolling_volatility"], rolling
+        ),
+        "rate / other_rate": history.paired_days_within(spans.where("other is not null")),
+    }
+    daily = (days.selectExpr(*span, "rate_date", f"{value} as value") for value, days in plotted.items())
+    coarser = (F.when(F.col("grain") == unit, F.trunc("rate_date", unit)) for unit in ("week", "year"))
+    points = reduce(DataFrame.union, daily).groupBy(*span, F.coalesce(*coarser, "rate_date").alias("period_start"))
+    means = points.agg(F.avg("value").alias("value"), F.count("*").alias("n_days"))
+    return _look_up(named, means, span, "inner").select("question_id", "currency", "period_start", "value", "n_days")

@@ -1,85 +1,204 @@
-"""What a question asks for: a measure, the currencies it names, a year and a count.
+"""What a question asks for, as a *request*: a route, a measure, currencies, a period, a side, a count and a grain.
 
-Questions come as ``text`` that is already reduced to lower-case words with single spaces.
+Two classifiers learn the route and the kind of question from reviewed questions. Currencies, dates and numbers are
+read off the marked line, in a hybrid question only from its numeric clause.
 """
 
-from pyspark.sql import DataFrame
+import json
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.config import ANCHOR_CURRENCY, BASE_CURRENCY, RESULT_CAP
-from fxloom.functions.text import terms
-from fxloom.operators.partitioning import lookup_join
-from fxloom.runtime import materialize_with
+from fxloom.answering import slots
+from fxloom.answering.examples import NUMERIC_EXAMPLES, built_in_examples
+from fxloom.answering.wording import COMMON_WORDS, WORDLIKE_CODES, as_line, marked, tokens
+from fxloom.config import ANCHOR_CURRENCY, RECENT_DAYS
+from fxloom.functions.arrays import empty_array
+from fxloom.models.router import CONCEPTUAL, HYBRID, NUMERIC, QuestionRouter
+from fxloom.models.words import WordClassifier
+from fxloom.runtime import materialize, run_together
+from fxloom.sources.folders import Folder
+from fxloom.sources.lake import Lake
 
+LABELS = ("route", "measure", "currencies", "first_date", "last_date", "regime", "last_days", "side", "top_n", "grain")
 DEFAULT_COUNT = 5
+# The size of a lexicon. A word outside it still reaches the classifiers, but the reply names it as not understood.
+LEXICON_ENTRIES = 5_000
 
-# The phrases that call for each measure. The first match wins, so the telling ones come before single words.
-CUES = (
-    ("most_volatile", "most volatile|volatile currencies"),
-    ("change_ranking", "rank|ranking|top [0-9]+|by mean change"),
-    ("cross_rate", "how many|buy one|cross rate"),
-    ("comparison", "compare|versus|over [0-9]+ weeks"),
-    ("weekly_series", "chart|plot|by week|weekly"),
-    ("worst_day", "worst|which day"),
-    ("correlation", "correlation of [a-z]+|correlation between|correlated"),
-    ("latest_rate", "quote|now|today|latest"),
-    ("mean_rate", "(average|mean)( [a-z]+)? rate|rate in [0-9]+"),
-    ("period_change", "how (much )?did|(do|move|change) in [0-9]+"),
-    ("volatility", "volatility|volatile"),
-    ("period_change", "in [0-9]{4}"),
-)
-
-# Everyday words of questions. They neither name a currency nor help to find a passage.
-COMMON_WORDS = (
-    "a about all also an and are by can did do does explain for give hi how i in is it many me mean much now of "
-    "on one or over please quick should since tell that the then to top try us was what which why with you"
-).split()
-
-
-def currency_names(currency_map: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each ``name`` that stands for a ``currency``: its code, or its country's label as lower-case words."""
-    codes = rates.selectExpr(f"explode(array(currency, '{BASE_CURRENCY}')) as currency").distinct()
-    labels = currency_map.selectExpr("explode(array(country, currency)) as label", "currency")
-    return (
-        labels.union(codes.selectExpr("currency as label", "currency"))
-        .groupBy(F.array_join(terms("label"), " ").alias("name"))
-        .agg(F.min("currency").alias("currency"))
-        .where(~F.col("name").isin("", *COMMON_WORDS))
-    )
+_RAREST_SHARE = 0.003
+_RECENT_BY_DEFAULT = ("volatility", "mean_change")
+# A run of tokens up to a conjunction. An "and" between two currencies or two dates ends no clause.
+_CLAUSE = r"(?: [@#]\S++ and(?= [@#])| (?!(?:and|also|then) )\S++)++"
 
 
-def _mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """Each question's ``codes`` in order of mention. A name inside a longer one does not count."""
-    names, lengths = materialize_with(names, F.expr("collect_set(size(split(name, ' ')))"))
-    phrases = (
-        questions.selectExpr("question_id", "split(text, ' ') as words")
-        .withColumn("length", F.explode(F.lit(sorted(lengths or [1]))))
-        .where("length <= size(words)")
-        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) as start")
-        .withColumn("name", F.expr("array_join(slice(words, start, length), ' ')"))
-        .selectExpr("question_id", "name", "start", "start + length as stop")
-    )
-    found = lookup_join(phrases, names, ["name"]).groupBy("question_id")
-    outermost = "filter(found, m -> not exists(found, o -> o != m and o.start <= m.start and o.stop >= m.stop))"
-    return found.agg(F.expr("sort_array(collect_list(struct(start, stop, currency))) as found")).selectExpr(
-        "question_id", f"({outermost}).currency as codes"
-    )
+def _shapes(line: Column | str) -> Column:
+    """A line's tokens with each marked value reduced to its mark."""
+    return tokens(F.regexp_replace(line, r" ([@#%])\S+", " $1"))
+
+
+def _setting(shapes: Column, place: Column) -> Column:
+    """The tokens on either side of a place. A period may follow anything, so its first token counts as the end."""
+    before, after = F.get(shapes, place - 1), F.get(shapes, place + 1)
+    return F.concat_ws("", before, F.lit("_"), F.when(~_among(after, [*slots.LEAD_IN_WORDS, "%"]), after))
+
+
+def _among(value: Column, options: list[str]) -> Column:
+    return F.array_contains(F.split(F.lit(" ".join(options)), " "), value)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The usual words of questions, most frequent first, and the usual settings of a currency between two tokens."""
+
+    words: list[str]
+    settings: list[str]
+
+    @classmethod
+    def learn(cls, examples: DataFrame) -> "Lexicon":
+        shapes = F.col("shapes")
+        entries = F.transform(shapes, lambda shape, i: F.when(shape == "@", _setting(shapes, i)).otherwise(shape))
+        used = examples.withColumn("shapes", _shapes("line")).select("built_in", F.explode(F.array_distinct(entries)))
+        counts = used.groupBy("col").agg(F.count("*").alias("n"), F.max("built_in").alias("built_in"))
+        usual = counts.where(F.col("built_in") | (F.col("n") > 1 + _RAREST_SHARE * examples.count()))
+        found = [row.col for row in usual.orderBy(F.desc("n"), "col").take(LEXICON_ENTRIES)]
+        words = dict.fromkeys([*filter(str.isalpha, found), *COMMON_WORDS, *slots.SLOT_WORDS])
+        return cls(list(words), [entry for entry in found if "_" in entry])
+
+    def tidy(self, questions: DataFrame) -> DataFrame:
+        """Mend each ``line`` and list the words in it that remain ``unknown``.
+
+        A short strange word in the setting of a currency is taken for a code, so that the reply can say that it has
+        no rates. Otherwise a word that is one letter short of a usual one is completed.
+        """
+        completions = {word[:at] + word[at + 1 :]: word for word in reversed(self.words) for at in range(len(word))}
+        completed = F.from_json(F.lit(json.dumps(completions)), "map<string, string>")
+
+        def is_strange(word: Column) -> Column:
+            return word.rlike(r"^\p{L}") & ~_among(word, self.words)
+
+        def mended(word: Column, place: Column) -> Column:
+            like_code = is_strange(word) & completed[word].isNull() & word.rlike("^[a-z0-9]{2,5}$")
+            is_code = (like_code | word.isin(*WORDLIKE_CODES)) & _among(_setting(F.col("shapes"), place), self.settings)
+            changed = F.when(is_code, F.concat(F.lit("@"), F.upper(word))).when(is_strange(word), completed[word])
+            return F.coalesce(changed, word)
 
+        shaped = questions.select("*", F.explode(F.array(_shapes("line"))).alias("shapes"))
+        lines = shaped.withColumn("line", as_line(F.transform(tokens("line"), mended))).drop("shapes")
+        return lines.withColumn("unknown", F.array_distinct(F.filter(tokens("line"), is_strange)))
 
-def read_intents(questions: DataFrame, names: DataFrame, anchor: str = ANCHOR_CURRENCY) -> DataFrame:
-    """Per question: ``measure``, ``currency``, ``other`` currency, ``year`` (or null) and the count ``n``.
-
-    A question that names no currency is about the anchor, and one that fits no cue asks for the latest rate.
-    """
-    cued = [F.when(F.col("text").rlike(rf"\b(?:{cue})\b"), measure) for measure, cue in CUES]
-    count = F.regexp_substr("text", F.lit(r"(?<=\b(?:top|the|over|last) )[0-9]{1,3}\b")).cast("int")
-    counterpart = F.when(F.col("measure") == "cross_rate", BASE_CURRENCY).otherwise(anchor)
-    measured = questions.withColumn("measure", F.coalesce(*cued, F.lit("latest_rate")))
-    return measured.join(_mentions(questions, names), "question_id", "left").select(
-        "question_id",
-        "measure",
-        F.coalesce(F.get("codes", 0), F.lit(anchor)).alias("currency"),
-        F.coalesce(F.get("codes", 1), counterpart).alias("other"),
-        F.regexp_substr("text", F.lit(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")).cast("int").alias("year"),
-        F.least(F.coalesce(F.nullifzero(count), F.lit(DEFAULT_COUNT)), F.lit(RESULT_CAP)).alias("n"),
+
+def _saved_readers(lake: Lake) -> Folder:
+    return Folder(lake.spark, f"{lake.root}/models/question_reader")
+
+
+@dataclass(frozen=True)
+class QuestionReader:
+    lexicon: Lexicon
+    router: QuestionRouter
+    kinds: WordClassifier
+
+    @classmethod
+    def train(cls, reviewed: DataFrame) -> "QuestionReader":
+        """Learn from marked lines with whichever of ``route``, ``measure``, ``side`` and ``grain`` are known."""
+        spark = reviewed.sparkSession
+        kind = F.concat_ws(" ", "measure", "side", F.when(F.isnotnull("grain"), "chart"))
+        given = reviewed.select("line", "route", F.when(kind.isin(*NUMERIC_EXAMPLES), kind).alias("kind"))
+        built_in = spark.createDataFrame(pa.table(list(zip(*built_in_examples())), given.columns))
+        examples = given.selectExpr("*", "false as built_in").union(built_in.coalesce(1).selectExpr("*", "true"))
+        words = slots.skeleton("line")
+        parts = [
+            lambda: Lexicon.learn(examples),
+            lambda: QuestionRouter.train(examples, words),
+            lambda: WordClassifier.train(examples, words, F.col("kind"), "rate"),
+        ]
+        return cls(*run_together(spark, parts))
+
+    def read(self, questions: DataFrame, anchor: str = ANCHOR_CURRENCY) -> DataFrame:
+        """Per ``question_id`` and marked ``line``: the ``LABELS``, the ``topic`` to explain and the ``unknown`` words.
+
+        A question that names no currency is about the anchor, and one without words asks for its rate.
+        """
+        lines = materialize(self.lexicon.tidy(questions.select("question_id", "line")))
+        routed = self.router.route(lines, slots.skeleton("line")).withColumnRenamed("predicted_route", "route")
+        halves = materialize(self._with_halves(materialize(routed)))
+        ask = F.col("ask")
+        kind = F.when(F.size(slots.skeleton(ask)) > 0, self.kinds.likeliest("chances")).when(ask.isNotNull(), "rate")
+        parts = F.struct(
+            F.split(kind, " ").alias("kind"), slots.period(ask).alias("period"), marked(ask, "@").alias("codes")
+        )
+        parsed = self.kinds.with_chances(halves, slots.skeleton(F.coalesce(ask, F.lit(""))), "chances")
+        return parsed.select("*", F.inline(F.array(parts))).select("question_id", *_labels(anchor), "topic", _unknown())
+
+    def _with_halves(self, routed: DataFrame) -> DataFrame:
+        """Split each line into what it asks to compute (``ask``) and to explain (``topic``); either may be null."""
+        route = F.col("route")
+        whole = routed.where(route != HYBRID).withColumns(
+            {"ask": F.when(route == NUMERIC, F.col("line")), "topic": F.when(route == CONCEPTUAL, F.col("line"))}
+        )
+        pieces = F.posexplode_outer(F.regexp_extract_all("line", F.lit(_CLAUSE), 0)).alias("place", "clause")
+        clauses = routed.where(route == HYBRID).select("question_id", pieces)
+        clauses = clauses.withColumn("clause", F.concat_ws("", "clause", F.lit(" ")))
+        classifier = self.router.classifier
+        scored = classifier.with_chances(clauses, slots.skeleton("clause"), "chances")
+        doubt = F.when(F.size(slots.skeleton("clause")) > 1, classifier.chance_of(CONCEPTUAL, "chances")).otherwise(1.0)
+        ranked = scored.groupBy("question_id").agg(
+            F.sort_array(F.collect_list(F.struct(doubt, "place", "clause")))["clause"].alias("clauses")
+        )
+        rest = F.array_join(F.slice("clauses", 2, F.size("clauses")), "")
+        parted = routed.join(ranked, "question_id").withColumns(
+            {"ask": F.col("clauses")[0], "topic": F.when(F.size("clauses") > 1, rest).otherwise(F.col("line"))}
+        )
+        return whole.unionByName(parted.drop("clauses"))
+
+    def save(self, lake: Lake) -> None:
+        """Add this to the lake as its newest reader."""
+
+        def write(path: str) -> None:
+            Folder(lake.spark, path).publish_text("lexicon.json", json.dumps(vars(self.lexicon)))
+            self.router.classifier.save(lake.spark, f"{path}/routes")
+            self.kinds.save(lake.spark, f"{path}/kinds")
+
+        _saved_readers(lake).publish_next(write)
+
+    @classmethod
+    def load(cls, lake: Lake) -> "QuestionReader | None":
+        saved = _saved_readers(lake)
+        if not (versions := saved.names()):
+            return None
+        newest = Folder(lake.spark, f"{saved.path}/{versions[-1]}")
+        routes, kinds = (WordClassifier.load(lake.spark, f"{newest.path}/{part}") for part in ("routes", "kinds"))
+        return cls(Lexicon(**json.loads(newest.read_text("lexicon.json"))), QuestionRouter(routes), kinds)
+
+
+def _labels(anchor: str) -> list[Column]:
+    """The ``LABELS`` from the ``ask``, its ``kind``, its ``period`` and the ``codes`` that it names."""
+    ask, codes, form = F.col("ask"), F.col("codes"), F.get("kind", 1)
+    side = F.when(form != "chart", form)
+    against_dollar = (F.get("kind", 0) == "cross_rate") & (F.size(codes) < 2)
+    measure = F.when(against_dollar, "rate").otherwise(F.get("kind", 0))
+    currencies = (
+        F.when(ask.isNull() | side.isNotNull(), empty_array("string"))
+        .when(F.size(codes) == 0, F.lit([anchor]))
+        .when((measure == "cross_rate") & ask.rlike(r" @\S+ (?:worth |cost )?in @"), F.reverse(codes))
+        .otherwise(codes)
     )
+    recent = ~F.col("period.named") & (side.isNotNull() | form.isNull() & measure.isin(*_RECENT_BY_DEFAULT))
+    count = F.coalesce(slots.count(ask), F.when(ask.contains(" currency "), 1), F.lit(DEFAULT_COUNT))
+    values = [
+        F.col("route"),
+        measure,
+        currencies,
+        *(F.col(f"period.{name}") for name in ("first_date", "last_date", "regime")),
+        F.when(recent, RECENT_DAYS).otherwise(F.col("period.last_days")),
+        side,
+        F.when(side.isNotNull(), count),
+        F.when(form == "chart", F.coalesce(slots.grain(ask), F.lit("day"))),
+    ]
+    return [value.alias(name) for name, value in zip(LABELS, values, strict=True)]
+
+
+def _unknown() -> Column:
+    dates = F.when(F.col("period.impossible"), marked("ask", "#")).otherwise(F.array())
+    return F.concat("unknown", dates).alias("unknown")

@@ -1,74 +1,182 @@
-"""From questions to replies: route, compute, retrieve and word."""
+"""From questions to replies: read, compute, retrieve and word. Replies follow templates and hold only stored facts."""
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.answering.figures import compute_figures
-from fxloom.answering.intents import COMMON_WORDS, currency_names, read_intents
+from fxloom.answering.figures import PAIR_MEASURES, answer_series, is_ranking, named_values
+from fxloom.answering.history import History
+from fxloom.answering.intents import LABELS, QuestionReader
+from fxloom.answering.passages import passages_by_meaning, passages_by_words
+from fxloom.answering.rankings import rankings
+from fxloom.answering.wording import known_names, mark_questions, plain
 from fxloom.config import CONCEPTUAL_HITS, HYBRID_HITS
-from fxloom.functions.text import terms
-from fxloom.models.router import CONCEPTUAL, HYBRID, NUMERIC, QuestionRouter
-from fxloom.operators.partitioning import lookup_join
+from fxloom.models.router import CONCEPTUAL, NUMERIC
+from fxloom.operators.partitioning import lookup_join, spread
 from fxloom.runtime import materialize, run_together
-from fxloom.search.context import CONCEPTUAL_SEPARATOR, HYBRID_SEPARATOR, assemble_context
-from fxloom.search.exact import lexical_top_k
+from fxloom.search.context import CONCEPTUAL_SEPARATOR, HYBRID_SEPARATOR
+from fxloom.search.encoders import Encoder
+from fxloom.sources.lake import Lake, TableSpec
 
-NO_QUESTION = "Ask about a currency, a period or a term."
-NO_FIGURE = "The stored rates do not cover that."
+NO_QUESTION = "No question was understood."
+NO_FIGURE = "no data"
 NO_PASSAGE = "The documents do not explain that."
 
+# Questions with the same wording share an ``answer_id``.
+ANSWER_IDS = TableSpec("answers", "answer_ids", "question_id bigint, answer_id bigint")
+ANSWER_ROWS = TableSpec("answers", "answer_rows", "answer_id bigint, position bigint, currency string, value double")
+ANSWER_POINTS = TableSpec(
+    "answers", "answer_points", "answer_id bigint, currency string, period_start date, value double, n_days bigint"
+)
 
-def _explanations(questions: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The ``context`` and ``sources`` for each question's route.
+_TITLES = {
+    "rate": "Rate per US dollar",
+    "cross_rate": "Cross rate",
+    "mean_rate": "Mean rate per US dollar",
+    "move": "Move of the rate in percent",
+    "mean_change": "Mean daily change in percent",
+    "volatility": "Daily volatility in percent",
+    "worst_day": "Lowest daily change in percent",
+    "best_day": "Highest daily change in percent",
+    "correlation": "Correlation of daily changes",
+}
 
-    Only a question's uncommon words that occur in the index can find a passage. Many wordings share those,
-    so each set of them is searched for once.
-    """
-    words = questions.select("question_id", "route", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    vocabulary = materialize(chunks.select(F.explode(terms("text")).alias("word")).distinct())
-    keyed = materialize(
-        lookup_join(words.where(~F.col("word").isin(COMMON_WORDS)), vocabulary, ["word"])
-        .groupBy("question_id", "route")
-        .agg(F.expr("array_join(sort_array(collect_list(word)), ' ') as text"))
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Knowledge:
+    """What answers are made from. With an ``encoder``, which must be that of the ``chunks``, search goes by meaning."""
+
+    rates: DataFrame
+    currency_map: DataFrame
+    chunks: DataFrame
+    regimes: DataFrame | None = None
+    encoder: Encoder | None = None
+
+
+def marked_wordings(questions: DataFrame, knowledge: Knowledge) -> tuple[DataFrame, DataFrame]:
+    """The questions with their ``answer_id`` and marked ``line``, and each distinct wording once under that id."""
+    worded = questions.withColumn("text", plain(F.coalesce("text", F.lit(""))))
+    distinct = materialize(worded.groupBy("text").agg(F.min("question_id").alias("question_id")))
+    names = known_names(knowledge.currency_map, knowledge.rates, knowledge.regimes)
+    wordings = materialize(mark_questions(spread(distinct, "question_id"), names))
+    lookup = wordings.withColumnRenamed("question_id", "answer_id")
+    return materialize(lookup_join(worded, lookup, ["text"]).drop("text")), wordings
+
+
+def _shown(value: Column) -> Column:
+    tiny = (value != 0) & (F.abs(value) < 0.01)
+    return F.when(tiny, F.format_string("%.8f", value)).when(value.isNotNull(), F.format_string("%.4f", value))
+
+
+def _phrase(*parts: Column | str) -> Column:
+    """Plain words and columns in a row; null if any of the columns is."""
+    return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
+
+
+def _findings(lake: Lake, requests: DataFrame, history: History) -> DataFrame:
+    """Store the rows behind the answers, and return each request's ``figure`` and its ``entries`` in words."""
+    asked = history.with_period(requests.dropna(subset="measure"))
+
+    def store(spec: TableSpec, rows: DataFrame) -> None:
+        lake.table(spec).replace(rows.withColumnRenamed("question_id", "answer_id"))
+
+    ranked, named, _ = run_together(
+        lake.spark,
+        [
+            lambda: rankings(asked.where(is_ranking()), history),
+            lambda: named_values(asked.where(~is_ranking()), history),
+            lambda: store(ANSWER_POINTS, answer_series(requests, history)),
+        ],
+    )
+    rows = materialize(named.unionByName(ranked, allowMissingColumns=True))
+    store(ANSWER_ROWS, rows)
+
+    first, last, value = F.col("first_day"), F.col("last_day"), F.col("value")
+    dates = F.when(first == last, _phrase("on ", last)).otherwise(_phrase("from ", first, " to ", last))
+    stated = F.coalesce(_shown(value), F.lit(f"has {NO_FIGURE}"))
+    entry = F.concat_ws(" ", F.concat_ws("/", "currency", "other"), stated, dates).alias("entry")
+    return rows.groupBy("question_id").agg(
+        F.max(F.when(F.col("position") == 1, F.coalesce("extreme", value))).alias("figure"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", entry)))["entry"], ", ").alias("entries"),
+    )
+
+
+def _explanations(requests: DataFrame, knowledge: Knowledge) -> DataFrame:
+    """Each request's best ``passages`` in order. A topic is its conceptual words and the currencies asked about."""
+    words = F.concat_ws(" ", F.regexp_replace("topic", r" #\S+", ""), "currencies")
+    asked = requests.dropna(subset="topic").select("question_id", plain(words).alias("text"))
+    topics = materialize(asked.groupBy("text").agg(F.min("question_id").alias("question_id")))
+    if knowledge.encoder is None:
+        hits = passages_by_words(topics, knowledge.chunks, CONCEPTUAL_HITS)
+    else:
+        hits = passages_by_meaning(topics, knowledge.chunks, CONCEPTUAL_HITS, knowledge.encoder)
+    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "score", "source", "text")))
+    found = hits.groupBy("question_id").agg(in_order.alias("passages"))
+    return lookup_join(asked, materialize(topics.join(found, "question_id").drop("question_id")), ["text"]).drop("text")
+
+
+def _reply() -> Column:
+    """The numbers with their currencies and period, then the passages, then what was not understood."""
+    route, passages = F.col("route"), F.col("passages")
+    heading = F.concat_ws(
+        " ",
+        F.create_map(*(F.lit(part) for entry in _TITLES.items() for part in entry))[F.col("measure")],
+        _phrase("(", F.col("side"), " first)"),
+        _phrase("in the regime ", F.col("regime")),
+        _phrase("from ", F.col("first_date")),
+        _phrase("up to ", F.col("last_date")),
+        _phrase("over the last ", F.col("last_days"), " days"),
+    )
+    cited = F.transform(passages, lambda hit: _phrase("[", hit["source"], "] ", hit["text"]))
+    long_form, short_form = (F.array_join(cited, separator) for separator in (CONCEPTUAL_SEPARATOR, HYBRID_SEPARATOR))
+    numbers = F.concat_ws(
+        " ",
+        _phrase(heading, ": ", F.coalesce("entries", F.lit(NO_FIGURE)), "."),
+        F.when(F.col("measure").isin(*PAIR_MEASURES) & (F.size("currencies") < 2), "Name a second currency."),
+        F.when(F.isnotnull("figure"), _phrase("The series is charted by ", F.col("grain"), ".")),
+    )
+    return F.concat_ws(
+        "\n\n",
+        F.when(route != CONCEPTUAL, numbers),
+        F.when((route != NUMERIC) & ~(F.get(passages, 0)["score"] > 0).eqNullSafe(True), NO_PASSAGE),
+        F.when(route == CONCEPTUAL, long_form).otherwise(short_form),
+        F.when(F.col("text") == "", NO_QUESTION),
+        F.when(F.size("unknown") > 0, _phrase("Not understood: ", F.array_join("unknown", ", "), ".")),
     )
-    searches = materialize(keyed.groupBy("text").agg(F.min("question_id").alias("question_id")))
-    hits = materialize(lexical_top_k(searches, chunks, CONCEPTUAL_HITS))
-    long_form = assemble_context(hits, CONCEPTUAL_SEPARATOR).withColumn("route", F.lit(CONCEPTUAL))
-    short_form = assemble_context(hits.where(F.col("hit_rank") <= HYBRID_HITS), HYBRID_SEPARATOR)
-    contexts = long_form.union(short_form.withColumn("route", F.lit(HYBRID))).join(searches, "question_id")
-    explained = lookup_join(keyed, contexts.drop("question_id"), ["text", "route"])
-    return explained.select("question_id", "context", "sources")
 
 
 def answer_questions(
-    questions: DataFrame, router: QuestionRouter, rates: DataFrame, currency_map: DataFrame, chunks: DataFrame
+    lake: Lake, questions: DataFrame, wordings: DataFrame, reader: QuestionReader, knowledge: Knowledge
 ) -> DataFrame:
-    """One row per question with its ``route``, ``reply`` and cited ``sources``, and the ``figure`` behind the reply.
+    """One row per question of ``marked_wordings``: its labels, the main ``figure``, a ``reply`` and its ``sources``.
 
-    Numeric questions get a computed finding, conceptual ones the best passages tagged with their files,
-    and hybrid ones both. Replies are worded by template, so they hold nothing but stored facts. Each
-    distinct wording is answered once, however often it was asked.
+    Numeric questions get computed values, conceptual ones the best passages tagged with their files, and hybrid
+    ones both. Every compared currency and whole rankings go to ``ANSWER_ROWS`` in the lake, and whole series to
+    ``ANSWER_POINTS``. Each distinct wording is answered once, however often it was asked.
     """
-    worded = questions.select("question_id", F.array_join(terms("text"), " ").alias("text"))
-    distinct = worded.groupBy("text").agg(F.min("question_id").alias("question_id"))
-    routed = materialize(router.route(distinct).withColumnRenamed("predicted_route", "route"))
-    asked, route = routed.where("text != ''"), F.col("route")
-
-    def figures() -> DataFrame:
-        intents = materialize(read_intents(asked.where(route != CONCEPTUAL), currency_names(currency_map, rates)))
-        return intents.select("question_id", "measure").join(compute_figures(intents, rates), "question_id", "left")
-
-    numbers, passages = run_together(
-        questions.sparkSession, [figures, lambda: _explanations(asked.where(route != NUMERIC), chunks)]
+    requests, history, _ = run_together(
+        lake.spark,
+        [
+            lambda: materialize(reader.read(wordings)),
+            lambda: History.of(knowledge.rates, knowledge.regimes),
+            lambda: lake.table(ANSWER_IDS).replace(questions),
+        ],
+    )
+    findings, explanations = run_together(
+        lake.spark, [lambda: _findings(lake, requests, history), lambda: _explanations(requests, knowledge)]
     )
-    parts = [
-        F.when(route != CONCEPTUAL, F.coalesce("finding", F.lit(NO_FIGURE))),
-        F.when(route != NUMERIC, F.coalesce("context", F.lit(NO_PASSAGE))),
-    ]
-    reply = F.when(F.col("text") == "", NO_QUESTION).otherwise(F.concat_ws("\n\n", *parts))
+    log.info("the rows behind the answers are under %s/answers", lake.root)
+    n_passages = F.when(F.col("route") == CONCEPTUAL, CONCEPTUAL_HITS).otherwise(HYBRID_HITS)
     answers = (
-        routed.join(numbers, "question_id", "left")
-        .join(passages, "question_id", "left")
-        .select("text", "route", "measure", "figure", reply.alias("reply"), "sources")
+        requests.join(wordings.select("question_id", "text"), "question_id")
+        .join(findings, "question_id", "left")
+        .join(explanations, "question_id", "left")
+        .withColumn("passages", F.slice("passages", 1, n_passages))
+        .withColumns({"reply": _reply(), "sources": F.coalesce("passages.source", F.array())})
+        .select(F.col("question_id").alias("answer_id"), *LABELS, "figure", "reply", "sources")
     )
-    return lookup_join(worded, materialize(answers), ["text"]).drop("text")
+    return lookup_join(lake.read(ANSWER_IDS), materialize(answers), ["answer_id"]).drop("answer_id")

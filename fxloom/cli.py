@@ -6,22 +6,22 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.answering.replies import answer_questions
+from fxloom.answering.intents import QuestionReader
+from fxloom.answering.replies import Knowledge, answer_questions, marked_wordings
 from fxloom.config import BACKFILL, CONCEPTUAL_HITS, INCREMENTAL, RESULT_CAP, Settings
-from fxloom.models.router import QuestionRouter
 from fxloom.operators.dimension import version_timeline
 from fxloom.operators.reports import capped_result
 from fxloom.plans.full_run import ALL_TABLES, Feeds, run_all
-from fxloom.plans.knowledge import build_index, refresh_index
+from fxloom.plans.knowledge import build_index, index_scan, refresh_index
 from fxloom.plans.serving import served_tables
 from fxloom.queries import catalog
 from fxloom.runtime import EmptyInputError, materialize, require_rows
-from fxloom.search.chunks import with_chunk_ids
 from fxloom.search.context import assemble_context
-from fxloom.search.encoders import embed_texts, encoder_from_session
+from fxloom.search.encoders import embed_texts, encoder_from_session, hosted_encoder
 from fxloom.search.exact import cosine_top_k
 from fxloom.session import build_session
 from fxloom.sources import feeds
@@ -50,7 +50,7 @@ def _lake_with(spark: SparkSession, args: argparse.Namespace, spec: TableSpec) -
 
 
 def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = spark.read.schema("question_id bigint, text string, route string").json(args.questions, mode="FAILFAST")
+    lines = spark.read.schema(SCHEMAS["reviewed_questions"]).json(args.questions, mode="FAILFAST")
     return lines.fillna("", ["text"]).distinct()
 
 
@@ -72,7 +72,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         update_existing=args.update_existing,
         single_csv_files=args.single_csv_files,
     )
-    lines = feeds.history_scan(spark, args.history, quoted_line_breaks=not args.split_history_files)
+    lines = feeds.history_scan(spark, args.history)
     read_snapshots = feeds.response_scan if args.raw_snapshots else feeds.snapshot_scan
     inputs = Feeds(lines, read_snapshots(spark, args.snapshots), *_lookups(spark, args))
     lake = Lake(spark, args.root)
@@ -86,13 +86,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one table current from files that land in a folder."""
     lake, (currency_map, regimes) = Lake(spark, args.root), _lookups(spark, args)
+    watch_history = partial(feeds.history_stream, quoted_line_breaks=not args.split_history_files)
     match args.table:
         case "facts":
-            watch, job, lookups = feeds.history_stream, history.ingest_facts, [currency_map, regimes]
+            watch, job, lookups = watch_history, history.ingest_facts, [currency_map, regimes]
         case "weekly-bars":
-            watch, job, lookups = feeds.history_stream, history.keep_weekly_bars, [currency_map]
+            watch, job, lookups = watch_history, history.keep_weekly_bars, [currency_map]
         case "load-monitor":
-            watch, job, lookups = feeds.history_stream, history.monitor_loads, [currency_map]
+            watch, job, lookups = watch_history, history.monitor_loads, [currency_map]
         case "dimension":
             watch, job, lookups = feeds.snapshot_stream, snapshots.keep_dimension, [currency_map]
         case "alerts":
@@ -120,19 +121,23 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find passages for questions given as JSON lines of question_id and text."""
-    questions = materialize(embed_texts(_questions(spark, args), encoder_from_session(spark)))
-    index = with_chunk_ids(_lake_with(spark, args, CHUNKS).read(CHUNKS))
+    encoder = encoder_from_session(spark)
+    index = index_scan(_lake_with(spark, args, CHUNKS), encoder)
+    questions = materialize(embed_texts(_questions(spark, args).select("question_id", "text"), encoder))
     _deliver(assemble_context(cosine_top_k(questions, index, args.hits)), args)
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer questions given as JSON lines of question_id and text, from the fact table and the index."""
-    lake, (currency_map, _) = _lake_with(spark, args, CHUNKS), _lookups(spark, args)
-    questions = _questions(spark, args)
-    if args.train:
-        QuestionRouter.train(questions).save(lake)
-    index = with_chunk_ids(lake.read(CHUNKS))
-    _deliver(answer_questions(questions, QuestionRouter.load(lake), lake.read(RATES), currency_map, index), args)
+    lake, (currency_map, regimes) = _lake_with(spark, args, CHUNKS), _lookups(spark, args)
+    index = index_scan(lake, encoder_from_session(spark))
+    knowledge = Knowledge(lake.read(RATES), currency_map, index, regimes, hosted_encoder(spark))
+    questions, wordings = marked_wordings(_questions(spark, args), knowledge)
+    reader = None if args.train else QuestionReader.load(lake)
+    if reader is None:
+        reader = QuestionReader.train(questions.dropna(subset="route") if args.train else questions.limit(0))
+        reader.save(lake)
+    _deliver(answer_questions(lake, questions, wordings, reader, knowledge), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,12 +186,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--update-existing", action="store_true", help="let restated rates replace stored ones")
     run.add_argument("--single-csv-files", action="store_true", help="write each CSV export as one file")
     run.add_argument("--catalog-prefix", help="offer the tables in Spark's catalog as PREFIX_<layer>.<table>")
-    run.add_argument("--split-history-files", action="store_true", help="no CSV value holds a line break")
 
     stream = command(_stream, lake, lookups)
     stream.add_argument("table", choices=["facts", "weekly-bars", "load-monitor", "dimension", "alerts", "requests"])
     stream.add_argument("--inbox", required=True, help="folder to watch")
     stream.add_argument("--every", help="poll at this interval, such as '1 minute' (default: catch up and end)")
+    stream.add_argument("--split-history-files", action="store_true", help="no CSV value holds a line break")
 
     sql = command(_sql, lake, result)
     sql.add_argument("query")
@@ -194,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 
     index = command(_index, lake)
     index.add_argument("--documents", required=True, help="folder of Markdown files")
-    index.add_argument("--rebuild", action="store_true", help="embed everything again, as after a change of model")
+    index.add_argument("--rebuild", action="store_true", help="embed everything again")
 
     search = command(_search, lake, result)
     search.add_argument("--questions", required=True)
@@ -202,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     answer = command(_answer, lake, lookups, result)
     answer.add_argument("--questions", required=True)
-    answer.add_argument("--train", action="store_true", help="first learn a router from the lines that have a route")
+    answer.add_argument("--train", action="store_true", help="first learn from the lines that have labels")
 
     command(_compact, lake)
 

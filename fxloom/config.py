@@ -43,6 +43,36 @@ DEFAULT_CURRENCIES = (
     ("South Korea", "KRW", False),
 )
 
+# What people call currencies besides their codes and countries.
+CURRENCY_NICKNAMES = {
+    "us dollar": "USD",
+    "real": "BRL",
+    "reais": "BRL",
+    "brazilian real": "BRL",
+    "euro": "EUR",
+    "euros": "EUR",
+    "pound": "GBP",
+    "pounds": "GBP",
+    "british pound": "GBP",
+    "sterling": "GBP",
+    "pound sterling": "GBP",
+    "yen": "JPY",
+    "japanese yen": "JPY",
+    "peso": "MXN",
+    "mexican peso": "MXN",
+    "canadian dollar": "CAD",
+    "australian dollar": "AUD",
+    "franc": "CHF",
+    "swiss franc": "CHF",
+    "yuan": "CNY",
+    "chinese yuan": "CNY",
+    "renminbi": "CNY",
+    "rupee": "INR",
+    "indian rupee": "INR",
+    "the won": "KRW",
+    "korean won": "KRW",
+}
+
 # The named periods used when the caller brings none, in priority order. Both ends are inclusive.
 DEFAULT_REGIMES = (
     ("pre_pandemic", date(2015, 1, 1), date(2020, 2, 29)),
@@ -50,6 +80,7 @@ DEFAULT_REGIMES = (
     ("post_pandemic", date(2022, 1, 1), OPEN_END),
 )
 UNDEFINED_REGIME = "undefined"
+REGIME_NICKNAMES = {"covid": "pandemic", "covid 19": "pandemic"}
 
 
 @dataclass(frozen=True)

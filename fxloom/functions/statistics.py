@@ -34,17 +34,22 @@ def volatility(change: str) -> Column:
     return _from_ticks(F.stddev_samp(ticks(change)), MOMENT_SLACK)
 
 
-def correlation(left: str, right: str) -> Column:
-    """Pearson's correlation of two change columns at four places; null if either is constant.
+def pearson(left: str, right: str) -> Column:
+    """Pearson's correlation over the rows that have both changes, unrounded; null if either is constant there.
 
     Spark's ``corr`` fails on a constant series under ANSI mode. Merging partial aggregates can also leave
     a constant series with a variance just above zero, so it is told by its extremes.
     """
-    x, y = ticks(left), ticks(right)
-    value = _rounded_ratio(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
+    x, y = F.when(F.isnotnull(right), ticks(left)), F.when(F.isnotnull(left), ticks(right))
+    value = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), value)
 
 
+def correlation(left: str, right: str) -> Column:
+    """``pearson`` at four places."""
+    return _from_ticks(pearson(left, right) * 10.0**PCT_PLACES, MOMENT_SLACK)
+
+
 def _rounded_ratio(joint: Column, left_spread: Column, right_spread: Column) -> Column:
     return _from_ticks(F.try_divide(joint, F.sqrt(left_spread * right_spread)) * 10.0**PCT_PLACES, MOMENT_SLACK)
 

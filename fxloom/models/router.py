@@ -1,68 +1,53 @@
 """Routing of chat questions: does one need numbers, an explanation or both?"""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.functions.text import terms
+from fxloom.models.words import WordClassifier
 from fxloom.sources.folders import Folder
 from fxloom.sources.lake import Lake
 
 NUMERIC, CONCEPTUAL, HYBRID = ROUTES = ("numeric", "conceptual", "hybrid")
 
-_HASHED_FEATURES = 1 << 13
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Hash each question's ``_words``, its word pairs and its rough length; a question in two parts is longer."""
-    pairs = "transform(_words, (word, i) -> concat(word, ' ', coalesce(get(_words, i + 1), '')))"
-    length = "concat('#', least(size(_words), 24) div 2)"
-    tokens = rows.withColumn("_tokens", F.expr(f"concat(_words, {pairs}, array({length}))"))
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    return hasher.transform(tokens)
-
 
 def _saved_routers(lake: Lake) -> Folder:
     return Folder(lake.spark, f"{lake.root}/models/question_router")
 
 
+def _words_or_terms(words: Column | None) -> Column:
+    return terms("text") if words is None else words
+
+
 @dataclass(frozen=True)
 class QuestionRouter:
-    """A logistic regression on a question's words. Without a model, every question is numeric."""
+    """Routes by the words of ``text``, or by other ``words`` if given. Untrained, it takes all for numeric."""
 
-    model: LogisticRegressionModel | None = None
+    classifier: WordClassifier = WordClassifier((NUMERIC,))
 
     @classmethod
-    def train(cls, questions: DataFrame) -> "QuestionRouter":
-        """Learn from the ``text`` of the questions whose ``route`` is known. Recurring texts become weights."""
-        labelled = questions.where(F.col("route").isin(*ROUTES))
-        if labelled.isEmpty():
-            return cls()
-        label = (F.array_position(F.lit(list(ROUTES)), F.col("route")) - 1).cast("double")
-        examples = labelled.groupBy(terms("text").alias("_words"), label.alias("label")).count()
-        learner = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-3, standardization=False, maxIter=20
-        )
-        return cls(learner.fit(_with_features(examples)).setRawPredictionCol("").setProbabilityCol(""))
-
-    def route(self, questions: DataFrame) -> DataFrame:
-        """Add ``predicted_route``, which depends only on the words of ``text``. A text without any is numeric."""
-        if self.model is None:
-            return questions.withColumn("predicted_route", F.lit(NUMERIC))
-        scored = self.model.transform(_with_features(questions.withColumn("_words", terms("text"))))
-        choice = F.lit(list(ROUTES))[F.expr("if(size(_words) = 0, 0, int(prediction))")]
+    def train(cls, questions: DataFrame, words: Column | None = None) -> "QuestionRouter":
+        """Learn from the questions whose ``route`` is known."""
+        label = F.when(F.col("route").isin(*ROUTES), F.col("route"))
+        return cls(WordClassifier.train(questions, _words_or_terms(words), label, NUMERIC))
+
+    def route(self, questions: DataFrame, words: Column | None = None) -> DataFrame:
+        """Add ``predicted_route``. A question is numeric if it has no words, or no route is likelier than not."""
+        words = _words_or_terms(words)
+        scored = self.classifier.with_chances(questions, words, "_chances")
+        is_clear = (F.size(words) > 0) & (F.array_max("_chances") > 0.5)
+        choice = F.when(is_clear, self.classifier.likeliest("_chances")).otherwise(NUMERIC)
         return scored.select(*questions.columns, choice.alias("predicted_route"))
 
     def save(self, lake: Lake) -> None:
         """Add the model to the lake as its newest router."""
-        if self.model is not None:
-            _saved_routers(lake).publish_next(self.model.save)
+        _saved_routers(lake).publish_next(partial(self.classifier.save, lake.spark))
 
     @classmethod
     def load(cls, lake: Lake) -> "QuestionRouter":
         saved = _saved_routers(lake)
         versions = saved.names()
-        return cls(LogisticRegressionModel.load(f"{saved.path}/{versions[-1]}") if versions else None)
+        return cls(WordClassifier.load(lake.spark, f"{saved.path}/{versions[-1]}")) if versions else cls()

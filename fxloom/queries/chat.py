@@ -5,10 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.answering.replies import answer_questions
+from fxloom.answering import figures
+from fxloom.answering.history import History
+from fxloom.answering.intents import LABELS, QuestionReader
+from fxloom.answering.replies import Knowledge, answer_questions, marked_wordings
 from fxloom.functions.dates import date_literal
 from fxloom.models.router import QuestionRouter
 from fxloom.operators.partitioning import spread
+from fxloom.plans.knowledge import embed_durably, vector_store
+from fxloom.queries import shared_sql as sql
+from fxloom.runtime import materialize
+from fxloom.search.encoders import hosted_encoder
 from fxloom.sources.inputs import table_scan, table_scans
 from fxloom.sources.lake import Lake
 
@@ -29,8 +36,97 @@ def question_router(spark: SparkSession, data_dir: str, hold_out_from: date = HO
     return router.route(questions.select("question_id", "held_out", "text")).drop("text")
 
 
-def question_answering_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every chat question, compute its number, retrieve its passages and word a reply with citations."""
-    questions = _questions(spark, data_dir)
-    rates, currency_map, chunks = table_scans(spark, data_dir, "daily_rates", "currency_map", "chunk_index")
-    return answer_questions(questions, QuestionRouter.train(questions), rates, currency_map, chunks)
+def question_answering_batch(spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
+    """Work out what every question asks for, compute its numbers, retrieve its passages and word a reply.
+
+    The reader learns from the labels of the questions asked before a date, and then sees only texts. Where the log
+    and the reviewed questions share an id, the reviewed one counts.
+    """
+    names = ("reviewed_questions", "daily_rates", "currency_map", "chunk_index", "regime_ranges")
+    reviewed, rates, currency_map, chunks, regimes = table_scans(spark, data_dir, *names)
+    logged = _questions(spark, data_dir).join(reviewed, "question_id", "left_anti")
+    encoder = hosted_encoder(spark)
+    if encoder is not None:
+        chunks = materialize(embed_durably(vector_store(spark), chunks.drop("embedding"), encoder))
+    knowledge = Knowledge(rates, currency_map, chunks, regimes, encoder)
+    questions, wordings = marked_wordings(reviewed.distinct().unionByName(logged, allowMissingColumns=True), knowledge)
+    reader = QuestionReader.train(questions.where(F.col("asked_at").cast("date") < date_literal(hold_out_from)))
+    return answer_questions(Lake.scratch(spark), questions, wordings, reader, knowledge)
+
+
+def _reviewed_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]:
+    reviewed, rates, regimes = table_scans(spark, data_dir, "reviewed_questions", "daily_rates", "regime_ranges")
+    return materialize(reviewed.select("question_id", *LABELS).distinct()), History.of(rates, regimes)
+
+
+_IN_PERIOD = """
+    rate_date >= coalesce(first_date, rate_date) AND rate_date <= coalesce(last_date, rate_date)
+    AND coalesce(q.regime = d.regime, true)
+    AND coalesce((SELECT max(rate_date) FROM daily_rates) - rate_date <= last_days, true)"""
+_DAYS = f"""{sql.CHANGES}, {sql.USABLE},
+days AS (
+    SELECT currency, rate_date, u.rate, ticks, {sql.REGIME} AS regime
+    FROM usable u LEFT JOIN changes USING (currency, rate_date)
+),
+requests AS (SELECT DISTINCT * FROM reviewed_questions)"""
+
+
+def answer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind every reviewed ranking or comparison: the highest or lowest currencies, or those named."""
+    return figures.answer_tables(*_reviewed_requests(spark, data_dir))
+
+
+ANSWER_TABLES_SQL = f"""
+WITH {_DAYS},
+asked AS (
+    SELECT *, coalesce(side IN ('highest', 'lowest'), false) AS ranks FROM requests
+    WHERE grain IS NULL AND measure IN ('volatility', 'mean_change', 'move')
+),
+measured AS (
+    SELECT question_id, currency, CASE measure
+        WHEN 'move' THEN (arg_max(rate, rate_date) - arg_min(rate, rate_date)) / arg_min(rate, rate_date) * 100
+        WHEN 'mean_change' THEN sum(ticks)::DOUBLE / (count(ticks) * 1e4)
+        ELSE sqrt((count(ticks) * sum(ticks * ticks) - sum(ticks) * sum(ticks))::DOUBLE
+                  / nullif(count(ticks) * (count(ticks) - 1), 0)) / 1e4 END AS value
+    FROM asked q JOIN days d ON (ranks OR list_contains(currencies, currency)) WHERE {_IN_PERIOD}
+    GROUP BY question_id, currency, measure
+)
+SELECT question_id,
+       row_number() OVER (PARTITION BY question_id
+                          ORDER BY if(side = 'highest', -1, 1) * {sql.rounded("value", 4)}, currency) AS position,
+       currency, value
+FROM asked JOIN measured USING (question_id) WHERE ranks AND value IS NOT NULL
+QUALIFY position <= coalesce(top_n, position)
+UNION ALL
+SELECT question_id, position, currency, value
+FROM (SELECT question_id, generate_subscripts(currencies, 1) AS position, unnest(currencies) AS currency
+      FROM asked WHERE NOT ranks)
+LEFT JOIN measured USING (question_id, currency)
+"""
+
+
+def answer_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points behind every reviewed chart question: rates, cross rates or volatility by day, week or year."""
+    return figures.answer_series(*_reviewed_requests(spark, data_dir))
+
+
+ANSWER_SERIES_SQL = f"""
+WITH {_DAYS},
+charts AS (
+    SELECT *, unnest(if(measure = 'cross_rate', currencies[:1], list_distinct(currencies))) AS currency,
+           if(measure = 'cross_rate', currencies[2], '') AS other
+    FROM requests WHERE grain IN ('day', 'week', 'year')
+),
+points AS (
+    SELECT 'rate' AS measure, currency, '' AS other, rate_date, regime, rate AS value FROM days
+    UNION ALL
+    SELECT 'volatility', currency, '', rate_date, regime, {sql.volatility(sql.FRAME)} FROM changes
+    UNION ALL
+    SELECT 'cross_rate', a.currency, b.currency, a.rate_date, a.regime, a.rate / b.rate
+    FROM (SELECT DISTINCT currency, other FROM charts) p
+    JOIN days a ON a.currency = p.currency JOIN days b ON b.currency = p.other AND b.rate_date = a.rate_date
+)
+SELECT question_id, currency, date_trunc(grain, rate_date)::DATE AS period_start,
+       avg(value) AS value, count(*) AS n_days
+FROM charts q JOIN points d USING (measure, currency, other) WHERE value IS NOT NULL AND {_IN_PERIOD} GROUP BY ALL
+"""

@@ -23,6 +23,11 @@ SCHEMAS = {
     "chunk_index": "chunk_id bigint, source string, text string, embedding array<float>",
     "search_questions": "question_id bigint, text string, currency string, embedding array<float>",
     "chat_questions": "question_id bigint, asked_at timestamp_ntz, text string, route string",
+    "reviewed_questions": (
+        "question_id bigint, asked_at timestamp_ntz, text string, route string, measure string, "
+        "currencies array<string>, first_date date, last_date date, regime string, last_days bigint, "
+        "side string, top_n bigint, grain string"
+    ),
 }
 
 

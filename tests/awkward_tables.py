@@ -160,6 +160,24 @@ def _words(rng: random.Random) -> str:
     return " ".join(rng.choices(words, k=rng.randint(0, 6)))
 
 
+def _reviewed_questions(rng: random.Random) -> list[tuple]:
+    days = [None, None, None, date(1, 1, 1), date(2020, 2, 4), date(2022, 1, 10), OPEN_END]
+    labels = [
+        ["numeric", "hybrid", "?"],
+        ["volatility", "volatility", "mean_change", "move", "rate", "cross_rate", "best_day", None],
+        [rng.choices([*CODES, "XXX", "ONCE", "brl", None], k=count % 5) for count in range(40)],
+        days,
+        days,
+        [*[None] * 8, "crisis", *(name for name, *_ in REGIMES)],
+        [*[None] * 6, 0, 30, 900, -5, 2**62],
+        [None, None, "highest", "lowest", "middle"],
+        [None, 0, 1, 3, 1000],
+        [None, None, None, "day", "week", "year", "month"],
+    ]
+    rows = [(i, datetime(2025, 12, 10 + i % 9), _words(rng), *map(rng.choice, labels)) for i in range(10, 500)]
+    return rows + rows[:20]
+
+
 def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     questions = [(i, _words(rng), rng.choice([None, "", " eur", "XXX", "ONCE"]), _vector(rng)) for i in range(30)]
@@ -177,6 +195,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "chat_questions": [
             (i, datetime(2025, 12, 10 + i % 9), _words(rng), rng.choice([None, "?", "hybrid"])) for i in range(20)
         ],
+        "reviewed_questions": _reviewed_questions(rng),
     }
 
 

@@ -2,6 +2,7 @@
 
 import os
 import sys
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fxloom.answering import rankings
 from fxloom.operators import partitioning, regimes
 from fxloom.search import exact
 from fxloom.sources.inputs import SCHEMAS
@@ -44,6 +46,9 @@ def large_scale_routes(spark: SparkSession):
     tight = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, tight):
         patch.setattr(partitioning, "ROWS_PER_SALT", 7)
+        patch.setattr(partitioning, "MAX_LISTED_KEYS", 1)
+        patch.setattr(rankings, "SERIES_PER_TILE", 5)
+        patch.setattr(rankings, "CONTESTS_PER_TILE", 20)
         patch.setattr(regimes, "MAX_INLINE_RANGES", 2)
         patch.setattr(exact, "BLOCK_ELEMENTS", 150)
         patch.setattr(exact, "MAX_BROADCAST_HITS", 1)
@@ -51,6 +56,8 @@ def large_scale_routes(spark: SparkSession):
 
 
 def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -84,9 +91,9 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return connection
 
@@ -96,14 +103,23 @@ def statement_of(job) -> str | None:
     return getattr(sys.modules[job.__module__], f"{job.__name__.upper()}_SQL", None)
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows, with doubles equal to the last bit."""
-    with duck(data_dir) as connection:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, statement: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
+    """The result has the statement's columns, types and rows, with doubles equal to the last bit.
+
+    Only a column named ``value`` holds unrounded sums, whose last digits depend on the order of adding.
+    """
+    with duck(data_dir, tables) as connection:
         connection.register("actual", result if isinstance(result, pa.Table) else result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {statement}")
         actual, expected = connection.table("actual"), connection.table("expected")
         assert actual.columns == expected.columns
         assert list(map(str, actual.types)) == list(map(str, expected.types))
+        columns = actual.columns
         surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL").fetchall()
         lacking = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
-    assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"
+    assert len(surplus) == len(lacking), f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"
+    for ours, theirs in zip(surplus, lacking):
+        close = (pytest.approx(cell, rel=1e-10) if name == "value" else cell for name, cell in zip(columns, theirs))
+        assert ours == tuple(close)

@@ -1,15 +1,27 @@
 """Routing and answering. The chat questions and passages written here are made up for these tests."""
 
-from statistics import correlation
+from statistics import correlation, stdev
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from fxloom.answering.replies import NO_FIGURE, NO_PASSAGE, NO_QUESTION, answer_questions
+from fxloom.answering.intents import LABELS, QuestionReader
+from fxloom.answering.passages import passages_by_meaning
+from fxloom.answering.replies import (
+    ANSWER_POINTS,
+    ANSWER_ROWS,
+    NO_PASSAGE,
+    NO_QUESTION,
+    Knowledge,
+    answer_questions,
+    marked_wordings,
+)
 from fxloom.models.router import QuestionRouter
-from fxloom.queries.chat import question_answering_batch, question_router
+from fxloom.queries.chat import HOLD_OUT_FROM, question_answering_batch, question_router
+from fxloom.search.encoders import HashingEncoder, embed_texts
 from fxloom.sources.inputs import table_scan
-from tests.support import RATES, day, frame, given_tables, rows_of, series
+from fxloom.sources.lake import Lake
+from tests.support import RATES, day, frame, given_tables, rows_of
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -36,58 +48,122 @@ def test_a_router_with_one_label_or_none(spark, label, expected):
     assert rows_of(QuestionRouter.train(examples).route(examples), "predicted_route") == [(expected,)]
 
 
-class KeywordRouter:
-    def route(self, questions):
-        rule = "case when text like 'why%' then 'conceptual' when text like '%why%' then 'hybrid' else 'numeric' end"
-        return questions.withColumn("predicted_route", F.expr(rule))
-
-
-KRW_WITH_BRL = round(correlation([10, 0, 10], [25, -20, 50]), 4)
-THREE_PASSAGES = "[a.md] Reserves.\n\n---\n[b.md] Reserves fell.\n\n---\n[a.md] Gold is in reserves."
+# Two days before the pandemic, three in it and two after. The changes of BRL are 25, -20, 50, 0, -50 and 100 percent,
+# those of KRW 10, 0, 10, 0, 0 and 200, those of EUR 0, 100, -50, 100, 0 and 0.
+DATES = ["2020-02-27", "2020-02-28", "2020-03-13", "2020-03-16", "2020-12-30", "2022-01-03", "2022-03-01"]
+LEVELS = {
+    "BRL": [4, 5, 4, 6, 6, 3, 6],
+    "KRW": [1000, 1100, 1100, 1210, 1210, 1210, 3630],
+    "EUR": [1, 1, 2, 1, 2, 2, 2],
+    "TRY": [7] * 7,
+    "PEG": [2] * 7,
+    "ALL": [9] * 7,
+}
+PASSAGES = [("c.md", "Why?"), ("a.md", "Reserves."), ("b.md", "Reserves fell."), ("a.md", "Gold bars are in reserves.")]
+THREE_PASSAGES = "[a.md] Reserves.\n\n---\n[b.md] Reserves fell.\n\n---\n[a.md] Gold bars are in reserves."
 EXPECTED = {
-    "BRL quote now": ("latest_rate", 6.0, "6.0000 BRL on 2021-01-04"),
-    "  brl QUOTE now??": ("latest_rate", 6.0, "6.0000 BRL on 2021-01-04"),
-    "what is the rate": ("latest_rate", 6.0, "BRL"),
-    "what was the average KRW rate in 2020?": ("mean_rate", 1050.0, "KRW averaged 1050.0000"),
-    "how much did South Korea money move in 2021": ("period_change", 10.0, "KRW went from 1100.0000 to 1210.0000"),
-    "how much did Korea money move in 2021": ("period_change", None, NO_FIGURE),
-    "how did BRL do in 1999": ("period_change", None, NO_FIGURE),
-    "which day was the worst for Brazil": ("worst_day", 50.0, "2021-01-04"),
-    "what is the PEG volatility": ("volatility", 0.0, "the last 30 days"),
-    "list the 2 most volatile currencies of 2021": ("most_volatile", 49.4975, "BRL (49.4975%), KRW (7.0711%)."),
-    "rank the top 1 by mean change": ("change_ranking", 18.3333, ": BRL (18.3333%)."),
-    "how many KRW buy one PEG today": ("cross_rate", 605.0, "One PEG cost 605.0000 KRW"),
-    "how many USD buy one PEG": ("cross_rate", 0.5, "One PEG cost 0.5000 USD"),
-    "give the correlation of KRW with BRL": ("correlation", KRW_WITH_BRL, "over 3 shared days"),
-    "chart BRL by week since 2020": ("weekly_series", 6.0, "from 4.3333 to 6.0000"),
-    "compare PEG and BRL over 2 weeks": ("comparison", 0.0, "+0.00% for PEG and +38.46% for BRL"),
-    "why do reserves matter": (None, None, THREE_PASSAGES),
-    "BRL quote now and why reserves": ("latest_rate", 6.0, "2021-01-04.\n\n[a.md] Reserves.\n[b.md] Reserves fell."),
-    "why oh why": (None, None, NO_PASSAGE),
-    " ?? ": (None, None, NO_QUESTION),
+    "BRL quote now": ("rate", 6, "BRL 6.0000 on 2022-03-01"),
+    "  brl QUOTE now??": ("rate", 6, "BRL 6.0000 on 2022-03-01"),
+    "what is the rate": ("rate", 6, "BRL"),
+    "BRL rate on 2020-03-16": ("rate", 6, "on 2020-03-16"),
+    "the real rate on 15 March 2020": ("rate", 4, "on 2020-03-13"),
+    "TRY quote now": ("rate", 7, "TRY 7.0000"),
+    "ALL quote now": ("rate", 9, "ALL 9.0000"),
+    "BRL rate on 2020-02-30": ("rate", 6, "Not understood: 2020-02-30"),
+    "average BRL rate before the pandemic": ("mean_rate", 4.5, "pre_pandemic"),
+    "what was the average KRW rate in February 2020?": ("mean_rate", 1050, "KRW 1050.0000"),
+    "how much did South Korea money move in 2020": ("move", 21, "KRW 21.0000 from 2020-02-27 to 2020-12-30"),
+    "how much did Korea money move in 2020": ("move", None, "KPW has no data"),
+    "how did BRL do in 1999": ("move", None, "BRL has no data"),
+    "compare BRL and RL over 10 weeks": ("move", 100, "RL has no data"),
+    "compare EUR, KRW and BRL over 520 weeks": ("move", 100, "last 3640 days: EUR 100.0000"),
+    "which day was the best for BRL": ("best_day", 100, "on 2022-03-01"),
+    "which day was the worst for Brazil": ("worst_day", -50, "on 2022-01-03"),
+    "average daily change of BRL from 2020 to 2021": ("mean_change", 13.75, "up to 2021-12-31"),
+    "BRL volatility over the last 90 days": ("volatility", stdev([-50, 100]), "the last 90 days"),
+    "what is the BRL volatility": ("volatility", None, "the last 30 days: BRL has no data"),
+    "most volatile currency in the pandemic": ("volatility", stdev([100, -50, 100]), "pandemic: EUR 86.6025."),
+    "list the 3 least volatile currencies since 2020": ("volatility", 0, ": ALL 0.0000, PEG 0.0000, TRY 0.0000."),
+    "rank the top 1000 by mean change": ("mean_change", 200, "KRW 200.0000, BRL 100.0000, ALL 0.0000, EUR"),
+    "how many KRW buy one PEG today": ("cross_rate", 1815, "KRW/PEG 1815.0000"),
+    "price of PEG in the real": ("cross_rate", 3, "BRL/PEG 3.0000"),
+    "correlation of EUR with BRL in 2020": (
+        "correlation",
+        correlation([0, 100, -50, 100], [25, -20, 50, 0]),
+        "EUR/BRL",
+    ),
+    "chart BRL by year": ("rate", 6, "charted by year"),
+    "explain how reserves work": (None, None, THREE_PASSAGES),
+    "BRL quote now and why did reserves weaken in 2020": (
+        "rate",
+        6,
+        "03-01.\n\n[a.md] Reserves.\n[b.md] Reserves fell.",
+    ),
+    "why": (None, None, NO_PASSAGE),
+    " ?? ": ("rate", 6, NO_QUESTION),
 }
 
 
-def test_each_kind_of_question_gets_its_figure_and_passages(spark):
-    levels = {"BRL": [4, 5, 4, None, None, 6], "KRW": [1000, 1100, 1100, None, None, 1210], "PEG": [2] * 6}
-    rates = frame(spark, [row for code in levels for row in series(code, levels[code], day("2020-12-30"))], RATES)
+def chunks_of(spark):
+    return frame(spark, [(i, *passage, []) for i, passage in enumerate(PASSAGES)], "chunk_index")
+
+
+@pytest.fixture(scope="module")
+def answered(spark, tmp_path_factory):
+    """The questions above, answered by a saved reader that has seen only the built-in examples."""
+    rates = frame(
+        spark, [(code, day(d), float(rate)) for code in LEVELS for d, rate in zip(DATES, LEVELS[code])], RATES
+    )
     labels = [("Brazil", "BRL"), ("South Korea", "KRW"), ("Korea", "KPW"), ("Nowland", "NOW")]
-    currency_map = frame(spark, [(*label, False, None) for label in labels], "currency_map")
-    passages = [("a.md", "Reserves."), ("b.md", "Reserves fell."), ("a.md", "Gold is in reserves."), ("c.md", "Why?")]
-    chunks = frame(spark, [(i, *passage, []) for i, passage in enumerate(passages)], "chunk_index")
-    questions = frame(spark, list(enumerate(EXPECTED)), "question_id bigint, text string")
+    knowledge = Knowledge(
+        rates, frame(spark, [(*label, False, None) for label in labels], "currency_map"), chunks_of(spark)
+    )
+    asked = frame(spark, [(i, None, text) for i, text in enumerate(EXPECTED)], "reviewed_questions")
+    questions, wordings = marked_wordings(asked, knowledge)
+    lake = Lake(spark, str(tmp_path_factory.mktemp("answers")))
+    QuestionReader.train(questions.limit(0)).save(lake)
+    answers = sorted(answer_questions(lake, questions, wordings, QuestionReader.load(lake), knowledge).collect())
+
+    def stored(spec, text):
+        return rows_of(lake.read(spec).where(f"answer_id = {list(EXPECTED).index(text)}").drop("answer_id"))
+
+    return SimpleNamespace(by_text=dict(zip(EXPECTED, answers, strict=True)), stored=stored)
+
+
+@pytest.mark.parametrize("text", EXPECTED)
+def test_each_kind_of_question_gets_its_figure_and_passages(answered, text):
+    answer, (measure, figure, wording) = answered.by_text[text], EXPECTED[text]
+    assert (answer.measure, answer.figure) == (measure, pytest.approx(figure)) and wording in answer.reply
+    assert len(answer.sources) == {"conceptual": 3, "hybrid": 2, "numeric": 0}[answer.route]
+
+
+def test_the_rows_behind_the_answers_are_stored_whole(answered):
+    compared = answered.stored(ANSWER_ROWS, "compare EUR, KRW and BRL over 520 weeks")
+    assert compared == [(1, "EUR", 100), (2, "KRW", 263), (3, "BRL", 50)]
+    assert len(answered.stored(ANSWER_ROWS, "rank the top 1000 by mean change")) == len(LEVELS)
+    points = answered.stored(ANSWER_POINTS, "chart BRL by year")
+    assert points == [("BRL", day("2020-01-01"), 5, 5), ("BRL", day("2022-01-01"), 4.5, 2)]
+
 
-    answers = sorted(answer_questions(questions, KeywordRouter(), rates, currency_map, chunks).collect())
-    for answer, (measure, figure, wording) in zip(answers, EXPECTED.values(), strict=True):
-        assert (answer.measure, answer.figure) == (measure, figure) and wording in answer.reply
-        assert answer.sources == ("a.md, b.md" if "[a.md]" in wording else None)
+def test_an_encoder_finds_passages_by_its_own_vectors(spark):
+    encoder, topics = HashingEncoder(256), frame(spark, [(1, "why")], "question_id bigint, text string")
+    hits = passages_by_meaning(topics, embed_texts(chunks_of(spark).drop("embedding"), encoder), 1, encoder)
+    assert rows_of(hits, "source", "score") == [("c.md", pytest.approx(1))]
 
 
-def test_every_logged_question_gets_one_reply(spark):
+def test_every_question_gets_one_reply_and_later_ones_the_reviewed_labels(spark):
     data_dir = given_tables("sf0.01")
-    answers = question_answering_batch(spark, data_dir).toArrow().to_pandas()
-    asked = table_scan(spark, data_dir, "chat_questions").select("question_id").distinct()
-    assert sorted(answers.question_id) == [number for (number,) in rows_of(asked)]
-    assert (answers.reply.str.len() > 0).all() and answers.figure[answers.measure.notna()].notna().mean() > 0.8
-    for answer in answers.dropna(subset="sources").itertuples():
-        assert all(f"[{source}]" in answer.reply for source in answer.sources.split(", "))
+    rows = question_answering_batch(spark, data_dir).collect()
+    answers = {row.question_id: row for row in rows}
+    reviewed, logged = (
+        table_scan(spark, data_dir, name).collect() for name in ("reviewed_questions", "chat_questions")
+    )
+    assert len(rows) == len(answers) and answers.keys() == {row.question_id for row in reviewed + logged}
+    assert all(row.reply and all(f"[{source}]" in row.reply for source in row.sources) for row in rows)
+    assert sum(row.figure is not None for row in rows) > 0.8 * sum(row.measure is not None for row in rows)
+
+    later = [row for row in reviewed if row.asked_at.date() >= HOLD_OUT_FROM]
+    right = [row for row in later if all(row[label] == answers[row.question_id][label] for label in LABELS)]
+    assert len(right) >= 0.9 * len(later)
+    for measure in {row.measure for row in later}:
+        assert sum(row.measure == measure for row in right) >= 0.75 * sum(row.measure == measure for row in later)
