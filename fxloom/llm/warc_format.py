@@ -10,8 +10,8 @@ _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
-_CHUNK_END = re.compile(rb"\r?\n")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r\n")
+_CHUNK_END = re.compile(_LINE_END)
 _READ_BYTES = 1 << 20
 
 
