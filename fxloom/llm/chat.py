@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.llm.expressions import empty_array, let, running_total, span, substrings
+from fxloom.functions.arrays import empty_array, let
+from fxloom.llm.expressions import running_total, span, substrings
 from fxloom.llm.lookups import Narrow
 from fxloom.operators.ranking import with_position_within
 
@@ -139,6 +140,7 @@ def format_conversations(
         numbered = with_position_within(turns.join(long.lookup, "conv_id"), ["conv_id"], order, "position")
         cut = numbered.withColumn("part", F.expr(f"(position - 1) div {max_turns}")).drop("position")
         parts = parts.join(long.lookup, "conv_id", "left_anti").unionByName(cut)
-    gathered = parts.groupBy("conv_id", "part", "n_parts").agg(F.sort_array(F.collect_list(F.struct(order))).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(order))).alias("turns")
+    gathered = parts.groupBy("conv_id", "part", "n_parts").agg(in_order)
     rendered = gathered.withColumn("rendered", template.render(F.col("turns")))
     return rendered.select("conv_id", "part", "n_parts", "rendered.*")

@@ -16,7 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.llm.expressions import empty_array, let, lower_ascii, span
+from fxloom.functions.arrays import empty_array, let
+from fxloom.llm.expressions import lower_ascii, span
 from fxloom.llm.lookups import Narrow, without_ids
 from fxloom.operators.partitioning import lookup_join
 from fxloom.runtime import materialize, materialize_with
@@ -85,7 +86,9 @@ class Decontaminator:
         if self.window < 1:
             raise ValueError("a window has at least one word")
 
-    def scan(self, docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def scan(
+        self, docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """One row per id: ``n_words``, ``n_hit``, ``item_ids`` sorted as strings, ``spans`` and ``contaminated``.
 
         ``items`` has ``item_id`` and ``text``. Spans are the runs of hit words, counted from 0 without their end.
@@ -94,17 +97,17 @@ class Decontaminator:
         """
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna(subset="id")
         index, runs = self._index(items)
-        hashes = materialize(index.select("hash", F.lit(True).alias("indexed")).distinct())
+        hashes = Narrow.store(index.select("hash", F.lit(True).alias("indexed")).distinct())
 
         def fingerprinted(rows: DataFrame) -> DataFrame:
             worded = rows.select("id", words_of("text").alias("words"))
             return _fingerprints(worded.withColumn("n_words", F.size("words").cast("bigint")), runs)
 
-        probed = lookup_join(fingerprinted(texts).select("id", "n_words", "hash"), hashes, ["hash"], "left")
-        screened = materialize(probed.groupBy("id").agg(F.max("n_words").alias("n_words"), F.max("indexed").alias("found")))
-        suspects = texts.join(Narrow.store(screened.where("found").select("id")).lookup, "id", "left_semi")
+        probed = hashes.attach(fingerprinted(texts).select("id", "n_words", "hash"), "hash", "left")
+        screened = materialize(probed.groupBy("id").agg(*(F.max(name).alias(name) for name in ("n_words", "indexed"))))
+        suspects = texts.join(Narrow.store(screened.where("indexed").select("id")).lookup, "id", "left_semi")
         anchors = fingerprinted(suspects).select("id", "hash", "place", *self._surroundings("before", "after"))
-        anchors = materialize(lookup_join(anchors, hashes, ["hash"]))
+        anchors = materialize(hashes.attach(anchors, "hash"))
         hits = self._extend(lookup_join(anchors, index, ["hash"]))
 
         share = Fraction(self.min_share).limit_denominator(1_000_000)
@@ -157,7 +160,9 @@ class Decontaminator:
         }
         matches = anchors.withColumns(reach).where("last - first + 1 >= needed")
         gathered = matches.groupBy("id").agg(
-            F.collect_set(F.struct("first", "last")).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+            F.collect_set(
+                F.struct("first", "last")
+            ).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
         )
         places = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
         return gathered.select("id", "item_ids", F.sort_array(F.array_distinct(places)).alias("places"))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxloom.operators.partitioning import lookup_join
 from fxloom.runtime import materialize_with
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -26,6 +27,12 @@ class Narrow(NamedTuple):
         """The rows as one side of a join: broadcast up to ``MAX_BROADCAST_ROWS``, shuffled beyond."""
         return F.broadcast(self.rows) if self.n_rows <= MAX_BROADCAST_ROWS else self.rows
 
+    def attach(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join to rows in which one ``key`` may be very frequent. Beyond a broadcast, hot keys are salted."""
+        if self.n_rows <= MAX_BROADCAST_ROWS:
+            return rows.join(self.lookup, key, how)
+        return lookup_join(rows, self.rows, [key], how)
+
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     """The documents that have an id which is not in the single column of ``ids``."""

@@ -54,7 +54,7 @@ class PartEnum:
         return smaller_size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
 
     def sign(self, sets: Ragged) -> Signed:
-        """Sign each non-empty set of 64-bit hashes in its own band and, if a partner may lie there, in the one below."""
+        """Sign each non-empty set of hashes in its own band and, if a partner may lie there, in the one below."""
         sizes = sets.lengths
         smallest_partner = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         both = np.searchsorted(self._tops, np.column_stack((sizes, smallest_partner)))

@@ -125,7 +125,8 @@ def calibrate(
     if (drop_share is None) == (labels is None):
         raise ValueError("give either the share to drop or labels to estimate it from")
     rows = measured.withColumn("label", F.lit(None)) if labels is None else measured.join(labels, "id", "left")
-    bounded = F.greatest(F.least(model.strength(F.col("features")), F.lit(_LARGEST_STRENGTH)), F.lit(-_LARGEST_STRENGTH))
+    strength = model.strength(F.col("features"))
+    bounded = F.greatest(F.least(strength, F.lit(_LARGEST_STRENGTH)), F.lit(-_LARGEST_STRENGTH))
     counts = rows.groupBy(F.round(bounded * _STEPS_PER_UNIT).alias("step")).agg(
         F.count("*"), F.count("label"), F.count_if(F.col("label") == 0)
     )

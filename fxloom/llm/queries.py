@@ -1,4 +1,9 @@
-"""Ready-made text jobs. Each applies one operator to a whole table and is a function of ``(spark, data_dir)``."""
+"""Ready-made text jobs. Each applies one operator to a whole table and is a function of ``(spark, data_dir)``.
+
+Where SQL can state a job's result, the ``<NAME>_SQL`` constant beside it does so for DuckDB.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +21,8 @@ from fxloom.runtime import materialize, scratch_path
 N_SHARDS = 24
 
 _ID_BYTES = 8
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +58,27 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.documents.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "original_id")
 
 
+JACCARD_COMPONENTS_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_sort(list_distinct(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) + 1) IF i = 1 OR i + 4 <= len(words)]
+    )) AS shingles, len(shingles) AS size
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+),
+elements AS (SELECT doc_id, size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS here, b.doc_id AS there FROM elements a JOIN elements b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM sets UNION SELECT doc_id, there FROM reached JOIN links ON here = other
+)
+SELECT doc_id, size AS n_shingles, component_id,
+       if(size = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS original_id
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
+"""
+
+
 def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Every document's shard and slot, and its shard once one more is added, with a size and checksum to verify by."""
     text = F.coalesce("text", F.lit(""))
@@ -93,6 +121,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+windows AS (
+    SELECT DISTINCT item_id, least(len(words), 13) AS size,
+           unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS phrase
+    FROM (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0
+),
+phrases AS (
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM texts, (SELECT DISTINCT size FROM windows)
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) AS places, count(DISTINCT item_id) AS items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM phrases JOIN windows USING (phrase))
+    GROUP BY 1
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(items, 0) AS n_items,
+       sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of those of the base rules, and the spans of all."""
 

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxloom.functions.arrays import empty_array, let
 from fxloom.functions.text import digest
-from fxloom.llm.expressions import empty_array, let, running, running_total, span, substrings
+from fxloom.llm.expressions import running, running_total, span, substrings
 from fxloom.operators.partitioning import fits_broadcast, lookup_join
 from fxloom.runtime import materialize, materialize_with
 from fxloom.sources.lake import Lake, TableSpec
@@ -45,7 +46,8 @@ class Rule:
         """The array of this ``rule``'s version and each secret's ``start`` and ``end``; null if nothing matches."""
 
         def finding(secret: Column, end: Column) -> Column:
-            found = F.struct(F.lit(self.version).alias("rule"), (end - F.length(secret)).alias("start"), end.alias("end"))
+            start = end - F.length(secret)
+            found = F.struct(F.lit(self.version).alias("rule"), start.alias("start"), end.alias("end"))
             return F.when(F.length(secret) >= self.min_chars, found)
 
         def locate(matches: Column) -> Column:
@@ -93,22 +95,21 @@ class SecretScanner:
         Each has a ``kind``, ``start`` and ``end``, in code points from 0 without the end. They are ordered by
         start and then as the rules are. A null text is empty, and null or repeated keys are kept as they are.
         """
-        addressed, findings = self._update(versions, keys, text_column)
-        found = lookup_join(addressed, findings.drop("count"), ["blob"], "left", counts=findings)
+        found = self._with_findings(*self._update(versions, keys, text_column))
         none = empty_array("struct<kind: string, start: int, end: int>")
         return found.select("keys.*", F.coalesce("findings", none).alias("findings"))
 
     def redact(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
         """The documents, with their own columns, with ``MASK`` in place of each secret. Null texts stay null."""
-        _, findings = self._update(docs, keys, text_column)
+        _, blobs = self._update(docs, keys, text_column)
         rows = docs.select(F.struct("*").alias("row"), blob_of(text_column).alias("blob"))
-        found = lookup_join(rows, findings.drop("count"), ["blob"], "left", counts=findings)
+        found = self._with_findings(rows, blobs)
         text = F.col("row")[text_column]
         masked = F.when(F.size("findings") > 0, mask_spans(text, F.col("findings"))).otherwise(text)
         return found.select(F.col("row").withField(f"`{text_column}`", masked).alias("row")).select("row.*")
 
     def _update(self, versions: DataFrame, keys: Sequence[str], text_column: str) -> tuple[DataFrame, DataFrame]:
-        """Bring the ledger up to date. Returns each row's ``keys`` and ``blob``, and the ``findings`` of the blobs."""
+        """Bring the ledger up to date. Returns each row's ``keys`` and ``blob``, and each blob's ``count``."""
         text = F.coalesce(text_column, F.lit("")).alias("text")
         rows = versions.select(F.struct(*keys).alias("keys"), text).select(
             "*", blob_of("text").alias("blob"), F.xxhash64("keys").alias("holder")
@@ -122,13 +123,15 @@ class SecretScanner:
         if n_pending:
             # Joining on one holder of the blob spreads its copies over all tasks and scans just that one.
             due = rows.join(F.broadcast(pending) if fits_broadcast(pending) else pending, ["blob", "holder"])
-            applied = (F.when(F.array_contains("rules", rule.version), rule.apply(F.col("text"))) for rule in self.rules)
+            applied = (
+                F.when(F.array_contains("rules", rule.version), rule.apply(F.col("text"))) for rule in self.rules
+            )
             scanned = due.select("blob", "rules", F.flatten(F.array_compact(F.array(*applied))).alias("found"))
             self.ledger.append(scanned.dropDuplicates(["blob"]))
-        return addressed, materialize(self._findings(blobs))
+        return addressed, blobs
 
-    def _findings(self, blobs: DataFrame) -> DataFrame:
-        """The blobs that have findings under the current rules or many holders, with their ``count`` of holders."""
+    def _with_findings(self, rows: DataFrame, blobs: DataFrame) -> DataFrame:
+        """Add each row's ``findings`` under the current rules from the ledger; null where it has never had any."""
 
         def ranked(found: Column) -> Column:
             return F.struct(found["start"], F.array_position(self._versions, found["rule"]).alias("rank"), found["end"])
@@ -137,11 +140,12 @@ class SecretScanner:
             kind = F.element_at(F.lit([rule.kind for rule in self.rules]), found["rank"].cast("int"))
             return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
 
-        entries = self.ledger.read().where("size(found) > 0").groupBy("blob").agg(F.flatten(F.collect_list("found")).alias("found"))
+        recorded = self.ledger.read().where("size(found) > 0").groupBy("blob")
+        entries = recorded.agg(F.flatten(F.collect_list("found")).alias("found"))
         ordered = F.sort_array(F.transform("found", ranked).cast("array<struct<start: int, rank: bigint, end: int>>"))
         findings = F.transform(F.filter(ordered, lambda found: found["rank"] > 0), named)
-        notable = blobs.join(entries, "blob", "left").where("found is not null or count > 1")
-        return notable.select("blob", "count", findings.alias("findings"))
+        by_blob = materialize(entries.select("blob", findings.alias("findings")))
+        return lookup_join(rows, by_blob, ["blob"], "left", counts=blobs)
 
 
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:

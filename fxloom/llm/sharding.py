@@ -68,4 +68,5 @@ def shard_moves(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "d
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
     """Write a new Parquet dataset with a folder per shard. A large shard is written by as many tasks as it needs."""
-    rows.withColumn("shard", shard_of(key, n_shards)).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    sharded = rows.withColumn("shard", shard_of(key, n_shards))
+    sharded.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")

@@ -121,7 +121,10 @@ class PieceTokenizer:
             return _ESCAPED_BYTE.sub("�", data[skipped:].decode(errors="surrogateescape"))
 
 
-def tokenize(docs: DataFrame, tokenizer: PieceTokenizer, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer: PieceTokenizer, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per row its id, ``ids``, ``n_tokens`` and ``round_trip``. A null text is tokenized as an empty one."""
     encoded = docs.select(id_column, tokenizer.encode_checked(F.coalesce(text_column, F.lit(""))).alias("encoded"))
-    return encoded.select(id_column, "encoded.ids", F.size("encoded.ids").cast("bigint").alias("n_tokens"), "encoded.round_trip")
+    n_tokens = F.size("encoded.ids").cast("bigint").alias("n_tokens")
+    return encoded.select(id_column, "encoded.ids", n_tokens, "encoded.round_trip")

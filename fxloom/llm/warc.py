@@ -93,11 +93,19 @@ class WarcLayout:
                 members = [zlib.compress(record, **_GZIP)[:-1] for record in records]
                 yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
-    def _records(self, date: str, page_id: object, url: str | None, payload: bytes, original: str | None) -> Iterator[bytes]:
+    def _records(
+        self, date: str, page_id: object, url: str | None, payload: bytes, original: str | None
+    ) -> Iterator[bytes]:
         digest, block = _labelled_digest(payload), warc_format.response_head(_HTML)
         common = {"WARC-Date": date, "WARC-Target-URI": _target(url)}
         own_id = _record_id(url if page_id is None else page_id, digest)
-        first = {"WARC-Record-ID": own_id, **common, "WARC-Payload-Digest": digest, "Content-Type": _HTTP, "Page-ID": page_id}
+        first = {
+            "WARC-Record-ID": own_id,
+            **common,
+            "WARC-Payload-Digest": digest,
+            "Content-Type": _HTTP,
+            "Page-ID": page_id,
+        }
         if original is not None:
             reference = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(original, digest)}
             yield warc_format.record({"WARC-Type": "revisit", **first, **reference}, block)
@@ -138,8 +146,10 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     worth_sharing = (F.length(payload) >= min_bytes) & F.isnotnull("page_id")
     key = F.when(worth_sharing, F.unhex(F.sha2(payload, 256)))
     pages = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"), key.alias("key"))
-    groups = pages.dropna(subset="key").groupBy("key").agg(F.max("page_id").alias("original"), F.count("*").alias("count"))
-    repeated = materialize(groups.where("count > 1"))
+    groups = pages.dropna(subset="key").groupBy("key")
+    repeated = materialize(
+        groups.agg(F.max("page_id").alias("original"), F.count("*").alias("count")).where("count > 1")
+    )
     joined = lookup_join(pages, repeated.drop("count"), ["key"], "left", counts=repeated)
     return joined.select("page_id", "url", "payload", F.nullif("original", "page_id").cast("string"))
 
@@ -190,10 +200,8 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     groups = records.where(is_segment).groupBy(origin.alias("record_id"))
     found, parts = F.col("found"), F.col("parts")
-    ordered = groups.agg(F.sort_array(F.collect_list(segment)).alias("found")).select(
-        "record_id",
-        F.filter(found, lambda part, i: (i == 0) | ~part["number"].eqNullSafe(F.get(found, i - 1)["number"])).alias("parts"),
-    )
+    once_each = F.filter(found, lambda part, i: (i == 0) | ~part["number"].eqNullSafe(F.get(found, i - 1)["number"]))
+    ordered = groups.agg(F.sort_array(F.collect_list(segment)).alias("found")).withColumn("parts", once_each)
     total = F.element_at(parts, -1)["total"]
     gaps = F.size(F.filter(parts, lambda part, i: ~part["number"].eqNullSafe(i + 1))) > 0
     length = F.aggregate(parts, F.lit(0).cast("bigint"), lambda so_far, part: so_far + F.length(part["block"]))
@@ -246,4 +254,5 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
     joined = lookup_join(records, originals, ["refers_to"], "left", counts=wanted)
     revisit = F.col("record_type") == "revisit"
     filled = {name: F.when(revisit, F.col("original")[name]).otherwise(F.col(name)) for name in columns}
-    return joined.withColumns({**filled, "original_page_id": F.when(revisit, F.col("original.page_id"))}).drop("original")
+    filled["original_page_id"] = F.when(revisit, F.col("original.page_id"))
+    return joined.withColumns(filled).drop("original")
