@@ -39,9 +39,11 @@ def _shapes(line: Column | str) -> Column:
 
 
 def _setting(shapes: Column, place: Column) -> Column:
-    """The tokens on either side of a place. A period may follow anything, so its first token counts as the end."""
+    """The tokens on either side of a place. A period or grain may follow anything, so it counts as the end."""
     before, after = F.get(shapes, place - 1), F.get(shapes, place + 1)
-    return F.concat_ws("", before, F.lit("_"), F.when(~_among(after, [*slots.LEAD_IN_WORDS, "%"]), after))
+    return F.concat_ws(
+        "", before, F.lit("_"), F.when(~_among(after, [*slots.LEAD_IN_WORDS, "%", "by", "weekly"]), after)
+    )
 
 
 def _among(value: Column, options: list[str]) -> Column:

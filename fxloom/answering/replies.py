@@ -11,7 +11,7 @@ from fxloom.answering.history import History
 from fxloom.answering.intents import LABELS, QuestionReader
 from fxloom.answering.passages import passages_by_meaning, passages_by_words
 from fxloom.answering.rankings import rankings
-from fxloom.answering.wording import known_names, mark_questions, plain
+from fxloom.answering.wording import known_names, mark_questions, marked, plain
 from fxloom.config import CONCEPTUAL_HITS, HYBRID_HITS
 from fxloom.models.router import CONCEPTUAL, NUMERIC
 from fxloom.operators.partitioning import lookup_join, spread
@@ -106,17 +106,24 @@ def _findings(lake: Lake, requests: DataFrame, history: History) -> DataFrame:
 
 
 def _explanations(requests: DataFrame, knowledge: Knowledge) -> DataFrame:
-    """Each request's best ``passages`` in order. A topic is its conceptual words and the currencies asked about."""
-    words = F.concat_ws(" ", F.regexp_replace("topic", r" #\S+", ""), "currencies")
-    asked = requests.dropna(subset="topic").select("question_id", plain(words).alias("text"))
-    topics = materialize(asked.groupBy("text").agg(F.min("question_id").alias("question_id")))
+    """Each request's best ``passages`` in order. A topic is its conceptual words and the countries asked about."""
+    wording = plain(F.regexp_replace("topic", r" #\S+", "")).alias("wording")
+    codes = F.array_union(marked("topic", "@"), "currencies").alias("codes")
+    asked = requests.dropna(subset="topic").select("question_id", F.struct(wording, codes).alias("topic"))
+    distinct = materialize(asked.groupBy("topic").agg(F.min("question_id").alias("question_id")))
+    named = distinct.select("question_id", F.explode("topic.codes").alias("currency"))
+    labelled = lookup_join(named, knowledge.currency_map.select("currency", "country"), ["currency"])
+    countries = labelled.groupBy("question_id").agg(F.sort_array(F.collect_list("country")).alias("countries"))
+    text = F.concat_ws(" ", "topic.wording", "countries").alias("text")
+    topics = distinct.join(countries, "question_id", "left").select("question_id", text)
     if knowledge.encoder is None:
         hits = passages_by_words(topics, knowledge.chunks, CONCEPTUAL_HITS)
     else:
         hits = passages_by_meaning(topics, knowledge.chunks, CONCEPTUAL_HITS, knowledge.encoder)
     in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "score", "source", "text")))
     found = hits.groupBy("question_id").agg(in_order.alias("passages"))
-    return lookup_join(asked, materialize(topics.join(found, "question_id").drop("question_id")), ["text"]).drop("text")
+    by_topic = materialize(distinct.join(found, "question_id").drop("question_id"))
+    return lookup_join(asked, by_topic, ["topic"]).drop("topic")
 
 
 def _reply() -> Column:

@@ -39,7 +39,7 @@ _REWRITES = (
     (rf" (\d\d?)(?:st|nd|rd|th)? {_MONTH} {_YEAR}(?= )", " #$3-$2-$1"),
     (rf" {_MONTH} (\d\d?)(?:st|nd|rd|th)? {_YEAR}(?= )", " #$3-$1-$2"),
     (rf" {_MONTH} {_YEAR}(?= )", " #$2-$1"),
-    (rf"(?<! top| bottom) {_YEAR}(?= )(?! (?:days|weeks|currencies|most|least) )", " #$1"),
+    (rf"(?<! top| bottom| the) {_YEAR}(?= )(?! (?:days|weeks|currencies) )", " #$1"),
 )
 
 
@@ -53,7 +53,11 @@ def tokens(line: Column | str) -> Column:
 
 
 def as_line(words: Column) -> Column:
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    """Join tokens, marking dates and folding the words around a currency or regime into its token."""
+    line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    for pattern, replacement in _REWRITES:
+        line = F.regexp_replace(line, pattern, replacement)
+    return line
 
 
 def marked(line: Column | str, mark: str) -> Column:
@@ -101,6 +105,4 @@ def mark_questions(questions: DataFrame, names: DataFrame) -> DataFrame:
         return F.when(covering.isNull(), word).when(covering["start"] == place, covering["token"])
 
     line = as_line(F.transform(tokens("text"), replaced))
-    for pattern, replacement in _REWRITES:
-        line = F.regexp_replace(line, pattern, replacement)
     return questions.join(mentions, "question_id", "left").select(*questions.columns, line.alias("line"))

@@ -13,7 +13,7 @@ from fxloom.runtime import materialize_with
 from fxloom.sources.folders import Folder
 
 _HASHED_FEATURES = 1 << 13
-_ITERATIONS = 25
+_ITERATIONS = 30
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ class WordClassifier:
             return cls(tuple(labels))
         numbered = examples.withColumn("label", (F.array_position(F.lit(labels), F.col("name")) - 1).cast("double"))
         learner = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=3e-4, standardization=False, maxIter=_ITERATIONS
+            family="multinomial", weightCol="count", regParam=1e-4, standardization=False, maxIter=_ITERATIONS
         )
         return cls(tuple(labels), learner.fit(_with_features(numbered)).setRawPredictionCol("").setPredictionCol(""))
 
