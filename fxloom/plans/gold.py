@@ -1,10 +1,11 @@
 """Gold: seven metric tables, each rebuilt from the fact table."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxloom import tables
@@ -13,12 +14,15 @@ from fxloom.functions.dates import days_before
 from fxloom.operators import metrics
 from fxloom.operators.changes import changes_since, daily_change, latest_date, only_currencies
 from fxloom.operators.facts import FACT_KEY
-from fxloom.runtime import EmptyInputError, Run, materialize_with, run_together
+from fxloom.operators.reports import rank_report
+from fxloom.runtime import EmptyInputError, Run, materialize, run_together
 from fxloom.sources.lake import Lake, TableSpec
 
 _FROM_RECENT_CHANGES = (tables.RECENT_SUMMARY, tables.CHANGE_RANK, tables.ALERTS)
 _ROLLING_VALUES = ("change_pct", "rolling_volatility", "rolling_mean_pct")
 
+log = logging.getLogger(__name__)
+
 
 def _compute(spec: TableSpec, changes: DataFrame, settings: Settings) -> DataFrame:
     match spec:
@@ -82,18 +86,26 @@ def refresh_gold(
     run_together(lake.spark, [partial(build, spec) for spec in specs if spec != tables.ROLLING])
 
 
+def list_ranks(lake: Lake) -> None:
+    """Write the whole stored ranking in rank order as it is displayed, and log where it is."""
+    listing, written = lake.table(tables.RANK_LISTING), Observation()
+    listing.replace(rank_report(lake.read(tables.CHANGE_RANK)).observe(written, F.count("*").alias("n")))
+    log.info("all %d ranks are listed in order in %s", written.get.get("n", 0), *listing.folders())
+
+
 def refresh_rolling(
     lake: Lake, facts: DataFrame, arrivals: DataFrame, run: Run, settings: Settings = Settings()
 ) -> DataFrame:
     """Bring the rolling table up to date with ``arrivals``, the rows most recently added to ``facts``.
 
-    A late rate alters the next change and the frames that hold either. Only those are recomputed and only
-    their years rewritten. Returns the rows that changed, with ``outcome`` ``inserted`` or ``updated``.
+    A late rate alters the next change and the frames that hold either. Only those are recomputed, and only their
+    years and buckets rewritten. Returns the rows that changed, with ``outcome`` ``inserted`` or ``updated``.
     """
     table = lake.table(tables.ROLLING)
     earliest = arrivals.groupBy("currency").agg(F.min("rate_date").alias("start"))
-    starts, first = materialize_with(earliest, F.min("start"))
-    stored = table.read_since(first or date.max).select(*FACT_KEY, F.struct(*_ROLLING_VALUES).alias("_stored"))
+    starts = materialize(earliest)
+    first, buckets = starts.agg(F.min("start"), F.collect_set(table.bucket())).first()
+    stored = table.read_since(first or date.max, buckets).select(*FACT_KEY, F.struct(*_ROLLING_VALUES).alias("_stored"))
     changed = (
         metrics.disturbed_frames(facts, starts, settings.frame_rows)
         .join(stored, FACT_KEY, "left")

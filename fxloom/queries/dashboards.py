@@ -7,8 +7,12 @@ from fxloom.operators import metrics, reports, series
 from fxloom.operators.changes import daily_change, only_currencies, recent_window
 from fxloom.operators.pricing import clean_requests, price_from_history, with_clean_codes
 from fxloom.operators.regimes import tag_regime
+from fxloom.plans.gold import list_ranks, refresh_gold
 from fxloom.queries import shared_sql as sql
+from fxloom.runtime import Run
 from fxloom.sources.inputs import table_scan, table_scans
+from fxloom.sources.lake import Lake
+from fxloom.tables import CHANGE_RANK, RANK_LISTING
 
 
 def _recent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +48,11 @@ FROM recent_summary
 
 
 def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking by mean change as a listing, in rank order, with the latest rate at four places."""
-    return reports.rank_report(metrics.change_rank(_recent_summary(spark, data_dir)))
+    """The stored listing of the ranking by mean change, in rank order, with the latest rate at four places."""
+    lake = Lake.scratch(spark)
+    refresh_gold(lake, table_scan(spark, data_dir, "daily_rates"), Run(), specs=[CHANGE_RANK])
+    list_ranks(lake)
+    return lake.read(RANK_LISTING).orderBy("change_rank", "currency")
 
 
 RANK_REPORT_SQL = f"""

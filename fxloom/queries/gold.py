@@ -1,24 +1,20 @@
 """Rebuilding the gold tables from the stored facts."""
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom import tables
 from fxloom.operators.changes import daily_change
 from fxloom.operators.metrics import rolling_stats
 from fxloom.operators.regimes import tag_regime
-from fxloom.operators.reports import alert_report, correlation_report, rank_report
+from fxloom.operators.reports import alert_report, correlation_report
 from fxloom.plans.full_run import table_sizes
-from fxloom.plans.gold import refresh_gold, refresh_rolling
+from fxloom.plans.gold import list_ranks, refresh_gold, refresh_rolling
 from fxloom.queries import shared_sql as sql
 from fxloom.runtime import Run
 from fxloom.sources.inputs import table_scan, table_scans
 from fxloom.sources.lake import Lake, TableSpec
 
-log = logging.getLogger(__name__)
-
 
 def _rebuild(spark: SparkSession, data_dir: str, spec: TableSpec, lake: Lake | None = None) -> DataFrame:
     lake = lake or Lake.scratch(spark)
@@ -43,10 +39,8 @@ WITH {sql.METRICS} SELECT currency, latest_rate, mean_pct, max_pct, min_pct, vol
 def gold_change_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies in order of their mean daily change over the last 30 days; rank 1 strengthened most."""
     lake = Lake.scratch(spark)
-    ranking, listing = _rebuild(spark, data_dir, tables.CHANGE_RANK, lake), lake.table(tables.RANK_LISTING)
-    written = Observation()
-    listing.replace(rank_report(ranking).observe(written, F.count("*").alias("n")))
-    log.info("all %d ranks are listed in order in %s", written.get.get("n", 0), *listing.folders())
+    ranking = _rebuild(spark, data_dir, tables.CHANGE_RANK, lake)
+    list_ranks(lake)
     return ranking.orderBy("change_rank", "currency")
 
 

@@ -147,10 +147,12 @@ class Table:
         """The table's rows, or those of some partitions. A table that does not exist has none."""
         return self._read(lambda value: partitions is None or value in partitions)
 
-    def read_since(self, first: date) -> DataFrame:
-        """The rows from a date on, without even listing the files of earlier periods."""
+    def read_since(self, first: date, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows from a date on, of all buckets or some, without even listing the files of earlier periods."""
         period = self.spec.partition_by
-        rows = self._read(lambda value: period_of(value) >= period.of(first))
+        rows = self._read(
+            lambda value: period_of(value) >= period.of(first) and (buckets is None or bucket_of(value) in buckets)
+        )
         return rows.where(F.col(period.column) >= date_literal(first))
 
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:

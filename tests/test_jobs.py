@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fxloom.queries import catalog
 from fxloom.runtime import EmptyInputError
@@ -19,6 +20,7 @@ STOP_WHEN_EMPTY = (
     "bronze_snapshot_ingest",
     "silver_dimension_create",
     "gold_",
+    "rank_report",
     "serving_",
     "full_run_",
     "knowledge_index_build",
@@ -26,11 +28,15 @@ STOP_WHEN_EMPTY = (
 STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scales(rows) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+
+
 def run_selected_jobs(spark, request, data_dir: str) -> dict[str, Future]:
     def run(name: str) -> pa.Table:
         result = JOBS[name](spark, data_dir)
-        plan = plan_of(result)
-        assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+        assert_scales(result)
         return result.toArrow()
 
     selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
@@ -40,7 +46,16 @@ def run_selected_jobs(spark, request, data_dir: str) -> dict[str, Future]:
 
 @pytest.fixture(scope="module")
 def on_given_tables(spark, request):
-    return run_selected_jobs(spark, request, given_tables("sf0.01"))
+    """Here the plan of everything that a job writes is checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **options):
+        assert_scales(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        return run_selected_jobs(spark, request, given_tables("sf0.01"))
 
 
 @pytest.fixture(scope="module")
