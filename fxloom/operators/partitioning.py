@@ -105,7 +105,7 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A few keys become a filter that reaches the scan, and none spare the scan altogether.
     """
     (key,) = keys.columns
-    listed = keys.dropna().limit(MAX_LISTED_KEYS + 1).agg(F.collect_list(key)).first()[0]
+    listed = [value for (value,) in keys.dropna().take(MAX_LISTED_KEYS + 1)]
     if len(listed) > MAX_LISTED_KEYS:
         return lookup_join(rows, materialize(keys), [key])
     # One expression in SQL costs one call to the JVM, where ``isin`` costs several per value.

@@ -1,4 +1,7 @@
-"""Positions and ranks over any number of rows, without a window that pulls them into one task."""
+"""Positions and ranks over any number of rows, without a window that pulls them into one task.
+
+Only rows that pass the size check for a broadcast take a plain window, which saves several small jobs.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.partitioning import fits_broadcast, lookup_join
 from fxloom.runtime import checkpoint
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
@@ -19,6 +22,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     The sort is an ordinary range shuffle. Its result is checkpointed, so a lost executor cannot move the
     partition borders, and only one count per partition is collected.
     """
+    if fits_broadcast(rows):
+        return with_position_within(rows, (), order, name)
     ordered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = f"cast(shiftright({name}, {_ROW_BITS}) as int)"
     sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
@@ -36,6 +41,8 @@ def with_position_within(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1, spreading a large group, or a run of copies, over many tasks."""
+    if fits_broadcast(rows):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
     distinguishable = rows.withColumn("_origin", F.spark_partition_id())
     placed = with_position(distinguishable, [*within, *order, "_origin"], "_position")
     started = _with_first_position(placed, within, "_start", placed)
@@ -50,6 +57,9 @@ def with_rank(
     Sorting by the unique ``key`` as well lets a long run of ties span several tasks.
     """
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+    if fits_broadcast(rows):
+        rank = F.rank().over(Window.partitionBy(*within).orderBy(order)).cast("bigint")
+        return rows.withColumn(name, F.when(F.isnotnull(value), rank))
     placed = with_position(rows, [*within, order, key], "_position")
     ranked = _with_first_position(placed, [value, *within], name, placed)
     if within:

@@ -53,6 +53,8 @@ def _recent_start(facts: DataFrame, settings: Settings) -> date:
 
 def gold_rows(spec: TableSpec, facts: DataFrame, start: date | None, settings: Settings = Settings()) -> DataFrame:
     """The unstamped rows of one gold table straight from the facts, ``start`` being the first recent date."""
+    if spec == tables.ALERTS:
+        facts = only_currencies(facts, [settings.anchor])
     changes = changes_since(facts, start) if spec in _FROM_RECENT_CHANGES else daily_change(facts)
     return _compute(spec, changes, settings)
 

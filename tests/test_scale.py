@@ -18,7 +18,7 @@ from fxloom.operators.ranking import with_position, with_position_within, with_r
 from fxloom.queries import catalog
 from fxloom.runtime import CHECKPOINT_DIR_SETTING, run_together, shared_folder
 from fxloom.sources.inputs import table_scan, table_scans
-from tests.support import frame, given_tables, plan_of, rows_of, session_settings
+from tests.support import RATES, frame, given_tables, plan_of, rows_of, series, session_settings
 
 MANY_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -45,6 +45,15 @@ def test_changes_frames_and_the_write_layout_share_one_shuffle(rates):
     assert shuffles(rolling_stats(daily_change(rates)).repartition("currency")) == 1
 
 
+def test_recent_changes_search_the_older_history_only_for_currencies_without_a_predecessor(spark, tmp_path):
+    rows = series("DAILY", range(1, 400)) + series("PAUSED", [1, *[None] * 390, 2])
+    frame(spark, rows, RATES).write.parquet(str(tmp_path / "rates"))
+    rates = spark.read.parquet(str(tmp_path / "rates"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(currency,PAUSED)" in plan_of(recent_window(rates))
+        assert plan_of(recent_window(rates.where("currency = 'DAILY'"))).count("FileScan") == 1
+
+
 def test_filters_reach_the_scan(spark, rates):
     data_dir = given_tables("sf0.001")
     history = backfill_window(valid_rates(*table_scans(spark, data_dir, "rate_feed", "currency_map")))
@@ -88,7 +97,7 @@ def test_distributed_positions_and_ranks_equal_window_functions(spark):
     rows = frame(spark, values, "id int, team string, score double")
     copies = rows.drop("id")
     teams = Window.partitionBy("team")
-    with session_settings(spark, MANY_TASKS):
+    with session_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "1000"}):
         cases = [
             (with_position(rows, ["score", "id"]), rows, F.row_number().over(Window.orderBy("score", "id"))),
             (with_rank(rows, "score", "n", key="id"), rows, F.rank().over(Window.orderBy("score"))),
