@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.llm.lookups import Narrow
-from fxloom.operators.partitioning import lookup_join
 from fxloom.runtime import materialize_with
 
 LINKS_PER_TASK = 1_000_000
@@ -28,7 +27,7 @@ def connected_components(links: DataFrame, n_links: int) -> Narrow:
     stars = Narrow.store(shares.mapInArrow(_reduce_to_stars, _STARS))
     while tasks > 1:
         centres = Narrow.store(stars.rows.groupBy("id").agg(F.min("component")).toDF("component", "centre"))
-        moved, n_moved = materialize_with(lookup_join(stars.rows, centres.rows, ["component"], "left"), F.count("centre"))
+        moved, n_moved = materialize_with(centres.attach(stars.rows, "component", "left"), F.count("centre"))
         if not n_moved and centres.n_rows == stars.n_rows:
             break
         shares = moved.select("id", F.coalesce("centre", "component").alias("component")).repartition(tasks, "id")
@@ -36,16 +35,22 @@ def connected_components(links: DataFrame, n_links: int) -> Narrow:
     return stars
 
 
-def _reduce_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack((batch["id"], batch["component"])) for batch in batches]
-    if not links:
-        return
-    ids, ends = np.unique(np.hstack(links), return_inverse=True)
-    ends, centres = ends.reshape(2, -1), np.arange(len(ids))
+def smallest_linked(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and the two rows of their links' ends, the smallest node that each one reaches."""
+    centres = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(centres, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(centres, centres[centres]):
             centres = centres[centres]
         ends = centres[ends]
         ends = ends[:, ends[0] != ends[1]]
+    return centres
+
+
+def _reduce_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = [np.stack((batch["id"], batch["component"])) for batch in batches]
+    if not links:
+        return
+    ids, ends = np.unique(np.hstack(links), return_inverse=True)
+    centres = smallest_linked(ends.reshape(2, -1), len(ids))
     yield pa.record_batch({"id": ids, "component": ids[centres]}).filter(ids != ids[centres])

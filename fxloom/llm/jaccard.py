@@ -5,11 +5,12 @@
    stored. Those with too many shingles that no other one has drop out as well.
 3. Each set passes over as many of its most frequent signatures as it can afford. For each other shared signature
    it becomes a *follower* of one holder, the *leader*, and is compared with that alone.
-4. Two followers of a leader are compared only if no chain of links joins them yet and their overlaps with the
-   leader leave room for a link.
+4. Followers that this leaves outside their leader's main component are compared with the other followers, unless
+   their counts rule out a link (see ``outsiders``). They meet twice as many in each round, and leave once joined.
 
-No step can lose a link, and a family of near copies costs in proportion to its size, not to its square. Shingles
-are compared by their 64-bit hashes.
+No step can lose a link, and a family of near copies costs in proportion to its size, not to its square. Only texts
+that stay just short of the threshold to a large family must be held against all of it. Shingles are compared by
+their 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -19,12 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.llm.arrays import Ragged, apply_in_slices, readable, struct_of
 from fxloom.llm.components import connected_components
 from fxloom.llm.lookups import Narrow, without_ids
+from fxloom.llm.outsiders import hopeful_outsiders, is_link, links_in_tiles, tile_grid, with_component
 from fxloom.llm.partenum import PartEnum
 from fxloom.llm.shared_tokens import count_shared
 from fxloom.llm.shingles import SHINGLE_WORDS, shingle_sets
@@ -33,6 +35,10 @@ from fxloom.runtime import materialize, materialize_with
 
 SIMILARITY = 0.8
 
+# In salting, a row with a set weighs as much as this many ordinary rows.
+_ROWS_PER_SET = 100
+_BANDS = "array<struct<needed: bigint, signatures: array<bigint>>>"
+
 
 class Joined(NamedTuple):
     """The result of a join.
@@ -79,10 +85,6 @@ class _Signer:
         return pa.ListArray.from_arrays(np.searchsorted(signed.sets, np.arange(len(lists) + 1)), bands)
 
 
-def _as_side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in shared})
-
-
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``."""
 
@@ -100,23 +102,24 @@ class JaccardJoin:
         """
         texts = docs.select(F.col(id_column).cast("bigint").alias("id"), readable(text_column).alias("value"))
         profile = apply_in_slices(self._signer.profile, "value", "struct<size: bigint, digest: binary, needed: bigint>")
-        profiles, n_shingles = materialize_with(texts.select("id", profile.alias("p")).select("id", "p.*"), F.sum("size"))
+        profiles = texts.select("id", profile.alias("profile")).select("id", "profile.*")
+        profiles, n_shingles = materialize_with(profiles, F.sum("size"))
         profiles = materialize(self._with_originals(profiles))
 
-        sets, sizes = self._sets_worth_comparing(texts.dropna(), profiles, n_shingles or 0)
-        followers = self._with_overlap(self._followers(sets, sizes), sets)
-        links, n_pairs = self._links(followers.rows), followers.n_rows
-        components = connected_components(links.select("id_a", "id_b"), n_pairs)
-        open_pairs = self._open_pairs(followers.rows, sizes, components.rows.limit(0) if every_link else components.lookup)
-        if open_pairs.n_rows:
-            links = links.unionByName(self._links(self._with_overlap(open_pairs, sets).rows))
-            components = connected_components(links.select("id_a", "id_b"), n_pairs + open_pairs.n_rows)
-
-        placed = lookup_join(profiles, components.rows.withColumnRenamed("id", "original_id"), ["original_id"], "left")
-        component = F.coalesce("component", "original_id").alias("component_id")
-        return Joined(placed.select("id", F.col("size").alias("n_shingles"), "original_id", component), links.distinct())
+        sets, sizes = self._sets_worth_comparing(texts.dropna(subset="id"), profiles, n_shingles or 0)
+        followers, n_pairs = materialize_with(self._compared(self._followers(sets, sizes), sets), F.count("*"))
+        links = followers.where(is_link(*map(F.col, ("overlap", "size", "leader_size")), self.threshold)).select(
+            F.least("leader", "id").alias("id_a"),
+            F.greatest("leader", "id").alias("id_b"),
+            F.expr("overlap / (size + leader_size - overlap) as similarity"),
+        )
+        links, components = self._completed(links, n_pairs or 0, followers, every_link)
+        placed = with_component(profiles, components, "original_id", "component_id")
+        return Joined(placed.selectExpr("id", "size as n_shingles", "original_id", "component_id"), links.distinct())
 
-    def keep_one_per_component(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def keep_one_per_component(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """The document with the smallest id of each component, once, with its own columns. Rows without an id go."""
         members = self.run(docs, id_column, text_column).documents.dropna().groupBy("id", "component_id").count()
         surplus = materialize(members.where("id != component_id or count > 1"))
@@ -126,10 +129,6 @@ class JaccardJoin:
             return kept
         return kept.unionByName(docs.join(repeated.lookup, id_column, "left_semi").dropDuplicates([id_column]))
 
-    def _is_link(self, overlap: Column) -> Column:
-        union = F.col("size_a") + F.col("size_b") - overlap
-        return overlap * self.threshold.denominator >= union * self.threshold.numerator
-
     @staticmethod
     def _with_originals(profiles: DataFrame) -> DataFrame:
         groups = profiles.dropna().groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("count"))
@@ -139,7 +138,8 @@ class JaccardJoin:
 
     def _sets_worth_comparing(self, texts: DataFrame, profiles: DataFrame, n_shingles: int) -> tuple[DataFrame, Narrow]:
         """Stored sets, and of those that may have a link the ``size`` and how many shingles are ``common``."""
-        sharing = profiles.where("id = original_id").join(count_shared(texts, self._signer.signatures, n_shingles), "id")
+        originals = profiles.where("id = original_id")
+        sharing = originals.join(count_shared(texts, self._signer.signatures, n_shingles), "id")
         suspects = Narrow.store(sharing.where("shared >= needed").select("id", "size").distinct())
         shingles = apply_in_slices(self._signer.sets, "value", "array<bigint>")
         chosen = texts.join(suspects.lookup, "id", "left_semi").dropDuplicates(["id"])
@@ -149,55 +149,55 @@ class JaccardJoin:
         return sets, Narrow.store(sizes.where(enough).withColumnRenamed("shared", "common"))
 
     def _followers(self, sets: DataFrame, sizes: Narrow) -> Narrow:
-        """Pairs of a leader (``id_a``) and a follower (``id_b``). The holder with the fewest own shingles leads."""
-        bands = apply_in_slices(self._signer.signatures_by_band, "value", "array<struct<needed: bigint, signatures: array<bigint>>>")
+        """Pairs of a ``leader`` and a follower's ``id``. The holder with the fewest shingles of its ``own`` leads."""
+        bands = apply_in_slices(self._signer.signatures_by_band, "value", _BANDS)
         own = (F.col("size") - F.col("common")).alias("own")
         banded = sets.join(sizes.lookup, "id").select("id", own, F.posexplode_outer(bands).alias("band", "signed"))
         signed = banded.select("id", "own", "band", "signed.needed", F.explode("signed.signatures").alias("signature"))
-        holders = signed.groupBy("signature").agg(F.count("*").alias("count"), F.min(F.struct("own", "id")).alias("best"))
-        shared = materialize(holders.where("count > 1").select("signature", "count", F.col("best.id").alias("leader")))
+        leader = F.min(F.struct("own", "id"))["id"].alias("leader")
+        shared = materialize(signed.groupBy("signature").agg(F.count("*").alias("count"), leader).where("count > 1"))
         most_frequent_first = Window.partitionBy("id", "band").orderBy(F.desc("count"), "signature")
         ranked = lookup_join(signed, shared, ["signature"], counts=shared).withColumn(
             "place", F.row_number().over(most_frequent_first)
         )
-        pairs = ranked.where("place >= needed and id != leader").select("leader", "id").distinct()
-        return Narrow.store(pairs.toDF("id_a", "id_b"))
+        return Narrow.store(ranked.where("place >= needed and id != leader").select("leader", "id", "own").distinct())
 
     @staticmethod
-    def _with_overlap(pairs: Narrow, sets: DataFrame) -> Narrow:
-        seconds = _as_side(sets, "b").join(pairs.lookup, "id_b", "left_semi")
-        both = _as_side(sets, "a").join(pairs.lookup, "id_a").join(seconds, "id_b")
-        counted = {"size_a": "value_a", "size_b": "value_b", "overlap": F.array_intersect("value_a", "value_b")}
-        sizes = (F.size(shingles).cast("bigint").alias(name) for name, shingles in counted.items())
-        return Narrow.store(both.select("id_a", "id_b", *sizes))
-
-    def _links(self, pairs: DataFrame) -> DataFrame:
-        return pairs.where(self._is_link(F.col("overlap"))).select(
-            F.least("id_a", "id_b").alias("id_a"),
-            F.greatest("id_a", "id_b").alias("id_b"),
-            F.expr("overlap / (size_a + size_b - overlap)").alias("similarity"),
-        )
-
-    def _open_pairs(self, followers: DataFrame, sizes: Narrow, components: DataFrame) -> Narrow:
-        """Pairs of one leader's followers that lie in different components and might be similar.
-
-        Such a pair has an *outsider*, which is not in the component that most of the followers are in. Whether
-        there is room for a link depends on three counts only, so it is decided once for all followers alike in them.
-        """
-        counts = ["size", "common", "overlap"]
-        followers = followers.select(F.col("id_a").alias("leader"), F.col("id_b").alias("id"), "overlap")
-        placed = followers.join(sizes.lookup, "id").join(components, "id", "left")
-        members = materialize(placed.withColumn("component", F.coalesce("component", "id")))
-        camps = members.groupBy("leader", "component").count().groupBy("leader")
-        largest = camps.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("camps"))
-        divided = Narrow.store(lookup_join(members, largest.where("camps > 1").drop("camps"), ["leader"]))
-        if not divided.n_rows:
-            return Narrow(divided.rows.select("id", "leader").toDF("id_a", "id_b"), 0)
-
-        outsiders = _as_side(divided.rows.where("component != main").drop("main"), "a", "leader")
-        others = _as_side(divided.rows.drop("main"), "b", "leader")
-        alike = ["leader", *(f"{name}_b" for name in counts)]
-        most_overlap = F.expr("least(overlap_a, overlap_b) + least(common_a - overlap_a, common_b - overlap_b)")
-        wanted = lookup_join(outsiders, others.select(alike).distinct(), ["leader"], condition=self._is_link(most_overlap))
-        pairs = others.join(materialize(wanted), alike).where("component_a != component_b")
-        return Narrow.store(pairs.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b")).toDF("id_a", "id_b").distinct())
+    def _compared(pairs: Narrow, sets: DataFrame) -> DataFrame:
+        """The pairs as the follower rows that ``outsiders`` describes, with the ``leader_size``."""
+        leaders = materialize(sets.toDF("leader", "leader_set").join(pairs.lookup, "leader", "left_semi"))
+        work = pairs.rows.groupBy("leader").agg((F.count("*") * _ROWS_PER_SET).alias("count"))
+        both = lookup_join(sets.join(pairs.lookup, "id"), leaders, ["leader"], counts=work)
+        sizes = [
+            "bigint(size(value)) as size",
+            "bigint(size(leader_set)) as leader_size",
+            "size(value) - own as common",
+        ]
+        difference = F.concat(F.array_except("value", "leader_set"), F.array_except("leader_set", "value"))
+        compared = both.select("leader", "id", *map(F.expr, sizes), difference.alias("difference"))
+        return compared.withColumn("overlap", F.expr("(size + leader_size - size(difference)) div 2"))
+
+    def _completed(
+        self, links: DataFrame, n_links: int, followers: DataFrame, every_link: bool
+    ) -> tuple[DataFrame, Narrow]:
+        """Add the links among followers to those with their leaders, and return them with their components."""
+        components = connected_components(links.select("id_a", "id_b"), n_links)
+        if every_link:
+            followers = followers.withColumn("component", F.col("id"))
+        else:
+            followers = materialize(with_component(followers, components, "id", "component"))
+        outsiders, tiles = hopeful_outsiders(followers, self.threshold), range(1)
+        while True:
+            outsiders = materialize(outsiders)
+            grid, n_tiles = tile_grid(outsiders, followers)
+            if tiles.start < n_tiles:
+                found = Narrow.store(links_in_tiles(outsiders, followers, grid, tiles, self.threshold, every_link))
+                if found.n_rows:
+                    links, n_links = links.union(found.rows), n_links + found.n_rows
+                    components = connected_components(links.select("id_a", "id_b"), n_links)
+            if tiles.stop >= n_tiles:
+                return links, components
+            tiles = range(tiles.stop, 2 * tiles.stop + 1)
+            if not every_link:
+                moved = with_component(with_component(outsiders, components, "id", "own"), components, "main", "main")
+                outsiders = moved.where("own != main").drop("own")
