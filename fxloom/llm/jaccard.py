@@ -6,7 +6,7 @@
 3. Each set passes over as many of its most frequent signatures as it can afford. For each other shared signature
    it becomes a *follower* of one holder, the *leader*, and is compared with that alone.
 4. Followers that this leaves outside their leader's main component are compared with the other followers, unless
-   their counts rule out a link (see ``outsiders``). They meet twice as many in each round, and leave once joined.
+   their counts rule out a link (see ``outsiders``). They meet twice as many in each pass, and leave once joined.
 
 No step can lose a link, and a family of near copies costs in proportion to its size, not to its square. Only texts
 that stay just short of the threshold to a large family must be held against all of it. Shingles are compared by

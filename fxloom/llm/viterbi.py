@@ -155,7 +155,7 @@ class _Seams:
     def bar_steps(self, previous: np.ndarray, pieces: np.ndarray) -> None:
         """Overwrite with ``NO_PIECE`` each piece that may not follow its previous one.
 
-        Few pairs make up most of a text, so a table of fixed size remembers the latest verdict per slot.
+        Few pairs make up most of a text, so a table of fixed size remembers the latest answer per slot.
         """
         if self._memo is None:
             self._memo = np.zeros(1 << _TABLE_BITS, np.uint64)
@@ -163,12 +163,12 @@ class _Seams:
         left, right = previous[offered], pieces[offered]
         pairs = ((left + np.int64(2)) << 32 | right << 1).view(np.uint64)
         slots = _slots(pairs)
-        verdicts = self._memo[slots] ^ pairs
-        new = np.flatnonzero(verdicts > 1)
+        answers = self._memo[slots] ^ pairs
+        new = np.flatnonzero(answers > 1)
         if len(new):
-            verdicts[new] = self._stay_apart(left[new], right[new])
-            self._memo[slots[new]] = pairs[new] | verdicts[new]
-        pieces[offered[verdicts == 0]] = NO_PIECE
+            answers[new] = self._stay_apart(left[new], right[new])
+            self._memo[slots[new]] = pairs[new] | answers[new]
+        pieces[offered[answers == 0]] = NO_PIECE
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay both pieces' merges by priority, and see whether a merge across the seam ever comes first."""

@@ -107,8 +107,8 @@ class WarcLayout:
             "Page-ID": page_id,
         }
         if original is not None:
-            reference = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(original, digest)}
-            yield warc_format.record({"WARC-Type": "revisit", **first, **reference}, block)
+            pointer = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(original, digest)}
+            yield warc_format.record({"WARC-Type": "revisit", **first, **pointer}, block)
             return
         block += warc_format.chunked(payload, self.chunk_bytes)
         head, *rest = (block[start : start + self.segment_bytes] for start in range(0, len(block), self.segment_bytes))
@@ -129,7 +129,8 @@ def write_warc(pages: DataFrame, path: str, layout: WarcLayout | None = None) ->
     """Write ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new folder.
 
     Every row gets a record, repeated ones too. Null html is empty, a null URL is ``about:blank``, and what a
-    URL may not hold is percent-encoded. A page without an id is always stored in full.
+    URL may not hold is percent-encoded. A page without an id is always stored in full. Repeated rows share their
+    record id, so a segmented one is read back once.
     """
     layout = layout or WarcLayout()
     records = _with_originals(pages, layout.min_revisit_bytes).mapInArrow(layout.compress, "member binary")
