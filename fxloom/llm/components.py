@@ -20,19 +20,22 @@ def connected_components(links: DataFrame, n_links: int) -> Narrow:
 
     ``links`` has two columns of ids and at most ``n_links`` rows. Each task reduces its share of the links to
     stars. Then ids take over their centre's own centre and are dealt out anew, until nothing changes. These are
-    the small-star and large-star steps of Kiveris et al. (2014), which need a logarithmic number of rounds.
+    the small-star and large-star steps of Kiveris et al. (2014), which shorten long paths geometrically.
     """
     tasks = max(1, -(-n_links // LINKS_PER_TASK))
-    shares = links.toDF("id", "component").repartition(tasks, "id", "component")
-    stars = Narrow.store(shares.mapInArrow(_reduce_to_stars, _STARS))
-    while tasks > 1:
+    shares = links.toDF("id", "component").repartition(tasks)
+    while True:
+        reduced = shares.mapInArrow(_reduce_to_stars, _STARS).withColumn("task", F.spark_partition_id())
+        stored, summary = materialize_with(reduced, F.array(F.count("*"), F.max("task") - F.min("task")))
+        n_rows, spans_tasks = summary or (0, False)
+        stars = Narrow(stored.drop("task"), n_rows)
+        if not spans_tasks:
+            return stars
         centres = Narrow.store(stars.rows.groupBy("id").agg(F.min("component")).toDF("component", "centre"))
         moved, n_moved = materialize_with(centres.attach(stars.rows, "component", "left"), F.count("centre"))
         if not n_moved and centres.n_rows == stars.n_rows:
-            break
+            return stars
         shares = moved.select("id", F.coalesce("centre", "component").alias("component")).repartition(tasks, "id")
-        stars = Narrow.store(shares.mapInArrow(_reduce_to_stars, _STARS))
-    return stars
 
 
 def smallest_linked(ends: np.ndarray, n_nodes: int) -> np.ndarray:

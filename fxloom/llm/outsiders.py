@@ -21,12 +21,12 @@ from fxloom.llm.lookups import Narrow
 from fxloom.operators.partitioning import lookup_join
 from fxloom.runtime import materialize, materialize_with
 
-# The size of a tile in elements, where every row also counts as ``_ROW_WEIGHT``: up to 512 by 4,096 rows.
-OUTSIDER_TILE = 1 << 16
+# The size of a tile in elements, where every row also counts as ``_ROW_WEIGHT``: about 128 by 4,096 rows at most.
+OUTSIDER_TILE = 1 << 14
 FOLLOWER_TILE = 1 << 19
 
 _ROW_WEIGHT = 128
-_ELEMENTS_AT_ONCE = 1024
+_ELEMENTS_AT_ONCE = 512
 _COUNTS = ("size", "common", "overlap")
 
 
@@ -88,9 +88,10 @@ def links_in_tiles(
     right = right.where(F.col("follower_tile").between(tiles.start, tiles.stop - 1))
     right = copied(right, "outsider_tile", 0, F.col("outsider_tiles"))
     key = ("leader", "outsider_tile", "follower_tile")
-    left, right = (side.select(*key, "id", "size", "component", "difference").groupBy(*key) for side in (left, right))
+    columns = (*key, "id", "size", "component", "difference")
+    both = left.selectExpr(*columns, "true as is_left").union(right.selectExpr(*columns, "false"))
     schema = "id_a bigint, id_b bigint, similarity double"
-    return left.cogroup(right).applyInArrow(lambda a, b: _compare(a, b, threshold, every_link), schema)
+    return both.groupBy(*key).applyInArrow(lambda tile: _compare(tile, threshold, every_link), schema)
 
 
 def _distances(left: Ragged, right: Ragged) -> np.ndarray:
@@ -121,7 +122,9 @@ def _spanning(linked: np.ndarray, left_components: np.ndarray, right_components:
     return kept
 
 
-def _compare(left: pa.Table, right: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:
+def _compare(tile: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:
+    is_left = tile["is_left"].to_numpy()
+    left, right = tile.filter(is_left), tile.filter(~is_left)
     ids, sizes, components = ([side[name].to_numpy() for side in (left, right)] for name in ("id", "size", "component"))
     distances = _distances(*(Ragged.from_arrow(side["difference"].combine_chunks()) for side in (left, right)))
     overlaps = (sizes[0][:, None] + sizes[1] - distances) // 2
