@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # The odd multipliers of the SplitMix64 generator.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -157,12 +157,18 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def slices(column: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about ``SLICE_BYTES`` of text or list elements. No row is ever split."""
+    """Runs of rows that hold about ``SLICE_BYTES`` of text or list elements. No row is ever split.
+
+    After the last run, freed memory goes back to the system. Python workers outlive their tasks, and would
+    otherwise sit on their peak while the executor needs the room for other stages.
+    """
     is_list = pa.types.is_list(column.type)
     lengths = (column.value_lengths() if is_list else pc.binary_length(column)).fill_null(0).to_numpy()
     sizes = lengths.astype(np.int64) * (column.type.value_type.byte_width if is_list else 1)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(column)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(column)]))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def apply_in_slices(kernel: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
