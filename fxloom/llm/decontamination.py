@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.functions.arrays import empty_array, let
-from fxloom.llm.expressions import lower_ascii, span
+from fxloom.llm.expressions import lower_ascii, sliding, span
 from fxloom.llm.lookups import Narrow, without_ids
 from fxloom.operators.partitioning import lookup_join
 from fxloom.runtime import materialize, materialize_with
@@ -36,20 +36,20 @@ def winnow(words: Column, run: int) -> Column:
     """The ``place``, from 1, and ``hash`` of fingerprints such that every ``run`` consecutive words hold one."""
     gram = run // 2 + 1
 
-    def rank(place: Column) -> Column:
-        # The place in the low bits breaks ties to the left, which does not depend on where the run lies.
-        return F.shiftleft(F.hash(F.slice(words, place, gram)).cast("bigint"), _PLACE_BITS) + place
+    def rank(gram_hash: Column, index: Column) -> Column:
+        # The index in the low bits breaks ties to the left, which does not depend on where the run lies.
+        return F.shiftleft(gram_hash, _PLACE_BITS).bitwiseOR(index)
 
-    def minima(ranks: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - run + 1)
-        return F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, run - gram + 1))))
+    def chosen(hashes: Column) -> Column:
+        def fingerprint(smallest: Column) -> Column:
+            index = smallest.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+            return F.struct((index + 1).alias("place"), hashes[index].alias("hash"))
 
-    def fingerprint(smallest: Column) -> Column:
-        place = smallest.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
-        return F.struct(place.alias("place"), F.xxhash64(F.slice(words, place, gram)).alias("hash"))
+        minima = sliding(F.transform(hashes, rank), run - gram + 1, F.least)
+        return F.transform(F.array_distinct(minima), fingerprint)
 
-    chosen = let(F.transform(F.sequence(F.lit(1), F.size(words) - gram + 1), rank), minima)
-    return F.when(F.size(words) >= run, F.transform(chosen, fingerprint))
+    gram_hashes = sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
+    return F.when(F.size(words) >= run, let(gram_hashes, chosen))
 
 
 def _fingerprints(texts: DataFrame, runs: Sequence[int], own_run: Column | None = None) -> DataFrame:
@@ -160,9 +160,8 @@ class Decontaminator:
         }
         matches = anchors.withColumns(reach).where("last - first + 1 >= needed")
         gathered = matches.groupBy("id").agg(
-            F.collect_set(
-                F.struct("first", "last")
-            ).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+            F.collect_set(F.struct("first", "last")).alias("runs"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         places = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
         return gathered.select("id", "item_ids", F.sort_array(F.array_distinct(places)).alias("places"))

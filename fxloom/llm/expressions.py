@@ -36,6 +36,26 @@ def running_total(values: Column) -> Column:
     return running(values, lambda earlier, value: earlier + value)
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for each run of ``width`` elements, in an array that has at least that many.
+
+    Each pass combines two shorter runs, which may overlap, so an element costs log(width) steps and not ``width``.
+    """
+
+    def widened(runs: Column, step: int) -> Column:
+        def pairwise(own: Column) -> Column:
+            count = F.size(own) - step
+            return F.zip_with(F.slice(own, 1, count), F.slice(own, 1 + step, count), lambda a, b: combine(a, b))
+
+        return let(runs, pairwise)
+
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = widened(values, step), reach + step
+    return values
+
+
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
