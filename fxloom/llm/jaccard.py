@@ -165,9 +165,10 @@ class JaccardJoin:
     @staticmethod
     def _compared(pairs: Narrow, sets: DataFrame) -> DataFrame:
         """The pairs as the follower rows that ``outsiders`` describes, with the ``leader_size``."""
-        leaders = materialize(sets.toDF("leader", "leader_set").join(pairs.lookup, "leader", "left_semi"))
-        work = pairs.rows.groupBy("leader").agg((F.count("*") * _ROWS_PER_SET).alias("count"))
-        both = lookup_join(sets.join(pairs.lookup, "id"), leaders, ["leader"], counts=work)
+        # Sets are looked up once per leader. Joined to the pairs, a large family would be shuffled to one task.
+        work = Narrow.store(pairs.rows.groupBy("leader").agg((F.count("*") * _ROWS_PER_SET).alias("count")))
+        leaders = materialize(sets.toDF("leader", "leader_set").join(work.lookup, "leader", "left_semi"))
+        both = lookup_join(sets.join(pairs.lookup, "id"), leaders, ["leader"], counts=work.rows)
         sizes = [
             "bigint(size(value)) as size",
             "bigint(size(leader_set)) as leader_size",
