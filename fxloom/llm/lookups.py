@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.operators.partitioning import lookup_join
@@ -12,26 +12,33 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 class Narrow(NamedTuple):
-    """A table of a few fixed-width columns that was written to the shared folder and counted on the way."""
+    """A table of a few fixed-width columns that was written to the shared folder and counted on the way.
+
+    A wider row is given a ``weight``, and then counts as that many rows.
+    """
 
     rows: DataFrame
     n_rows: int
 
     @classmethod
-    def store(cls, rows: DataFrame) -> "Narrow":
-        stored, count = materialize_with(rows, F.count("*"))
+    def store(cls, rows: DataFrame, weight: Column | None = None) -> "Narrow":
+        stored, count = materialize_with(rows, F.count("*") if weight is None else F.sum(weight))
         return cls(stored, count or 0)
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_rows <= MAX_BROADCAST_ROWS
+
     @property
     def lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast up to ``MAX_BROADCAST_ROWS``, shuffled beyond."""
-        return F.broadcast(self.rows) if self.n_rows <= MAX_BROADCAST_ROWS else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def attach(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
         """Join to rows in which one ``key`` may be very frequent. Beyond a broadcast, hot keys are salted."""
-        if self.n_rows <= MAX_BROADCAST_ROWS:
+        if self.is_small:
             return rows.join(self.lookup, key, how)
-        return lookup_join(rows, self.rows, [key], how)
+        return lookup_join(rows, self.rows, [key], how, counts=counts)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from fxloom.functions.arrays import empty_array, let
 from fxloom.functions.text import digest
 from fxloom.llm.expressions import running, running_total, span, substrings
-from fxloom.operators.partitioning import fits_broadcast, lookup_join
+from fxloom.llm.lookups import Narrow
 from fxloom.runtime import materialize, materialize_with
 from fxloom.sources.lake import Lake, TableSpec
 
 MASK = "[REDACTED]"
 
+# In a lookup, a digest takes the room of this many narrow rows. Each rule or finding beside it takes that of one.
+_BLOB_WEIGHT = 3
 _FOUND = "struct<rule: string, start: int, end: int>"
 LEDGER = TableSpec("secrets", "ledger", f"blob binary, rules array<string>, found array<{_FOUND}>")
 
@@ -115,14 +117,19 @@ class SecretScanner:
             "*", blob_of("text").alias("blob"), F.xxhash64("keys").alias("holder")
         )
         addressed = materialize(rows.drop("text"))
-        blobs = materialize(addressed.groupBy("blob").agg(F.min("holder").alias("holder"), F.count("*").alias("count")))
+        groups = addressed.groupBy("blob").agg(F.min("holder").alias("holder"), F.count("*").alias("count"))
         seen = self.ledger.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         unseen = F.coalesce(F.array_except(self._versions, "seen"), self._versions).alias("rules")
-        pending = blobs.join(seen, "blob", "left").select("blob", "holder", unseen).where("size(rules) > 0")
-        pending, n_pending = materialize_with(pending, F.count("*"))
-        if n_pending:
-            # Joining on one holder of the blob spreads its copies over all tasks and scans just that one.
-            due = rows.join(F.broadcast(pending) if fits_broadcast(pending) else pending, ["blob", "holder"])
+        blobs = groups.join(seen, "blob", "left").select("blob", "holder", "count", unseen)
+        is_pending = F.size("rules") > 0
+        is_familiar = (F.col("count") > 1) | (F.size("rules") < len(self.rules))
+        blobs, counts = materialize_with(blobs, F.array(F.count_if(is_pending), F.count_if(is_familiar)))
+        pending, familiar = (
+            Narrow(blobs.where(kind).drop("count"), count * (_BLOB_WEIGHT + len(self.rules)))
+            for kind, count in zip((is_pending, is_familiar), counts or (0, 0))
+        )
+        if pending.n_rows:
+            due = self._due(rows, pending, familiar)
             applied = (
                 F.when(F.array_contains("rules", rule.version), rule.apply(F.col("text"))) for rule in self.rules
             )
@@ -130,6 +137,19 @@ class SecretScanner:
             self.ledger.append(scanned.dropDuplicates(["blob"]))
         return addressed, blobs
 
+    def _due(self, rows: DataFrame, pending: Narrow, familiar: Narrow) -> DataFrame:
+        """The holder of each pending blob, with the ``rules`` that it has yet to be scanned with.
+
+        A routine scan has few ``pending`` blobs. A first scan has few ``familiar`` ones, which have copies or are in
+        the ledger, and owes all others every rule. No text is shuffled as long as either list is small.
+        """
+        if familiar.is_small and familiar.n_rows < pending.n_rows:
+            marked = rows.withColumnRenamed("holder", "own").join(familiar.lookup, "blob", "left")
+            due = marked.where("holder is null or (holder = own and size(rules) > 0)")
+            return due.withColumn("rules", F.coalesce("rules", self._versions))
+        # Joining on one holder of the blob spreads its copies over all tasks and scans just that one.
+        return rows.join(pending.lookup, ["blob", "holder"])
+
     def _with_findings(self, rows: DataFrame, blobs: DataFrame) -> DataFrame:
         """Add each row's ``findings`` under the current rules from the ledger; null where it has never had any."""
 
@@ -144,8 +164,8 @@ class SecretScanner:
         entries = recorded.agg(F.flatten(F.collect_list("found")).alias("found"))
         ordered = F.sort_array(F.transform("found", ranked).cast("array<struct<start: int, rank: bigint, end: int>>"))
         findings = F.transform(F.filter(ordered, lambda found: found["rank"] > 0), named)
-        by_blob = materialize(entries.select("blob", findings.alias("findings")))
-        return lookup_join(rows, by_blob, ["blob"], "left", counts=blobs)
+        by_blob = Narrow.store(entries.select("blob", findings.alias("findings")), _BLOB_WEIGHT + F.size("findings"))
+        return by_blob.attach(rows, "blob", "left", counts=blobs)
 
 
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:

@@ -5,7 +5,7 @@ import pytest
 
 from fxloom.llm.secret_scan import BASE_RULES, LEDGER, Rule, SecretScanner
 from tests.llm.support import ODD_TEXTS, TEXTS, documents, with_clashing_columns
-from tests.support import Stopped, frame, rows_of
+from tests.support import Stopped, frame, plan_of, rows_of, session_settings
 
 # Every credential in this file is made up for the tests.
 HEX = "0123456789abcdef"
@@ -83,6 +83,24 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, lake):
     assert scanned_pairs(lake) == 3 * 3 + 2 + 3
 
 
+@pytest.mark.parametrize("n_new", [1, 30])
+def test_no_text_is_shuffled_whether_few_or_most_blobs_are_new(spark, lake, monkeypatch, n_new):
+    done, half_done, copied = ([f"{name} {n} {HEX} {ACCESS}" for n in range(3)] for name in ("done", "half", "copy"))
+    SecretScanner(lake, BASE_RULES).scan(documents(spark, done))
+    SecretScanner(lake, BASE_RULES[:2]).scan(documents(spark, half_done))
+    texts = [*done, *half_done, half_done[0], *copied * 5, *(f"new {n} {HEX}" for n in range(n_new))]
+    rows = sorted([*enumerate(texts), (7, texts[7])])
+
+    scanner, plans = SecretScanner(lake, BASE_RULES), []
+    append = scanner.ledger.append
+    monkeypatch.setattr(scanner.ledger, "append", lambda entries: (plans.append(plan_of(entries)), append(entries)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert findings(scanner.scan(frame(spark, rows, TEXTS))) == [(n, plain_findings(text)) for n, text in rows]
+        plans.append(plan_of(scanner.redact(frame(spark, rows, TEXTS))))
+    assert [re.findall(r"\w+Join\b", plan) for plan in plans] == [["BroadcastHashJoin"]] * 2
+    assert scanned_pairs(lake) == 3 * len(set(texts))
+
+
 def test_a_stopped_scan_leaves_no_trace_in_the_ledger(spark, lake, stop_at):
     scanner, docs = SecretScanner(lake, BASE_RULES), frame(spark, [(1, HEX)], TEXTS)
     stop_at(LEDGER.name)
