@@ -189,11 +189,11 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def reassemble(records: DataFrame) -> DataFrame:
     """Join the segments of each record into one row with the first segment's fields and ``n_segments``.
 
-    A segment that occurs twice counts once. If one is missing or the total length is wrong, the row has no block
-    and names the ``problem``.
+    A segment that occurs twice counts once, and equal copies are dropped before the shuffle. If one is missing or
+    the total length is wrong, the row has no block and names the ``problem``.
     """
     kept = [name for name in records.columns if name not in _SEGMENT_COLUMNS]
-    fields = [name for name in kept if name not in ("record_id", "block", "problem")]
+    fields = [name for name in kept if name not in ("archive", "record_id", "block", "problem")]
     origin = F.coalesce("segment_origin", "record_id")
     is_segment = F.isnotnull("segment_number") & origin.isNotNull()
     number = F.col("segment_number").try_cast("bigint").alias("number")
@@ -202,13 +202,16 @@ def reassemble(records: DataFrame) -> DataFrame:
     groups = records.where(is_segment).groupBy(origin.alias("record_id"))
     found, parts = F.col("found"), F.col("parts")
     once_each = F.filter(found, lambda part, i: (i == 0) | ~part["number"].eqNullSafe(F.get(found, i - 1)["number"]))
-    ordered = groups.agg(F.sort_array(F.collect_list(segment)).alias("found")).withColumn("parts", once_each)
+    # The file's name stays outside the set, so that copies in different files are equal too.
+    archive = F.min(F.struct(number, "archive"))["archive"].alias("archive")
+    ordered = groups.agg(archive, F.sort_array(F.collect_set(segment)).alias("found")).withColumn("parts", once_each)
     total = F.element_at(parts, -1)["total"]
     gaps = F.size(F.filter(parts, lambda part, i: ~part["number"].eqNullSafe(i + 1))) > 0
     length = F.aggregate(parts, F.lit(0).cast("bigint"), lambda so_far, part: so_far + F.length(part["block"]))
     problem = F.when(gaps | total.isNull(), "a segment is missing").when(length != total, "the total length is wrong")
     block = F.array_join(parts["block"].cast("array<string>"), "").cast("binary")
     joined = ordered.select(
+        "archive",
         "record_id",
         *(parts[0][name].alias(name) for name in fields),
         problem.alias("problem"),

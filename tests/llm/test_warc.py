@@ -52,6 +52,15 @@ def test_segments_are_reassembled_across_files_and_verified(spark, tmp_path):
     ]
 
 
+def test_copies_of_a_segment_count_once_and_the_first_segment_names_the_archive(spark, tmp_path):
+    parts = segments("copied")
+    for name, records in {"a": parts[1:], "b": parts, "c": parts}.items():
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records * 500))
+    (record,) = warc.read_warc(spark, str(tmp_path)).collect()
+    assert (record.n_segments, record.payload, record.problem) == (12, b"Wiki\r\n0\r\n\r\nped", None)
+    assert record.archive.endswith("/b.warc")
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nWiki\r\n0\r\n\r\n", b"4\r\nWiki\r\n", b"x\r\n", b"f" * 40 + b"\r\nWiki"])
 def test_broken_chunk_framing_is_noticed(body):
     with pytest.raises(warc_format.FormatError):
