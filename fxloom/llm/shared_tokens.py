@@ -1,19 +1,27 @@
-"""Counting how many of each row's hashes some other row has too, at a few shuffled bytes per hash."""
+"""Counting how many of each row's hashes some other row has too, at a few shuffled bytes per hash.
 
+Hashes travel in blocks, one from each slice of the input to each bucket. A large corpus has so many buckets that a
+block would hold a single hash, and cost ten times its size. There the blocks go in two hops, each of which deals
+them only by the square root of the number of buckets.
+"""
+
+import math
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.llm.arrays import Ragged, mix, slices
+from fxloom.llm.arrays import Ragged, find, mix, slices
 
 TOKENS_PER_BUCKET = 1_000_000
+# About where the overhead of thin blocks outweighs a second hop.
+MAX_DIRECT_BUCKETS = 32_768
 
-# A slice sends each bucket one row. ``lone`` tokens occur once in the slice, in their ``holders``. A token that is
-# ``repeated`` there is sent only once, so a frequent one overloads no bucket; its holders are ``known`` to share it.
-_BLOCK = "bucket int, lone array<int>, holders array<bigint>, repeated array<int>, known array<bigint>"
+_BLOCK = "bucket int, lone array<{0}>, holders array<bigint>, repeated array<{0}>, known array<bigint>"
+_BLOCKS = {np.uint32: _BLOCK.format("int"), np.uint64: _BLOCK.format("bigint")}
 
 
 def count_shared(rows: DataFrame, tokens_of: Callable[[pa.Array], Ragged], n_tokens: int) -> DataFrame:
@@ -25,16 +33,31 @@ def count_shared(rows: DataFrame, tokens_of: Callable[[pa.Array], Ragged], n_tok
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(-(-n_tokens // TOKENS_PER_BUCKET), 2 * cores)
 
+    def relay(blocks: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_Tally.of_blocks(blocks).dealt(n_buckets, np.uint32)])
+
+    def sharers(blocks: pa.Table) -> pa.Table:
+        return pa.table({"id": _Tally.of_blocks(blocks).known})
+
+    if n_buckets <= MAX_DIRECT_BUCKETS:
+        fine = _first_hop(rows, tokens_of, n_buckets, np.uint32)
+    else:
+        # A lane takes the share of a coarse bucket that is as large as a fine one.
+        fan_out = math.isqrt(n_buckets)
+        coarse = _first_hop(rows, tokens_of, fan_out, np.uint64).withColumn("lane", F.spark_partition_id() % fan_out)
+        fine = coarse.groupBy("bucket", "lane").applyInArrow(relay, _BLOCKS[np.uint32])
+    return fine.groupBy("bucket").applyInArrow(sharers, "id bigint").groupBy("id").agg(F.count("*").alias("shared"))
+
+
+def _first_hop(rows: DataFrame, tokens_of: Callable[[pa.Array], Ragged], n_buckets: int, dtype: type) -> DataFrame:
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["value"]):
-                tokens = tokens_of(batch["value"][part])
-                yield _blocks(tokens.values, tokens.spread(batch["id"][part].to_numpy()), n_buckets)
+                tally = _Tally.of_rows(tokens_of(batch["value"][part]), batch["id"][part].to_numpy())
+                yield tally.dealt(n_buckets, dtype)
 
     # In a fixed order, a task that is run again cuts the same slices and so sends the same blocks.
-    blocks = rows.sortWithinPartitions("id").mapInArrow(deal, _BLOCK)
-    sharers = blocks.groupBy("bucket").applyInArrow(_sharers, "id bigint")
-    return sharers.groupBy("id").agg(F.count("*").alias("shared"))
+    return rows.sortWithinPartitions("id").mapInArrow(deal, _BLOCKS[dtype])
 
 
 def _repeats(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,40 +67,60 @@ def _repeats(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return same[:-1], same[1:]
 
 
-def _blocks(tokens: np.ndarray, holders: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
-
-    order = np.argsort(tokens)
-    tokens, holders = tokens[order], holders[order]
-    as_before, as_after = _repeats(tokens)
-    alone = ~(as_before | as_after)
-    lone, repeated, known = tokens[alone], tokens[as_after & ~as_before], holders[~alone]
-    known = known[np.argsort(mix(known.view(np.uint64)))]
-    of_lone, of_repeated, of_known = bucket_of(lone), bucket_of(repeated), bucket_of(mix(known.view(np.uint64)))
-    buckets = np.unique(np.concatenate([own[~_repeats(own)[0]] for own in (of_lone, of_repeated, of_known)]))
-
-    def per_bucket(values: np.ndarray, own_buckets: np.ndarray) -> pa.ListArray:
-        return Ragged(values, np.append(np.searchsorted(own_buckets, buckets), len(values))).to_arrow()
-
-    return pa.record_batch(
-        {
-            "bucket": buckets,
-            "lone": per_bucket(lone.astype(np.uint32), of_lone),
-            "holders": per_bucket(holders[alone], of_lone),
-            "repeated": per_bucket(repeated.astype(np.uint32), of_repeated),
-            "known": per_bucket(known, of_known),
-        }
-    )
-
-
-def _sharers(bucket: pa.Table) -> pa.Table:
-    """An id for each time that its row shares a token."""
-    lone, holders, repeated, known = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("lone", "holders", "repeated", "known")
-    )
-    tokens = np.concatenate((lone, repeated))
-    order = np.argsort(tokens)
-    shared = np.empty(len(tokens), bool)
-    shared[order] = np.logical_or(*_repeats(tokens[order]))
-    return pa.table({"id": np.concatenate((holders[shared[: len(lone)]], known))})
+def _once_each(ordered: np.ndarray) -> np.ndarray:
+    return ordered[~_repeats(ordered)[0]]
+
+
+class _Tally(NamedTuple):
+    """What some rows show. ``lone`` tokens occur once among them, in their ``holders``.
+
+    A ``repeated`` token is listed only once, so a frequent one overloads no bucket. Its holders are ``known`` to
+    share it, and are listed for each time that they do.
+    """
+
+    lone: np.ndarray
+    holders: np.ndarray
+    repeated: np.ndarray
+    known: np.ndarray
+
+    @classmethod
+    def of_rows(cls, tokens: Ragged, ids: np.ndarray) -> "_Tally":
+        return cls(tokens.values, tokens.spread(ids), tokens.values[:0], ids[:0]).settled()
+
+    @classmethod
+    def of_blocks(cls, blocks: pa.Table) -> "_Tally":
+        lone, holders, repeated, known = (blocks[name].combine_chunks().flatten().to_numpy() for name in cls._fields)
+        unsigned = f"u{lone.itemsize}"
+        return cls(lone.view(unsigned), holders, repeated.view(unsigned), known).settled()
+
+    def settled(self) -> "_Tally":
+        """With sorted tokens, and with those that are not alone after all among the repeated ones."""
+        order = np.argsort(self.lone)
+        tokens, holders = self.lone[order], self.holders[order]
+        as_before, as_after = _repeats(tokens)
+        alone = ~(as_before | as_after) & (find(np.sort(self.repeated), tokens) < 0)
+        repeated = _once_each(np.sort(np.concatenate((self.repeated, tokens[as_after & ~as_before]))))
+        return _Tally(tokens[alone], holders[alone], repeated, np.concatenate((self.known, holders[~alone])))
+
+    def dealt(self, n_buckets: int, dtype: type) -> pa.RecordBatch:
+        """A block for each bucket. A token's high bits choose it, and as many low bits as ``dtype`` holds are sent."""
+
+        def bucket_of(hashes: np.ndarray) -> np.ndarray:
+            return ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
+
+        known = self.known[np.argsort(mix(self.known.view(np.uint64)))]
+        of_lone, of_repeated, of_known = map(bucket_of, (self.lone, self.repeated, mix(known.view(np.uint64))))
+        buckets = np.unique(np.concatenate([_once_each(own) for own in (of_lone, of_repeated, of_known)]))
+
+        def per_bucket(values: np.ndarray, own_buckets: np.ndarray) -> pa.ListArray:
+            return Ragged(values, np.append(np.searchsorted(own_buckets, buckets), len(values))).to_arrow()
+
+        return pa.record_batch(
+            {
+                "bucket": buckets,
+                "lone": per_bucket(self.lone.astype(dtype), of_lone),
+                "holders": per_bucket(self.holders, of_lone),
+                "repeated": per_bucket(self.repeated.astype(dtype), of_repeated),
+                "known": per_bucket(known, of_known),
+            }
+        )

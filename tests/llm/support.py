@@ -63,5 +63,6 @@ def large_corpus_routes(spark):
         patch.setattr(outsiders, "OUTSIDER_TILE", 1_000)
         patch.setattr(outsiders, "FOLLOWER_TILE", 4_000)
         patch.setattr(shared_tokens, "TOKENS_PER_BUCKET", 2_000)
+        patch.setattr(shared_tokens, "MAX_DIRECT_BUCKETS", 4)
         patch.setattr(arrays, "SLICE_BYTES", 2_000)
         yield
