@@ -7,9 +7,11 @@ the sum over its words (Jauhiainen, Lindén and Jauhiainen, 2016).
 Words are lower-cased runs of letters with their combining marks. Words and n-grams are held as 64-bit keys.
 """
 
+import math
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxloom.functions.arrays import let
 from fxloom.llm.arrays import (
     HASH_BASE,
     Ragged,
@@ -29,6 +32,8 @@ from fxloom.llm.arrays import (
     slices,
     struct_of,
 )
+from fxloom.llm.lookups import Narrow
+from fxloom.operators.partitioning import lookup_join
 from fxloom.runtime import materialize
 
 UNDETERMINED = "und"
@@ -42,6 +47,9 @@ _SIZES = (_WHOLE_WORD, *_GRAM_SIZES)
 # What a language lacks is taken to be this many times rarer than the rarest entry of any language.
 _UNSEEN_RARITY = 2.0
 _SPACE = ord(" ")
+# One text in this many is enough to tell which words need salting in a join. No score depends on it.
+_PROBE_STEP = 100
+_TALLY = "struct<totals: array<double>, n_words: bigint, rest: string, n_rest: bigint>"
 
 
 def _fold(character: str) -> int:
@@ -91,32 +99,34 @@ def count_features(docs: DataFrame, text_column: str = "text", language_column:
     separate corpora can be added up.
     """
     labelled = docs.select(F.col(language_column).cast("string").alias("lang"), readable(text_column).alias("text"))
-    partial = labelled.dropna().mapInArrow(_count_features, "lang string, size int, key bigint, n bigint")
-    return partial.groupBy("lang", "size", "key").agg(F.sum("n").alias("n"))
+    counted = labelled.dropna().mapInArrow(_count_features, "lang string, size int, key bigint, n bigint")
+    return counted.groupBy("lang", "size", "key").agg(F.sum("n").alias("n"))
+
+
+def frequency_table(counts: DataFrame) -> DataFrame:
+    """All counts, each with its ``log_frequency`` among those of its language and size."""
+    totals = materialize(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
+    n_languages = totals.select("lang").distinct().count()
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"the labels name {n_languages} languages; at most {MAX_LANGUAGES} are supported")
+    related = counts.join(F.broadcast(totals), ["lang", "size"])
+    return related.select("lang", "size", "key", "n", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
 
 
 def model_table(counts: DataFrame, max_entries: int = MAX_ENTRIES) -> DataFrame:
-    """The ``log_frequency`` of the most frequent words and n-grams of each language, ready to be stored or loaded.
+    """The part of the ``frequency_table`` that every task holds: its most frequent words and n-grams.
 
-    Frequencies are relative to all counts. Every task holds the whole model, so it has at most ``max_entries``
-    rows, shared equally among languages and sizes. Entries that tie at the limit all stay out. A word that
-    stays out is still scored, through its n-grams.
+    It has at most ``max_entries`` rows, shared equally among sizes. A key is in it with all its languages or not
+    at all, and keys that tie at the limit all stay out. The limit decides where a key is looked up, never a score.
     """
-    counts = materialize(counts)
+    uses = F.sum("n").over(Window.partitionBy("size", "key"))
+    table = materialize(frequency_table(counts).withColumn("uses", uses))
     # A corpus of N words has fewer than sqrt(2N) different counts, so these windows are small.
-    spectrum = materialize(counts.groupBy("lang", "size", "n").agg(F.count("*").alias("entries")))
-    n_languages = spectrum.select("lang").distinct().count()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"the labels name {n_languages} languages; at most {MAX_LANGUAGES} are supported")
-    allowance = max_entries // (max(n_languages, 1) * len(_SIZES))
-    so_far = F.sum("entries").over(Window.partitionBy("lang", "size").orderBy(F.desc("n")))
-    limits = (
-        spectrum.withColumn("fits", so_far <= allowance)
-        .groupBy("lang", "size")
-        .agg(F.min(F.when(F.col("fits"), F.col("n"))).alias("least"), F.sum(F.expr("n * entries")).alias("total"))
-    )
-    kept = counts.join(F.broadcast(limits), ["lang", "size"]).where("n >= least")
-    return kept.select("lang", "size", "key", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
+    spectrum = table.groupBy("size", "uses").agg(F.count("*").alias("entries"))
+    so_far = F.sum("entries").over(Window.partitionBy("size").orderBy(F.desc("uses")))
+    fitting = spectrum.withColumn("fits", so_far <= max_entries // len(_SIZES)).where("fits")
+    limits = fitting.groupBy("size").agg(F.min("uses").alias("least"))
+    return table.join(F.broadcast(limits), "size").where("uses >= least").select("lang", "size", "key", "log_frequency")
 
 
 @dataclass(frozen=True)
@@ -128,68 +138,210 @@ class _Entries:
     gains: Ragged
 
     @classmethod
-    def of(cls, table: pa.Table, languages: pa.Array) -> "_Entries":
+    def of(cls, table: pa.Table) -> "_Entries":
         keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys, kind="stable")
         distinct, lengths = np.unique(keys, return_counts=True)
-        numbers = pc.index_in(table["lang"], languages).to_numpy().astype(np.int16)
-        logs = table["log_frequency"].to_numpy()
-        gains = (logs - logs.min(initial=0.0) + np.log(_UNSEEN_RARITY)).astype(np.float32)
+        numbers, gains = table["language"].to_numpy(), table["gain"].to_numpy()
         return cls(distinct, Ragged.of_lengths(numbers[order], lengths), Ragged.of_lengths(gains[order], lengths))
 
 
-class LanguageModel:
-    """A ``model_table`` in the form in which it travels to the tasks."""
+def _strings(characters: Ragged) -> pa.Array:
+    return pa.array([row.tobytes().decode("utf-32-le") for row in characters], pa.string())
+
+
+def _evidence(held: dict[int, _Entries], vocabulary: Ragged) -> list[np.ndarray]:
+    """Three arrays of word, language and gain, taken for each word from the first size that knows it."""
+    found, waiting = [], np.arange(len(vocabulary))
+    for size, entries in held.items():
+        features = _features(vocabulary.take(waiting), size)
+        places = find(entries.keys, features.values)
+        hits = Ragged(places, features.offsets).keep(places >= 0)
+        gains = entries.gains.take(hits.values)
+        words = gains.spread(hits.owners())
+        languages = entries.languages.take(hits.values).values
+        found.append((waiting[words], languages, gains.values / hits.lengths[words]))
+        waiting = waiting[hits.lengths == 0]
+    return [np.concatenate(arrays) for arrays in zip(*found)]
+
+
+def _tally(held: dict[int, _Entries], n_languages: int, texts: pa.Array) -> pa.StructArray:
+    """Each text's summed gains per language, and as a shorter text the ``rest`` of its words, which gave none."""
+    vocabulary, uses = _words(texts)
+    words, languages, gains = _evidence(held, vocabulary)
+    totals = np.zeros((len(texts), n_languages))
+    for number in range(n_languages):
+        own = languages == number
+        totals[:, number] = uses.sums(np.bincount(words[own], gains[own], len(vocabulary))[uses.values], float)
+    rest = uses.keep((np.bincount(words, minlength=len(vocabulary)) == 0)[uses.values])
+    return struct_of(
+        totals=Ragged.of_lengths(totals.ravel(), np.full(len(texts), n_languages)).to_arrow(),
+        n_words=uses.lengths,
+        rest=_strings(vocabulary.take(rest.values).joined(rest.offsets)),
+        n_rest=rest.lengths,
+    )
 
-    def __init__(self, table: DataFrame) -> None:
-        entries = table.toArrow()
-        self.languages = sorted(entries["lang"].unique().to_pylist())
-        names = pa.array(self.languages, pa.string())
-        self._entries = {size: _Entries.of(entries.filter(pc.field("size") == size), names) for size in _SIZES}
 
-    def identify(self, text: Column | str) -> Column:
-        """A struct of the whole text's likeliest ``lang`` and a ``score`` from 0 to 1.
+def _count_words(texts: pa.Array) -> pa.ListArray:
+    vocabulary, uses = _words(texts)
+    pairs, counts = np.unique(uses.owners() * len(vocabulary) + uses.values, return_counts=True)
+    owners, words = np.divmod(pairs, len(vocabulary))
+    counted = struct_of(word=_strings(vocabulary).take(words), key=row_keys(vocabulary).view(np.int64)[words], n=counts)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), counted)
+
+
+def _remaining_words(tallies: DataFrame) -> DataFrame:
+    """Each distinct ``word`` in the ``rest`` of each ``row``, followed by a space, with its ``key`` and count ``n``."""
+    counted = apply_in_slices(_count_words, "rest", "array<struct<word: string, key: bigint, n: bigint>>")
+    return tallies.where("n_rest > 0").select("row", F.inline_outer(counted))
+
+
+def _gram_keys(words: pa.Array) -> pa.StructArray:
+    characters = code_points(words.to_pylist())
+    return struct_of(**{f"size{size}": _features(characters, size).to_arrow() for size in _GRAM_SIZES})
+
+
+def _added(totals: Column, more: Column) -> Column:
+    return F.coalesce(F.zip_with(totals, more, lambda one, other: one + other), totals)
+
+
+class LanguageModel:
+    """All of a corpus's ``count_features``. Up to ``max_entries`` travel to the tasks, and the others are joined."""
+
+    def __init__(self, counts: DataFrame, max_entries: int = MAX_ENTRIES) -> None:
+        counts = materialize(counts)
+        table = frequency_table(counts)
+        measures = F.count("*").alias("entries"), F.min("log_frequency").alias("rarest")
+        groups = table.groupBy("lang", "size").agg(*measures).collect()
+        self.languages = sorted({group.lang for group in groups})
+        self._rarest = [min((g.rarest for g in groups if g.size == size), default=0.0) for size in sorted(_SIZES)]
+        self._gains = self._as_gains(table)
+        held = self._as_gains(model_table(counts, max_entries)).toArrow()
+        self._held = {size: _Entries.of(held.filter(pc.field("size") == size)) for size in _SIZES}
+        n_entries = {size: sum(group.entries for group in groups if group.size == size) for size in _SIZES}
+        self._joined_sizes = {size for size in _SIZES if len(self._held[size].gains.values) < n_entries[size]}
+
+    def identify_rows(self, docs: DataFrame, keys: Sequence[Column | str], text_column: str = "text") -> DataFrame:
+        """For every row, its ``keys`` and a ``guess``: the whole text's likeliest ``lang`` and a ``score`` from 0 to 1.
 
         The score is that language's probability among the learned ones, times the share of words that the model
         recognises at least in part, so an unknown script scores 0. Ties go to the first language by name. A text
-        that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
+        that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Keys may be
+        null or repeated. Only words that the tasks do not hold are shuffled, never the texts.
         """
-        return apply_in_slices(self._identify, readable(text), "struct<lang: string, score: double>")
-
-    def _evidence(self, vocabulary: Ragged) -> list[np.ndarray]:
-        """Three arrays of word, language and gain, taken for each word from the first size that knows it."""
-        found, waiting = [], np.arange(len(vocabulary))
-        for size, entries in self._entries.items():
-            features = _features(vocabulary.take(waiting), size)
-            places = find(entries.keys, features.values)
-            hits = Ragged(places, features.offsets).keep(places >= 0)
-            gains = entries.gains.take(hits.values)
-            words = gains.spread(hits.owners())
-            languages = entries.languages.take(hits.values).values
-            found.append((waiting[words], languages, gains.values / hits.lengths[words]))
-            waiting = waiting[hits.lengths == 0]
-        return [np.concatenate(arrays) for arrays in zip(*found)]
-
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
+        if not self._joined_sizes:
+            return docs.select(*keys, self.identify(text_column).alias("guess"))
+        tally = self._in_tasks(readable(text_column), [_WHOLE_WORD])
+        tallied = docs.select(F.struct(*keys).alias("keys"), tally.alias("tally"))
+        frequent = materialize(tallied.select(F.monotonically_increasing_id().alias("row"), "keys", "tally.*"))
+        rare = materialize(self._join_words(frequent))
+        if self._joined_sizes == {_WHOLE_WORD}:
+            unseen = rare.where("n_rest > 0").select("row", self._in_tasks("rest", _GRAM_SIZES).alias("grams"))
+        else:
+            unseen = self._join_grams(rare)
+        found = rare.select("row", F.struct("totals", "n_rest").alias("rare"))
+        joined = frequent.join(found, "row", "left").join(unseen, "row", "left")
+        totals = _added(F.col("totals"), F.col("rare.totals"))
+        words = F.struct(totals.alias("totals"), "n_words", F.coalesce("rare.n_rest", F.lit(0)).alias("n_rest"))
+        return joined.select("keys.*", self._guess(words, F.col("grams")).alias("guess"))
+
+    def identify(self, text: Column | str) -> Column:
+        """The ``guess`` of ``identify_rows`` as an expression, for a model that the tasks hold in full."""
+        if self._joined_sizes:
+            raise ValueError("the model is larger than what the tasks hold, so it needs a join: use identify_rows")
         if not self.languages:
-            return struct_of(lang=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
-        vocabulary, uses = _words(texts)
-        words, languages, gains = self._evidence(vocabulary)
-        totals = np.zeros((len(self.languages), len(texts)))
-        for number in range(len(self.languages)):
-            own = languages == number
-            totals[number] = uses.sums(np.bincount(words[own], gains[own], len(vocabulary))[uses.values], float)
-        recognised = uses.sums((np.bincount(words, minlength=len(vocabulary)) > 0)[uses.values], np.int64)
-        probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        best = np.where(uses.lengths > 0, totals.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return struct_of(lang=names, score=probability * recognised / np.maximum(uses.lengths, 1))
+            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        words = self._in_tasks(readable(text), [_WHOLE_WORD])
+        return self._guess(words, self._in_tasks(words["rest"], _GRAM_SIZES))
+
+    def _as_gains(self, table: DataFrame) -> DataFrame:
+        number = F.array_position(F.lit(self.languages).cast("array<string>"), F.col("lang")) - 1
+        gain = F.col("log_frequency") - F.get(F.lit(self._rarest), "size") + math.log(_UNSEEN_RARITY)
+        return table.select("size", "key", number.cast("smallint").alias("language"), gain.cast("float").alias("gain"))
+
+    def _in_tasks(self, text: Column | str, sizes: Sequence[int]) -> Column:
+        kernel = partial(_tally, {size: self._held[size] for size in sizes}, len(self.languages))
+        return apply_in_slices(kernel, text, _TALLY)
+
+    def _totals(self) -> Column:
+        """An aggregate of at most one ``gain`` per ``language``, as an array over all languages."""
+        entries = F.collect_list(F.when(F.isnotnull("language"), F.struct(F.col("language").cast("int"), "gain")))
+        numbers = F.sequence(F.lit(0), F.lit(len(self.languages) - 1))
+        gains = F.map_from_entries(entries)
+        return let(gains, lambda found: F.transform(numbers, lambda number: F.coalesce(found[number], F.lit(0.0))))
+
+    def _join_words(self, tallies: DataFrame) -> DataFrame:
+        """Tally each ``rest`` by all words that were counted. The new ``rest`` has those that were never seen."""
+        probed = _remaining_words(tallies.where(F.pmod(F.xxhash64("row"), _PROBE_STEP) == 0))
+        demand = probed.groupBy("key").agg((F.count("*") * _PROBE_STEP).alias("count"))
+        known = self._gains.where(F.col("size") == _WHOLE_WORD).drop("size")
+        found = lookup_join(_remaining_words(tallies), known, ["key"], "left", counts=demand)
+        unseen = F.isnull("language")
+        unseen_words = F.collect_list(F.when(unseen, F.expr("repeat(word, int(n))")))
+        sums = found.groupBy("row", "language").agg(
+            F.sum(F.col("n") * F.col("gain").cast("double")).alias("gain"),
+            F.array_join(F.sort_array(unseen_words), "").alias("rest"),
+            F.sum(F.when(unseen, F.col("n")).otherwise(0)).alias("n_rest"),
+        )
+        rest = F.max("rest").alias("rest"), F.sum("n_rest").alias("n_rest")
+        return sums.groupBy("row").agg(self._totals().alias("totals"), *rest)
+
+    def _join_grams(self, tallies: DataFrame) -> DataFrame:
+        """Tally each ``rest`` by all n-grams that were counted, taking for each word the longest that are known."""
+        fields = ", ".join(f"size{size}: array<bigint>" for size in _GRAM_SIZES)
+        uses = materialize(_remaining_words(tallies).drop("key"))
+        keys = apply_in_slices(_gram_keys, "word", f"struct<{fields}>")
+        keyed = uses.select("word").distinct().withColumn("keys", keys)
+        sized = (F.struct(F.lit(size).alias("size"), F.col(f"keys.size{size}").alias("keys")) for size in _GRAM_SIZES)
+        # A digest stands for the word, which would otherwise be copied once for each of its characters.
+        digest = _digest("word").alias("digest")
+        grams = keyed.select(digest, "keys").select("digest", F.inline(F.array(*sized)))
+        grams = grams.select("digest", "size", F.explode("keys").alias("key"))
+        known = self._gains.where(F.col("size") != _WHOLE_WORD).groupBy("key", "size")
+        known = materialize(known.agg(F.collect_list(F.struct("language", "gain")).alias("gains")))
+        hits = lookup_join(grams, known, ["key", "size"]).select("digest", "size", F.posexplode("gains"))
+        sums = hits.groupBy("digest", "size", "col.language").agg(
+            F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("n_hits")
+        )
+        is_longest = F.col("size") == F.max("size").over(Window.partitionBy("digest"))
+        mean = F.col("gain") / F.sum("n_hits").over(Window.partitionBy("digest"))
+        means = sums.withColumn("longest", is_longest).where("longest").select("digest", "language", mean.alias("gain"))
+        found = lookup_join(uses.select("row", "n", digest), materialize(means), ["digest"], "left")
+        by_language = found.groupBy("row", "language").agg(
+            F.expr("sum(n * gain) as gain"), F.expr("sum(if(language is null, n, 0)) as n_rest")
+        )
+        tally = F.struct(self._totals().alias("totals"), F.sum("n_rest").alias("n_rest"))
+        return by_language.groupBy("row").agg(tally.alias("grams"))
+
+    def _guess(self, words: Column, grams: Column) -> Column:
+        """Decide from the tally of a text's words and that of the n-grams of its unseen ones, which may be null."""
+
+        def decide(text: Column) -> Column:
+            totals, n_words = text["totals"], text["n_words"]
+            best = F.array_position(totals, F.array_max(totals)).cast("int")
+            ratios = let(F.array_max(totals), lambda top: F.transform(totals, lambda total: F.exp(total - top)))
+            odds = F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+            return F.struct(
+                F.when(n_words > 0, F.element_at(F.lit(self.languages), best)).otherwise(UNDETERMINED).alias("lang"),
+                ((n_words - text["n_unknown"]) / F.greatest(n_words, F.lit(1)) / odds).alias("score"),
+            )
+
+        text = F.struct(
+            _added(words["totals"], grams["totals"]).alias("totals"),
+            words["n_words"].alias("n_words"),
+            F.coalesce(grams["n_rest"], F.lit(0)).alias("n_unknown"),
+        )
+        return let(text, decide)
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(readable(text), 256))
 
 
 def train_model(
     docs: DataFrame, text_column: str = "text", language_column: str = "lang", max_entries: int = MAX_ENTRIES
 ) -> LanguageModel:
-    return LanguageModel(model_table(count_features(docs, text_column, language_column), max_entries))
+    return LanguageModel(count_features(docs, text_column, language_column), max_entries)
 
 
 def keep_identified(
@@ -201,4 +353,10 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    return docs.where(model.identify(text_column)["score"] > min_score)
+    guessed = model.identify_rows(docs, [_digest(text_column).alias("digest")], text_column)
+    failed = guessed.where(F.col("guess.score") <= min_score)
+    # A digest is as wide as four ids.
+    rejected = Narrow.store(failed.select("digest").distinct(), weight=F.lit(4))
+    if not rejected.n_rows:
+        return docs
+    return docs.join(rejected.lookup, _digest(docs[text_column]) == rejected.rows["digest"], "left_anti")

@@ -169,5 +169,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them. The rest are ``held_out`` for evaluation."""
     docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
     model = train_model(docs.where("not held_out"))
-    guessed = docs.select("doc_id", "held_out", model.identify("text").alias("guess"))
+    guessed = model.identify_rows(docs, ["doc_id", "held_out"])
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")

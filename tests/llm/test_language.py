@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -91,3 +92,30 @@ def test_a_bounded_model_keeps_the_most_frequent_entries_with_frequencies_over_a
     counts = count_features(frame(spark, [("a a a a b b b c c d d e", "aa")], LABELLED))
     words = rows_of(model_table(counts, max_entries=15).where("size = 0"), "log_frequency")
     assert [math.exp(value) for value, in words] == pytest.approx([3 / 12, 4 / 12])
+
+
+@pytest.mark.parametrize("max_entries", [0, 300])
+def test_scores_do_not_depend_on_what_the_tasks_hold(spark, training, as_if_huge, max_entries):
+    small = train_model(frame(spark, training, LABELLED), max_entries=max_entries)
+    seen = sorted({word for text, _ in training for word in text.split()})
+    texts = [*seen, "KA, lo-mi!", "xqux xqux ka", "xüx 漢字 漢字", "nuez ng7ll", "kalokalokalo ez", None, "12"]
+    found = [tuple(guess) for _, guess in rows_of(small.identify_rows(documents(spark, texts), ["doc_id"]))]
+    expected = [plain_guess(training, text) for text in texts[:-2]] + [("und", 0.0)] * 2
+    assert found == [(lang, pytest.approx(score, abs=1e-5)) for lang, score in expected]
+    with pytest.raises(ValueError):
+        small.identify("text")
+
+
+def test_rare_words_keep_their_frequency_where_n_grams_would_mislead(spark):
+    # Two letters make many words but few n-grams, so the tasks hold all n-grams and only some words.
+    many = " ".join(map("".join, product("ab", repeat=9)))
+    training = [(f"{many} {'ab ' * 50}", "aa"), (f"ab bbbbbb {'aaaaaaaa ' * 50}", "bb"), ("bbbbb " * 50, "cc")]
+    small = train_model(frame(spark, training, LABELLED), max_entries=500)
+    texts = ["aaaaaaaaa aaaaaaaaa", "bbbbbb", "bbbbbb", "ab", "abba abba bbbbbb", "漢字"]
+    docs = documents(spark, texts)
+    found = [tuple(guess) for _, guess in rows_of(small.identify_rows(docs, ["doc_id"]))]
+    expected = [plain_guess(training, text) for text in texts]
+    assert found == [(lang, pytest.approx(score, abs=1e-5)) for lang, score in expected]
+    assert [lang for lang, _ in found[:2]] == ["aa", "bb"]
+    kept = [(number,) for number, (_, score) in enumerate(expected) if score > 0.5]
+    assert rows_of(keep_identified(docs, small), "doc_id") == kept
