@@ -17,7 +17,11 @@ from fxloom.runtime import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop documents that are in none of them or have no letter."""
+    """Learn the languages that ``lang`` names, and drop documents that are in none of them or have no letter.
+
+    Labels are trusted, so a labelled text goes only if it is undecided or has no letter. An unlabelled one also goes
+    if its script is unknown or it has far too many unseen words, which a text of a few words is too short to show.
+    """
     return keep_identified(docs, train_model(docs))
 
 

@@ -46,6 +46,8 @@ _WHOLE_WORD = 0
 _SIZES = (_WHOLE_WORD, *_GRAM_SIZES)
 # What a language lacks is taken to be this many times rarer than the rarest entry of any language.
 _UNSEEN_RARITY = 2.0
+# A text is foreign only if one in the language would have so many unseen words with less than this chance.
+_FOREIGN_CHANCE = 1e-6
 _SPACE = ord(" ")
 # One text in this many is enough to tell which words need salting in a join. No score depends on it.
 _PROBE_STEP = 100
@@ -212,8 +214,11 @@ class LanguageModel:
         counts = materialize(counts)
         table = frequency_table(counts)
         measures = F.count("*").alias("entries"), F.min("log_frequency").alias("rarest")
-        groups = table.groupBy("lang", "size").agg(*measures).collect()
+        # The share of words that occur once estimates how often a language's next word is new (Good, 1953).
+        novelty = ((F.count_if(F.col("n") == 1) + 1) / (F.sum("n") + 2)).alias("novelty")
+        groups = table.groupBy("lang", "size").agg(*measures, novelty).collect()
         self.languages = sorted({group.lang for group in groups})
+        self._novelty = [group.novelty for group in sorted(groups) if group.size == _WHOLE_WORD]
         self._rarest = [min((g.rarest for g in groups if g.size == size), default=0.0) for size in sorted(_SIZES)]
         self._gains = self._as_gains(table)
         held = self._as_gains(model_table(counts, max_entries)).toArrow()
@@ -221,16 +226,20 @@ class LanguageModel:
         n_entries = {size: sum(group.entries for group in groups if group.size == size) for size in _SIZES}
         self._joined_sizes = {size for size in _SIZES if len(self._held[size].gains.values) < n_entries[size]}
 
-    def identify_rows(self, docs: DataFrame, keys: Sequence[Column | str], text_column: str = "text") -> DataFrame:
+    def identify_rows(
+        self, docs: DataFrame, keys: Sequence[Column | str], text_column: str = "text", require_fit: bool = False
+    ) -> DataFrame:
         """For every row, its ``keys`` and a ``guess``: the whole text's likeliest ``lang`` and a ``score`` from 0 to 1.
 
         The score is that language's probability among the learned ones, times the share of words that the model
         recognises at least in part, so an unknown script scores 0. Ties go to the first language by name. A text
         that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Keys may be
         null or repeated. Only words that the tasks do not hold are shuffled, never the texts.
+
+        With ``require_fit``, a text also scores 0 if it has far too many unseen words to be in that language.
         """
         if not self._joined_sizes:
-            return docs.select(*keys, self.identify(text_column).alias("guess"))
+            return docs.select(*keys, self.identify(text_column, require_fit).alias("guess"))
         tally = self._in_tasks(readable(text_column), [_WHOLE_WORD])
         tallied = docs.select(F.struct(*keys).alias("keys"), tally.alias("tally"))
         frequent = materialize(tallied.select(F.monotonically_increasing_id().alias("row"), "keys", "tally.*"))
@@ -243,16 +252,16 @@ class LanguageModel:
         joined = frequent.join(found, "row", "left").join(unseen, "row", "left")
         totals = _added(F.col("totals"), F.col("rare.totals"))
         words = F.struct(totals.alias("totals"), "n_words", F.coalesce("rare.n_rest", F.lit(0)).alias("n_rest"))
-        return joined.select("keys.*", self._guess(words, F.col("grams")).alias("guess"))
+        return joined.select("keys.*", self._guess(words, F.col("grams"), require_fit).alias("guess"))
 
-    def identify(self, text: Column | str) -> Column:
+    def identify(self, text: Column | str, require_fit: bool = False) -> Column:
         """The ``guess`` of ``identify_rows`` as an expression, for a model that the tasks hold in full."""
         if self._joined_sizes:
             raise ValueError("the model is larger than what the tasks hold, so it needs a join: use identify_rows")
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         words = self._in_tasks(readable(text), [_WHOLE_WORD])
-        return self._guess(words, self._in_tasks(words["rest"], _GRAM_SIZES))
+        return self._guess(words, self._in_tasks(words["rest"], _GRAM_SIZES), require_fit)
 
     def _as_gains(self, table: DataFrame) -> DataFrame:
         number = F.array_position(F.lit(self.languages).cast("array<string>"), F.col("lang")) - 1
@@ -313,7 +322,18 @@ class LanguageModel:
         tally = F.struct(self._totals().alias("totals"), F.sum("n_rest").alias("n_rest"))
         return by_language.groupBy("row").agg(tally.alias("grams"))
 
-    def _guess(self, words: Column, grams: Column) -> Column:
+    def _is_foreign(self, language: Column, n_unseen: Column, n_words: Column) -> Column:
+        """Whether the share of unseen words is nearer to 1 than to that of a ``language``, counted from 1.
+
+        Chernoff's bound must also rule out chance, so a few words are never enough. A text that the model has
+        learned from has no unseen word.
+        """
+        usual, share = F.element_at(F.lit(self._novelty), language), n_unseen / F.greatest(n_words, F.lit(1))
+        sides = (n_unseen, share / usual), (n_words - n_unseen, (1 - share) / (1 - usual))
+        surprise = sum(F.when(count > 0, count * F.log(ratio)).otherwise(0.0) for count, ratio in sides)
+        return (share > (1 + usual) / 2) & (surprise > -math.log(_FOREIGN_CHANCE))
+
+    def _guess(self, words: Column, grams: Column, require_fit: bool) -> Column:
         """Decide from the tally of a text's words and that of the n-grams of its unseen ones, which may be null."""
 
         def decide(text: Column) -> Column:
@@ -321,14 +341,18 @@ class LanguageModel:
             best = F.array_position(totals, F.array_max(totals)).cast("int")
             ratios = let(F.array_max(totals), lambda top: F.transform(totals, lambda total: F.exp(total - top)))
             odds = F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+            score = (n_words - text["n_unknown"]) / F.greatest(n_words, F.lit(1)) / odds
+            if require_fit:
+                score = F.when(self._is_foreign(best, text["n_unseen"], n_words), 0.0).otherwise(score)
             return F.struct(
                 F.when(n_words > 0, F.element_at(F.lit(self.languages), best)).otherwise(UNDETERMINED).alias("lang"),
-                ((n_words - text["n_unknown"]) / F.greatest(n_words, F.lit(1)) / odds).alias("score"),
+                score.alias("score"),
             )
 
         text = F.struct(
             _added(words["totals"], grams["totals"]).alias("totals"),
             words["n_words"].alias("n_words"),
+            words["n_rest"].alias("n_unseen"),
             F.coalesce(grams["n_rest"], F.lit(0)).alias("n_unknown"),
         )
         return let(text, decide)
@@ -349,11 +373,12 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, with their own columns, whose language is identified with a score above ``min_score``.
 
+    A text must also fit that language: one with far too many unseen words goes, even in a known script.
     A model that has learned nothing can judge no language, and rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    guessed = model.identify_rows(docs, [_digest(text_column).alias("digest")], text_column)
+    guessed = model.identify_rows(docs, [_digest(text_column).alias("digest")], text_column, require_fit=True)
     failed = guessed.where(F.col("guess.score") <= min_score)
     # A digest is as wide as four ids.
     rejected = Narrow.store(failed.select("digest").distinct(), weight=F.lit(4))

@@ -119,3 +119,16 @@ def test_rare_words_keep_their_frequency_where_n_grams_would_mislead(spark):
     assert [lang for lang, _ in found[:2]] == ["aa", "bb"]
     kept = [(number,) for number, (_, score) in enumerate(expected) if score > 0.5]
     assert rows_of(keep_identified(docs, small), "doc_id") == kept
+
+
+def test_foreign_texts_in_a_known_script_are_rejected_and_clean_ones_stay(spark):
+    training = [(prose(lang, 5_000, syllables), lang) for lang, syllables in SYLLABLES.items()]
+    # The sentences and the keyboard mash are made up for the test.
+    foreign = [
+        "huomenna aamulla menemme junalla pohjoiseen katsomaan vanhaa puista kirkkoa järven rannalle",
+        "kesho asubuhi tutakwenda sokoni kununua matunda mengi pamoja na mboga mbichi",
+        "asdkj qwpeo zmxnc lkjhg poiuy mnbvc rtyui sdfgh kjhgf werty",
+    ]
+    clean = [prose(n, n, syllables) for syllables in SYLLABLES.values() for n in (8, 40, 3_000)] + ["schürschürschür"]
+    kept = keep_identified(documents(spark, clean + foreign), train_model(frame(spark, training, LABELLED)))
+    assert rows_of(kept, "doc_id") == [(number,) for number in range(len(clean))]
