@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.functions.arrays import empty_array, let
+from fxloom.functions.arrays import let
 from fxloom.llm.expressions import running_total, span, substrings
 from fxloom.llm.lookups import Narrow
 from fxloom.operators.ranking import with_position_within
@@ -58,77 +58,74 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, rf"({self._opener})\\", "$1")
 
-    def render(self, turns: Column) -> Column:
+    def render(self, turns: Column, open_role: Column | None = None, is_last: Column | bool = True) -> Column:
         """A struct of the ``text`` for an ordered array of ``role`` and ``text``, and its ``loss_spans``.
 
         There is a span for the text of each trained turn. It counts code points from 0 and excludes its end.
+
+        A text can be rendered in fragments that only need concatenating. ``open_role`` is then the role of the turn
+        before, or null at the start. A fragment leaves its last message open unless it ``is_last``.
         """
+        open_role, is_last = F.lit(open_role).cast("string"), F.lit(is_last)
+
+        def marked(turn: Column, role_before: Column) -> Column:
+            opening = F.when(role_before.isNull(), self.begin).otherwise(self.after_message)
+            header = F.concat(opening, F.lit(self.before_role), self.escape(turn["role"]), F.lit(self.after_role))
+            return F.struct(
+                F.when(turn["role"] == role_before, self.between_turns).otherwise(header).alias("before"),
+                self.escape(turn["text"]).alias("text"),
+                turn["role"].isin(*self.trained_roles).alias("trained"),
+            )
+
+        def all_marked(turns: Column) -> Column:
+            return F.transform(turns, lambda turn, i: marked(turn, F.coalesce(F.get(turns, i - 1)["role"], open_role)))
 
         def assemble(pieces: Column) -> Column:
-            written = F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
+            written = F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"]))
             ends = running_total(F.transform(written, lambda text: F.length(text)))
 
             def loss_span(piece: Column, end: Column) -> Column:
-                text_end = len(self.begin) + end - F.length(piece["after"])
-                return F.when(piece["trained"], span(text_end - F.length(piece["text"]), text_end))
+                return F.when(piece["trained"], span(end - F.length(piece["text"]), end))
 
+            is_empty = open_role.isNull() & (F.size(pieces) == 0)
+            closing = F.when(is_empty, self.begin + self.end).otherwise(self.after_message + self.end)
             return F.struct(
-                F.concat(F.lit(self.begin), F.array_join(written, ""), F.lit(self.end)).alias("text"),
+                F.concat(F.array_join(written, ""), F.when(is_last, closing).otherwise("")).alias("text"),
                 F.array_compact(F.zip_with(pieces, ends, loss_span)).alias("loss_spans"),
             )
 
-        return let(F.flatten(F.transform(_merge_adjacent(turns), self._marked_turns)), assemble)
-
-    def _marked_turns(self, message: Column) -> Column:
-        header = F.concat(F.lit(self.before_role), self.escape(message["role"]), F.lit(self.after_role))
-
-        def marked(text: Column, index: Column) -> Column:
-            return F.struct(
-                F.when(index == 0, header).otherwise(self.between_turns).alias("before"),
-                self.escape(text).alias("text"),
-                F.when(index == F.size(message["texts"]) - 1, self.after_message).otherwise("").alias("after"),
-                message["role"].isin(*self.trained_roles).alias("trained"),
-            )
-
-        return F.transform(message["texts"], marked)
+        return let(let(turns, all_marked), assemble)
 
-    def parse(self, formatted: Column | str) -> Column:
-        """The array of ``role`` and ``text`` that a formatted text was made from."""
+    def parse(self, formatted: Column | str, open_role: Column | None = None) -> Column:
+        """The array of ``role`` and ``text`` that a text, or a fragment after ``open_role``, was made from."""
 
-        def turns(message: Column) -> Column:
-            role = self.unescape(F.substring_index(message, self.after_role, 1))
-            body = F.split_part(F.substring_index(message, self.after_message, 1), F.lit(self.after_role), F.lit(2))
-            texts = F.split(body, re.escape(self.between_turns))
+        def turns(message: Column, index: Column) -> Column:
+            # What precedes the first header can only continue the open message.
+            continues = index == 0
+            named = self.unescape(F.substring_index(message, self.after_role, 1))
+            role = F.when(continues, F.lit(open_role)).otherwise(named)
+            body = F.substring_index(F.substring_index(message, self.after_message, 1), self.after_role, -1)
+            texts = F.filter(F.split(body, re.escape(self.between_turns)), lambda _, place: ~continues | (place > 0))
             return F.transform(texts, lambda text: F.struct(role.alias("role"), self.unescape(text).alias("text")))
 
-        messages = F.filter(F.split(formatted, re.escape(self.before_role)), lambda _, index: index > 0)
-        return F.flatten(F.transform(messages, turns))
+        return F.flatten(F.transform(F.split(formatted, re.escape(self.before_role)), turns))
 
     def trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original text under each span of the loss mask."""
         return F.transform(substrings(formatted, loss_spans), self.unescape)
 
 
-def _merge_adjacent(turns: Column) -> Column:
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        continues = last["role"] == turn["role"]
-        earlier = F.when(continues, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
-        texts = F.when(continues, F.concat(last["texts"], F.array(turn["text"]))).otherwise(F.array(turn["text"]))
-        return F.concat(earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
-
-    return F.aggregate(turns, empty_array("struct<role: string, texts: array<string>>"), add)
-
-
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one formatted ``text`` with ``loss_spans`` each.
 
-    A conversation of more than ``max_turns`` rows is never gathered in one place. It becomes ``n_parts`` complete
-    texts, numbered by ``part`` from 0. Every row is a turn, repeated ones too. Rows without a turn number come
-    last, ties go by role and text, and a null role or text is empty. Rows without a ``conv_id`` belong to no
-    conversation and are left out.
+    A conversation of more than ``max_turns`` rows is never gathered in one place. Its text comes in ``n_parts``
+    fragments, numbered by ``part`` from 0, whose concatenation does not depend on ``max_turns``. Spans count from
+    the start of their fragment, and ``open_role`` is the role of the turn before it.
+
+    Every row is a turn, repeated ones too. Rows without a turn number come last, ties go by role and text, and a
+    null role or text is empty. Rows without a ``conv_id`` belong to no conversation and are left out.
     """
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turns = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *filled).dropna(subset="conv_id")
@@ -136,11 +133,17 @@ def format_conversations(
     sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
     long = Narrow.store(sizes.where("n_parts > 1"))
     parts = turns.withColumns({"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")})
+    parts = parts.withColumn("carried", F.lit(False))
     if long.n_rows:
         numbered = with_position_within(turns.join(long.lookup, "conv_id"), ["conv_id"], order, "position")
-        cut = numbered.withColumn("part", F.expr(f"(position - 1) div {max_turns}")).drop("position")
+        # The turn before a cut also goes to the next part, to tell it which role is speaking.
+        copies = F.when(F.col("position") % max_turns == 0, F.lit([False, True])).otherwise(F.lit([False]))
+        part = F.expr(f"(position - 1) div {max_turns} + int(carried)")
+        cut = numbered.withColumn("carried", F.explode(copies)).withColumn("part", part)
+        cut = cut.where("part < n_parts").drop("position")
         parts = parts.join(long.lookup, "conv_id", "left_anti").unionByName(cut)
-    in_order = F.sort_array(F.collect_list(F.struct(order))).alias("turns")
-    gathered = parts.groupBy("conv_id", "part", "n_parts").agg(in_order)
-    rendered = gathered.withColumn("rendered", template.render(F.col("turns")))
-    return rendered.select("conv_id", "part", "n_parts", "rendered.*")
+    in_order = F.sort_array(F.collect_list(F.when(~F.col("carried"), F.struct(order)))).alias("turns")
+    open_role = F.max(F.when(F.col("carried"), F.col("role"))).alias("open_role")
+    gathered = parts.groupBy("conv_id", "part", "n_parts").agg(in_order, open_role)
+    rendered = template.render(F.col("turns"), F.col("open_role"), F.expr("part = n_parts - 1"))
+    return gathered.withColumn("rendered", rendered).select("conv_id", "part", "n_parts", "rendered.*", "open_role")

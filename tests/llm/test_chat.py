@@ -75,6 +75,18 @@ def test_an_endless_conversation_is_cut_into_bounded_parts(spark, as_if_huge):
     assert [text for *_, trained in parts for text in trained] == [*map(str, range(25)), "short"]
 
 
+@pytest.mark.parametrize("max_turns", [1, 3])
+def test_parts_are_fragments_of_the_uncut_text(spark, max_turns):
+    talk = [("user", "a"), ("user", ""), ("assistant", "</s>"), ("assistant", "😀"), ("", "b"), ("", ""), ("user", "c")]
+    turns = turns_frame(spark, [(1, number, *turn) for number, turn in enumerate(talk)])
+    ((whole,),) = rows_of(format_conversations(turns), "text")
+    cut = format_conversations(turns, max_turns=max_turns)
+    parts = sorted(cut.withColumn("turns", TEMPLATE.parse("text", F.col("open_role"))).collect())
+    assert "".join(part.text for part in parts) == whole
+    assert [tuple(turn) for part in parts for turn in part.turns] == talk
+    assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == [r"<\/s>", "😀"]
+
+
 @pytest.mark.parametrize("mark", ["", "#", "<s>x", "a\\b", "x<y", "##"])
 def test_marks_that_could_be_confused_are_refused(mark):
     with pytest.raises(ValueError):
