@@ -14,6 +14,8 @@ from fxloom.search.encoders import Encoder, embed_texts
 
 # The usual constants of BM25, and the length of an ordinary passage in words and word pairs.
 _SATURATION, _LENGTH_WEIGHT, _USUAL_LENGTH = 1.2, 0.75, 120
+# Weights are added as whole numbers of this many per point, so that equal passages tie in any order of addition.
+_SCORE_UNITS = 1e12
 
 
 def _phrases(text: str) -> Column:
@@ -32,11 +34,11 @@ def _with_texts(hits: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def passages_by_words(topics: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
-    """Score a passage by the BM25 weight of the most telling word or word pair that it shares with a ``text``.
+    """Score a passage by the sum of the BM25 weights of all words and word pairs that it shares with a ``text``.
 
-    The best ``k`` for a topic are then among the best ``k`` for each of its phrases. So the index is reduced once
-    per phrase, and the work is the sum of topics and passages, not their product. Passages that share nothing
-    score 0 and fill up in the order of their ids.
+    The best ``k`` are taken only after summing, so each topic meets every passage that has one of its phrases. A
+    phrase that makes many such pairs is salted. Passages that share nothing score 0 and fill up in the order of
+    their ids.
     """
     phrases = _phrases("text")
     asked = materialize(topics.select("question_id", F.explode_outer(F.array_distinct(phrases)).alias("phrase")))
@@ -47,14 +49,17 @@ def passages_by_words(topics: DataFrame, chunks: DataFrame, k: int) -> DataFrame
 
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / _USUAL_LENGTH)
     weighted = postings.withColumn("weight", F.col("count") / (F.col("count") + damping))
-    rarities = postings.groupBy("phrase").agg(F.log1p(chunks.count() / F.count("*")).alias("rarity"))
-    best = top_n(weighted, [F.desc("weight"), "chunk_id"], k, within=["phrase"]).join(rarities, "phrase")
-    best = materialize(best.selectExpr("phrase", "chunk_id", "weight * rarity as score"))
-    matches = lookup_join(asked, best, ["phrase"])
+    holders = materialize(postings.groupBy("phrase").agg(F.count("*").alias("n_chunks")))
+    units = F.round(F.col("weight") * F.log1p(chunks.count() / F.col("n_chunks")) * _SCORE_UNITS).cast("bigint")
+    index = materialize(lookup_join(weighted, holders, ["phrase"]).select("phrase", "chunk_id", units.alias("units")))
+    pairs = asked.groupBy("phrase").count().join(holders, "phrase").selectExpr("phrase", "count * n_chunks as count")
+    n_tasks = int(topics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches = lookup_join(asked.repartition(n_tasks, "question_id"), index, ["phrase"], counts=pairs)
 
     first_ids = F.lit([row.chunk_id for row in chunks.select("chunk_id").orderBy("chunk_id").take(k)])
-    fillers = topics.select("question_id", F.explode(first_ids.cast("array<bigint>")), F.lit(0.0))
-    scored = matches.drop("phrase").union(fillers).groupBy("question_id", "chunk_id").agg(F.max("score").alias("score"))
+    fillers = topics.select("question_id", F.explode(first_ids.cast("array<bigint>")), F.lit(0))
+    score = (F.sum("units") / _SCORE_UNITS).alias("score")
+    scored = matches.drop("phrase").union(fillers).groupBy("question_id", "chunk_id").agg(score)
     return _with_texts(top_n(scored, [F.desc("score"), "chunk_id"], k, within=["question_id"], name="hit_rank"), chunks)
 
 

@@ -1,12 +1,13 @@
 """Routing and answering. The chat questions and passages written here are made up for these tests."""
 
+from math import log1p
 from statistics import correlation, stdev
 from types import SimpleNamespace
 
 import pytest
 
 from fxloom.answering.intents import LABELS, QuestionReader
-from fxloom.answering.passages import passages_by_meaning
+from fxloom.answering.passages import passages_by_meaning, passages_by_words
 from fxloom.answering.replies import (
     ANSWER_POINTS,
     ANSWER_ROWS,
@@ -145,6 +146,16 @@ def test_the_rows_behind_the_answers_are_stored_whole(answered):
     assert points == [("BRL", day("2020-01-01"), 5, 5), ("BRL", day("2022-01-01"), 4.5, 2)]
 
 
+def test_a_passage_on_all_topics_beats_those_that_lead_on_one(spark, as_if_huge):
+    texts = ["peg"] * 4 + ["brazil"] * 4 + ["brazil peg"]
+    chunks = frame(spark, [(i, f"{i}.md", text, []) for i, text in enumerate(texts)], "chunk_index")
+    topics = frame(spark, [(n, "peg brazil") for n in range(2)], "question_id bigint, text string")
+    hits = rows_of(passages_by_words(topics, chunks, 3), "question_id", "hit_rank", "source", "score")
+    one, both = (n * log1p(9 / 5) / (1 + 1.2 * (0.25 + 0.75 * length / 120)) for n, length in [(1, 1), (2, 3)])
+    best = [(1, "8.md", pytest.approx(both)), (2, "0.md", pytest.approx(one)), (3, "1.md", pytest.approx(one))]
+    assert hits == [(n, *hit) for n in range(2) for hit in best]
+
+
 def test_an_encoder_finds_passages_by_its_own_vectors(spark):
     encoder, topics = HashingEncoder(256), frame(spark, [(1, "why")], "question_id bigint, text string")
     hits = passages_by_meaning(topics, embed_texts(chunks_of(spark).drop("embedding"), encoder), 1, encoder)
