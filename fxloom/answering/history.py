@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from fxloom.functions.dates import date_literal
 from fxloom.functions.numeric import percent_change
 from fxloom.operators.changes import by_date, usable_rates
-from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.partitioning import lookup_join, only_keys
 from fxloom.operators.regimes import tag_regime
 from fxloom.runtime import materialize
 
+# This many of the most asked series are broadcast. The calendar bounds each of them.
+BROADCAST_SERIES = 32
+
 _DAYS_A_YEAR = 366
 _DAYS_EVER = 4_000_000
+_COUNTERPARTS = {"currency": "other", "rate": "other_rate", "change_pct": "other_pct"}
+
+
+def _turn(pairs: DataFrame) -> DataFrame:
+    """Exchange the two sides of the pairs that are marked ``_turned``."""
+    sides = [side for side in _COUNTERPARTS.items() if set(side) <= set(pairs.columns)]
+    return pairs.withColumns({a: F.expr(f"if(_turned, {b}, {a})") for side in sides for a, b in (side, side[::-1])})
 
 
 @dataclass(frozen=True)
@@ -57,7 +67,19 @@ class History:
         return lookup_join(yearly, lookup, ["currency", "year"], condition=inside, counts=work).drop("year", "_regime")
 
     def paired_days_within(self, spans: DataFrame) -> DataFrame:
-        """``days_within`` on the dates that the ``other`` currency has too, as ``other_rate`` and ``other_pct``."""
-        others = self.days.selectExpr("currency as other", "rate_date", "rate as other_rate", "change_pct as other_pct")
-        own = self.days_within(spans, ["rate", "change_pct"])
-        return lookup_join(own, others, ["other", "rate_date"], demand=spans)
+        """``days_within`` on the dates that the ``other`` currency has too, as ``other_rate`` and ``other_pct``.
+
+        A pair with a much-asked currency on either side takes that series from a broadcast. Only the remaining
+        pairs shuffle a row per span and day.
+        """
+        mentions = spans.select(F.explode(F.array("currency", "other")).alias("code")).dropna().groupBy("code").count()
+        popular = [row.code for row in mentions.orderBy(F.desc("count"), "code").take(BROADCAST_SERIES)]
+        at_hand = F.col("other").isin(popular)
+        spans = _turn(spans.withColumn("_turned", F.col("currency").isin(popular) & ~at_hand))
+        values, rare = ["rate", "change_pct"], spans.where(~at_hand)
+        others = self.days.select("rate_date", *_COUNTERPARTS).withColumnsRenamed(_COUNTERPARTS)
+        key = ["other", "rate_date"]
+        in_place = self.days_within(spans.where(at_hand), values).join(F.broadcast(others.where(at_hand)), key)
+        own = self.days_within(rare, values, only_keys(self.days, rare.select("currency").distinct()))
+        moved = lookup_join(own, only_keys(others, rare.select("other").distinct()), key, demand=rare)
+        return _turn(in_place.unionByName(moved)).drop("_turned")

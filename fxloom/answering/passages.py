@@ -1,21 +1,27 @@
 """The passages that explain a topic. Both searches return ``question_id``, ``hit_rank``, ``source`` and ``text``."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.answering.wording import COMMON_WORDS
 from fxloom.functions.arrays import let
 from fxloom.functions.text import terms
-from fxloom.operators.partitioning import lookup_join, spread
+from fxloom.operators.partitioning import cross_tiles, lookup_join, spread
 from fxloom.operators.ranking import top_n
-from fxloom.runtime import materialize
+from fxloom.runtime import materialize, materialize_with
 from fxloom.search.approximate import approx_top_k
 from fxloom.search.encoders import Encoder, embed_texts
 
+SEARCHES_PER_TILE = 20_000
+POSTINGS_PER_TILE = 500_000
+
 # The usual constants of BM25, and the length of an ordinary passage in words and word pairs.
 _SATURATION, _LENGTH_WEIGHT, _USUAL_LENGTH = 1.2, 0.75, 120
 # Weights are added as whole numbers of this many per point, so that equal passages tie in any order of addition.
 _SCORE_UNITS = 1e12
+_HITS = "search bigint, chunk_id bigint, units bigint"
 
 
 def _phrases(text: str) -> Column:
@@ -33,12 +39,45 @@ def _with_texts(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     return found.select("question_id", "hit_rank", "score", "source", "text")
 
 
+def _tile_hits(searches: pa.Table, postings: pa.Table, k: int) -> pa.Table:
+    """Each search's ``k`` passages of a tile with the highest sum of ``units``; ties go to the lowest id."""
+    chunk_ids, places = np.unique(postings["chunk_id"].to_numpy(), return_inverse=True)
+    by_phrase = postings.append_column("place", pa.array(places)).group_by("phrase", use_threads=False)
+    lists = by_phrase.aggregate([("place", "list"), ("units", "list")])
+    index = {
+        phrase.as_py(): (holders.values.to_numpy(), units.values.to_numpy())
+        for phrase, holders, units in zip(lists["phrase"], lists["place_list"], lists["units_list"])
+    }
+    hits = []
+    for search, phrases in zip(searches["search"].to_pylist(), searches["phrases"].to_pylist()) if index else ():
+        sums = np.zeros(len(chunk_ids), np.int64)
+        for phrase in index.keys() & phrases:
+            np.add.at(sums, *index[phrase])
+        for _ in range(k):
+            best = sums.argmax()
+            if sums[best]:
+                hits.append((search, chunk_ids[best], sums[best]))
+                sums[best] = 0
+    return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), ["search", "chunk_id", "units"])
+
+
+def _best_matches(asked: DataFrame, index: DataFrame, n_postings: int, k: int) -> DataFrame:
+    """Each ``question_id``'s best ``k`` passages with their ``units``. Equal sets of phrases are one *search*."""
+    topics = materialize(asked.groupBy("question_id").agg(F.sort_array(F.collect_list("phrase")).alias("phrases")))
+    searches = topics.groupBy("phrases").agg(F.min("question_id").cast("bigint").alias("search"))
+    searches, n_searches = materialize_with(searches, F.count("*"))
+    n_tiles = {"search": 1 + (n_searches or 0) // SEARCHES_PER_TILE, "chunk_id": 1 + n_postings // POSTINGS_PER_TILE}
+    hits = cross_tiles(searches, index, n_tiles).applyInArrow(lambda ours, theirs: _tile_hits(ours, theirs, k), _HITS)
+    best = materialize(top_n(hits, [F.desc("units"), "chunk_id"], k, within=["search"]).join(searches, "search"))
+    return lookup_join(topics, best, ["phrases"]).select("question_id", "chunk_id", "units")
+
+
 def passages_by_words(topics: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     """Score a passage by the sum of the BM25 weights of all words and word pairs that it shares with a ``text``.
 
-    The best ``k`` are taken only after summing, so each topic meets every passage that has one of its phrases. A
-    phrase that makes many such pairs is salted. Passages that share nothing score 0 and fill up in the order of
-    their ids.
+    The best ``k`` are taken only after summing, so each topic meets every passage that has one of its phrases. They
+    meet in tiles of bounded size, and only a tile's best leave its task. Passages that share nothing score 0 and
+    fill up in the order of their ids.
     """
     phrases = _phrases("text")
     asked = materialize(topics.select("question_id", F.explode_outer(F.array_distinct(phrases)).alias("phrase")))
@@ -51,15 +90,14 @@ def passages_by_words(topics: DataFrame, chunks: DataFrame, k: int) -> DataFrame
     weighted = postings.withColumn("weight", F.col("count") / (F.col("count") + damping))
     holders = materialize(postings.groupBy("phrase").agg(F.count("*").alias("n_chunks")))
     units = F.round(F.col("weight") * F.log1p(chunks.count() / F.col("n_chunks")) * _SCORE_UNITS).cast("bigint")
-    index = materialize(lookup_join(weighted, holders, ["phrase"]).select("phrase", "chunk_id", units.alias("units")))
-    pairs = asked.groupBy("phrase").count().join(holders, "phrase").selectExpr("phrase", "count * n_chunks as count")
-    n_tasks = int(topics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matches = lookup_join(asked.repartition(n_tasks, "question_id"), index, ["phrase"], counts=pairs)
+    index = lookup_join(weighted, holders, ["phrase"]).select("phrase", "chunk_id", units.alias("units"))
+    index, n_postings = materialize_with(index, F.count("*"))
+    matches = _best_matches(lookup_join(asked, holders, ["phrase"]), index, n_postings or 0, k)
 
     first_ids = F.lit([row.chunk_id for row in chunks.select("chunk_id").orderBy("chunk_id").take(k)])
     fillers = topics.select("question_id", F.explode(first_ids.cast("array<bigint>")), F.lit(0))
     score = (F.sum("units") / _SCORE_UNITS).alias("score")
-    scored = matches.drop("phrase").union(fillers).groupBy("question_id", "chunk_id").agg(score)
+    scored = matches.union(fillers).groupBy("question_id", "chunk_id").agg(score)
     return _with_texts(top_n(scored, [F.desc("score"), "chunk_id"], k, within=["question_id"], name="hit_rank"), chunks)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from fxloom.runtime import materialize
@@ -125,3 +125,22 @@ def tile_pairs(members: DataFrame, group: Sequence[str], member: str, tile_size:
     met = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     ends = {"tile_a": F.least("tile", "_other"), "tile_b": F.greatest("tile", "_other")}
     return met.withColumns(ends).drop("_other", "group_size")
+
+
+def cross_tiles(
+    left: DataFrame, right: DataFrame, n_tiles: dict[str, int], pairs_per_task: int = 1
+) -> PandasCogroupedOps:
+    """Group each tile of one side with each tile of the other, so that all rows meet without a row per pair.
+
+    ``n_tiles`` names the left key and then the right one, each with the number of tiles that its side is cut into.
+    """
+    left_key, right_key = n_tiles
+    pair, n_pairs = [f"{key}_tile" for key in n_tiles], n_tiles[left_key] * n_tiles[right_key]
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, n_pairs // pairs_per_task)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.withColumn(f"{own}_tile", F.pmod(F.hash(own), F.lit(n_tiles[own])))
+        copies = placed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles[other] - 1))))
+        return copies.repartition(tasks, *pair).groupBy(*pair)
+
+    return tiled(left, left_key, right_key).cogroup(tiled(right, right_key, left_key))
