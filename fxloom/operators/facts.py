@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.config import BASE_CURRENCY, INCREMENTAL_DATES
-from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.partitioning import lookup_join, tasks_for
 from fxloom.operators.ranking import top_n
 from fxloom.operators.regimes import tag_regime
 from fxloom.runtime import Run, materialize
@@ -15,8 +15,18 @@ FACT_KEY = ["currency", "rate_date"]
 
 
 def highest_rates(rates: DataFrame, keys: Sequence[str] = tuple(FACT_KEY)) -> DataFrame:
-    """One row per key, with its highest ``rate``. Repeats collapse before the shuffle."""
-    return rates.groupBy(*keys).agg(F.max("rate").alias("rate"))
+    """One row per key, with its highest ``rate``. Repeats collapse before all rows of a key meet.
+
+    Spark would collapse them while it scans, holding every key of a file split at once. A large input is therefore
+    dealt over bounded tasks first, where the repeats from one split meet. Series, which the calendar bounds,
+    are then gathered by currency, so that later windows, groups and writes need no shuffle of their own.
+    """
+    highest = F.max("rate").alias("rate")
+    if tasks := tasks_for(rates):
+        dealt = rates.select(*keys, "rate", F.spark_partition_id().alias("_split")).repartition(tasks, *keys, "_split")
+        together = ["currency"] if set(keys) - {"landed_at"} == set(FACT_KEY) else keys
+        rates = dealt.groupBy(*keys, "_split").agg(highest).repartition(tasks, *together)
+    return rates.groupBy(*keys).agg(highest)
 
 
 def dedup_by_key(rates: DataFrame, keys: Sequence[str], time: str, *, earliest: bool = False) -> DataFrame:

@@ -12,7 +12,10 @@ ROWS_PER_SALT = 2_000_000
 MAX_HOT_KEYS = 10_000
 # Up to this many keys are written into a filter. More are joined, with the same result.
 MAX_LISTED_KEYS = 1_000
+# The share of a Parquet input that one task sorts or aggregates. It holds about a million rates.
+STORED_BYTES_PER_TASK = 4 << 20
 
+_BYTES_PER_PARQUET_BYTE = {"parquet": 1, "csv": 8}
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 64 << 10
 _PACKED_TASK_BYTES = 16 << 20
@@ -53,6 +56,25 @@ def pack(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(cores, estimated_bytes(rows) // _PACKED_TASK_BYTES))
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks share the largest file input of ``rows`` in bounded parts; None if one per core is enough.
+
+    Spark sizes the tasks after a shuffle by compressed bytes, and never makes more than the session's shuffle
+    partitions, so what a task holds in memory would grow with the table. The answer is a power of two, like the
+    usual number of a table's buckets, so that a task writes to one bucket only.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = max(_stored_bytes(inputs.apply(i)) for i in range(inputs.size()))
+    tasks = 1 << (size // STORED_BYTES_PER_TASK).bit_length()
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def _stored_bytes(source) -> int:
+    """About the room that a source's files would take as Parquet; 0 for a source whose size is only a guess."""
+    ratio = source.nodeName() == "LogicalRelation" and _BYTES_PER_PARQUET_BYTE.get(str(source.relation()))
+    return int(str(source.stats().sizeInBytes())) // ratio if ratio else 0
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

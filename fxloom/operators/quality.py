@@ -148,9 +148,11 @@ def feed_volume_estimates(feed: DataFrame, precision: int = 14) -> DataFrame:
 
 def feed_revisions(rates: DataFrame) -> DataFrame:
     """The currencies and dates whose loads disagree, with the first and the last value."""
+    loads = Window.partitionBy(*FACT_KEY)
     values = (
         highest_rates(rates, [*FACT_KEY, "landed_at"])
-        .repartition(*FACT_KEY)
+        .withColumn("is_revised", F.min("rate").over(loads) < F.max("rate").over(loads))
+        .where("is_revised")
         .groupBy(*FACT_KEY, "rate")
         .agg(F.expr("min(landed_at) as first_seen"), F.expr("max(landed_at) as last_seen"), F.expr("count(*) as n"))
     )
