@@ -75,6 +75,12 @@ def _stored_bytes(source) -> int:
     return int(str(source.stats().sizeInBytes())) // ratio if ratio else 0
 
 
+def by_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal keys together, in more tasks as the input grows. Doing so twice costs one shuffle."""
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

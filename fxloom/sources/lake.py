@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxloom.functions.dates import date_literal
+from fxloom.operators.partitioning import by_key
 from fxloom.runtime import materialize_with, scratch_path
 from fxloom.sources.folders import Folder
 
@@ -246,7 +247,7 @@ class Table:
         rows = rows.withColumns({name: F.expr(level) for name, level in partition.items()})
         if spec.sort_by:
             # Spark drops this shuffle if the rows already come partitioned that way, as they do from a window.
-            rows = rows.repartition(spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
+            rows = by_key(rows, spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
         elif spec.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition)

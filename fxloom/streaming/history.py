@@ -12,6 +12,7 @@ from fxloom.operators.feed import backfill_window, valid_rates, with_rejection_r
 from fxloom.operators.quality import load_statistics
 from fxloom.operators.regimes import tag_regime
 from fxloom.operators.series import weekly_bars
+from fxloom.runtime import materialize
 from fxloom.sources.lake import Lake, Period, TableSpec
 from fxloom.streaming.sink import maintain
 from fxloom.tables import SERIES_LAYOUT
@@ -73,6 +74,8 @@ def revise_bars(lake: Lake, rates: DataFrame) -> None:
     Only the years and buckets that the rates fall into are read and rewritten.
     """
     table = lake.table(WEEKLY_BARS)
+    # A batch of a stream has no size to cut its tasks by until it is stored.
+    rates = materialize(rates.select(*FACT_KEY, "landed_at", "rate"))
     if not table.exists():
         table.replace(weekly_bars(rates))
         return

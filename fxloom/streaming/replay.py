@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxloom.functions.dates import date_literal
 from fxloom.operators.partitioning import spread
+from fxloom.runtime import run_together
 from fxloom.sources.feeds import history_stream, request_stream, snapshot_stream, with_headings
 from fxloom.sources.folders import Folder
 from fxloom.sources.formats import WRITE_OPTIONS
@@ -40,16 +42,24 @@ def replay(
     when it has caught up and resumes from its checkpoint for the next delivery.
     """
     day = F.col(log.arrival_time).cast("date")
-    first, last = (bound or date.min for bound in rows.agg(F.min(day), F.max(day)).first())
-    delivery = F.floor(F.datediff(day, date_literal(first)) * deliveries / ((last - first).days + 1))
-    files = spread(rows, log.spread_by).withColumn("delivery", delivery)
-    if log.format == "csv":
-        files = with_headings(files)
-    files.write.options(**WRITE_OPTIONS[log.format]).save(f"{folder}/waiting", log.format, partitionBy="delivery")
+    days = [arrival for (arrival,) in rows.select(day).distinct().collect()]
+    if None in days:
+        raise ValueError(f"a row of the log has no {log.arrival_time}")
+    first, last = min(days, default=date.min), max(days, default=date.min)
+    n_days = (last - first).days + 1
+    numbers = sorted({(arrival - first).days * deliveries // n_days for arrival in days})
+    delivery = F.floor(F.datediff(day, date_literal(first)) * deliveries / n_days)
 
+    def write(number: int) -> None:
+        # One write partitioned by delivery would make each task sort all that it reads.
+        lines = spread(rows, log.spread_by).where(delivery == number)
+        files = with_headings(lines) if log.format == "csv" else lines
+        files.write.options(**WRITE_OPTIONS[log.format]).save(f"{folder}/waiting/delivery={number}", log.format)
+
+    run_together(rows.sparkSession, [partial(write, number) for number in numbers])
     landing = Folder(rows.sparkSession, folder)
     landing.create("inbox")
     stream = log.watch(rows.sparkSession, f"{folder}/inbox")
-    for name in sorted(landing.names("waiting"), key=lambda name: int(name.partition("=")[2])):
-        landing.rename(f"waiting/{name}", f"inbox/{name}")
+    for number in numbers:
+        landing.rename(f"waiting/delivery={number}", f"inbox/delivery={number}")
         job(stream).awaitTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fxloom.operators import partitioning
 from fxloom.operators.quality import feed_revisions
 from fxloom.runtime import materialize
+from fxloom.streaming.history import WEEKLY_BARS, revise_bars
 from tests.support import plan_of, rows_of
 
 N_CURRENCIES, N_DAYS = 400, 14
@@ -24,8 +25,18 @@ def rates(spark, monkeypatch):
     )
 
 
+def largest_file(table) -> int:
+    return table.read().groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0]
+
+
 def test_revisions_are_found_in_bounded_tasks(rates):
     later = rates.withColumns({"landed_at": F.expr("timestamp_ntz'2021-04-08'"), "rate": F.expr("greatest(rate, 2)")})
     revisions = feed_revisions(materialize(rates.union(rates).union(later).coalesce(1)))
     assert rows_of(revisions.drop("rate_date")) == [("C0", 1.0, 2.0, 2, 2)]
     assert plan_of(revisions).count("Exchange hashpartitioning") == 2 and revisions.rdd.getNumPartitions() >= 16
+
+
+def test_bars_are_built_in_bounded_tasks_from_a_batch_of_unknown_size(rates, lake):
+    revise_bars(lake, rates)
+    assert rows_of(lake.read(WEEKLY_BARS).groupBy("n_days").count()) == [(7, N_RATES // 7)]
+    assert largest_file(lake.table(WEEKLY_BARS)) < N_RATES / 7 / 8
