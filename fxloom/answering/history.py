@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxloom.functions.dates import date_literal
 from fxloom.functions.numeric import percent_change
-from fxloom.operators.changes import by_date, usable_rates
+from fxloom.operators.changes import with_previous_rate
 from fxloom.operators.partitioning import lookup_join, only_keys
 from fxloom.operators.regimes import tag_regime
 from fxloom.runtime import materialize
@@ -39,7 +39,7 @@ class History:
     @classmethod
     def of(cls, rates: DataFrame, regimes: DataFrame | None = None) -> "History":
         change = percent_change(F.col("rate"), F.col("previous_rate")).alias("change_pct")
-        paired = usable_rates(rates).withColumn("previous_rate", F.lag("rate").over(by_date()))
+        paired = with_previous_rate(rates)
         days = materialize(tag_regime(paired.select("currency", "rate_date", "rate", change), regimes))
         oldest, newest = rates.agg(F.min("rate_date"), F.max("rate_date")).first()
         return cls(days, oldest or date.max, newest or date.min)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fxloom.config import RECENT_DAYS
 from fxloom.functions.dates import date_literal, days_before
 from fxloom.functions.numeric import is_usable_rate, percent_change
-from fxloom.operators.partitioning import only_keys
+from fxloom.operators.partitioning import by_key, only_keys
 
 LEAD_IN_DAYS = 14
 
@@ -38,12 +38,17 @@ def latest_date(rates: DataFrame) -> date | None:
     return rates.agg(F.max("rate_date")).first()[0]
 
 
+def with_previous_rate(rates: DataFrame) -> DataFrame:
+    """The usable rates, each with its currency's ``previous_rate``, in tasks that do not grow with the table."""
+    return by_key(usable_rates(rates), "currency").withColumn("previous_rate", F.lag("rate").over(by_date()))
+
+
 def daily_change(rates: DataFrame) -> DataFrame:
     """Add ``previous_rate`` and ``change_pct`` against the preceding observation, however far back.
 
     Each currency's first rate has no change and is dropped. A positive change is a weaker currency.
     """
-    paired = usable_rates(rates).withColumn("previous_rate", F.lag("rate").over(by_date()))
+    paired = with_previous_rate(rates)
     change = percent_change(F.col("rate"), F.col("previous_rate"))
     return paired.where("previous_rate is not null").withColumn("change_pct", change)
 

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fxloom import tables
 from fxloom.operators import partitioning
 from fxloom.operators.quality import feed_revisions
+from fxloom.operators.regimes import tag_regime
+from fxloom.plans.gold import gold_rows, refresh_gold
 from fxloom.runtime import materialize
 from fxloom.streaming.history import WEEKLY_BARS, revise_bars
 from tests.support import plan_of, rows_of
@@ -40,3 +43,13 @@ def test_bars_are_built_in_bounded_tasks_from_a_batch_of_unknown_size(rates, lak
     revise_bars(lake, rates)
     assert rows_of(lake.read(WEEKLY_BARS).groupBy("n_days").count()) == [(7, N_RATES // 7)]
     assert largest_file(lake.table(WEEKLY_BARS)) < N_RATES / 7 / 8
+
+
+def test_rolling_frames_are_computed_in_bounded_tasks_after_one_shuffle(rates, lake, run):
+    facts = tag_regime(materialize(rates))
+    refresh_gold(lake, facts, run, specs=[tables.ROLLING])
+    assert lake.read(tables.ROLLING).count() == N_RATES - N_CURRENCIES
+    assert largest_file(lake.table(tables.ROLLING)) < N_RATES / 8
+    frames = gold_rows(tables.ROLLING, facts, None)
+    assert frames.rdd.getNumPartitions() >= 16
+    assert plan_of(partitioning.by_key(frames, "currency")).count("Exchange hashpartitioning") == 1
