@@ -16,6 +16,7 @@ MAX_LISTED_KEYS = 1_000
 STORED_BYTES_PER_TASK = 4 << 20
 
 _BYTES_PER_PARQUET_BYTE = {"parquet": 1, "csv": 8}
+_TASKS_PER_SLICE = 8
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 64 << 10
 _PACKED_TASK_BYTES = 16 << 20
@@ -81,6 +82,19 @@ def by_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Gather each key's rows in few tasks, so that a write partitioned by it makes few files.
+
+    The larger the input, the more slices a key is cut into. Copies from different input partitions are split too.
+    """
+    tasks = tasks_for(rows)
+    if not tasks:
+        return rows.hint("rebalance", *keys)
+    n_slices = max(1, tasks // _TASKS_PER_SLICE)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(n_slices)))
+    return sliced.repartition(tasks, *keys, "_slice").drop("_slice")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxloom.functions.dates import date_literal
-from fxloom.operators.partitioning import by_key
+from fxloom.operators.partitioning import by_key, rebalance
 from fxloom.runtime import materialize_with, scratch_path
 from fxloom.sources.folders import Folder
 
@@ -249,8 +249,7 @@ class Table:
             # Spark drops this shuffle if the rows already come partitioned that way, as they do from a window.
             rows = by_key(rows, spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
         elif spec.rebalance:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition)
+            rows = rebalance(rows, *partition)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition))
         return self._data.matching("/".join([folder, *(f"{name}=*" for name in partition)])) if partition else [folder]
 

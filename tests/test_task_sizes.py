@@ -7,8 +7,10 @@ from fxloom import tables
 from fxloom.operators import partitioning
 from fxloom.operators.quality import feed_revisions
 from fxloom.operators.regimes import tag_regime
+from fxloom.plans.bronze import ingest_history
 from fxloom.plans.gold import gold_rows, refresh_gold
 from fxloom.runtime import materialize
+from fxloom.sources.feeds import history_scan, land_history
 from fxloom.streaming.history import WEEKLY_BARS, revise_bars
 from tests.support import plan_of, rows_of
 
@@ -53,3 +55,14 @@ def test_rolling_frames_are_computed_in_bounded_tasks_after_one_shuffle(rates, l
     frames = gold_rows(tables.ROLLING, facts, None)
     assert frames.rdd.getNumPartitions() >= 16
     assert plan_of(partitioning.by_key(frames, "currency")).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("as_csv", [True, False])
+def test_a_large_month_of_history_is_written_by_several_tasks(spark, rates, lake, run, as_csv):
+    feed = rates.selectExpr("currency as country", "string(rate_date) as ref_date", "string(rate / 7) as exchange_rate")
+    currency_map = rates.selectExpr("currency as country", "currency", "false as inverted").distinct()
+    land_history(feed, f"{lake.root}/landing")
+    stored = history_scan(spark, f"{lake.root}/landing") if as_csv else materialize(feed)
+    ingest_history(lake, stored, currency_map, run)
+    assert rows_of(lake.table(tables.HISTORY).partition_sizes()) == [("year_month=2021-03", N_RATES)]
+    assert largest_file(lake.table(tables.HISTORY)) < 0.6 * N_RATES
