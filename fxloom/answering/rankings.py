@@ -5,16 +5,18 @@ day. Instead a task takes a tile of contests and a tile of series, gets each per
 long it is, and passes on only the currencies that can still place.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.answering.history import History
 from fxloom.functions.numeric import PCT_PLACES
 from fxloom.functions.statistics import ticks
-from fxloom.operators.partitioning import lookup_join
+from fxloom.operators.partitioning import cross_tiles, lookup_join
 from fxloom.operators.ranking import with_position_within
 from fxloom.runtime import materialize, materialize_with
 
@@ -25,6 +27,9 @@ SERIES_PER_TILE = 64
 
 _TICKS = 10.0**PCT_PLACES
 _CANDIDATES = "contest bigint, currency string, value double, standing double, best double"
+_TILES_PER_TASK = 8
+# Standings within a few percent of each other share a band, and the bands keep their order.
+_BAND = "sign(standing) * rint(32 * log1p(abs(standing)))"
 
 
 def _range_sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -40,9 +45,9 @@ def _range_sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     return sums
 
 
-def _measures(points: pa.StructArray, first_days: np.ndarray, last_days: np.ndarray) -> np.ndarray:
+def _measures(points: pa.Table, first_days: np.ndarray, last_days: np.ndarray) -> np.ndarray:
     """The ``RANKED_MEASURES`` (rows) of one series in each period (columns); NaN where undefined."""
-    days, rates, changes = (field.to_numpy(zero_copy_only=False) for field in points.flatten())
+    days, rates, changes = (points[name].to_numpy() for name in ("day", "rate", "ticks"))
     starts = np.searchsorted(days, first_days)
     stops = np.maximum(np.searchsorted(days, last_days, side="right"), starts)
     known = ~np.isnan(changes)
@@ -62,27 +67,39 @@ def _in_whole_ticks(values: np.ndarray) -> np.ndarray:
     return np.sign(values) * (below + (np.abs(values) >= (below + 0.5) / _TICKS)) + 0.0
 
 
-def _tile_leaders(contests: pa.Table, series: pa.Table) -> pa.Table:
-    """Each contest's first ``depth`` currencies of a tile. The lowest ``standing`` leads, and ``best`` is unrounded."""
-    series = series.sort_by("currency")
+def _leaders(contests: pa.Table, days: pa.Table) -> pa.Table:
+    """Each contest's first ``depth`` currencies by ``days``, which are in order of currency and day."""
+    series = pc.run_end_encode(days["currency"].combine_chunks())
+    currencies, borders = series.values, [0, *series.run_ends.to_pylist()]
     first_days, last_days, signs, depths = (contests[name].to_numpy() for name in ("start", "stop", "sign", "depth"))
     wanted = pc.index_in(contests["measure"], pa.array(RANKED_MEASURES)).to_numpy(), np.arange(len(contests))
-    values = np.empty((len(series), len(contests)))
-    for row, points in enumerate(series["points"] if len(contests) else ()):
-        values[row] = _measures(points.values, first_days, last_days)[wanted]
+    values = np.empty((len(currencies), len(contests)))
+    for row, (start, stop) in enumerate(pairwise(borders) if len(contests) else ()):
+        values[row] = _measures(days[start:stop], first_days, last_days)[wanted]
     standings = _in_whole_ticks(values * signs)
     order = np.argsort(standings, axis=0, kind="stable")
-    places, columns = np.nonzero(np.arange(len(series))[:, None] < np.minimum(depths, (~np.isnan(values)).sum(axis=0)))
+    n_places = np.minimum(depths, (~np.isnan(values)).sum(axis=0))
+    places, columns = np.nonzero(np.arange(len(currencies))[:, None] < n_places)
     rows, best = order[places, columns], np.fmin.reduce(values * signs, axis=0, initial=np.inf)
-    who = {"contest": contests["contest"].take(columns), "currency": series["currency"].take(rows)}
+    who = {"contest": contests["contest"].take(columns), "currency": currencies.take(rows)}
     return pa.table(who | {"value": values[rows, columns], "standing": standings[rows, columns], "best": best[columns]})
 
 
-def _tiled(rows: DataFrame, own: str, other: str, n_tiles: dict[str, int]) -> GroupedData:
-    """Put each row in one tile by its ``own`` key, and copy it for every tile of the ``other`` side's."""
-    placed = rows.withColumn(f"{own}_tile", F.pmod(F.hash(own), F.lit(n_tiles[own])))
-    copies = placed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles[other] - 1))))
-    return copies.groupBy("regime", "contest_tile", "currency_tile")
+def _tile_leaders(contests: pa.Table, days: pa.Table) -> pa.Table:
+    """Each contest's first ``depth`` currencies of a tile. The lowest ``standing`` leads, and ``best`` is unrounded."""
+    days, regime = days.sort_by([("currency", "ascending"), ("day", "ascending")]), pc.field("regime")
+    names = contests["regime"].unique().drop_null().to_pylist()
+    restricted = (_leaders(contests.filter(regime == name), days.filter(regime == name)) for name in names)
+    return pa.concat_tables([_leaders(contests.filter(regime.is_null()), days), *restricted])
+
+
+def _cutoffs(candidates: DataFrame, contests: DataFrame) -> DataFrame:
+    """Per contest: its ``best`` value, and the ``last_band`` that has fewer than ``depth`` candidates ahead of it."""
+    bands = candidates.groupBy("contest", F.expr(_BAND).alias("band"))
+    sizes = bands.agg(F.count("*").alias("n"), F.min("best").alias("best")).join(contests, "contest")
+    placed = sizes.selectExpr("*", "sum(n) over (partition by contest order by band) - n as ahead")
+    last_band = F.expr("max(if(ahead < depth, band, null)) as last_band")
+    return placed.groupBy(contests.columns).agg(F.min("best").alias("best"), last_band)
 
 
 def rankings(requests: DataFrame, history: History) -> DataFrame:
@@ -99,17 +116,17 @@ def rankings(requests: DataFrame, history: History) -> DataFrame:
     n_currencies = history.days.select("currency").distinct().count()
     n_tiles = {"contest": 1 + (n_contests or 0) // CONTESTS_PER_TILE, "currency": 1 + n_currencies // SERIES_PER_TILE}
 
-    point = F.struct(F.unix_date("rate_date").alias("day"), "rate", ticks("change_pct").alias("ticks"))
-    series = history.days.withColumn("regime", F.explode(F.array("regime", F.lit(None)))).groupBy("regime", "currency")
-    series = series.agg(F.sort_array(F.collect_list(point)).alias("points"))
+    point = [F.unix_date("rate_date").alias("day"), "rate", ticks("change_pct").alias("ticks")]
+    days = history.days.select("currency", "regime", *point)
     periods = [F.unix_date(f"period.{end}").alias(end) for end in ("start", "stop")]
     held = contests.select("contest", "measure", "sign", "depth", "period.regime", *periods)
-    paired = _tiled(held, "contest", "currency", n_tiles).cogroup(_tiled(series, "currency", "contest", n_tiles))
-    candidates = materialize(paired.applyInArrow(_tile_leaders, _CANDIDATES))
-
-    outcomes = contests.join(candidates.groupBy("contest").agg(F.min("best").alias("best")), "contest")
-    outcomes = materialize(outcomes.select("contest", *key, "depth", F.expr("best * sign + 0D as extreme")))
-    placed = with_position_within(candidates.drop("best"), ["contest"], ["standing", "currency"], "position")
-    leaders = materialize(lookup_join(placed, outcomes, ["contest"], demand=candidates).where("position <= depth"))
+    candidates = materialize(cross_tiles(held, days, n_tiles, _TILES_PER_TASK).applyInArrow(_tile_leaders, _CANDIDATES))
+
+    extreme = F.expr("best * sign + 0D as extreme")
+    outcomes = materialize(_cutoffs(candidates, contests).select("contest", *key, "depth", "last_band", extreme))
+    banded = lookup_join(candidates, outcomes.select("contest", "last_band"), ["contest"])
+    finalists = materialize(banded.where(f"{_BAND} <= last_band").drop("best", "last_band"))
+    placed = with_position_within(finalists, ["contest"], ["standing", "currency"], "position")
+    leaders = materialize(lookup_join(placed, outcomes, ["contest"], demand=finalists).where("position <= depth"))
     listed = lookup_join(requests, leaders, key, condition=F.col("position") <= F.col("top_n"))
     return listed.select("question_id", "position", "currency", "value", "extreme")

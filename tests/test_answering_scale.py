@@ -5,7 +5,7 @@ from math import log1p
 
 import pytest
 
-from fxloom.answering import history, passages
+from fxloom.answering import history, passages, rankings
 from fxloom.answering.history import History
 from tests.support import RATES, frame, plan_of, rows_of, series
 
@@ -60,3 +60,20 @@ def test_a_much_asked_series_is_broadcast_to_either_side_of_its_pairs(spark, mon
         for i, changes in enumerate([(None, None), (change[a], change[b])])
     ]
     assert any("BroadcastHashJoin [other" in line and "rate_date" in line for line in plan_of(days).splitlines())
+
+
+def test_only_currencies_that_can_still_place_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "SERIES_PER_TILE", 4)
+    ordered = count_inputs(monkeypatch, rankings, "with_position_within")
+    stored = History.of(frame(spark, [row for i in range(40) for row in series(f"C{i:02}", [1, 1 + i // 2])], RATES))
+    requests = [(1, "move", "lowest", 3), (2, "move", "highest", 3)]
+    asked = frame(spark, requests, f"question_id bigint, measure string, side string, top_n bigint, {LIMITS}")
+    assert rows_of(rankings.rankings(stored.with_period(asked), stored).drop("extreme")) == [
+        (1, 1, "C00", 0.0),
+        (1, 2, "C01", 0.0),
+        (1, 3, "C02", 100.0),
+        (2, 1, "C38", 1900.0),
+        (2, 2, "C39", 1900.0),
+        (2, 3, "C36", 1800.0),
+    ]
+    assert ordered == [8]
