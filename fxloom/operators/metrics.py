@@ -18,7 +18,11 @@ from fxloom.functions.statistics import (
 from fxloom.operators.changes import daily_change, only_currencies, usable_rates
 from fxloom.operators.frames import with_trailing_sums
 from fxloom.operators.partitioning import lookup_join
-from fxloom.operators.ranking import top_n, with_rank
+from fxloom.operators.ranking import with_rank
+from fxloom.runtime import materialize
+
+# Calendar days that hold one rate of a daily series, with room for weekends and holidays.
+_DAYS_PER_RATE = 2
 
 
 def _change_statistics() -> list[Column]:
@@ -71,11 +75,15 @@ def rolling_stats(changes: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame
 def disturbed_frames(rates: DataFrame, starts: DataFrame, frame_rows: int = FRAME_ROWS) -> DataFrame:
     """The rolling statistics of the currencies in ``starts``, each from its own ``start`` date on.
 
-    Of the history before that date, each task passes on only the rates that can still reach into a frame.
+    A count, which needs no sort, tells whether the weeks just before that date fill a frame. If so, older rates
+    cannot reach into one and stay where they are. A sparse, paused or new series is taken whole.
     """
-    series = lookup_join(usable_rates(rates), starts, ["currency"])
-    lead_in = top_n(series.where("rate_date < start"), [F.desc("rate_date")], frame_rows, within=["currency"])
-    needed = series.where("rate_date >= start").unionByName(lead_in.drop("position"))
+    usable, day = usable_rates(rates), F.col("rate_date")
+    lead_in = F.date_sub("start", _DAYS_PER_RATE * frame_rows)
+    fills_frame = F.count_if((day >= lead_in) & (day < F.col("start"))) >= frame_rows
+    series = lookup_join(usable, starts, ["currency"]).groupBy(*starts.columns)
+    reaches = materialize(series.agg(F.when(fills_frame, lead_in).otherwise(F.min(day)).alias("_since")))
+    needed = lookup_join(usable, reaches, ["currency"]).where("rate_date >= _since").drop("_since")
     return rolling_stats(daily_change(needed), frame_rows).where("rate_date >= start").drop("start")
 
 

@@ -14,6 +14,7 @@ from fxloom.functions.dates import days_before
 from fxloom.operators import metrics
 from fxloom.operators.changes import changes_since, daily_change, latest_date, only_currencies
 from fxloom.operators.facts import FACT_KEY
+from fxloom.operators.partitioning import by_key
 from fxloom.operators.reports import rank_report
 from fxloom.runtime import EmptyInputError, Run, materialize, run_together
 from fxloom.sources.lake import Lake, TableSpec
@@ -110,7 +111,7 @@ def refresh_rolling(
     stored = table.read_since(first or date.max, buckets).select(*FACT_KEY, F.struct(*_ROLLING_VALUES).alias("_stored"))
     changed = (
         metrics.disturbed_frames(facts, starts, settings.frame_rows)
-        .join(stored, FACT_KEY, "left")
+        .join(by_key(stored, *FACT_KEY), FACT_KEY, "left")
         .where(~F.struct(*_ROLLING_VALUES).eqNullSafe(F.col("_stored")))
         .withColumns({"outcome": F.expr("if(_stored is null, 'inserted', 'updated')"), "_updated_at": run.timestamp})
         .select(*table.columns, "outcome")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxloom.functions.dates import date_literal
-from fxloom.operators.partitioning import by_key, rebalance
+from fxloom.operators.partitioning import by_key, fits_broadcast, rebalance, tasks_for
 from fxloom.runtime import materialize_with, scratch_path
 from fxloom.sources.folders import Folder
 
@@ -217,11 +217,15 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows``, replacing stored rows with the same keys, and return them as they were staged.
 
-        Partitions that get no row are not rewritten.
+        Partitions that get no row are not rewritten. Keys too many to broadcast meet the stored rows in bounded tasks.
         """
         staged, touched = self.stage(rows)
         if touched or not self.exists():
-            others = self.read(touched).join(staged, list(keys), "left_anti")
+            stored, replaced = self.read(touched), staged.select(*keys)
+            if not fits_broadcast(replaced) and (tasks := tasks_for(stored)):
+                # The stored rows follow this partitioning. Spark would move the join below a shuffle of their own.
+                replaced = replaced.repartition(tasks, *keys)
+            others = stored.join(replaced, list(keys), "left_anti")
             self.append(others.unionByName(staged.select(self.columns)), dropping=touched)
         return staged
 

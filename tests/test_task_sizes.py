@@ -1,18 +1,23 @@
 """Sorts and aggregations take more tasks as their input grows, whatever the session's shuffle partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from fxloom import tables
 from fxloom.operators import partitioning
+from fxloom.operators.changes import daily_change
+from fxloom.operators.metrics import disturbed_frames, rolling_stats
 from fxloom.operators.quality import feed_revisions
 from fxloom.operators.regimes import tag_regime
 from fxloom.plans.bronze import ingest_history
-from fxloom.plans.gold import gold_rows, refresh_gold
+from fxloom.plans.gold import gold_rows, refresh_gold, refresh_rolling
 from fxloom.runtime import materialize
 from fxloom.sources.feeds import history_scan, land_history
+from fxloom.sources.lake import Table
 from fxloom.streaming.history import WEEKLY_BARS, revise_bars
-from tests.support import plan_of, rows_of
+from tests.support import RATES, frame, plan_of, rows_of, series, session_settings
 
 N_CURRENCIES, N_DAYS = 400, 14
 N_RATES = N_CURRENCIES * N_DAYS
@@ -57,6 +62,45 @@ def test_rolling_frames_are_computed_in_bounded_tasks_after_one_shuffle(rates, l
     assert plan_of(partitioning.by_key(frames, "currency")).count("Exchange hashpartitioning") == 1
 
 
+def test_disturbed_frames_are_sorted_only_in_bounded_tasks(rates):
+    starts = materialize(rates.groupBy("currency").agg(F.max("rate_date").alias("start")))
+    frames = disturbed_frames(materialize(rates), starts, 3)
+    assert plan_of(frames).count("Sort [") == plan_of(frames).count("Exchange hashpartitioning") == 1
+    assert frames.rdd.getNumPartitions() >= 16 and frames.count() == N_CURRENCIES
+
+
+def test_disturbed_frames_reach_as_far_back_as_a_series_needs(spark):
+    history = [3, 1, 4, 1, 5, 9, 2, 6]
+    shapes = {f"GAP{gap}": [*history, *[None] * gap, 7, 8] for gap in range(9)}
+    shapes |= {"ZEROS": [*history, *[0] * 6, 7, 8], "SHORT": [5, 7, 8], "NEW": [7, 8]}
+    rates = materialize(frame(spark, [row for name, values in shapes.items() for row in series(name, values)], RATES))
+    starts = materialize(rates.where("rate = 7").selectExpr("currency", "rate_date as start"))
+    rebuilt = rolling_stats(daily_change(rates), 3).where("rate in (7, 8)")
+    assert rows_of(disturbed_frames(rates, starts, 3)) == rows_of(rebuilt)
+
+
+@pytest.mark.parametrize("step", ["stage", "append"])
+def test_a_refresh_of_the_whole_history_is_compared_and_merged_in_bounded_tasks(
+    spark, rates, lake, run, monkeypatch, step
+):
+    facts, late = tag_regime(materialize(rates)), F.expr("rate_date = date'2021-03-02'")
+    refresh_gold(lake, facts.where(~late), run, specs=[tables.ROLLING])
+    plans, original = [], getattr(Table, step)
+
+    def recording(table, rows, **options):
+        plans.append(plan_of(rows))
+        return original(table, rows, **options)
+
+    monkeypatch.setattr(Table, step, recording)
+    monkeypatch.setattr(partitioning, "STORED_BYTES_PER_TASK", 10_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh_rolling(lake, facts, facts.where(late), run)
+    tasks = re.findall(r"hashpartitioning\(currency#\d+, rate_date#\d+, (\d+)\)", plans[0])
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 16
+    merged = lake.read(tables.ROLLING).drop("_updated_at")
+    assert rows_of(merged) == rows_of(gold_rows(tables.ROLLING, facts, None), *merged.columns)
+
+
 @pytest.mark.parametrize("as_csv", [True, False])
 def test_a_large_month_of_history_is_written_by_several_tasks(spark, rates, lake, run, as_csv):
     feed = rates.selectExpr("currency as country", "string(rate_date) as ref_date", "string(rate / 7) as exchange_rate")
