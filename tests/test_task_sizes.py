@@ -1,23 +1,26 @@
 """Sorts and aggregations take more tasks as their input grows, whatever the session's shuffle partitions."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from fxloom import tables
+from fxloom.config import INCREMENTAL, Settings
 from fxloom.operators import partitioning
 from fxloom.operators.changes import daily_change
 from fxloom.operators.metrics import disturbed_frames, rolling_stats
 from fxloom.operators.quality import feed_revisions
 from fxloom.operators.regimes import tag_regime
 from fxloom.plans.bronze import ingest_history
+from fxloom.plans.full_run import Feeds, run_all
 from fxloom.plans.gold import gold_rows, refresh_gold, refresh_rolling
 from fxloom.runtime import materialize
 from fxloom.sources.feeds import history_scan, land_history
 from fxloom.sources.lake import Table
 from fxloom.streaming.history import WEEKLY_BARS, revise_bars
-from tests.support import RATES, frame, plan_of, rows_of, series, session_settings
+from tests.support import RATES, Stopped, frame, plan_of, rows_of, series, session_settings
 
 N_CURRENCIES, N_DAYS = 400, 14
 N_RATES = N_CURRENCIES * N_DAYS
@@ -110,3 +113,35 @@ def test_a_large_month_of_history_is_written_by_several_tasks(spark, rates, lake
     ingest_history(lake, stored, currency_map, run)
     assert rows_of(lake.table(tables.HISTORY).partition_sizes()) == [("year_month=2021-03", N_RATES)]
     assert largest_file(lake.table(tables.HISTORY)) < 0.6 * N_RATES
+
+
+@pytest.fixture
+def one_month(rates):
+    """A stored feed whose lines all fall in one month, and its currency map."""
+    feed = rates.selectExpr("currency as country", "string(rate_date) as ref_date", "string(rate / 7) as exchange_rate")
+    currency_map = rates.selectExpr("currency as country", "currency", "false as inverted").distinct()
+    return materialize(feed), materialize(currency_map)
+
+
+@pytest.mark.parametrize(("task_bytes", "parts"), [(20_000, 2), (2_000, 8)])
+def test_an_incremental_window_is_cut_evenly_however_few_its_months(
+    one_month, lake, run, monkeypatch, task_bytes, parts
+):
+    monkeypatch.setattr(partitioning, "STORED_BYTES_PER_TASK", task_bytes)
+    ingest_history(lake, *one_month, run, Settings(mode=INCREMENTAL))
+    assert rows_of(lake.table(tables.HISTORY).partition_sizes()) == [("year_month=2021-03", N_RATES)]
+    assert largest_file(lake.table(tables.HISTORY)) < N_RATES / parts
+
+
+def test_a_restarted_run_cuts_its_window_evenly_and_keeps_each_rate_once(spark, one_month, lake, stop_at, monkeypatch):
+    monkeypatch.setattr(partitioning, "STORED_BYTES_PER_TASK", 20_000)
+    feed, currency_map = one_month
+    # The service's response is made up for the test.
+    snapshots = frame(spark, [(1, "USD", datetime(2021, 4, 1), '{"rates": {"C0": 2}}')], "snapshot_payloads")
+    feeds, settings = Feeds(feed, snapshots, currency_map), Settings(mode=INCREMENTAL)
+    stop_at("rates")
+    with pytest.raises(Stopped):
+        run_all(lake, feeds, settings)
+    counts = run_all(lake, feeds, settings).row_counts
+    assert counts["history"] == counts["rates"] == N_RATES
+    assert largest_file(lake.table(tables.HISTORY)) < N_RATES / 2
