@@ -38,17 +38,19 @@ def latest_date(rates: DataFrame) -> date | None:
     return rates.agg(F.max("rate_date")).first()[0]
 
 
-def with_previous_rate(rates: DataFrame) -> DataFrame:
+def with_previous_rate(rates: DataFrame, n_rates: int = 0) -> DataFrame:
     """The usable rates, each with its currency's ``previous_rate``, in tasks that do not grow with the table."""
-    return by_key(usable_rates(rates), "currency").withColumn("previous_rate", F.lag("rate").over(by_date()))
+    series = by_key(usable_rates(rates), "currency", n_rows=n_rates)
+    return series.withColumn("previous_rate", F.lag("rate").over(by_date()))
 
 
-def daily_change(rates: DataFrame) -> DataFrame:
+def daily_change(rates: DataFrame, n_rates: int = 0) -> DataFrame:
     """Add ``previous_rate`` and ``change_pct`` against the preceding observation, however far back.
 
     Each currency's first rate has no change and is dropped. A positive change is a weaker currency.
+    ``n_rates``, their count where it is known, keeps tasks bounded however well the rates compress.
     """
-    paired = with_previous_rate(rates)
+    paired = with_previous_rate(rates, n_rates)
     change = percent_change(F.col("rate"), F.col("previous_rate"))
     return paired.where("previous_rate is not null").withColumn("change_pct", change)
 

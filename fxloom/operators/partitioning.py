@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 10_000
 MAX_LISTED_KEYS = 1_000
 # The share of a Parquet input that one task sorts or aggregates. It holds about a million rates.
 STORED_BYTES_PER_TASK = 4 << 20
+# The same share of an input whose rows were counted.
+ROWS_PER_TASK = 1_000_000
 
 _BYTES_PER_PARQUET_BYTE = {"parquet": 1, "csv": 8}
 _TASKS_PER_SLICE = 8
@@ -57,21 +59,24 @@ def pack(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(cores, estimated_bytes(rows) // _PACKED_TASK_BYTES))
 
 
-def tasks_for(rows: DataFrame) -> int | None:
+def tasks_for(rows: DataFrame, n_rows: int = 0) -> int | None:
     """How many tasks share the largest file input of ``rows`` in bounded parts; None if one per core is enough.
 
     Spark sizes the tasks after a shuffle by compressed bytes, and never makes more than the session's shuffle
     partitions, so what a task holds in memory would grow with the table. The answer is a power of two, like the
     usual number of a table's buckets, so that a task writes to one bucket only.
+
+    Steady rates compress so well that small files can hold very many. ``n_rows``, the input's count where it is
+    known, bounds the parts then too.
     """
-    tasks = _n_shares(rows)
+    tasks = _n_shares(rows, n_rows)
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
 
 
-def _n_shares(rows: DataFrame) -> int:
+def _n_shares(rows: DataFrame, n_rows: int = 0) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = max(_stored_bytes(inputs.apply(i)) for i in range(inputs.size()))
-    return 1 << (size // STORED_BYTES_PER_TASK).bit_length()
+    return 1 << max(size // STORED_BYTES_PER_TASK, n_rows // ROWS_PER_TASK).bit_length()
 
 
 def _stored_bytes(source) -> int:
@@ -80,9 +85,9 @@ def _stored_bytes(source) -> int:
     return int(str(source.stats().sizeInBytes())) // ratio if ratio else 0
 
 
-def by_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal keys together, in more tasks as the input grows. Doing so twice costs one shuffle."""
-    tasks = tasks_for(rows)
+def by_key(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
+    """Bring equal keys together, in more tasks as the input grows. Twice with the same ``n_rows`` costs one shuffle."""
+    tasks = tasks_for(rows, n_rows)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 

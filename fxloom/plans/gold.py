@@ -12,7 +12,7 @@ from fxloom import tables
 from fxloom.config import Settings
 from fxloom.functions.dates import days_before
 from fxloom.operators import metrics
-from fxloom.operators.changes import changes_since, daily_change, latest_date, only_currencies
+from fxloom.operators.changes import changes_since, daily_change, only_currencies
 from fxloom.operators.facts import FACT_KEY
 from fxloom.operators.partitioning import by_key
 from fxloom.operators.reports import rank_report
@@ -44,19 +44,21 @@ def _compute(spec: TableSpec, changes: DataFrame, settings: Settings) -> DataFra
     raise ValueError(f"{spec.name} is not a gold table")
 
 
-def _recent_start(facts: DataFrame, settings: Settings) -> date:
-    """The first date that counts as recent. Stops the job if the fact table is empty."""
-    newest = latest_date(facts)
+def _recent_start_and_count(facts: DataFrame, settings: Settings) -> tuple[date, int]:
+    """The first date that counts as recent and the number of facts, in one pass. Stops the job if there are none."""
+    newest, n_facts = facts.agg(F.max("rate_date"), F.count("*")).first()
     if newest is None:
         raise EmptyInputError("the fact table is empty")
-    return days_before(newest, settings.recent_days)
+    return days_before(newest, settings.recent_days), n_facts
 
 
-def gold_rows(spec: TableSpec, facts: DataFrame, start: date | None, settings: Settings = Settings()) -> DataFrame:
+def gold_rows(
+    spec: TableSpec, facts: DataFrame, start: date | None, settings: Settings = Settings(), n_facts: int = 0
+) -> DataFrame:
     """The unstamped rows of one gold table straight from the facts, ``start`` being the first recent date."""
     if spec == tables.ALERTS:
         facts = only_currencies(facts, [settings.anchor])
-    changes = changes_since(facts, start) if spec in _FROM_RECENT_CHANGES else daily_change(facts)
+    changes = changes_since(facts, start) if spec in _FROM_RECENT_CHANGES else daily_change(facts, n_facts)
     return _compute(spec, changes, settings)
 
 
@@ -67,16 +69,18 @@ def refresh_gold(
 
     The rolling table holds every change. If it is among the tables it is written first and the others
     are aggregated from its files, so the history is shuffled by currency only once and never cached.
+    That shuffle takes more tasks as the number of facts grows, however little room they take.
     """
-    start = _recent_start(facts, settings)
+    start, n_facts = _recent_start_and_count(facts, settings)
     lake.create_layers(["gold"])
     rolling = lake.table(tables.ROLLING)
 
     def publish(spec: TableSpec, rows: DataFrame) -> None:
-        lake.table(spec).replace(rows.withColumn("_updated_at", run.timestamp))
+        n_rows = n_facts if spec == tables.ROLLING else 0
+        lake.table(spec).replace(rows.withColumn("_updated_at", run.timestamp), n_rows=n_rows)
 
     def from_facts(spec: TableSpec) -> None:
-        publish(spec, gold_rows(spec, facts, start, settings))
+        publish(spec, gold_rows(spec, facts, start, settings, n_facts))
 
     def from_rolling(spec: TableSpec) -> None:
         changes = rolling.read_since(start) if spec in _FROM_RECENT_CHANGES else rolling.read()

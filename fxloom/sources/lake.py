@@ -180,6 +180,7 @@ class Table:
         *,
         allow_empty: bool = True,
         skewed: bool = False,
+        n_rows: int = 0,
         verify: Callable[[], None] | None = None,
         progress: int | str | None = None,
     ) -> bool:
@@ -187,10 +188,11 @@ class Table:
 
         A partitioned table stays as it is if there are no rows and ``allow_empty`` is off. ``verify`` runs
         between writing and publishing, and keeps the old table by raising. ``skewed`` tells a table that is
-        rebalanced that a few partitions get most of the rows.
+        rebalanced that a few partitions get most of the rows. ``n_rows`` tells one that is sorted about how many
+        rows are coming, which the size of their files may understate.
         """
         before = self._latest()
-        written = self._write(rows, before, skewed=skewed)
+        written = self._write(rows, before, skewed=skewed, n_rows=n_rows)
         if verify is not None:
             verify()
         if not written and not allow_empty:
@@ -244,7 +246,7 @@ class Table:
         buckets = {"bucket": f"pmod(hash({self.spec.bucket_by}), {version.buckets})"} if version.buckets else {}
         return {by.unit: by.sql, **buckets}
 
-    def _write(self, rows: DataFrame, before: _Version, *, skewed: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, before: _Version, *, skewed: bool = False, n_rows: int = 0) -> list[str]:
         """Write to a new folder that no reader knows of, and return its folders of data files."""
         spec = self.spec
         folder = f"write=v{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -253,7 +255,7 @@ class Table:
         rows = rows.withColumns({name: F.expr(level) for name, level in partition.items()})
         if spec.sort_by:
             # Spark drops this shuffle if the rows already come partitioned that way, as they do from a window.
-            rows = by_key(rows, spec.sort_by[0]).sortWithinPartitions(*partition, *spec.sort_by)
+            rows = by_key(rows, spec.sort_by[0], n_rows=n_rows).sortWithinPartitions(*partition, *spec.sort_by)
         elif spec.rebalance:
             rows = cut_evenly(rows, *partition) if skewed else rebalance(rows, *partition)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition))

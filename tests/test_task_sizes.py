@@ -145,3 +145,31 @@ def test_a_restarted_run_cuts_its_window_evenly_and_keeps_each_rate_once(spark,
     counts = run_all(lake, feeds, settings).row_counts
     assert counts["history"] == counts["rates"] == N_RATES
     assert largest_file(lake.table(tables.HISTORY)) < N_RATES / 2
+
+
+@pytest.fixture
+def pegged(spark, monkeypatch):
+    """Rates that never move: many tasks' worth of rows, in a file far smaller than one task's share of bytes."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 200, raising=False)
+    rows = spark.range(N_RATES, numPartitions=1).selectExpr(
+        f"concat('C', id div {N_DAYS}) as currency",
+        f"date'2021-03-01' + int(id % {N_DAYS}) as rate_date",
+        "7.8D as rate",
+        "'USD' as base",
+        "timestamp_ntz'2021-04-01' as processed_at",
+    )
+    return materialize(rows)
+
+
+def test_rolling_frames_of_rates_that_compress_well_take_bounded_tasks_and_one_shuffle(pegged, lake, run, monkeypatch):
+    plans, sort = [], type(pegged).sortWithinPartitions
+
+    def recording(rows, *columns):
+        plans.append(plan_of(rows))
+        return sort(rows, *columns)
+
+    monkeypatch.setattr(type(pegged), "sortWithinPartitions", recording)
+    refresh_gold(lake, tag_regime(pegged), run, specs=[tables.ROLLING])
+    assert rows_of(lake.read(tables.ROLLING).groupBy("change_pct").count()) == [(0.0, N_RATES - N_CURRENCIES)]
+    assert largest_file(lake.table(tables.ROLLING)) < N_RATES / 8
+    assert re.findall(r"Exchange hashpartitioning\(currency#\d+, (\d+)\)", plans[0]) == ["32"]
