@@ -10,17 +10,19 @@ from fxloom import tables
 from fxloom.config import INCREMENTAL, Settings
 from fxloom.operators import partitioning
 from fxloom.operators.changes import daily_change
+from fxloom.operators.facts import highest_rates, prepare_fact
 from fxloom.operators.metrics import disturbed_frames, rolling_stats
 from fxloom.operators.quality import feed_revisions
 from fxloom.operators.regimes import tag_regime
 from fxloom.plans.bronze import ingest_history
 from fxloom.plans.full_run import Feeds, run_all
 from fxloom.plans.gold import gold_rows, refresh_gold, refresh_rolling
+from fxloom.plans.silver import adopt_facts, fact_merge
 from fxloom.runtime import materialize
 from fxloom.sources.feeds import history_scan, land_history
 from fxloom.sources.lake import Table
 from fxloom.streaming.history import WEEKLY_BARS, revise_bars
-from tests.support import RATES, Stopped, frame, plan_of, rows_of, series, session_settings
+from tests.support import RATES, Stopped, day, frame, plan_of, rows_of, series, session_settings
 
 N_CURRENCIES, N_DAYS = 400, 14
 N_RATES = N_CURRENCIES * N_DAYS
@@ -173,3 +175,32 @@ def test_rolling_frames_of_rates_that_compress_well_take_bounded_tasks_and_one_s
     assert rows_of(lake.read(tables.ROLLING).groupBy("change_pct").count()) == [(0.0, N_RATES - N_CURRENCIES)]
     assert largest_file(lake.table(tables.ROLLING)) < N_RATES / 8
     assert re.findall(r"Exchange hashpartitioning\(currency#\d+, (\d+)\)", plans[0]) == ["32"]
+
+
+def test_rates_that_compress_well_are_taken_over_in_bounded_tasks(pegged, lake):
+    adopt_facts(lake, pegged)
+    assert rows_of(lake.read(tables.RATES), *pegged.columns) == rows_of(pegged)
+    assert largest_file(lake.table(tables.RATES)) < N_RATES / 8
+
+
+@pytest.mark.parametrize(("step", "update_existing"), [("append", False), ("stage", True)])
+def test_a_restarted_merge_meets_rates_that_compress_well_in_bounded_tasks(
+    pegged, lake, run, stop_at, monkeypatch, step, update_existing
+):
+    adopt_facts(lake, pegged.where("rate_date < date'2021-03-14'"))
+    batch, settings = prepare_fact(highest_rates(pegged), None, run), Settings(update_existing=update_existing)
+    plans, original = [], getattr(Table, step)
+
+    def recording(table, rows, **options):
+        plans.append(plan_of(rows))
+        return original(table, rows, **options)
+
+    monkeypatch.setattr(Table, step, recording)
+    stop_at("rates")
+    with pytest.raises(Stopped):
+        fact_merge(lake, batch, day("2021-03-01"), settings)
+    fact_merge(lake, batch, day("2021-03-01"), settings)
+    assert "BroadcastExchange" not in plans[-1]
+    assert re.findall(r"hashpartitioning\(currency#\d+, rate_date#\d+, (\d+)\)", plans[-1]).count("32") == 2
+    columns = ["currency", "rate_date", "rate"]
+    assert rows_of(lake.read(tables.RATES), *columns) == rows_of(pegged, *columns)
